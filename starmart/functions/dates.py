@@ -67,6 +67,11 @@ def key_of(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+def day_of(key: int) -> date:
+    """The day of one given calendar key."""
+    return date(key // 10000, key // 100 % 100, key % 100)
+
+
 def month_label(day: Column) -> Column:
     """The month as ``yyyy-mm``; the unknown code for null."""
     return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit(UNKNOWN_CODE))

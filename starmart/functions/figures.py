@@ -20,8 +20,8 @@ FINE_FIGURE = DecimalType(32, 6)
 SHARE = DecimalType(16, 4)
 
 
-def scaled(value: ColumnOrName, factor: int) -> Column:
-    """``value`` times a whole number, as a decimal so that a large count cannot overflow."""
+def scaled(value: ColumnOrName, factor: int = 1) -> Column:
+    """``value`` times a whole number, as a decimal so that products of counts cannot overflow."""
     column = F.col(value) if isinstance(value, str) else value
     return column * Decimal(factor)
 

@@ -18,7 +18,7 @@ COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 MISSING_MARKS = ("", "-")
 
 # The UTF-8 bytes of a character from U+0080 to U+00FF, as they look when read as Latin-1.
-MISREAD_PAIR = r"[ÂÃ][\u0080-¿]"
+MISREAD_PAIR = r"[\xC2\xC3][\x80-\xBF]"
 
 
 def as_text(value: ColumnOrName) -> Column:

@@ -72,13 +72,20 @@ def top_and_bottom(
     return end("lowest", F.asc(metric), lowest).unionByName(end("highest", F.desc(metric), highest))
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``version`` for each key.
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first row of each key in the given order.
 
     Spark keeps only each task's best row per key before the shuffle, so a hot key stays small.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``version`` for each key."""
+    return first_per_key(rows, key, [F.desc(name) for name in version])
 
 
 def _sorted_slices(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:

@@ -7,7 +7,8 @@ and every mean keeps its own denominator.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ def sum_up(rows: DataFrame, by: Sequence[ColumnOrName], measures: Sequence[str])
     return rows.groupBy(*by).agg(*parts)
 
 
+def net_totals(changes: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Totals of rows that are added (``sign`` 1) or withdrawn (-1). No total is null."""
+    sign = F.col("sign").cast("bigint")
+    parts = [F.sum(sign).alias(ROW_COUNT)]
+    for name in measures:
+        signed = F.when(sign > 0, F.col(name)).otherwise(-F.col(name))
+        parts.append(F.zeroifnull(F.sum(signed)).alias(f"{name}_sum"))
+        parts.append(count_where(F.isnotnull(name), "sign").alias(f"{name}_count"))
+    return changes.groupBy(*by).agg(*parts)
+
+
+def settled_sum(measure: str) -> Column:
+    """The sum in net totals: null rather than zero once no value is left in it."""
+    return F.when(F.col(f"{measure}_count") > 0, F.col(f"{measure}_sum"))
+
+
 def roll_up(totals: DataFrame, by: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
     """Totals added up again at a coarser grain."""
     return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in total_columns(measures)))
@@ -45,6 +62,22 @@ def allocate(
     return totals.join(bridge, on).groupBy(*by).agg(*weighted)
 
 
+def records(rows: Iterable[Mapping[str, Any]]) -> Column:
+    """An array with one struct per mapping of names to columns or constants, for ``F.inline``."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.array(*structs)
+
+
+def summarize(rows: DataFrame, lines: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """One result row per mapping of aggregates, all from one pass, even when ``rows`` is empty."""
+    return rows.agg(records(lines).alias("lines")).select(F.inline("lines"))
+
+
+def count_where(condition: Column, count: str = ROW_COUNT) -> Column:
+    """``count_if`` over rows that were already counted into the column ``count``."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(count))))
+
+
 def with_overall(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Every row twice: as it is, and with ``label`` in ``column`` to form the overall group."""
     return rows.withColumn(column, F.explode(F.array(column, F.lit(label))))

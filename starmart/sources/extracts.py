@@ -27,7 +27,8 @@ BAD_FIELD_COUNT = "bad_field_count"
 def read_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The files under ``path``, a folder or a pattern, as ``files`` of one kind."""
     found = spark.read.format("binaryFile").load(path)
-    return found.select(F.col("path").alias("file_name"), F.lit(layout.kind).alias("kind"), "content")
+    kind = F.lit(layout.kind).alias("kind")
+    return found.select(F.col("path").alias("file_name"), kind, "content")
 
 
 def read_delimited(
@@ -54,13 +55,13 @@ def read_delimited(
 def file_status() -> Column:
     """Whether a file can be loaded, or else the first reason why not."""
     text = F.col("content").cast("string")
-    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\A﻿|\r\z", "")
+    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\A\x{FEFF}|\r\z", "")
     has_header = first_line == _by_kind(lambda layout: layout.header)
     return first_match([(~F.is_valid_utf8(text), BAD_ENCODING), (has_header, LOADED)], BAD_HEADER)
 
 
 def loaded_rows(files: DataFrame, layout: Layout) -> DataFrame:
-    """The sound lines of one kind as unchanged text columns, after ``file_name`` and ``line_no``."""
+    """The sound lines of one kind as unchanged text, with ``file_name`` and ``line_no``."""
     lines = _record_lines(files.where(F.col("kind") == layout.kind)).where("is_complete")
     split = lines.select("file_name", "line_no", F.split("line", SEPARATOR).alias("fields"))
     fields = (F.get("fields", index).alias(name) for index, name in enumerate(layout.columns))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +17,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = path.rstrip("/")
 
     def __str__(self) -> str:
         return self._text
@@ -24,11 +25,21 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self._text)
+
+    @property
+    def parent(self) -> StoragePath:
+        """The folder that holds this path."""
+        return StoragePath(self._spark, posixpath.dirname(self._text) or ".")
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
-    def children(self, prefix: str) -> list[StoragePath]:
+    def children(self, prefix: str = "") -> list[StoragePath]:
         """The entries of this folder whose names start with ``prefix``."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
@@ -47,6 +58,14 @@ class StoragePath:
     def work_folder(self, prefix: str) -> Iterator[StoragePath]:
         """A new folder inside this one, removed if the block succeeds and kept if it fails."""
         folder = self / f"{prefix}{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
+        folder._files.mkdirs(folder._path)
         yield folder
-        self._files.delete(folder._path, True)
+        folder._files.delete(folder._path, True)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text or "/")
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import INPUT_SCHEMAS
 
@@ -30,6 +32,12 @@ class Staging:
         """The same inputs with some tables exchanged."""
         return Staging(self.spark, self.folder, **{**self._tables, **tables})
 
+    def without_rows(self, name: str) -> Staging:
+        """The same inputs with one table empty, as it is before its first delivery."""
+        columns = StructType.fromDDL(INPUT_SCHEMAS[name])
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in columns)
+        return self.with_tables(**{name: self.spark.range(0).select(*nulls).limit(0)})
+
     def stream(self, name: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
         # A stream's plain path must be a folder; a pattern serves a single file as well.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,16 +11,16 @@ from pyspark.sql.types import StructType
 
 from starmart.sources.paths import StoragePath
 
+# Marker files. Spark's readers skip names that start with an underscore.
 _WRITTEN = "_WRITTEN"
-_PENDING = "_pending-"
 _READY = "_READY"
-_APPLIED = "_APPLIED"
+_SETTLED = "_SETTLED"
 
 
 class Table:
     """A folder of plain Parquet files that any Spark job can read. It takes one writer at a time.
 
-    ``partition_by`` names a column whose values are safe as folder names, such as an integer.
+    ``partition_by`` names an integer column.
     """
 
     def __init__(
@@ -30,11 +30,20 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._declared = schema
+        self._folder = StoragePath(spark, path)
+
+    @classmethod
+    def shaped_like(cls, rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
+        """The table at ``path`` whose columns are those of ``rows``, and the partition column."""
+        columns = [f"{field.name} {field.dataType.simpleString()}" for field in rows.schema]
+        if partition_by and partition_by not in rows.columns:
+            columns.append(f"{partition_by} bigint")
+        return cls(rows.sparkSession, path, ", ".join(columns), partition_by)
 
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self.path.rpartition("/")[2]
+        return self._folder.name
 
     @cached_property
     def schema(self) -> StructType:
@@ -47,28 +56,37 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._read(self.path)
+        return self._read(self._folder)
 
-    def create_if_missing(self) -> None:
-        """Start the table without rows, unless it exists."""
+    def create_if_missing(self, first_rows: Callable[[], DataFrame] | None = None) -> None:
+        """Prepare for changes: recover the table, or start it, empty or with ``first_rows()``."""
+        self.recover()
         if not self.exists():
-            self.replace(self._no_rows())
+            self.replace(first_rows() if first_rows else self._no_rows())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` in place of any earlier table and return what was written."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        (self._folder / _WRITTEN).touch()
+        for pending in self._interrupted_rewrites():
+            (pending / _READY).rename(pending / _SETTLED)
+        self._overwrite(rows)
         return self.read()
 
+    def clear(self) -> None:
+        """Write a table without rows in place of any earlier one."""
+        self.replace(self._no_rows())
+
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._writer(rows).mode("append").save()
+        """Add ``rows`` to the table. Without rows, no file is added either."""
+        if not rows.isEmpty():
+            self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partition(self, value: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of one partition. Repeating it doubles nothing."""
+    def replace_partition(self, value: int, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of one partition and return it. A repeat doubles nothing."""
         stored = self._typed(rows.withColumn(self.partition_by, F.lit(value)))
-        writer = stored.drop(self.partition_by).write.mode("overwrite")
-        writer.parquet(f"{self.path}/{self.partition_by}={value}")
+        stored = stored.drop(self.partition_by)
+        path = str(self._partition(self._folder, value))
+        stored.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(stored.schema).parquet(path)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Replace the given partitions, or an unpartitioned table, by rows derived from itself.
@@ -76,58 +94,57 @@ class Table:
         The new rows are first written aside in full. If the job stops before that, the table is
         untouched; if it stops later, :meth:`recover` completes the change from that copy.
         """
-        with self._parent.work_folder(self._pending_prefix) as pending:
-            self._writer(rows).save(str(pending / "rows"))
+        with self._folder.parent.work_folder(self._pending_prefix) as pending:
+            self._writer(rows).parquet(str(pending / "rows"))
             for value in partitions:
-                partition = pending / "rows" / f"{self.partition_by}={value}"
-                if not partition.exists():
+                if not self._partition(pending / "rows", value).exists():
                     (pending / "emptied" / str(value)).touch()
             (pending / _READY).touch()
             self._apply(pending)
 
     def recover(self) -> None:
         """Complete a rewrite that was interrupted. Writers call this before they read."""
-        for pending in self._parent.children(self._pending_prefix):
-            if (pending / _READY).exists():
-                self._apply(pending)
+        for pending in self._interrupted_rewrites():
+            self._apply(pending)
 
-    def _apply(self, pending: StoragePath) -> None:
-        rows = self._read(str(pending / "rows"))
-        if self.partition_by is None:
-            self.replace(rows)
-        else:
-            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-            for marker in (pending / "emptied").children(""):
-                self.replace_partition(int(str(marker).rpartition("/")[2]), self._no_rows())
-        (pending / _READY).rename(pending / _APPLIED)
+    def _interrupted_rewrites(self) -> list[StoragePath]:
+        folders = self._folder.parent.children(self._pending_prefix)
+        return [pending for pending in folders if (pending / _READY).exists()]
 
-    @cached_property
-    def _folder(self) -> StoragePath:
-        return StoragePath(self.spark, self.path)
-
-    @cached_property
-    def _parent(self) -> StoragePath:
-        return StoragePath(self.spark, self.path.rpartition("/")[0])
+    def _apply(self, pending: StoragePath) -> None:
+        rows = self._read(pending / "rows")
+        self._overwrite(rows, "dynamic" if self.partition_by else "static")
+        for marker in (pending / "emptied").children():
+            self.replace_partition(int(marker.name), self._no_rows())
+        (pending / _READY).rename(pending / _SETTLED)
+
+    def _overwrite(self, rows: DataFrame, partition_mode: str = "static") -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
+        writer.mode("overwrite").parquet(self.path)
+        (self._folder / _WRITTEN).touch()
 
     @property
     def _pending_prefix(self) -> str:
-        return f"{_PENDING}{self.name}-"
+        return f"_pending.{self.name}."
+
+    def _partition(self, folder: StoragePath, value: int) -> StoragePath:
+        return folder / f"{self.partition_by}={value}"
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._declared).parquet(path)
+    def _read(self, folder: StoragePath) -> DataFrame:
+        return self.spark.read.schema(self._declared).parquet(str(folder))
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.schema.names))
+        return self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.schema.names))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         return rows.selectExpr(*casts)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._typed(rows).write.format("parquet").option("path", self.path)
+        writer = self._typed(rows).write
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a result under its own schema in place of any earlier one, and read it back."""
-    return Table(rows.sparkSession, path, rows.schema.toNullable().toDDL()).replace(rows)
+    return Table.shaped_like(rows, path).replace(rows)

@@ -91,3 +91,19 @@ SELECT CAST(unnest(generate_series(
     greatest(DATE '2024-04-22', max(order_date), max(delivered_on)),
     INTERVAL 1 DAY)) AS DATE) AS "date"
 FROM fact;
+
+CREATE VIEW order_cell AS
+SELECT * FROM (
+    UNPIVOT (SELECT coalesce(COLUMNS(*), '') FROM stg_order)
+    ON COLUMNS(*) INTO NAME column_name VALUE raw_value);
+
+CREATE VIEW area_gap AS
+SELECT *, CAST(nearest(
+        100000000 * (households * millionths(all_amount) - millionths(amount) * all_households),
+        all_households * millionths(all_amount)) * 0.000001 AS DECIMAL(32, 6)) AS gap_points
+FROM (
+    SELECT area_code, households, coalesce(allocated, 0) AS amount,
+        sum(households) OVER () AS all_households, (SELECT sum(net_amount) FROM fact) AS all_amount
+    FROM area LEFT JOIN (
+        SELECT area_code, sum(CAST(net_amount AS DECIMAL(25, 2)) * weight) AS allocated
+        FROM fact JOIN link USING (link_code) GROUP BY area_code) sold USING (area_code));
