@@ -19,7 +19,7 @@ from starmart.rules import UNKNOWN_CODE, UNKNOWN_KEY
 _YEAR = r"(?:19|20)\d\d"
 _SLASHED_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 _TWELVE_HOUR_TIME = rf"{_SLASHED_DATE} ((?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm]"
-_ISO_DATE = rf"\A *({_YEAR}-\d\d-\d\d)(?:\z|[ T])"
+_ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d(?:\z|[ T])"
 
 
 def _rearranged(value: ColumnOrName, pattern: str, template: str) -> Column:
@@ -48,7 +48,9 @@ def parse_time_day(value: ColumnOrName, day_first: bool = False) -> Column:
 
 def parse_date(value: ColumnOrName) -> Column:
     """A ``yyyy-mm-dd`` date. Anything from a following space or ``T`` on is ignored."""
-    return F.regexp_extract(value, _ISO_DATE, 1).try_cast("date")
+    text = F.ltrim(value)
+    # A third of all milestones are blank, and the first test spares them the pattern.
+    return F.when((text != "") & text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def parse_day_first_date(value: ColumnOrName) -> Column:

@@ -1,24 +1,26 @@
 """Readers for numbers written by hand.
 
-Spark's casts accept more than a careful reader would (exponents, tabs, non-ASCII digits), so
-each reader first picks out text of exactly the expected shape.
+Spark's casts accept more than a careful reader would (exponents, tabs, non-ASCII digits), and are
+slow to refuse a blank. Each reader therefore casts only text that has a digit and no foreign
+character; the cast then refuses what is out of order or too large.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starmart.functions import ColumnOrName
-from starmart.functions.text import is_missing, without
+from starmart.functions.text import as_text, is_missing, without
 
 MONEY = DecimalType(15, 2)
 WEIGHT = DecimalType(6, 4)
 CURRENCY_SYMBOL = "R$"
 
 _INTEGER = r"\A *[+-]?\d+ *\z"
-_DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *\z"
 _DOT_GROUPED = r"\A\d{1,3}(?:\.\d{3})++\z"
 
 
@@ -35,7 +37,8 @@ def parse_grouped_integer(value: ColumnOrName, separator: str = ".") -> Column:
 
 def parse_decimal(value: ColumnOrName, result: DecimalType) -> Column:
     """A number with at most one decimal dot, rounded half away from zero to fit ``result``."""
-    return F.regexp_extract(value, _DECIMAL, 0).try_cast(result)
+    text = F.trim(value)
+    return F.when(_has_digits_and_only(text, "."), text.try_cast(result))
 
 
 def parse_money(
@@ -47,14 +50,21 @@ def parse_money(
     a dot is the decimal mark, so ``2.500`` is 2.50, unless ``dot_groups`` asks for such text,
     digits in groups of exactly three, to be read as 2500.00.
     """
+    raw = as_text(value)
     text = without(value, [symbol, " "])
-    is_grouped = text.contains(",")
+    is_grouped = raw.contains(",")
     if dot_groups:
         is_grouped |= text.rlike(_DOT_GROUPED)
     ungrouped = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
-    return parse_decimal(F.when(is_grouped, ungrouped).otherwise(text), MONEY)
+    amount = F.when(is_grouped, ungrouped).otherwise(text).try_cast(MONEY)
+    return F.when(_has_digits_and_only(raw, f"., {symbol}"), amount)
 
 
 def is_missing_money(value: ColumnOrName, symbol: str = CURRENCY_SYMBOL) -> Column:
     """Whether an amount was left out on purpose: blank or a dash, with or without the symbol."""
     return is_missing(without(value, [symbol]))
+
+
+def _has_digits_and_only(text: Column, marks: str) -> Column:
+    allowed = re.escape(marks)
+    return text.rlike(rf"\A[-+{allowed}]*\d[0-9{allowed}]*\z")

@@ -44,10 +44,10 @@ def is_missing(value: ColumnOrName) -> Column:
 def fold(value: ColumnOrName) -> Column:
     """The text in upper case without accents, composed or split. Outer spaces still count."""
     text = as_text(value)
-    upper = F.upper(text)
-    # Translating is by far the dearer step, and plain ASCII has nothing to translate.
+    # Plain ASCII has nothing to translate, and text made ASCII is much cheaper to upper-case.
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, upper).otherwise(F.translate(upper, ACCENTED + COMBINING_MARKS, PLAIN))
+    unaccented = F.translate(text, ACCENTED + ACCENTED.lower() + COMBINING_MARKS, PLAIN + PLAIN)
+    return F.upper(F.when(is_ascii, text).otherwise(unaccented))
 
 
 def norm(value: ColumnOrName) -> Column:

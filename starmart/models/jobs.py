@@ -29,7 +29,7 @@ def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_net_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amounts for orders that have none, beside held-out orders to judge them by."""
+    """Estimated amounts for orders that have none, beside held-out orders that show their error."""
     return orders.estimated_amounts(StagedStar.at(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import first_match
-from starmart.operators.fuzzy import within_edit_distance
+from starmart.operators.fuzzy import nearest_keys
 from starmart.operators.graph import follow_pointers
 from starmart.operators.lookup import Lookup
 from starmart.session import materialize, run_together
@@ -17,19 +17,20 @@ from starmart.warehouse.stores import StoreDirectory
 def suggested_aliases(star: StagedStar, max_distance: int = 2) -> DataFrame:
     """For each name that finds no store, the store whose name is the fewest edits away."""
     names = star.directory.resolve(star.totals(["cleaned_name"]), ["is_unknown"])
-    unmatched = materialize(names.where("is_unknown").select("cleaned_name", "order_count"))
+    unmatched, stores = run_together(
+        names.sparkSession,
+        lambda: materialize(names.where("is_unknown").select("cleaned_name", "order_count")),
+        lambda: materialize(star.directory.by_name(["store_code"]).toDF("key", "store_code")),
+    )
     unmatched = unmatched.where("cleaned_name != ''")
-    stores = star.directory.by_name(["store_code"]).withColumnRenamed("lookup_name", "key")
-    pairs = within_edit_distance(unmatched.select("cleaned_name"), stores.select("key"), max_distance)
     nearest = (
-        pairs.join(stores, "key")
-        .groupBy(F.col("probe").alias("cleaned_name"), "distance")
-        .agg(F.min("store_code").alias("suggested_store_code"), F.count("*").alias("candidates"))
-        .groupBy("cleaned_name")
+        nearest_keys(unmatched.select("cleaned_name"), stores.select("key"), max_distance)
+        .join(stores, "key")
+        .groupBy(F.col("probe").alias("cleaned_name"))
         .agg(
-            F.min_by("suggested_store_code", "distance").alias("suggested_store_code"),
+            F.min("store_code").alias("suggested_store_code"),
             F.min("distance").alias("distance"),
-            F.min_by("candidates", "distance").alias("candidate_count"),
+            F.count("*").alias("candidate_count"),
         )
     )
     return unmatched.join(nearest, "cleaned_name", "left").fillna({"candidate_count": 0})

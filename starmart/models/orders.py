@@ -11,11 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import key_of
-from starmart.functions.labels import first_match
 from starmart.models.effects import AdditiveModel, Factor
-from starmart.session import materialize
-from starmart.warehouse.star import Star
+from starmart.warehouse.star import StagedStar
 
 SPLIT_DATE = date(2024, 2, 1)
 
@@ -28,35 +25,35 @@ DELIVERY_FACTORS = (
 PRICE_FACTORS = (
     Factor(("category",), prior_rows=1),
     Factor(("category", "basket", "discounted"), prior_rows=1),
-    Factor(("store_code",), prior_rows=100),
 )
 LARGEST_BASKET_CLASS = 12
 
 
-def predicted_delivery_days(star: Star, split: date = SPLIT_DATE) -> DataFrame:
+def predicted_delivery_days(star: StagedStar, split: date = SPLIT_DATE) -> DataFrame:
     """Expected days from intake to delivery of every order placed from ``split`` on."""
     shown = ["order_number", "order_date_key", "store_code", "days_total"]
-    facts = materialize(star.facts(*shown, "size_band", "category"))
-    day, days = F.col("order_date_key"), F.col("days_total")
-    is_example = (day > 0) & (day < key_of(split)) & (days >= 0)
-    model = AdditiveModel.fit(facts.where(is_example), F.log1p(days), DELIVERY_FACTORS)
+    facts = star.facts(*shown, "order_date", "size_band", "category")
+    day, days = F.col("order_date"), F.col("days_total")
+    target = F.when(days >= 0, F.log1p(days))
+    model = AdditiveModel.fit(facts.where(day < split), target, DELIVERY_FACTORS)
     predicted = F.greatest(F.expm1("log_days"), F.lit(0.0)).alias("predicted_days")
-    return model.estimate(facts.where(day >= key_of(split)), "log_days").select(*shown, predicted)
+    return model.estimate(facts.where(day >= split), "log_days").select(*shown, predicted)
 
 
-def estimated_amounts(star: Star, split: date = SPLIT_DATE) -> DataFrame:
+def estimated_amounts(star: StagedStar, split: date = SPLIT_DATE) -> DataFrame:
     """Estimates for orders without an amount, and for held-out orders whose amount is known."""
-    inputs = ["order_number", "category", "items", "net_amount", "discounted", "store_code"]
-    day, amount = F.col("order_date_key"), F.col("net_amount")
+    facts = star.facts("order_number", "order_date", "category", "discounted", "items", "net_amount")
+    day, amount = F.col("order_date"), F.col("net_amount")
     items = F.when(F.col("items") > 0, F.col("items"))
     # Without a usable quantity the basket class is null, and its effect covers the whole order.
     basket = F.when(items > LARGEST_BASKET_CLASS, LARGEST_BASKET_CLASS).otherwise(items)
     units = F.coalesce(items, F.lit(1))
-    facts = materialize(star.facts(*inputs, "order_date_key")).withColumn("basket", basket)
-    examples = facts.where((day > 0) & (day < key_of(split)) & (amount > 0))
-    model = AdditiveModel.fit(examples, F.log(amount) - F.log(units), PRICE_FACTORS)
-    roles = [(amount.isNull(), "missing"), ((amount > 0) & (day >= key_of(split)), "holdout")]
-    scored = facts.withColumn("role", first_match(roles)).where(F.isnotnull("role"))
+    facts = facts.withColumn("basket", basket)
+    # The logarithm of an amount that is not positive is null, so such an order is no example.
+    model = AdditiveModel.fit(facts.where(day < split), F.log(amount) - F.log(units), PRICE_FACTORS)
+    is_scored = amount.isNull() | ((day >= split) & (amount > 0))
+    role = F.when(amount.isNull(), "missing").otherwise("holdout")
+    scored = facts.where(is_scored).withColumn("role", role)
     estimate = (F.exp("log_price") * units).alias("estimated_amount")
     return model.estimate(scored, "log_price").select(
         "order_number", "role", "category", "items", "net_amount", estimate

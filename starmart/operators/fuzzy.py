@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 # Deletion variants grow with the square of a text's length; longer keys are cut into segments.
 LONGEST_KEY_FOR_DELETIONS = 160
 
 
+def nearest_keys(probes: DataFrame, keys: DataFrame, max_distance: int) -> DataFrame:
+    """Of :func:`within_edit_distance`, only each probe's keys at its least ``distance``.
+
+    The search widens one edit at a time, so the dear wide search sees only the probes left over.
+    """
+    probes = probes.toDF("probe")
+    found = within_edit_distance(probes, keys, min(max_distance, 1))
+    for distance in range(2, max_distance + 1):
+        found = materialize(found)
+        left_over = materialize(probes.join(found, "probe", "anti"))
+        found = found.union(within_edit_distance(left_over, keys, distance))
+    closeness = F.rank().over(Window.partitionBy("probe").orderBy("distance"))
+    return found.withColumn("_rank", closeness).where("_rank = 1").drop("_rank")
+
+
 def within_edit_distance(
     probes: DataFrame,
     keys: DataFrame,
@@ -37,12 +54,21 @@ def within_edit_distance(
     key_signatures = _deletions(keys.where(F.length("key") <= limit), max_distance).union(
         _segments(keys.where(F.length("key") > limit), max_distance, slack=0)
     )
-    # The planner cannot see how much the signatures outgrow their texts, and might broadcast them.
-    return (
-        probe_signatures.join(key_signatures.hint("merge"), "signature")
-        .select("probe", "key")
+    # Signatures travel with a hash of their text, which a collision could only make match too
+    # much. The planner cannot see how far they outgrow the texts, and must not broadcast them.
+    candidates = (
+        probe_signatures.select("signature", F.xxhash64("probe").alias("probe_hash"))
+        .join(
+            key_signatures.select("signature", F.xxhash64("key").alias("key_hash")).hint("merge"),
+            "signature",
+        )
+        .select("probe_hash", "key_hash")
         .distinct()
-        .withColumn("distance", F.levenshtein("probe", "key", max_distance))
+    )
+    return (
+        candidates.join(probes, F.col("probe_hash") == F.xxhash64("probe"))
+        .join(keys, F.col("key_hash") == F.xxhash64("key"))
+        .select("probe", "key", F.levenshtein("probe", "key", max_distance).alias("distance"))
         .where("distance >= 0")
     )
 

@@ -48,7 +48,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     state = state.withColumn("hops", F.col("hops").cast("bigint"))
     open_before, open_now = None, state.where("NOT is_final").count()
     while open_now not in (0, open_before):
-        onward = Lookup(state.toDF("target", "next_target", "next_is_final", "next_hops"), "target")
+        next_steps = state.toDF("target", "next_target", "next_is_final", "next_hops")
+        onward = Lookup(next_steps, "target", stored=True)
         advanced = onward.join(state.where("NOT is_final")).selectExpr(
             "node", "next_target AS target", "next_is_final AS is_final", "hops + next_hops AS hops"
         )

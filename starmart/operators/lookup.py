@@ -20,16 +20,16 @@ _BYTES_PER_FIELD = 16
 class Lookup:
     """A table prepared once for joining to large DataFrames on one key column.
 
-    The table is materialized and measured. Within the session's
-    ``spark.starmart.broadcastLimitBytes`` it is broadcast and the rows are never shuffled;
-    beyond it the rows are shuffled with their hot keys salted.
+    The table is measured. Within the session's ``spark.starmart.broadcastLimitBytes`` it is
+    broadcast and the rows are never shuffled; beyond it the rows are shuffled with their hot keys
+    salted. It is materialized first, unless it is just columns of something already ``stored``.
     """
 
-    def __init__(self, table: DataFrame, key: str) -> None:
+    def __init__(self, table: DataFrame, key: str, stored: bool = False) -> None:
         setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         limit = DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
         self.key = key
-        self.table = materialize(table)
+        self.table = table if stored else materialize(table)
         self.is_small = _size_in_bytes(self.table) <= limit
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:

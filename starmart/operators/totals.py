@@ -78,6 +78,15 @@ def count_where(condition: Column, count: str = ROW_COUNT) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col(count))))
 
 
+def having(groups: DataFrame, condition: Column, count: str = ROW_COUNT) -> DataFrame:
+    """Filter aggregated ``groups`` on their keys, once per group.
+
+    Spark would move a plain filter below the aggregation and repeat the cleansing behind it for
+    every order. Tying the condition to the group's ``count`` keeps it where it is.
+    """
+    return groups.where(F.when(F.col(count) >= 0, condition).eqNullSafe(F.col(count) >= 0))
+
+
 def with_overall(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Every row twice: as it is, and with ``label`` in ``column`` to form the overall group."""
     return rows.withColumn(column, F.explode(F.array(column, F.lit(label))))

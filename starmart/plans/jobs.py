@@ -39,6 +39,13 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return integrity.contents(warehouse)
 
 
+def check_row_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse and set each table's rows beside the number that staging implies."""
+    return steps.build(Staging(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir)))
+
+
 def verify_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.quality import integrity
-from starmart.reports import areas, delivery, discounts, revenue, stores
+from starmart.reports import areas, delivery, discounts, gaps, revenue, stores
 from starmart.session import run_together
 from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
@@ -44,7 +44,7 @@ STANDARD_REPORTS = (
     Report(areas.allocated_revenue_by_area, "area_code"),
     Report(stores.store_penetration, "store_code"),
     Report(revenue.revenue_by_tier, "tier"),
-    Report(stores.completeness_report, "gap"),
+    Report(gaps.completeness_report, "gap"),
 )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starmart.functions.figures import FIGURE
 from starmart.functions.labels import classify, first_match, yes_no_flag
 from starmart.functions.numbers import parse_money
-from starmart.functions.text import as_text, clean_name, fold
-from starmart.operators.totals import records, roll_up, sum_up
+from starmart.functions.text import as_text, clean_name, fold, is_missing
+from starmart.operators.totals import having, records, roll_up, sum_up
 from starmart.quality.profiling import cells, value_counts
 from starmart.rules import UNKNOWN_LABEL, TokenRule
 from starmart.warehouse.star import StagedStar, revenue
@@ -47,6 +47,16 @@ def money_crosswalk(table: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) ->
     )
 
 
+def number_crosswalk(
+    table: DataFrame, columns: Sequence[str], parse: Callable[[str], Column]
+) -> DataFrame:
+    """Every distinct text per column with the number read from it, or the reason there is none."""
+    outcomes = [(F.isnotnull("value"), "read"), (is_missing("raw_value"), "missing")]
+    parsed = value_counts(table, columns).withColumn("value", parse("raw_value"))
+    outcome = first_match(outcomes, "unreadable").alias("outcome")
+    return parsed.select("column_name", "raw_value", "value", outcome, "row_count")
+
+
 def store_name_crosswalk(star: StagedStar) -> DataFrame:
     """Every raw store name with each step of its way to a store."""
     cleaned = clean_name("raw_name", star.rules.name_noise)
@@ -69,7 +79,7 @@ def store_name_crosswalk(star: StagedStar) -> DataFrame:
 def unmatched_names(star: StagedStar) -> DataFrame:
     """Cleaned names that are no store's own, and whether an alias leads them to one."""
     own_names = star.stores.select(F.col("match_key").alias("cleaned_name"))
-    names = star.totals(["cleaned_name"], "net_amount").where("cleaned_name != ''")
+    names = having(star.totals(["cleaned_name"], "net_amount"), F.col("cleaned_name") != "")
     strays = names.join(own_names, "cleaned_name", "anti")
     return star.directory.resolve(strays, ["is_unknown"]).select(
         "cleaned_name",
@@ -85,7 +95,7 @@ def unclassified_spellings(star: StagedStar) -> DataFrame:
     written = star.orders.withColumn("written", as_text("category"))
     variants = sum_up(star.facts_of(written, "written", "net_amount"), ["written"], ["net_amount"])
     return (
-        variants.where(classify("written", star.rules.categories) == UNKNOWN_LABEL)
+        having(variants, classify("written", star.rules.categories) == UNKNOWN_LABEL)
         .groupBy(fold("written").alias("spelling_key"))
         .agg(
             F.sum("order_count").alias("order_count"),

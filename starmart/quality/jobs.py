@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, parse_time_day
+from starmart.functions.numbers import parse_grouped_integer, parse_integer
 from starmart.functions.text import trimmed
 from starmart.operators.dimension import real_members
 from starmart.quality import crosswalks, integrity, profiling, staging_checks, star_checks
@@ -29,6 +30,7 @@ from starmart.warehouse.tables import WarehouseError
 
 FREE_TEXT_COLUMNS = ("store_name", "category", "discounted", "channel", "district")
 MANY_VALUED_COLUMNS = ("store_code", "store_name", "category", "district")
+QUANTITY_COLUMNS = ("items", "returned_units", "cancelled_items")
 DATE_COLUMNS = ("ordered_at", "intake_at", *staging_checks.MILESTONE_DATES)
 
 
@@ -90,6 +92,21 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalks.money_crosswalk(_orders(spark, data_dir))
 
 
+def parse_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number behind each text in the orders' unit counts; a blank or dash is never zero."""
+    return crosswalks.number_crosswalk(_orders(spark, data_dir), QUANTITY_COLUMNS, parse_integer)
+
+
+def parse_grouped_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number behind each population and household figure, the divisors of every rate."""
+    staging = Staging(spark, data_dir)
+    populations, households = (
+        crosswalks.number_crosswalk(staging[table], [column], parse_grouped_integer)
+        for table, column in (("stg_store", "city_population"), ("stg_store_area", "households"))
+    )
+    return populations.union(households)
+
+
 def resolve_store_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that each raw store name finds, with the cleaning steps in between."""
     return crosswalks.store_name_crosswalk(StagedStar.at(spark, data_dir))
@@ -120,6 +137,21 @@ def check_store_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_checks.store_code_conflicts(StagedStar.at(spark, data_dir))
 
 
+def check_amount_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether dots in amounts mark decimals or thousands, as shown by gross, discount and net."""
+    return staging_checks.amount_readings(_orders(spark, data_dir))
+
+
+def check_area_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas whose name, region or households differ between rows of the store-area sheet."""
+    return staging_checks.area_disagreements(Staging(spark, data_dir)["stg_store_area"])
+
+
+def check_shared_store_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores that a lookup by name cannot tell apart, and the revenue credited to one of them."""
+    return staging_checks.shared_store_names(StagedStar.at(spark, data_dir))
+
+
 def quarantine_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -131,7 +163,7 @@ def quarantine_orders(
     is_refused = (F.col("faulty_columns") != "").cast("int")
     screened = staging_checks.with_faults(orders).withColumn("refused", is_refused)
     path = f"{output_folder(spark, output_dir)}/screened_orders"
-    written = Table.shaped_like(screened, path, partition_by="refused").replace(screened)
+    written = Table.shaped_like(screened, path, partition_by=["refused"]).replace(screened)
     staged_rows, written_rows = run_together(spark, orders.count, written.count)
     if written_rows != staged_rows:
         raise WarehouseError(f"{staged_rows} orders were staged, but {written_rows} screened.")

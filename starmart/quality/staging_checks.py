@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_date, parse_time_day
 from starmart.functions.figures import FIGURE, percent
 from starmart.functions.labels import first_match
-from starmart.functions.numbers import is_missing_money, parse_integer, parse_money
-from starmart.functions.text import as_text, fold, is_blank, is_missing, norm, trimmed
+from starmart.functions.numbers import is_missing_money, parse_grouped_integer, parse_integer, parse_money
+from starmart.functions.text import as_text, is_blank, is_missing, norm, trimmed
 from starmart.operators.lookup import Lookup
-from starmart.operators.totals import summarize
-from starmart.quality.profiling import value_counts
-from starmart.session import materialize
+from starmart.operators.totals import having, sum_up, summarize
+from starmart.quality import profiling
 from starmart.sources.schemas import ORDERS
 from starmart.sources.staging import Staging
 from starmart.warehouse.areas import store_links
@@ -51,24 +50,22 @@ def diagnosis(staging: Staging) -> DataFrame:
         "day_first_orders": parse_time_day("ordered_at", day_first=True).isNotNull(),
     }
     rows = F.count("*")
-    spelled = ("store_name", "category")
-    spellings = value_counts(orders, spelled).select("column_name", fold("raw_value")).distinct()
+    spellings = profiling.spellings(orders, ("store_name", "category"))
     links_per_store = store_links(sheet).groupBy("link_code").count()
 
     def line(metric: str, quantity: Column, base: Column | None = None) -> dict:
         return {"metric": metric, "quantity": quantity, "base": F.lit(base).cast("bigint")}
 
     shares = (line(metric, F.count_if(applies), rows) for metric, applies in conditions.items())
-    distinct = (line(f"{c}_spellings", F.count_if(F.col("column_name") == c)) for c in spelled)
     parts = [
         summarize(orders, [line("order_rows", rows), *shares]),
         summarize(staging["stg_store"], [line("store_rows", rows)]),
         summarize(sheet, [line("store_area_rows", rows)]),
         summarize(links_per_store, [line("multi_area_stores", F.count_if(F.col("count") > 1))]),
-        summarize(spellings, distinct),
+        spellings.selectExpr("column_name || '_spellings'", "folded_distinct", "NULL"),
     ]
     order_pct = percent("quantity", "base").alias("order_pct")
-    return reduce(DataFrame.unionByName, parts).select("metric", "quantity", order_pct)
+    return reduce(DataFrame.union, parts).select("metric", "quantity", order_pct)
 
 
 def constraint_violations(staging: Staging) -> DataFrame:
@@ -121,8 +118,8 @@ def repeated_orders(orders: DataFrame, compared: Sequence[str] = tuple(ORDERS.co
     Numbers alone are counted first, so only the few repeated orders are shuffled at full width.
     """
     identified = orders.select(norm("order_number").alias("order_id"), *compared)
-    numbered = F.count_if(F.col("order_id") != "").alias("numbered")
-    repeats = identified.groupBy("order_id").agg(numbered).where("numbered > 1").drop("numbered")
+    counted = sum_up(identified, ["order_id"], []).where("order_count > 1")
+    repeats = having(counted, F.col("order_id") != "").select("order_id")
     variants = (
         Lookup(repeats, "order_id")
         .join(identified, "inner")
@@ -143,8 +140,7 @@ def store_code_conflicts(star: StagedStar) -> DataFrame:
     """Orders whose stated store code is not that of the store found by name."""
     pairs = star.totals(["stated_code", "store_code", "link_code", "is_unknown"], "net_amount")
     differing = (
-        materialize(pairs)
-        .where("stated_code != '' AND NOT stated_code <=> link_code")
+        having(pairs, F.expr("stated_code != '' AND NOT stated_code <=> link_code"))
         .groupBy("stated_code", F.col("store_code").alias("matched_code"))
         .agg(
             F.bool_or("is_unknown").alias("is_unknown"),
@@ -159,6 +155,68 @@ def store_code_conflicts(star: StagedStar) -> DataFrame:
     return checked.select("stated_code", "matched_code", finding, "order_count", revenue())
 
 
+def amount_readings(orders: DataFrame) -> DataFrame:
+    """Orders by which reading of their amounts makes gross less discount equal the net amount.
+
+    Text such as ``2.340`` can be read with a decimal dot or with grouping dots. The other two
+    amounts of the order tell which was meant, and so whether ``Rules.dot_groups`` should be on.
+    """
+
+    def remainder(dot_groups: bool) -> Column:
+        gross, discount = (parse_money(f"{c}_amount", dot_groups) for c in ("gross", "discount"))
+        return gross - discount - parse_money("net_amount", dot_groups)
+
+    read = orders.select(
+        remainder(False).alias("as_decimal"),
+        remainder(True).alias("as_grouped"),
+        parse_money("net_amount").alias("net_amount"),
+        parse_money("net_amount", dot_groups=True).alias("net_if_grouped"),
+    )
+    as_decimal, as_grouped = F.col("as_decimal") == 0, F.col("as_grouped") == 0
+    readings = [
+        (F.isnull("as_decimal"), "incomplete"),
+        (as_decimal & as_grouped, "either"),
+        (as_decimal, "decimal_dot"),
+        (as_grouped, "grouping_dot"),
+    ]
+    return read.groupBy(first_match(readings, "neither").alias("balances_with")).agg(
+        F.count("*").alias("order_count"),
+        F.sum("net_amount").alias("revenue"),
+        F.sum("net_if_grouped").alias("revenue_if_grouped"),
+    )
+
+
+def area_disagreements(sheet: DataFrame) -> DataFrame:
+    """Each value of an area attribute on which the rows of the store-area sheet disagree.
+
+    The area dimension keeps the greatest value, which is harmless only where all rows agree.
+    """
+    stated = sheet.select(
+        norm("area_code").alias("area_code"),
+        *(trimmed(name).alias(name) for name in ("area_name", "region")),
+        as_text(parse_grouped_integer("households").cast("string")).alias("households"),
+    ).where("area_code != ''")
+    attribute = ["area_code", "attribute"]
+    long = stated.unpivot("area_code", None, "attribute", "value")
+    values = long.groupBy(*attribute, "value").agg(F.count("*").alias("row_count"))
+    disputed = values.groupBy(*attribute).count().where("count > 1")
+    return values.join(disputed, attribute, "semi")
+
+
+def shared_store_names(star: StagedStar) -> DataFrame:
+    """Names that several stores bear, with the one store that receives all their orders."""
+    shared = (
+        star.stores.where("match_key != ''")
+        .groupBy("match_key")
+        .agg(F.count("*").alias("store_count"), F.min("store_code").alias("credited_store_code"))
+        .where("store_count > 1")
+    )
+    sales = star.totals(["is_unknown", "match_key"], "net_amount").where("NOT is_unknown")
+    return shared.join(sales, "match_key", "left").select(
+        *shared.columns, F.zeroifnull("order_count").alias("order_count"), revenue()
+    )
+
+
 def _is_too_long(table: str, column: str) -> Column:
     text = column if (table, column) in _LOADED_UNTRIMMED else trimmed(column)
     return F.length(text) > MAX_LENGTHS[table][column]

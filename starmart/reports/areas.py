@@ -18,7 +18,7 @@ from starmart.operators.lookup import Lookup
 from starmart.operators.ranking import first_per_key, number_rows
 from starmart.operators.totals import allocate, grand_total, mean_of
 from starmart.session import materialize, run_together
-from starmart.warehouse.star import StagedStar, Star, revenue
+from starmart.warehouse.star import Star, revenue
 
 # A store is dedicated to an area when more than this share of its customers lives there.
 DEDICATED_ABOVE = Decimal("0.5")
@@ -65,7 +65,7 @@ def area_penetration(star: Star) -> DataFrame:
     )
 
 
-def area_seasonality(star: StagedStar) -> DataFrame:
+def area_seasonality(star: Star) -> DataFrame:
     """Each month's share of an area's revenue beside its share of the network's."""
     stores = materialize(star.totals(["link_code", "order_month"], "net_amount"))
     # One row per calendar month, of which there are 2,400 at most.

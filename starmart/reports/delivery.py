@@ -11,6 +11,7 @@ from starmart.functions.figures import FIGURE, percent, ratio, scaled
 from starmart.operators.dimension import join_role
 from starmart.operators.totals import (
     grand_total,
+    having,
     mean_of,
     rank_labels,
     records,
@@ -125,8 +126,7 @@ def lead_time_survival(star: StagedStar, cut_off: date = CUT_OFF) -> DataFrame:
         .groupBy("size_band", F.coalesce("days_total", waited).alias("duration_days"))
         .agg(F.count("*").alias("orders"), F.count("days_total").alias("delivered"))
     )
-    # Filtering a materialized result keeps the filter from parsing every date a second time.
-    usable = materialize(per_duration).where("duration_days >= 0")
+    usable = having(per_duration, F.col("duration_days") >= 0, "orders")
     # The calendar bounds the number of durations, and with it each band's window.
     band = Window.partitionBy("size_band")
     at_risk = F.sum("orders").over(band.orderBy(F.desc("duration_days")))

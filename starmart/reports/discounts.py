@@ -12,6 +12,7 @@ from starmart.functions.labels import first_match
 from starmart.operators.totals import (
     across_labels,
     count_where,
+    having,
     mean_of,
     rank_labels,
     sum_up,
@@ -19,7 +20,6 @@ from starmart.operators.totals import (
 )
 from starmart.reports.revenue import revenue_share_of_labels
 from starmart.rules import NO, UNKNOWN_LABEL, YES
-from starmart.session import materialize
 from starmart.warehouse.star import StagedStar, Star, revenue
 
 # Lower bounds of the order-size classes, by gross amount.
@@ -65,8 +65,7 @@ def discount_by_order_size(star: StagedStar, sizes: Sequence[int] = ORDER_SIZES)
     size = first_match((gross >= bound, bound) for bound in sorted(sizes, reverse=True))
     facts = star.facts("channel", "discounted", "gross_amount", "net_amount")
     totals = sum_up(facts, ["channel", size.alias("gross_from"), "discounted"], ["net_amount"])
-    # Filtering a materialized result keeps the filter from parsing every amount a second time.
-    usable = materialize(totals).where(F.isnotnull("gross_from") & F.col("discounted").isin(YES, NO))
+    usable = having(totals, F.isnotnull("gross_from") & F.col("discounted").isin(YES, NO))
     return _tickets(usable, ["channel", "gross_from"]).select(
         "channel",
         "gross_from",

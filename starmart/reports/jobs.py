@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.reports import areas, delivery, discounts, districts, revenue, stores
+from starmart.reports import areas, delivery, discounts, districts, gaps, revenue, stores
 from starmart.session import materialize
 from starmart.warehouse.calendar import DATE_KEYS, calendar, period_of_keys
 from starmart.warehouse.star import StagedStar
@@ -44,6 +44,11 @@ def lead_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lead_time_survival(StagedStar.at(spark, data_dir))
 
 
+def milestone_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole distribution of each delivery stage: orders per number of days and store size."""
+    return delivery.lag_histogram(StagedStar.at(spark, data_dir))
+
+
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of each delivery stage per store size."""
     return delivery.lead_time_quantiles(StagedStar.at(spark, data_dir))
@@ -66,6 +71,11 @@ def revenue_by_size_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_size_category(StagedStar.at(spark, data_dir))
 
 
+def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, subregion, store format and category group: the whole star in one table."""
+    return revenue.sales_cube(StagedStar.at(spark, data_dir))
+
+
 def rank_within_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading category of each store size, and where ranks depart from the network's."""
     return revenue.category_ranks_by_size(StagedStar.at(spark, data_dir))
@@ -124,7 +134,12 @@ def top_bottom_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that other reports cannot fully see, counted per kind of gap."""
-    return stores.completeness_report(StagedStar.at(spark, data_dir))
+    return gaps.completeness_report(StagedStar.at(spark, data_dir))
+
+
+def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each mean would be off in a tool that reads a missing value as zero."""
+    return gaps.zero_fill_bias(StagedStar.at(spark, data_dir))
 
 
 def allocated_revenue_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from starmart.operators.totals import (
 )
 from starmart.rules import TOTAL, UNKNOWN_TIER
 from starmart.session import materialize
-from starmart.warehouse.star import StagedStar, Star, revenue
+from starmart.warehouse.star import Star, revenue
+
+CUBE_ATTRIBUTES = ("order_month", "subregion", "store_format", "category_group")
 
 _SEGMENT_COLUMNS = {
     "category": "category",
@@ -53,6 +57,12 @@ def revenue_by_size_category(star: Star) -> DataFrame:
     return totals.select("size_band", "category", revenue(), rank)
 
 
+def sales_cube(star: Star, by: Sequence[str] = CUBE_ATTRIBUTES) -> DataFrame:
+    """Additive sales figures per combination of any attributes, for slicing in other tools."""
+    items_sold = F.col("items_sum").alias("items_sold")
+    return star.totals(by, "items", "net_amount").select(*by, "order_count", items_sold, revenue())
+
+
 def category_ranks_by_size(star: Star) -> DataFrame:
     """Each category's rank within a store size beside its rank in the network."""
     category = Window.partitionBy("category")
@@ -141,7 +151,7 @@ def revenue_by_tier(star: Star) -> DataFrame:
     return ranked.select(*tiers.columns, share, "rank_no")
 
 
-def revenue_by_tier_at_order(star: StagedStar, history: DataFrame) -> DataFrame:
+def revenue_by_tier_at_order(star: Star, history: DataFrame) -> DataFrame:
     """Revenue by the tier that a store had on the order date, beside the tier it has today."""
     store = ["is_unknown", "store_code"]
     daily = star.totals([*store, "link_code", "tier_label", "order_date"], "net_amount")

@@ -1,14 +1,13 @@
-"""How deeply each store has penetrated its city, and what the reports cannot see."""
+"""How deeply each store has penetrated its city."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.figures import percent, ratio
+from starmart.functions.figures import ratio
 from starmart.operators.ranking import number_rows, top_and_bottom
-from starmart.operators.totals import mean_of, summarize
-from starmart.rules import UNKNOWN_KEY, UNKNOWN_LABEL
+from starmart.operators.totals import mean_of
 from starmart.warehouse.star import Star, revenue
 
 _STORE = ["store_code", "store_name", "city", "size_band", "city_population"]
@@ -33,32 +32,6 @@ def penetration_extremes(star: Star, lowest: int = 6, highest: int = 5) -> DataF
     return top_and_bottom(stores, "items_per_thousand", "store_code", lowest, highest)
 
 
-def completeness_report(star: Star) -> DataFrame:
-    """How many orders lack a store, a delivery, a measure or a label. The gaps overlap."""
-    # The captions under which the business reads this report, in its order.
-    gaps = {
-        "pedidos sem loja identificada (linha -1)": F.col("is_unknown"),
-        "entregas ainda nao concluidas": F.col("delivery_date_key") == UNKNOWN_KEY,
-        "pedidos sem quantidade de itens": F.isnull("items"),
-        "pedidos sem valor liquido": F.isnull("net_amount"),
-        "pedidos sem canal informado": F.col("channel") == UNKNOWN_LABEL,
-        "pedidos sem informacao de desconto": F.col("discounted") == UNKNOWN_LABEL,
-    }
-    facts = star.facts(
-        "is_unknown", "delivery_date_key", "items", "net_amount", "channel", "discounted"
-    )
-    lines = (
-        {"gap": gap, "order_count": F.count_if(applies), "orders": F.count("*"), "rank_no": rank}
-        for rank, (gap, applies) in enumerate(gaps.items(), start=1)
-    )
-    return summarize(facts, lines).select(
-        "gap",
-        "order_count",
-        percent("order_count", "orders").alias("order_pct"),
-        F.col("rank_no").cast("bigint"),
-    )
-
-
 def _penetration(star: Star) -> DataFrame:
     return store_totals(star).select(
         *_STORE,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +21,11 @@ _SETTLED = "_SETTLED"
 class Table:
     """A folder of plain Parquet files that any Spark job can read. It takes one writer at a time.
 
-    ``partition_by`` names an integer column.
+    ``partition_by`` names integer columns. A partition goes by its folder, such as ``a=1/b=2``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.path = path
@@ -33,12 +34,10 @@ class Table:
         self._folder = StoragePath(spark, path)
 
     @classmethod
-    def shaped_like(cls, rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
-        """The table at ``path`` whose columns are those of ``rows``, and the partition column."""
-        columns = [f"{field.name} {field.dataType.simpleString()}" for field in rows.schema]
-        if partition_by and partition_by not in rows.columns:
-            columns.append(f"{partition_by} bigint")
-        return cls(rows.sparkSession, path, ", ".join(columns), partition_by)
+    def shaped_like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
+        """The table at ``path`` whose columns are those of ``rows``."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        return cls(rows.sparkSession, path, schema, partition_by)
 
     @property
     def name(self) -> str:
@@ -50,6 +49,11 @@ class Table:
         """The declared columns."""
         return StructType.fromDDL(self._declared)
 
+    @property
+    def partition(self) -> Column:
+        """The partition that a row belongs to. Filtering on it prunes the folders that are read."""
+        return F.format_string("/".join(f"{c}=%s" for c in self.partition_by), *self.partition_by)
+
     def exists(self) -> bool:
         """Whether the table was created and its creation ran to the end."""
         return (self._folder / _WRITTEN).exists()
@@ -80,15 +84,15 @@ class Table:
         if not rows.isEmpty():
             self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partition(self, value: int, rows: DataFrame) -> DataFrame:
+    def replace_partition(self, rows: DataFrame, **values: int) -> DataFrame:
         """Make ``rows`` the content of one partition and return it. A repeat doubles nothing."""
-        stored = self._typed(rows.withColumn(self.partition_by, F.lit(value)))
-        stored = stored.drop(self.partition_by)
-        path = str(self._partition(self._folder, value))
-        stored.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(stored.schema).parquet(path)
+        folder = self._folder / "/".join(f"{name}={values[name]}" for name in self.partition_by)
+        placed = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+        stored = self._typed(placed).drop(*values)
+        stored.write.mode("overwrite").parquet(str(folder))
+        return self.spark.read.schema(stored.schema).parquet(str(folder))
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the given partitions, or an unpartitioned table, by rows derived from itself.
 
         The new rows are first written aside in full. If the job stops before that, the table is
@@ -96,9 +100,9 @@ class Table:
         """
         with self._folder.parent.work_folder(self._pending_prefix) as pending:
             self._writer(rows).parquet(str(pending / "rows"))
-            for value in partitions:
-                if not self._partition(pending / "rows", value).exists():
-                    (pending / "emptied" / str(value)).touch()
+            for partition in partitions:
+                if not (pending / "rows" / partition).exists():
+                    (pending / "emptied" / partition.replace("/", "&")).touch()
             (pending / _READY).touch()
             self._apply(pending)
 
@@ -115,7 +119,8 @@ class Table:
         rows = self._read(pending / "rows")
         self._overwrite(rows, "dynamic" if self.partition_by else "static")
         for marker in (pending / "emptied").children():
-            self.replace_partition(int(marker.name), self._no_rows())
+            values = {name: int(value) for name, value in parse_qsl(marker.name)}
+            self.replace_partition(self._no_rows(), **values)
         (pending / _READY).rename(pending / _SETTLED)
 
     def _overwrite(self, rows: DataFrame, partition_mode: str = "static") -> None:
@@ -127,9 +132,6 @@ class Table:
     def _pending_prefix(self) -> str:
         return f"_pending.{self.name}."
 
-    def _partition(self, folder: StoragePath, value: int) -> StoragePath:
-        return folder / f"{self.partition_by}={value}"
-
     def _read(self, folder: StoragePath) -> DataFrame:
         return self.spark.read.schema(self._declared).parquet(str(folder))
 
@@ -142,7 +144,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._typed(rows).write
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -24,14 +24,15 @@ def record_changes(versions: DataFrame, batch_id: int, folder: str) -> DataFrame
     writes only its own changes and reads only those of earlier batches, so it can run again.
     """
     newest = latest_per_key(versions, ["order_id"], VERSION)
-    log = Table.shaped_like(newest.withColumn("sign", F.lit(1)), f"{folder}/changes", "batch_id")
+    additions = newest.withColumns({"sign": F.lit(1), "batch_id": F.lit(batch_id).cast("bigint")})
+    log = Table.shaped_like(additions, f"{folder}/changes", partition_by=["batch_id"])
     if batch_id == 0:
-        return log.replace_partition(batch_id, newest.withColumn("sign", F.lit(1)))
+        return log.replace_partition(additions, batch_id=batch_id)
 
     newest = materialize(newest)
     accepted = log.read().where((F.col("batch_id") < batch_id) & (F.col("sign") == 1))
-    of_these_orders = Lookup(newest.select("order_id"), "order_id").join(accepted, "semi")
-    held = latest_per_key(of_these_orders, ["order_id"], VERSION)
+    these_orders = Lookup(newest.select("order_id"), "order_id", stored=True)
+    held = latest_per_key(these_orders.join(accepted, "semi"), ["order_id"], VERSION)
 
     row, version = F.struct(*versions.columns), F.struct(*VERSION)
     new = newest.select("order_id", row.alias("new"), version.alias("new_version"))
@@ -44,4 +45,4 @@ def record_changes(versions: DataFrame, batch_id: int, folder: str) -> DataFrame
         .where(F.isnotnull("row"))
         .select("row.*", "sign")
     )
-    return log.replace_partition(batch_id, changes)
+    return log.replace_partition(changes, batch_id=batch_id)

@@ -31,7 +31,7 @@ class OrderIntake:
     def __init__(self, star: StagedStar, folder: str) -> None:
         def table(name: str, schema: str) -> Table:
             schema = f"{schema}, batch_id bigint"
-            return Table(star.staging.spark, f"{folder}/{name}", schema, partition_by="batch_id")
+            return Table(star.staging.spark, f"{folder}/{name}", schema, partition_by=["batch_id"])
 
         self.star = star
         self.folder = folder
@@ -49,12 +49,12 @@ class OrderIntake:
         """Validate and store one batch of files."""
 
         def load() -> None:
-            lines = self.staged.replace_partition(batch_id, loaded_rows(files, ORDERS))
+            lines = self.staged.replace_partition(loaded_rows(files, ORDERS), batch_id=batch_id)
             columns = ("file_name", "line_no", "order_number", "is_unknown", *READABLE_COLUMNS)
-            self.fact.replace_partition(batch_id, self.star.facts_of(lines, *columns))
+            self.fact.replace_partition(self.star.facts_of(lines, *columns), batch_id=batch_id)
 
         def set_aside() -> None:
-            self.quarantine.replace_partition(batch_id, quarantined(files))
+            self.quarantine.replace_partition(quarantined(files), batch_id=batch_id)
 
         run_together(files.sparkSession, load, set_aside)
 

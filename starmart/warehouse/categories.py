@@ -28,12 +28,16 @@ CATEGORY_ATTRIBUTES = tuple(CATEGORY_DIMENSION.unknown_member)
 
 
 def category_members(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One classified row per spelling in raw orders; case and accents make no new spelling."""
+    """One classified row per spelling in raw orders, with the way it is most often written.
+
+    Case and accents make no new spelling. Each distinct text is folded and classified only once.
+    """
+    commonest = F.min_by("raw_category", F.struct(-F.col("count"), "raw_category"))
     spellings = (
-        orders.select(as_text("category").alias("raw_category"))
-        .distinct()
+        orders.groupBy(as_text("category").alias("raw_category"))
+        .count()
         .groupBy(fold("raw_category").alias("spelling_key"))
-        .agg(F.min("raw_category").alias("raw_category"))
+        .agg(commonest.alias("raw_category"))
     )
     return with_labels(spellings, rules)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ def keyed_facts(
     stores: StoreDirectory,
     dim_category: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Raw orders as fact rows that lack only their ``order_key``.
+    """Raw orders as fact rows without an ``order_key``, plus any ``carried`` columns.
 
     Exactly one row comes out for each that goes in, and a failed lookup gives the unknown key.
     Rows of the update feed keep their version.
@@ -39,22 +42,27 @@ def keyed_facts(
     spellings = real_members(dim_category).select("spelling_key", "category_key")
     categories, _ = run_together(
         orders.sparkSession,
-        lambda: Lookup(spellings, "spelling_key"),
+        lambda: Lookup(spellings, "spelling_key", stored=True),
         lambda: stores.lookup(["store_key"]),
     )
     unversioned = {name: F.lit(None) for name in VERSION if name not in orders.columns}
-    kept = ["order_number", *DATE_KEYS, *_OWN_COLUMNS, *VERSION]
+    kept = ["order_number", *DATE_KEYS, *_OWN_COLUMNS, *VERSION, *carried]
     lookup_text = ["raw_name", "cleaned_name", "spelling_key"]
     cleansed = cleanse(orders.withColumns(unversioned), [*kept, *lookup_text], rules)
+    is_unmatched = F.col("store_key") == UNKNOWN_KEY
     return stores.attach(categories.join(cleansed), ["store_key"]).select(
         *kept,
         "store_key",
         F.coalesce("category_key", F.lit(UNKNOWN_KEY)).alias("category_key"),
-        F.when(F.col("store_key") == UNKNOWN_KEY, F.col("raw_name")).alias("unmatched_name"),
+        F.when(is_unmatched, F.col("raw_name")).alias("unmatched_name"),
         month_key(F.col("order_date_key")).alias("month_key"),
+        is_unmatched.cast("int").alias("unmatched_at_load"),
     )
 
 
 def with_order_keys(facts: DataFrame) -> DataFrame:
-    """Add an ``order_key`` that is unique and positive. It has gaps, and needs no shuffle."""
+    """Add an ``order_key`` that is unique and positive, with gaps and without any global sort.
+
+    This must be the last step before the write: a retried task may number its rows differently.
+    """
     return facts.withColumn("order_key", F.monotonically_increasing_id() + 1)

@@ -235,6 +235,6 @@ def _facts_by_category_key(
     if warehouse.is_loaded():
         warehouse.fact.recover()
         return warehouse.fact.read()
-    keys = Lookup(categories.select("spelling_key", "category_key"), "spelling_key")
+    keys = Lookup(categories.select("spelling_key", "category_key"), "spelling_key", stored=True)
     facts = keys.join(cleanse(staging["stg_order"], ["spelling_key", "net_amount"]))
     return publish(facts.drop("spelling_key"), f"{warehouse.folder}/fact_category_amount")

@@ -61,8 +61,11 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
         orders.count,
     )
     stores = StoreDirectory(warehouse.stores, staging["store_aliases"])
-    facts = with_order_keys(keyed_facts(orders, stores, dim_category, warehouse.rules))
-    written = warehouse.fact.replace(facts)
+    facts = keyed_facts(orders, stores, dim_category, warehouse.rules)
+    # Misdated orders would leave a tiny file per task in every month. Rebalancing gathers them,
+    # and splits a large month among many writers.
+    balanced = facts.hint("rebalance", *warehouse.fact.partition_by)
+    written = warehouse.fact.replace(with_order_keys(balanced))
     has_all_keys = F.least(*map(F.isnotnull, FOREIGN_KEYS))
     rows, keyed_rows = written.agg(F.count("*"), F.count_if(has_all_keys)).first()
     if not staged_rows == rows == keyed_rows:

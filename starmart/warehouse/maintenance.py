@@ -74,30 +74,34 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame, stores: StoreDirecto
 
     The outcome is the same for any order, repetition or batching of the updates.
     """
-    newest, *_ = run_together(
+    warehouse.fact.recover()
+    winners, *_ = run_together(
         warehouse.spark,
-        lambda: materialize(newest_versions(updates)),
+        lambda: _winning_versions(updates, warehouse.fact),
+        lambda: stores.lookup(["store_key"]),
         lambda: extend_categories(warehouse, updates),
         lambda: extend_calendar(warehouse, updates),
         lambda: _quarantine_unnumbered(refused_updates(warehouse), updates),
     )
-    incoming = keyed_facts(newest, stores, warehouse.dim_category.read(), warehouse.rules)
-    _merge_facts(warehouse.fact, incoming)
+    dim_category = warehouse.dim_category.read()
+    carried = ("order_id", "order_key", "held_partitions")
+    facts = keyed_facts(winners, stores, dim_category, warehouse.rules, carried)
+    _replace_orders(warehouse.fact, materialize(facts))
 
 
 def rekey_unknown_stores(warehouse: Warehouse, stores: StoreDirectory) -> None:
-    """Look up the facts of the unknown store again, and rewrite the months where any is found."""
+    """Look up the facts of the unknown store again; rewrite the partitions where any is found."""
     table = warehouse.fact
     table.recover()
-    stored = table.read()
+    stored = table.read().where("unmatched_at_load = 1")
     is_unknown = F.col("store_key") == UNKNOWN_KEY
     name = clean_name("unmatched_name", warehouse.rules.name_noise)
     unknown = stored.where(is_unknown).drop("store_key").withColumn("cleaned_name", name)
     retried = stores.attach(unknown, ["store_key"]).drop("cleaned_name")
     retried = retried.withColumn("unmatched_name", F.when(is_unknown, F.col("unmatched_name")))
-    if months := _distinct_months(retried.where(~is_unknown), F.col("month_key")):
+    if touched := _partitions(retried.where(~is_unknown), table.partition):
         rows = stored.where(~is_unknown).unionByName(retried)
-        table.rewrite(rows.where(F.col("month_key").isin(months)), months)
+        table.rewrite(rows.where(table.partition.isin(touched)), touched)
 
 
 def _quarantine_unnumbered(quarantine: Table, updates: DataFrame) -> None:
@@ -107,45 +111,47 @@ def _quarantine_unnumbered(quarantine: Table, updates: DataFrame) -> None:
     quarantine.append(materialize(unseen.withColumn("reason", F.lit(NO_ORDER_NUMBER))))
 
 
-def _merge_facts(table: Table, incoming: DataFrame) -> None:
-    """Let each incoming fact replace all stored facts of its order, if it is newer than they are.
+def _winning_versions(updates: DataFrame, fact: Table) -> DataFrame:
+    """The newest raw update of each order, if it is newer than all that ``fact`` holds of it.
 
-    Only the months that lose or gain a row are rewritten. A replaced order keeps its key.
+    Each comes with its ``order_key``, which a known order keeps, and its ``held_partitions``.
     """
-    table.recover()
-    stored = table.read().withColumn("order_id", norm("order_number"))
-    winners = _newer_facts(incoming.withColumn("order_id", norm("order_number")), stored)
-    old_months = F.coalesce("held_months", F.array())
-    if months := _distinct_months(winners, F.explode(F.concat(old_months, F.array("month_key")))):
-        replaced = Lookup(winners.select("order_id"), "order_id")
-        kept = replaced.join(stored.where(F.col("month_key").isin(months)), "anti")
-        table.rewrite(kept.unionByName(winners.select(*kept.columns)), months)
-
-
-def _newer_facts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming facts that win, each with its key and the months that hold its order now."""
-    # A staged fact has a null version, which sorts below every version of the feed.
-    version = F.struct(*VERSION)
-    wanted, greatest_key = run_together(
-        stored.sparkSession,
-        lambda: Lookup(incoming.select("order_id"), "order_id"),
+    order_id = norm("order_number")
+    stored = fact.read().withColumn("order_id", order_id)
+    newest, greatest_key = run_together(
+        fact.spark,
+        lambda: materialize(newest_versions(updates).withColumn("order_id", order_id)),
         lambda: stored.agg(F.max("order_key")).first()[0] or 0,
     )
+    # A staged fact has a null version, which sorts below every version of the feed.
+    version = F.struct(*VERSION)
     held = (
-        wanted.join(stored, "semi")
+        Lookup(newest.select("order_id"), "order_id", stored=True)
+        .join(stored, "semi")
         .groupBy("order_id")
         .agg(
             F.max(version).alias("held_version"),
             F.min("order_key").alias("held_key"),
-            F.collect_set("month_key").alias("held_months"),
+            F.collect_set(fact.partition).alias("held_partitions"),
         )
     )
     is_newer = F.isnull("held_version") | (version > F.col("held_version"))
-    winners = incoming.join(held, "order_id", "left").where(is_newer)
+    winners = newest.join(held, "order_id", "left").where(is_newer)
     numbered = number_rows(winners, ["held_key", "order_id"], "free_key", greatest_key + 1)
     return numbered.withColumn("order_key", F.coalesce("held_key", "free_key"))
 
 
-def _distinct_months(rows: DataFrame, month: Column) -> list[int]:
-    # Readable dates span two centuries, which bounds this list.
-    return [row[0] for row in rows.select(month).distinct().collect()]
+def _replace_orders(fact: Table, winners: DataFrame) -> None:
+    """Put each winner in place of all facts of its order, in the partitions that this touches."""
+    old_and_new = F.concat(F.coalesce("held_partitions", F.array()), F.array(fact.partition))
+    if touched := _partitions(winners, F.explode(old_and_new)):
+        stored = fact.read().where(fact.partition.isin(touched))
+        replaced = Lookup(winners.select("order_id"), "order_id", stored=True)
+        kept = replaced.join(stored.withColumn("order_id", norm("order_number")), "anti")
+        added = winners.select(*kept.columns).hint("rebalance", *fact.partition_by)
+        fact.rewrite(kept.unionByName(added), touched)
+
+
+def _partitions(rows: DataFrame, partition: Column) -> list[str]:
+    # Readable dates span two centuries, which bounds the number of partitions.
+    return [row[0] for row in rows.select(partition).distinct().collect()]

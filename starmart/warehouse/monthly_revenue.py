@@ -29,7 +29,7 @@ class MonthlyRevenue:
     """The summary table, partitioned by month so that a correction rewrites only its own."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.table = Table(spark, path, SCHEMA, partition_by="month_key")
+        self.table = Table(spark, path, SCHEMA, partition_by=["month_key"])
         self.rules = rules
 
     def load_if_missing(self, orders: DataFrame) -> None:
@@ -41,8 +41,8 @@ class MonthlyRevenue:
 
         self.table.create_if_missing(first_rows)
 
-    def restate(self, orders: DataFrame, updates: DataFrame) -> list[int]:
-        """Apply the whole feed to the summary of ``orders``; return the months rewritten.
+    def restate(self, orders: DataFrame, updates: DataFrame) -> list[str]:
+        """Apply the whole feed to the summary of ``orders``; return the partitions rewritten.
 
         Only the replaced orders are cleansed again. Their corrections are added to the totals as
         first loaded, not to the current ones, so a repeat finds nothing left to change.
@@ -59,9 +59,9 @@ class MonthlyRevenue:
             .select(*stored.columns)
         )
         differing = stored.union(restated).groupBy(*stored.columns).count().where("count = 1")
-        months = sorted({row.month_key for row in differing.select("month_key").collect()})
+        months = sorted(row[0] for row in differing.select(self.table.partition).distinct().collect())
         if months:
-            self.table.rewrite(restated.where(F.col("month_key").isin(months)), months)
+            self.table.rewrite(restated.where(self.table.partition.isin(months)), months)
         return months
 
     def changes(self) -> DataFrame:
@@ -80,7 +80,7 @@ class MonthlyRevenue:
         """Totals of the newest versions, less those of the staged orders that they replace."""
         order_id = norm("order_number").alias("order_id")
         newest = materialize(newest_versions(updates).select(order_id, *_SOURCE_COLUMNS))
-        updated = Lookup(newest.select("order_id"), "order_id")
+        updated = Lookup(newest.select("order_id"), "order_id", stored=True)
         replaced = updated.join(orders.select(order_id, *_SOURCE_COLUMNS), "semi")
         added = newest.withColumn("sign", F.lit(1))
         return self._net_totals(added.unionByName(replaced.withColumn("sign", F.lit(-1))))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,7 @@ def cleanse(orders: DataFrame, columns: Iterable[str], rules: Rules = DEFAULT_RU
 
     No row is dropped or merged, and only the raw columns behind the requested ones are read.
     """
-    definitions = _definitions(rules)
-    return orders.select(
-        *(definitions[name]().alias(name) if name in definitions else name for name in columns)
-    )
+    return orders.select(*(_cleansed_column(name, rules) for name in columns))
 
 
 def milestone_day(milestone: str) -> Column:
@@ -74,6 +71,13 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["order_id"], VERSION).drop("order_id")
 
 
+@cache
+def _cleansed_column(name: str, rules: Rules) -> Column:
+    # Kept because a stream asks for the same expressions in every micro-batch.
+    definitions = _definitions(rules)
+    return definitions[name]().alias(name) if name in definitions else F.col(name)
+
+
 def _lag(start: str, end: str) -> Column:
     return F.datediff(milestone_day(end), milestone_day(start))
 

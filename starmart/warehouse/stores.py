@@ -73,16 +73,6 @@ def default_to_unknown_store(rows: DataFrame, attributes: Sequence[str]) -> Data
     return rows.withColumns({name: F.coalesce(name, F.lit(v)) for name, v in values.items()})
 
 
-def name_aliases(aliases: DataFrame) -> DataFrame:
-    """The hand-kept corrections as one normed ``target_name`` per normed ``alias_name``."""
-    return (
-        aliases.select(*(norm(name).alias(name) for name in ("alias_name", "target_name")))
-        .where("alias_name != '' AND target_name != ''")
-        .groupBy("alias_name")
-        .agg(F.min("target_name").alias("target_name"))
-    )
-
-
 class StoreDirectory:
     """Finds stores by ``cleaned_name``; the code that an order states is too often blank.
 
@@ -92,19 +82,25 @@ class StoreDirectory:
 
     def __init__(self, stores: DataFrame, aliases: DataFrame) -> None:
         self._stores = stores.where("match_key != ''").withColumn("is_unknown", F.lit(False))
-        self.aliases = name_aliases(aliases)
+        self._corrections = aliases.select(
+            norm("alias_name").alias("cleaned_name"), norm("target_name").alias("lookup_name")
+        ).where("cleaned_name != '' AND lookup_name != ''")
         self._lookups: dict[frozenset[str], Lookup] = {}
 
-    def by_name(self, attributes: Sequence[str] = ()) -> DataFrame:
+    @property
+    def aliases(self) -> DataFrame:
+        """One row per alias, as ``cleaned_name``, with its smallest target as ``lookup_name``."""
+        return _smallest_targets(self._corrections)
+
+    def by_name(self, attributes: Sequence[str]) -> DataFrame:
         """One row per name that finds a store, as ``lookup_name``, with that store's attributes."""
-        chosen = (F.min_by(name, "store_code").alias(name) for name in {"is_unknown", *attributes})
-        named = self._stores.groupBy(F.col("match_key").alias("lookup_name")).agg(*chosen)
-        return named.select("lookup_name", *attributes)
+        chosen = (F.min_by(name, "store_code").alias(name) for name in attributes)
+        return self._stores.groupBy(F.col("match_key").alias("lookup_name")).agg(*chosen)
 
     def resolve(self, names: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Add ``lookup_name`` and store attributes to rows already grouped by name."""
         found = (
-            names.join(self.aliases.toDF("cleaned_name", "lookup_name"), "cleaned_name", "left")
+            names.join(self.aliases, "cleaned_name", "left")
             .withColumn("lookup_name", F.coalesce("lookup_name", "cleaned_name"))
             .join(self.by_name(attributes), "lookup_name", "left")
         )
@@ -118,15 +114,18 @@ class StoreDirectory:
         """Aliases and stores flattened into one prepared table, kept for later calls."""
         wanted = frozenset(attributes)
         if wanted not in self._lookups:
-            stores = self.by_name(attributes)
-            aliases = self.aliases.toDF("cleaned_name", "lookup_name")
-            through_alias = aliases.join(stores, "lookup_name").drop("lookup_name")
-            direct = stores.withColumnRenamed("lookup_name", "cleaned_name")
-            direct = direct.join(aliases, "cleaned_name", "anti")
-            self._lookups[wanted] = Lookup(direct.unionByName(through_alias), "cleaned_name")
+            own_names = self._stores.selectExpr("match_key", "NULL")
+            names = _smallest_targets(self._corrections.union(own_names))
+            names = names.withColumn("lookup_name", F.coalesce("lookup_name", "cleaned_name"))
+            flat = names.join(self.by_name(attributes), "lookup_name").drop("lookup_name")
+            self._lookups[wanted] = Lookup(flat, "cleaned_name")
         return self._lookups[wanted]
 
 
+def _smallest_targets(corrections: DataFrame) -> DataFrame:
+    return corrections.groupBy("cleaned_name").agg(F.min("lookup_name").alias("lookup_name"))
+
+
 def dated_snapshots(snapshots: DataFrame) -> DataFrame:
     """Usable register copies, with a normed ``store_code`` and the day they were ``taken_on``."""
     return snapshots.withColumns(

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_label
 from starmart.operators.dimension import real_members
 from starmart.operators.lookup import Lookup
 from starmart.operators.totals import roll_up, sum_up
@@ -42,7 +44,11 @@ FACT_ORDER = """
     store_key bigint, category_key bigint, discounted string, channel string,
     ordered_at timestamp_ntz, items int, net_amount decimal(15,2), days_to_pick int,
     days_to_invoice int, days_to_dispatch int, days_to_deliver int, days_total int,
-    unmatched_name string, changed_at timestamp_ntz, update_id bigint, month_key int"""
+    unmatched_name string, changed_at timestamp_ntz, update_id bigint, month_key int,
+    unmatched_at_load int"""
+# The second column sets the few orders that found no store apart, so that they can be given their
+# store later without rewriting any others.
+FACT_PARTITIONS = ("month_key", "unmatched_at_load")
 
 _Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
@@ -63,7 +69,7 @@ class Warehouse(Star):
         self.dim_category = Table(spark, f"{folder}/dim_category", DIM_CATEGORY)
         self.dim_area = Table(spark, f"{folder}/dim_area", DIM_AREA)
         self.bridge = Table(spark, f"{folder}/bridge_store_area", BRIDGE_STORE_AREA)
-        self.fact = Table(spark, f"{folder}/fact_order", FACT_ORDER, partition_by="month_key")
+        self.fact = Table(spark, f"{folder}/fact_order", FACT_ORDER, FACT_PARTITIONS)
         self._loaded = StoragePath(spark, folder) / "_LOADED"
         self._loading = StoragePath(spark, folder) / "_LOADING"
 
@@ -118,20 +124,24 @@ class Warehouse(Star):
 
     def facts(self, *columns: str) -> DataFrame:
         def look_up(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-            return Lookup(members, key).join(rows)
+            return Lookup(members, key, stored=True).join(rows)
 
-        return self._described(self.fact.read(), columns, look_up).select(*columns)
+        return self._described(self._dated_facts(), columns, look_up).select(*columns)
 
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         def join(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
             return rows.join(members, key, "left")
 
         keys = list(dict.fromkeys(_key_behind(name) or name for name in by))
-        by_key = sum_up(self.fact.read(), keys, measures)
+        by_key = sum_up(self._dated_facts(), keys, measures)
         if keys == list(by):
             return by_key
         return roll_up(self._described(by_key, by, join), by, measures)
 
+    def _dated_facts(self) -> DataFrame:
+        day = F.col("ordered_at").cast("date")
+        return self.fact.read().withColumns({"order_date": day, "order_month": month_label(day)})
+
     def _described(self, rows: DataFrame, columns: Sequence[str], join: _Join) -> DataFrame:
         """``rows`` with those of ``columns`` that live in the store or the category dimension."""
         if of_category := [name for name in columns if _key_behind(name) == "category_key"]:
