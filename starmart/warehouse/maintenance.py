@@ -131,7 +131,8 @@ def _winning_versions(updates: DataFrame, fact: Table) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.max(version).alias("held_version"),
-            F.min("order_key").alias("held_key"),
+            # Of repeated rows the greatest key survives, so no key is ever issued twice.
+            F.max("order_key").alias("held_key"),
             F.collect_set(fact.partition).alias("held_partitions"),
         )
     )

@@ -56,6 +56,7 @@ class MonthlyRevenue:
             stored.drop(*_TOTALS)
             .join(corrections, [*_GRAIN, "month_key"], "full")
             .withColumns({**loaded, **current})
+            .where("loaded_order_count + order_count > 0")
             .select(*stored.columns)
         )
         differing = stored.union(restated).groupBy(*stored.columns).count().where("count = 1")

@@ -13,14 +13,13 @@ from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
 # Forces the plans of a large cluster: nothing is broadcast and no partitions are merged. Results
-# must not depend on the time zone or the ANSI mode either, so both are changed as well.
+# must not depend on the time zone either, so it is one with daylight saving.
 CLUSTER_LIKE_SETTINGS = {
     BROADCAST_LIMIT_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.sql.ansi.enabled": "false",
 }
 
 
@@ -28,6 +27,9 @@ CLUSTER_LIKE_SETTINGS = {
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny stages never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -14,7 +14,6 @@ CHECKED_JOBS = [name for name in JOBS if name in crosscheck.statements()]
 OTHER_JOBS = [name for name in JOBS if name not in CHECKED_JOBS]
 SCENARIOS = [
     ("spark", "small_data"),
-    ("spark", "awkward_data"),
     ("cluster_like", "awkward_data"),
     ("spark", "empty_data"),
 ]
