@@ -1,6 +1,6 @@
 """Report figures in decimal arithmetic, rounded once and half away from zero.
 
-Spark rounds a decimal quotient to as few as six places when its operands are wide. Rounding that
+Spark keeps as few as six places of a decimal quotient when its operands are wide. Rounding that
 again can move the last digit, so the functions here divide by whole parts and remainders instead.
 Operands are integers or decimals of at most six places. A null or zero divisor gives null.
 """

@@ -52,4 +52,5 @@ def suggested_categories(star: Star) -> DataFrame:
 def _grams(column: str) -> Column:
     """All overlapping character n-grams of the whole text, with a space marking each end."""
     padded = F.concat(F.lit(" "), F.trim(column), F.lit(" "))
-    return F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_SIZES))
+    patterns = (F.lit(f"(?s)(?=(.{{{size}}}))") for size in GRAM_SIZES)
+    return F.concat(*(F.regexp_extract_all(padded, pattern) for pattern in patterns))

@@ -37,7 +37,7 @@ def suggested_aliases(star: StagedStar, max_distance: int = 2) -> DataFrame:
 
 
 def alias_chains(directory: StoreDirectory) -> DataFrame:
-    """Where each alias leads when aliases of aliases are followed: a store, a dead end or a cycle."""
+    """Where each alias leads when it is followed to its end: a store, a dead end or a cycle."""
     aliases = directory.aliases.toDF("node", "target")
     store_names = directory.by_name(["store_code"]).toDF("target", "store_code")
     onward = aliases.select(F.col("node").alias("target")).join(store_names, "target", "anti")

@@ -42,7 +42,8 @@ def predicted_delivery_days(star: StagedStar, split: date = SPLIT_DATE) -> DataF
 
 def estimated_amounts(star: StagedStar, split: date = SPLIT_DATE) -> DataFrame:
     """Estimates for orders without an amount, and for held-out orders whose amount is known."""
-    facts = star.facts("order_number", "order_date", "category", "discounted", "items", "net_amount")
+    shown = ["category", "items", "net_amount"]
+    facts = star.facts("order_number", "order_date", "discounted", *shown)
     day, amount = F.col("order_date"), F.col("net_amount")
     items = F.when(F.col("items") > 0, F.col("items"))
     # Without a usable quantity the basket class is null, and its effect covers the whole order.
@@ -55,6 +56,4 @@ def estimated_amounts(star: StagedStar, split: date = SPLIT_DATE) -> DataFrame:
     role = F.when(amount.isNull(), "missing").otherwise("holdout")
     scored = facts.where(is_scored).withColumn("role", role)
     estimate = (F.exp("log_price") * units).alias("estimated_amount")
-    return model.estimate(scored, "log_price").select(
-        "order_number", "role", "category", "items", "net_amount", estimate
-    )
+    return model.estimate(scored, "log_price").select("order_number", "role", *shown, estimate)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
@@ -53,6 +53,14 @@ def roll_up(totals: DataFrame, by: Sequence[ColumnOrName], measures: Sequence[st
     return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in total_columns(measures)))
 
 
+def roll_up_segments(
+    totals: DataFrame, kinds: Mapping[str, str], measures: Sequence[str]
+) -> DataFrame:
+    """Totals per ``segment_kind`` and ``segment``; ``kinds`` gives the column of each kind."""
+    segments = records({"segment_kind": k, "segment": F.col(name)} for k, name in kinds.items())
+    return roll_up(totals.select("*", F.inline(segments)), ["segment_kind", "segment"], measures)
+
+
 def allocate(
     totals: DataFrame, bridge: DataFrame, on: str, by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
@@ -68,6 +76,11 @@ def records(rows: Iterable[Mapping[str, Any]]) -> Column:
     return F.array(*structs)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A few constant rows, made without starting a Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.inline(records(rows)))
+
+
 def summarize(rows: DataFrame, lines: Iterable[Mapping[str, Any]]) -> DataFrame:
     """One result row per mapping of aggregates, all from one pass, even when ``rows`` is empty."""
     return rows.agg(records(lines).alias("lines")).select(F.inline("lines"))

@@ -54,13 +54,18 @@ def build(staging: Staging, warehouse: Warehouse) -> DataFrame:
     The warehouse counts as loaded only once the counts agree. After a stop at any point, readers
     are refused until this has run again.
     """
+
+    def load_calendar_and_count() -> dict[str, int]:
+        return integrity.expected_rows(staging, load_calendar(staging, warehouse))
+
     with warehouse.loading():
-        period, *_ = run_together(
+        expected, *_ = run_together(
             warehouse.spark,
-            *(partial(load, staging, warehouse) for load in (load_calendar, load_bridge, load_fact)),
+            load_calendar_and_count,
+            lambda: load_bridge(staging, warehouse),
+            lambda: load_fact(staging, warehouse),
         )
-        counts = integrity.row_counts(staging, warehouse, period)
-        counts = publish(counts, f"{warehouse.folder}/row_counts")
+        counts = integrity.row_counts(warehouse, expected)
         require_passed(counts)
     return counts
 

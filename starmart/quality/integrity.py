@@ -12,7 +12,7 @@ from starmart.functions.dates import key_of
 from starmart.functions.text import is_blank, norm
 from starmart.operators.dimension import real_members
 from starmart.operators.lookup import Lookup
-from starmart.operators.totals import count_where, summarize
+from starmart.operators.totals import count_where, literal_rows, records, summarize
 from starmart.quality.star_checks import weight_sums
 from starmart.rules import ORDER_PERIOD, UNKNOWN_KEY, UNKNOWN_LABEL, Period
 from starmart.session import run_together
@@ -23,6 +23,22 @@ from starmart.warehouse.categories import category_members
 from starmart.warehouse.orders import LAGS
 from starmart.warehouse.tables import Warehouse
 
+_PRIMARY_KEYS = {
+    "dim_date": "date_key",
+    "dim_store": "store_key",
+    "dim_category": "category_key",
+    "dim_area": "area_key",
+}
+# The dimension that each surrogate foreign key leads to.
+_TARGETS = {
+    "fact_order": {
+        **dict.fromkeys(DATE_KEYS, "dim_date"),
+        "store_key": "dim_store",
+        "category_key": "dim_category",
+    },
+    "bridge_store_area": {"area_key": "dim_area"},
+}
+
 
 def foreign_key_counts(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Null, unknown and orphan values of each foreign key, from one scan of ``rows``.
@@ -65,71 +81,64 @@ def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def row_counts(staging: Staging, warehouse: Warehouse, calendar: Period) -> DataFrame:
-    """Each written table's rows beside the number that staging and the ``calendar`` imply."""
+def expected_rows(staging: Staging, calendar: Period) -> dict[str, int]:
+    """The number of rows that staging implies for each table, unknown members included."""
     orders, sheet = staging["stg_order"], staging["stg_store_area"]
-    days = staging.spark.range(calendar.first.toordinal(), calendar.last.toordinal() + 1, 1, 1)
     sources = {
-        "dim_date": days,
         "dim_store": staging["stg_store"],
         "dim_category": category_members(orders),
         "dim_area": area_members(sheet),
         "bridge_store_area": store_links(sheet),
         "fact_order": orders,
     }
-    parts = []
-    for name, written in warehouse.read_all().items():
-        table = F.lit(name).alias("table_name")
-        parts += [written.select(table, F.lit(True).alias("is_written"))]
-        parts += [sources[name].select(table, F.lit(False).alias("is_written"))]
-    unknown_members = F.col("table_name").startswith("dim_").cast("int")
+    counts = {"dim_date": (calendar.last - calendar.first).days + 1, **_count_each(sources)}
+    return {name: rows + name.startswith("dim_") for name, rows in counts.items()}
+
+
+def row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> DataFrame:
+    """Each written table's rows beside the ``expected`` number."""
     lines = (
-        {
-            "table_name": name,
-            "row_count": F.count_if((F.col("table_name") == name) & F.col("is_written")),
-            "source_rows": F.count_if((F.col("table_name") == name) & ~F.col("is_written")),
-        }
-        for name in sources
-    )
-    return (
-        summarize(reduce(DataFrame.union, parts), lines)
-        .withColumn("expected_rows", F.col("source_rows") + unknown_members)
-        .selectExpr("table_name", "row_count", "expected_rows", "row_count = expected_rows AS passed")
+        {"table_name": name, "row_count": rows, "expected_rows": expected[name]}
+        for name, rows in _count_each(warehouse.read_all()).items()
     )
+    counts = [F.col(name).cast("bigint") for name in ("row_count", "expected_rows")]
+    passed = (counts[0] == counts[1]).alias("passed")
+    return literal_rows(warehouse.spark, lines).select("table_name", *counts, passed)
 
 
 def contents(warehouse: Warehouse) -> DataFrame:
-    """Per written table: its rows, its unknown members and the members that anything refers to."""
-    tables = warehouse.read_all()
-    fact = tables["fact_order"]
-    users = {
-        "dim_date": fact.select(F.explode(F.array(*DATE_KEYS)).alias("date_key")),
-        "dim_store": fact.select("store_key"),
-        "dim_category": fact.select("category_key"),
-        "dim_area": tables["bridge_store_area"].select("area_key"),
-    }
+    """Per written table: its rows, its unknown members and the members that anything refers to.
+
+    Every row is an entry under its own table and key, and every foreign key one under the member
+    that it names, so one aggregation answers for all tables without a join.
+    """
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        unknown_rows, used_members = F.lit(0), F.lit(None)
-        if name in users:
-            (key,) = users[name].columns
-            rows = rows.join(users[name].distinct().withColumn("is_used", F.lit(True)), key, "left")
-            unknown_rows, used_members = F.count_if(F.col(key) == UNKNOWN_KEY), F.count("is_used")
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            unknown_rows.cast("bigint").alias("unknown_rows"),
-            used_members.cast("bigint").alias("used_members"),
-        )
+    def entry(table: str, key: str | None, is_use: bool | None) -> dict:
+        value = F.col(key) if key else F.lit(None)
+        return {"table_name": table, "key": value.cast("bigint"), "is_use": is_use}
 
-    return reduce(DataFrame.union, (describe(name, rows) for name, rows in tables.items()))
+    tables = warehouse.read_all()
+    entries = literal_rows(warehouse.spark, (entry(name, None, None) for name in tables))
+    for name, rows in tables.items():
+        uses = (entry(dimension, key, True) for key, dimension in _TARGETS.get(name, {}).items())
+        own = entry(name, _PRIMARY_KEYS.get(name), False)
+        entries = entries.union(rows.select(F.inline(records([own, *uses]))))
+    keys = entries.groupBy("table_name", "key").agg(
+        F.count_if(~F.col("is_use")).alias("rows"), F.bool_or("is_use").alias("is_used")
+    )
+    used_members = count_where(F.col("is_used"), "rows")
+    return keys.groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"),
+        count_where(F.col("key") == UNKNOWN_KEY, "rows").alias("unknown_rows"),
+        F.when(F.col("table_name").isin(*_PRIMARY_KEYS), used_members).alias("used_members"),
+    )
 
 
 def verdicts(staging: Staging, warehouse: Warehouse, period: Period = ORDER_PERIOD) -> DataFrame:
     """The seven acceptance checks, each with its number of ``violations``. None stops another."""
     tables = warehouse.read_all()
     fact = _with_key_check(tables["fact_order"], _fact_targets(tables))
-    staged_rows = staging["stg_order"].agg(F.count("*")).scalar()
+    staged_rows = staging["stg_order"].count()
     in_period = F.col("order_date_key").between(key_of(period.first), key_of(period.last))
     is_unmatched = (F.col("store_key") == UNKNOWN_KEY) & ~is_blank("unmatched_name")
 
@@ -137,9 +146,7 @@ def verdicts(staging: Staging, warehouse: Warehouse, period: Period = ORDER_PERI
         return summarize(rows, ({"check_name": k, "violations": v} for k, v in counts.items()))
 
     parts = [
-        checks(tables["fact_order"], fact_row_count=F.count("*")).withColumn(
-            "violations", F.abs(F.col("violations") - staged_rows)
-        ),
+        checks(tables["fact_order"], fact_row_count=F.abs(F.count("*") - staged_rows)),
         checks(
             fact,
             foreign_keys=F.count_if(~F.col("has_sound_keys")),
@@ -151,16 +158,24 @@ def verdicts(staging: Staging, warehouse: Warehouse, period: Period = ORDER_PERI
             real_members(tables["dim_category"]),
             categories_classified=F.count_if(F.col("category") == UNKNOWN_LABEL),
         ),
-        checks(weight_sums(warehouse.links), weights_sum_to_one=F.count_if(F.col("status") != "ok")),
+        checks(
+            weight_sums(warehouse.links),
+            weights_sum_to_one=F.count_if(F.col("status") != "ok"),
+        ),
     ]
     return reduce(DataFrame.union, parts).withColumn("passed", F.col("violations") == 0)
 
 
+def _count_each(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    spark = next(iter(tables.values())).sparkSession
+    counts = run_together(spark, *(rows.count for rows in tables.values()))
+    return dict(zip(tables, counts, strict=True))
+
+
 def _fact_targets(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {
-        **dict.fromkeys(DATE_KEYS, tables["dim_date"].select("date_key")),
-        "store_key": tables["dim_store"].select("store_key"),
-        "category_key": tables["dim_category"].select("category_key"),
+        key: tables[dimension].select(_PRIMARY_KEYS[dimension])
+        for key, dimension in _TARGETS["fact_order"].items()
     }
 
 
@@ -168,8 +183,8 @@ def _with_key_check(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFr
     """Add ``has_sound_keys``: whether every foreign key of the row is in its dimension."""
 
     def prepare(key: str) -> Lookup:
-        members = targets[key].toDF(key).distinct()
-        return Lookup(members.withColumn(f"found_{key}", F.lit(True)), key)
+        members = targets[key].toDF(key).withColumn(f"found_{key}", F.lit(True))
+        return Lookup(members, key, stored=True)
 
     for lookup in run_together(rows.sparkSession, *(partial(prepare, key) for key in targets)):
         rows = lookup.join(rows)

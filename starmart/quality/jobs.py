@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_label, parse_time_day
 from starmart.functions.numbers import parse_grouped_integer, parse_integer
 from starmart.functions.text import trimmed
-from starmart.operators.dimension import real_members
 from starmart.quality import crosswalks, integrity, profiling, staging_checks, star_checks
 from starmart.rules import BASE_CALENDAR
 from starmart.session import output_folder, run_together
@@ -23,9 +22,9 @@ from starmart.sources.tables import Table, publish
 from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows
 from starmart.warehouse.calendar import calendar
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members
-from starmart.warehouse.fact import keyed_facts
+from starmart.warehouse.fact import category_lookup, keyed_facts, store_lookup
 from starmart.warehouse.star import StagedStar
-from starmart.warehouse.stores import STORE_DIMENSION, StoreDirectory, store_members
+from starmart.warehouse.stores import STORE_DIMENSION, store_members
 from starmart.warehouse.tables import WarehouseError
 
 FREE_TEXT_COLUMNS = ("store_name", "category", "discounted", "channel", "district")
@@ -45,7 +44,8 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging(spark, data_dir)
 
     def profile(table: str) -> DataFrame:
-        return profiling.missing_values(staging[table]).select(F.lit(table).alias("table_name"), "*")
+        missing = profiling.missing_values(staging[table])
+        return missing.select(F.lit(table).alias("table_name"), "*")
 
     return reduce(DataFrame.union, (profile(layout.table) for layout in LAYOUTS))
 
@@ -209,7 +209,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: CATEGORY_DIMENSION.build(category_members(orders)),
         lambda: AREA_DIMENSION.build(area_members(sheet)),
     )
-    stores = StoreDirectory(real_members(dim_store), staging["store_aliases"])
+    stores = store_lookup(dim_store, staging["store_aliases"])
     return integrity.foreign_keys(
         {
             "dim_date": calendar(spark, BASE_CALENDAR),
@@ -217,7 +217,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             "dim_category": dim_category,
             "dim_area": dim_area,
             "bridge_store_area": bridge_rows(sheet, dim_area),
-            "fact_order": keyed_facts(orders, stores, dim_category),
+            "fact_order": keyed_facts(orders, stores, category_lookup(dim_category)),
         }
     )
 

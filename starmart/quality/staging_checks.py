@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,12 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_date, parse_time_day
 from starmart.functions.figures import FIGURE, percent
 from starmart.functions.labels import first_match
-from starmart.functions.numbers import is_missing_money, parse_grouped_integer, parse_integer, parse_money
+from starmart.functions.numbers import (
+    is_missing_money,
+    parse_grouped_integer,
+    parse_integer,
+    parse_money,
+)
 from starmart.functions.text import as_text, is_blank, is_missing, norm, trimmed
 from starmart.operators.lookup import Lookup
 from starmart.operators.totals import having, sum_up, summarize
@@ -84,8 +88,8 @@ def constraint_violations(staging: Staging) -> DataFrame:
 
     parts = []
     for table, limits in MAX_LENGTHS.items():
-        lines = [line(table, name, "length", F.count_if(_is_too_long(table, name))) for name in limits]
-        lines += [line(table, name, "not_null", F.count_if(c)) for name, c in nulls[table].items()]
+        lines = [line(table, c, "length", F.count_if(_is_too_long(table, c))) for c in limits]
+        lines += [line(table, c, "not_null", F.count_if(bad)) for c, bad in nulls[table].items()]
         parts.append(summarize(staging[table], lines))
 
     key = ("store_code", "area_code")
@@ -112,18 +116,18 @@ def with_faults(orders: DataFrame) -> DataFrame:
     return orders.withColumn("faulty_columns", names)
 
 
-def repeated_orders(orders: DataFrame, compared: Sequence[str] = tuple(ORDERS.columns)) -> DataFrame:
+def repeated_orders(orders: DataFrame) -> DataFrame:
     """Order numbers on several raw rows, and the revenue that the extra rows add.
 
     Numbers alone are counted first, so only the few repeated orders are shuffled at full width.
     """
-    identified = orders.select(norm("order_number").alias("order_id"), *compared)
+    identified = orders.select(norm("order_number").alias("order_id"), *ORDERS.columns)
     counted = sum_up(identified, ["order_id"], []).where("order_count > 1")
     repeats = having(counted, F.col("order_id") != "").select("order_id")
     variants = (
         Lookup(repeats, "order_id")
         .join(identified, "inner")
-        .groupBy("order_id", *(as_text(name).alias(name) for name in compared))
+        .groupBy("order_id", *(as_text(name).alias(name) for name in ORDERS.columns))
         .count()
         .select("order_id", "count", parse_money("net_amount").alias("amount"))
     )
@@ -149,7 +153,10 @@ def store_code_conflicts(star: StagedStar) -> DataFrame:
         )
     )
     register = star.stores.selectExpr("link_code AS stated_code", "true AS registered").distinct()
-    findings = [(F.isnull("registered"), "code_not_in_register"), (F.col("is_unknown"), "recoverable")]
+    findings = [
+        (F.isnull("registered"), "code_not_in_register"),
+        (F.col("is_unknown"), "recoverable"),
+    ]
     finding = first_match(findings, "conflict").alias("finding")
     checked = Lookup(register, "stated_code").join(differing)
     return checked.select("stated_code", "matched_code", finding, "order_count", revenue())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_of
 from starmart.functions.figures import FIGURE, FINE_FIGURE, SHARE, percent
 from starmart.functions.labels import first_match
-from starmart.operators.totals import grand_total, records, roll_up, summarize
+from starmart.operators.totals import grand_total, records, roll_up, roll_up_segments, summarize
 from starmart.rules import ORDER_PERIOD, UNKNOWN_KEY, Period
 from starmart.session import materialize
 from starmart.warehouse.orders import LAGS
@@ -52,8 +52,8 @@ def domain_counts(star: Star) -> DataFrame:
 
 def weight_sums(links: DataFrame) -> DataFrame:
     """Per linked store, the sum of its weights and a ``status`` that is ok only at exactly 1."""
-    total = F.col("weight_sum")
-    faults = [(F.col("unreadable_weights") > 0, "unreadable"), (total < 1, "under"), (total > 1, "over")]
+    total, unreadable = F.col("weight_sum"), F.col("unreadable_weights")
+    faults = [(unreadable > 0, "unreadable"), (total < 1, "under"), (total > 1, "over")]
     sums = links.groupBy("link_code").agg(
         F.count("*").alias("link_count"),
         F.count_if(F.isnull("weight")).alias("unreadable_weights"),
@@ -78,29 +78,25 @@ def allocation_balance(star: Star) -> DataFrame:
     """Whether allocated and unallocatable revenue add up to the total, before any rounding."""
     stores = star.totals(["is_unknown", "link_code"], "net_amount")
     amount, is_unknown = F.col("net_amount_sum"), F.col("is_unknown")
-    parts = {
-        "total_revenue": (amount, FIGURE),
-        "allocated_revenue": (amount * F.col("weight_sum"), FINE_FIGURE),
-        "unknown_store_revenue": (F.when(is_unknown, amount), FIGURE),
-        "unlinked_revenue": (F.when(~is_unknown & F.isnull("link_count"), amount), FIGURE),
-    }
-    sums = (F.zeroifnull(F.sum(part)).cast(kind).alias(name) for name, (part, kind) in parts.items())
-    difference = F.expr(" - ".join(parts)).cast(FINE_FIGURE)
-    return (
-        stores.join(weight_sums(star.links), "link_code", "left")
-        .agg(*sums)
-        .withColumns({"difference": difference, "balanced": difference == 0})
+    is_unlinked = ~is_unknown & F.isnull("link_count")
+
+    def total(part: Column) -> Column:
+        return F.zeroifnull(F.sum(part))
+
+    sums = stores.join(weight_sums(star.links), "link_code", "left").agg(
+        total(amount).cast(FIGURE).alias("total_revenue"),
+        total(amount * F.col("weight_sum")).cast(FINE_FIGURE).alias("allocated_revenue"),
+        total(F.when(is_unknown, amount)).cast(FIGURE).alias("unknown_store_revenue"),
+        total(F.when(is_unlinked, amount)).cast(FIGURE).alias("unlinked_revenue"),
     )
+    rest = F.expr("total_revenue - allocated_revenue - unknown_store_revenue - unlinked_revenue")
+    return sums.withColumns({"difference": rest.cast(FINE_FIGURE), "balanced": rest == 0})
 
 
 def missing_by_segment(star: Star) -> DataFrame:
     """Each store's and channel's rate of missing measures, with its z-score against the network."""
     measures = ["items", "net_amount"]
     cells = materialize(star.totals(["store_code", "channel"], *measures))
-    segments = records(
-        {"segment_kind": kind, "segment": F.col(column)}
-        for kind, column in (("store", "store_code"), ("channel", "channel"))
-    )
     orders = F.col("order_count")
     per_measure = records(
         {
@@ -112,9 +108,10 @@ def missing_by_segment(star: Star) -> DataFrame:
     )
     network = {f"all_{name}": grand_total(cells, f"{name}_count") for name in measures}
     rate = F.col("all_missing") / F.col("all_orders")
-    z_score = F.try_divide(F.col("missing_count") - orders * rate, F.sqrt(orders * rate * (1 - rate)))
+    expected = orders * rate
+    z_score = F.try_divide(F.col("missing_count") - expected, F.sqrt(expected * (1 - rate)))
     return (
-        roll_up(cells.select("*", F.inline(segments)), ["segment_kind", "segment"], measures)
+        roll_up_segments(cells, {"store": "store_code", "channel": "channel"}, measures)
         .withColumns({"all_orders": grand_total(cells, "order_count"), **network})
         .select("*", F.inline(per_measure))
         .select(

@@ -53,7 +53,7 @@ def allocation_detail(star: Star) -> DataFrame:
 def area_penetration(star: Star) -> DataFrame:
     """Items per thousand households served, which a city's population only approximates."""
     measures = ["items", "days_total"]
-    stores = star.totals(["link_code"], *measures)
+    stores = materialize(star.totals(["link_code"], *measures))
     allocated = allocate(stores, star.links, "link_code", ["area_code"], measures)
     return allocated.join(star.areas, "area_code").select(
         "area_code",

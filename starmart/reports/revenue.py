@@ -14,9 +14,11 @@ from starmart.operators.ranking import number_rows
 from starmart.operators.totals import (
     across_labels,
     grand_total,
+    literal_rows,
     rank_labels,
     records,
     roll_up,
+    roll_up_segments,
 )
 from starmart.rules import TOTAL, UNKNOWN_TIER
 from starmart.session import materialize
@@ -102,10 +104,8 @@ def revenue_rollup(star: Star) -> DataFrame:
     totals = star.totals(list(hierarchies), *measures)
     levels = records(level(hierarchy, depth) for hierarchy in hierarchies for depth in range(3))
     # Seeding the grand totals makes them appear even when there is no order.
-    grand_totals = totals.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(records(level(hierarchy, 0) for hierarchy in hierarchies)),
-        F.lit(0).alias("order_count"),
-    )
+    seeds = ({**level(hierarchy, 0), "order_count": 0} for hierarchy in hierarchies)
+    grand_totals = literal_rows(totals.sparkSession, seeds)
     rows = totals.select("*", F.inline(levels)).unionByName(grand_totals, allowMissingColumns=True)
     grain = ["hierarchy", "depth", "parent", "child"]
     network = F.sum("net_amount_sum").over(Window.partitionBy("hierarchy", "depth"))
@@ -120,17 +120,12 @@ def revenue_rollup(star: Star) -> DataFrame:
 
 def order_vs_revenue_share(star: Star) -> DataFrame:
     """Each segment's share of orders beside its share of revenue; a gap means larger tickets."""
-    segments = records(
-        {"segment_kind": kind, "segment": F.col(column)} for kind, column in _SEGMENT_COLUMNS.items()
-    )
-    cells = star.totals(list(_SEGMENT_COLUMNS.values()), "net_amount")
-    totals = roll_up(cells.select("*", F.inline(segments)), ["segment_kind", "segment"], ["net_amount"])
-    kind = Window.partitionBy("segment_kind")
+    cells = materialize(star.totals(list(_SEGMENT_COLUMNS.values()), "net_amount"))
+    totals = roll_up_segments(cells, _SEGMENT_COLUMNS, ["net_amount"])
     orders, amounts = ("order_count", "all_orders"), ("net_amount_sum", "all_revenue")
+    network = {whole: grand_total(cells, part) for part, whole in (orders, amounts)}
     gap = quotient(*amounts, per=100) - quotient(*orders, per=100)
-    return totals.withColumns(
-        {whole: F.sum(part).over(kind) for part, whole in (orders, amounts)}
-    ).select(
+    return totals.withColumns(network).select(
         "segment_kind",
         "segment",
         "order_count",
@@ -156,8 +151,10 @@ def revenue_by_tier_at_order(star: Star, history: DataFrame) -> DataFrame:
     store = ["is_unknown", "store_code"]
     daily = star.totals([*store, "link_code", "tier_label", "order_date"], "net_amount")
     versions = history.selectExpr("store_code AS link_code", "tier", "valid_from", "valid_to")
-    dated = join_as_of(daily, versions, "link_code", "order_date").withColumns(
-        {"tier_at_order": F.coalesce("tier", F.lit(UNKNOWN_TIER)), "tier_today": F.col("tier_label")}
+    dated = (
+        join_as_of(daily, versions, "link_code", "order_date")
+        .withColumnsRenamed({"tier": "tier_at_order", "tier_label": "tier_today"})
+        .fillna({"tier_at_order": UNKNOWN_TIER})
     )
     pair = ["tier_at_order", "tier_today"]
     pairs = materialize(_per_tier(roll_up(dated, [*store, *pair], ["net_amount"]), pair))

@@ -2,7 +2,8 @@
 WITH located AS (
     SELECT store_code, area_code, count(*) AS n
     FROM fact JOIN district_area USING (district) WHERE NOT is_unknown GROUP BY 1, 2),
-declared AS (SELECT store_code, area_code, link_code, weight FROM store JOIN link USING (link_code)),
+declared AS (
+    SELECT store_code, area_code, link_code, weight FROM store JOIN link USING (link_code)),
 pairs AS (
     SELECT store_code, area_code, link_code IS NOT NULL AS is_declared, weight,
         coalesce(n, 0) AS located_orders, sum(n) OVER (PARTITION BY store_code) AS store_n

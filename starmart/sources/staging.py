@@ -12,6 +12,8 @@ from starmart.sources.schemas import INPUT_SCHEMAS
 
 # Bounds the input of one micro-batch while a stream works through a backlog.
 DEFAULT_FILES_PER_BATCH = 1000
+# By default a stream skips files dated over a week before the newest one that it has seen.
+_ANY_AGE = "36500d"
 
 
 class Staging:
@@ -43,7 +45,7 @@ class Staging:
         # A stream's plain path must be a folder; a pattern serves a single file as well.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder_for(name))
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
     def _folder_for(self, name: str) -> str:

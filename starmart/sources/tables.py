@@ -147,6 +147,11 @@ class Table:
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
+def partitions_in(rows: DataFrame, partition: Column) -> list[str]:
+    """The distinct partitions that ``rows`` name: a list no longer than a table has folders."""
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a result under its own schema in place of any earlier one, and read it back."""
     return Table.shaped_like(rows, path).replace(rows)

@@ -21,11 +21,10 @@ from starmart.streaming.views import (
     LiveView,
     StalledOrders,
 )
-from starmart.warehouse.fact import READABLE_COLUMNS
+from starmart.warehouse.fact import READABLE_COLUMNS, store_lookup
 from starmart.warehouse.loading import start_empty_if_missing
 from starmart.warehouse.maintenance import apply_updates
 from starmart.warehouse.star import StagedStar
-from starmart.warehouse.stores import StoreDirectory
 from starmart.warehouse.tables import Warehouse
 
 
@@ -46,7 +45,7 @@ def stream_fact_upsert(
     staging = Staging(spark, data_dir)
     warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/live_fact")
     start_empty_if_missing(staging, warehouse)
-    stores = StoreDirectory(warehouse.stores, staging["store_aliases"])
+    stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         apply_updates(warehouse, batch, stores)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.tables import Table
 
@@ -12,6 +14,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def run(stream: DataFrame, handle: BatchHandler, folder: str, every: str | None = None) -> None:
@@ -24,22 +27,28 @@ def run(stream: DataFrame, handle: BatchHandler, folder: str, every: str | None
     writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    is_unset = settings.get(_STATE_STORE_SETTING, None) is None
-    # A query copies the session's settings when it starts, so the caller's can be put back.
-    try:
-        if is_unset:
-            settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    with _state_on_disk(stream.sparkSession):
         query = writer.start()
-    finally:
-        if is_unset:
-            settings.unset(_STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    # A query copies the session's settings when it starts, so the caller's can be put back.
+    with _SETTINGS_LOCK:
+        is_unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
+        if is_unset:
+            spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def carry(
     folder: str, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -32,7 +32,7 @@ class LiveView(ABC):
         self.result = Table(star.staging.spark, f"{folder}/result", self.schema)
 
     def follow(self, feed: DataFrame, every: str | None = None) -> DataFrame:
-        """Work through the streaming ``feed`` from where the last run stopped; return the result."""
+        """Work through the stream from where the last run stopped, and return the result."""
         self.result.create_if_missing()
 
         def publish(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +54,8 @@ class LiveView(ABC):
         changes = self._changes(batch, batch_id, *by, "net_amount")
         deltas = net_totals(changes, by, ["net_amount"])
         totals = carry_totals(f"{self.folder}/totals", batch_id, deltas, by)
-        return totals.where("order_count > 0").withColumn("net_amount_sum", settled_sum("net_amount"))
+        occupied = totals.where("order_count > 0")
+        return occupied.withColumn("net_amount_sum", settled_sum("net_amount"))
 
 
 class DailyChannelRevenue(LiveView):
@@ -127,8 +128,8 @@ class StalledOrders(LiveView):
     def _clock(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row with the greatest event time so far."""
         greatest = F.max("changed_at").alias("changed_at")
-        own = batch.agg(greatest)
-        return carry(f"{self.folder}/clock", batch_id, own, lambda old: old.union(own).agg(greatest))
+        own, folder = batch.agg(greatest), f"{self.folder}/clock"
+        return carry(folder, batch_id, own, lambda previous: previous.union(own).agg(greatest))
 
 
 class FeedQuality(LiveView):

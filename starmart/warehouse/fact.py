@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starmart.operators.dimension import real_members
 from starmart.operators.lookup import Lookup
 from starmart.rules import DEFAULT_RULES, UNKNOWN_KEY, Rules
-from starmart.session import run_together
 from starmart.warehouse.calendar import DATE_KEYS
 from starmart.warehouse.orders import LAGS, VERSION, cleanse
 from starmart.warehouse.stores import StoreDirectory
@@ -27,10 +26,28 @@ def month_key(day_key: Column) -> Column:
     return F.when(day_key == UNKNOWN_KEY, UNKNOWN_KEY).otherwise(day_key / 100).cast("int")
 
 
+def category_lookup(dim_category: DataFrame) -> Lookup:
+    """The way from a ``spelling_key`` to its ``category_key`` in a stored dimension."""
+    keys = real_members(dim_category).select("spelling_key", "category_key")
+    return Lookup(keys, "spelling_key", stored=True)
+
+
+def store_lookup(dim_store: DataFrame, aliases: DataFrame) -> Lookup:
+    """The way from a ``cleaned_name`` to its ``store_key``."""
+    return StoreDirectory(real_members(dim_store), aliases).lookup(["store_key"])
+
+
+def with_store_keys(named: DataFrame, stores: Lookup) -> DataFrame:
+    """Turn ``cleaned_name`` into ``store_key``. A miss keeps its ``raw_name`` for a later try."""
+    unmatched_name = F.when(F.isnull("store_key"), F.col("raw_name"))
+    found = stores.join(named).withColumn("unmatched_name", unmatched_name)
+    return found.fillna({"store_key": UNKNOWN_KEY}).drop("raw_name", "cleaned_name")
+
+
 def keyed_facts(
     orders: DataFrame,
-    stores: StoreDirectory,
-    dim_category: DataFrame,
+    stores: Lookup,
+    categories: Lookup,
     rules: Rules = DEFAULT_RULES,
     carried: Sequence[str] = (),
 ) -> DataFrame:
@@ -39,24 +56,17 @@ def keyed_facts(
     Exactly one row comes out for each that goes in, and a failed lookup gives the unknown key.
     Rows of the update feed keep their version.
     """
-    spellings = real_members(dim_category).select("spelling_key", "category_key")
-    categories, _ = run_together(
-        orders.sparkSession,
-        lambda: Lookup(spellings, "spelling_key", stored=True),
-        lambda: stores.lookup(["store_key"]),
-    )
     unversioned = {name: F.lit(None) for name in VERSION if name not in orders.columns}
     kept = ["order_number", *DATE_KEYS, *_OWN_COLUMNS, *VERSION, *carried]
     lookup_text = ["raw_name", "cleaned_name", "spelling_key"]
     cleansed = cleanse(orders.withColumns(unversioned), [*kept, *lookup_text], rules)
-    is_unmatched = F.col("store_key") == UNKNOWN_KEY
-    return stores.attach(categories.join(cleansed), ["store_key"]).select(
-        *kept,
-        "store_key",
-        F.coalesce("category_key", F.lit(UNKNOWN_KEY)).alias("category_key"),
-        F.when(is_unmatched, F.col("raw_name")).alias("unmatched_name"),
-        month_key(F.col("order_date_key")).alias("month_key"),
-        is_unmatched.cast("int").alias("unmatched_at_load"),
+    keyed = with_store_keys(categories.join(cleansed), stores).drop("spelling_key")
+    return keyed.withColumns(
+        {
+            "category_key": F.coalesce("category_key", F.lit(UNKNOWN_KEY)),
+            "month_key": month_key(F.col("order_date_key")),
+            "unmatched_at_load": (F.col("store_key") == UNKNOWN_KEY).cast("int"),
+        }
     )
 
 

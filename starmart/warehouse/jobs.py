@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.functions.figures import FIGURE
 from starmart.functions.labels import first_match, tier_label
 from starmart.operators.dimension import real_members
-from starmart.operators.lookup import Lookup
 from starmart.operators.totals import sum_up
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.session import materialize, output_folder
@@ -21,13 +20,12 @@ from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
 from starmart.warehouse import loading, maintenance
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members
-from starmart.warehouse.fact import READABLE_COLUMNS
+from starmart.warehouse.fact import READABLE_COLUMNS, category_lookup, store_lookup
 from starmart.warehouse.monthly_revenue import MonthlyRevenue
 from starmart.warehouse.orders import cleanse
 from starmart.warehouse.star import revenue
 from starmart.warehouse.stores import (
     STORE_DIMENSION,
-    StoreDirectory,
     earliest_register,
     register_by_normed_code,
     store_members,
@@ -98,7 +96,7 @@ def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Merge the update feed into the loaded fact: later milestones, corrections and new orders."""
     staging, warehouse = _open(spark, data_dir, output_dir)
     loading.load_orders_if_missing(staging, warehouse)
-    stores = StoreDirectory(warehouse.stores, staging["store_aliases"])
+    stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
     maintenance.apply_updates(warehouse, staging["order_updates"], stores)
     return warehouse.facts("order_number", "update_id", *READABLE_COLUMNS)
 
@@ -118,7 +116,7 @@ def rekey_unknown_stores(
         return totals.select(*store, orders, revenue(f"revenue_{moment}"))
 
     before = materialize(per_store("before"))
-    maintenance.rekey_unknown_stores(warehouse, StoreDirectory(warehouse.stores, aliases))
+    maintenance.rekey_unknown_stores(warehouse, store_lookup(warehouse.dim_store.read(), aliases))
     counts = ["orders_before", "orders_after"]
     compared = before.join(per_store("after"), store, "full").fillna(0, counts)
     return compared.select(*store, *counts, "revenue_before", "revenue_after")
@@ -130,9 +128,8 @@ def extend_dim_category(
     """Add the feed's new spellings to the category dimension; show keys before and after."""
     staging, warehouse = _open(spark, data_dir, output_dir)
     before = _stored_categories(staging, warehouse)
-    maintenance.extend_categories(warehouse, staging["order_updates"])
+    after = real_members(maintenance.extend_categories(warehouse, staging["order_updates"]))
     old_keys = before.select("spelling_key", F.col("category_key").alias("key_before"))
-    after = real_members(warehouse.dim_category.read())
     return after.join(old_keys, "spelling_key", "left").select(
         "spelling_key",
         "category",
@@ -235,6 +232,6 @@ def _facts_by_category_key(
     if warehouse.is_loaded():
         warehouse.fact.recover()
         return warehouse.fact.read()
-    keys = Lookup(categories.select("spelling_key", "category_key"), "spelling_key", stored=True)
+    keys = category_lookup(categories)
     facts = keys.join(cleanse(staging["stg_order"], ["spelling_key", "net_amount"]))
     return publish(facts.drop("spelling_key"), f"{warehouse.folder}/fact_category_amount")

@@ -13,8 +13,14 @@ from starmart.sources.staging import Staging
 from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows
 from starmart.warehouse.calendar import calendar, covering_period
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members
-from starmart.warehouse.fact import FOREIGN_KEYS, keyed_facts, with_order_keys
-from starmart.warehouse.stores import STORE_DIMENSION, StoreDirectory, store_members
+from starmart.warehouse.fact import (
+    FOREIGN_KEYS,
+    category_lookup,
+    keyed_facts,
+    store_lookup,
+    with_order_keys,
+)
+from starmart.warehouse.stores import STORE_DIMENSION, store_members
 from starmart.warehouse.tables import Warehouse, WarehouseError
 
 
@@ -54,14 +60,13 @@ def load_fact(staging: Staging, warehouse: Warehouse) -> None:
     Raises ``WarehouseError`` unless every staged order became one fact with all four keys.
     """
     orders = staging["stg_order"]
-    _, dim_category, staged_rows = run_together(
+    stores, categories, staged_rows = run_together(
         warehouse.spark,
-        lambda: load_stores(staging, warehouse),
-        lambda: load_categories(staging, warehouse),
+        lambda: store_lookup(load_stores(staging, warehouse), staging["store_aliases"]),
+        lambda: category_lookup(load_categories(staging, warehouse)),
         orders.count,
     )
-    stores = StoreDirectory(warehouse.stores, staging["store_aliases"])
-    facts = keyed_facts(orders, stores, dim_category, warehouse.rules)
+    facts = keyed_facts(orders, stores, categories, warehouse.rules)
     # Misdated orders would leave a tiny file per task in every month. Rebalancing gathers them,
     # and splits a large month among many writers.
     balanced = facts.hint("rebalance", *warehouse.fact.partition_by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_name, is_blank, norm
@@ -12,23 +12,24 @@ from starmart.operators.ranking import number_rows
 from starmart.rules import BASE_CALENDAR, UNKNOWN_KEY, Period, Rules
 from starmart.session import materialize, run_together
 from starmart.sources.schemas import INPUT_SCHEMAS
-from starmart.sources.tables import Table
+from starmart.sources.tables import Table, partitions_in
 from starmart.warehouse.calendar import calendar, covering_period
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members, with_labels
-from starmart.warehouse.fact import keyed_facts
+from starmart.warehouse.fact import category_lookup, keyed_facts, with_store_keys
 from starmart.warehouse.orders import VERSION, newest_versions
-from starmart.warehouse.stores import STORE_DIMENSION, StoreDirectory
+from starmart.warehouse.stores import STORE_DIMENSION
 from starmart.warehouse.tables import Warehouse
 
 NO_ORDER_NUMBER = "no_order_number"
 
 
-def extend_categories(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Append the spellings of raw ``orders`` that ``dim_category`` has not seen."""
+def extend_categories(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Append the spellings of raw ``orders`` that ``dim_category`` has not seen, and return it."""
     table = warehouse.dim_category
     table.recover()
     members = category_members(orders, warehouse.rules)
     table.append(CATEGORY_DIMENSION.additions(table.read(), members))
+    return table.read()
 
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
@@ -69,37 +70,38 @@ def refused_updates(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, f"{warehouse.folder}/refused_updates", schema)
 
 
-def apply_updates(warehouse: Warehouse, updates: DataFrame, stores: StoreDirectory) -> None:
+def apply_updates(warehouse: Warehouse, updates: DataFrame, stores: Lookup) -> None:
     """Merge raw feed rows into the fact, after extending the dimensions that they need.
 
     The outcome is the same for any order, repetition or batching of the updates.
     """
     warehouse.fact.recover()
-    winners, *_ = run_together(
+    winners, categories, *_ = run_together(
         warehouse.spark,
         lambda: _winning_versions(updates, warehouse.fact),
-        lambda: stores.lookup(["store_key"]),
-        lambda: extend_categories(warehouse, updates),
+        lambda: category_lookup(extend_categories(warehouse, updates)),
         lambda: extend_calendar(warehouse, updates),
         lambda: _quarantine_unnumbered(refused_updates(warehouse), updates),
     )
-    dim_category = warehouse.dim_category.read()
     carried = ("order_id", "order_key", "held_partitions")
-    facts = keyed_facts(winners, stores, dim_category, warehouse.rules, carried)
+    facts = keyed_facts(winners, stores, categories, warehouse.rules, carried)
     _replace_orders(warehouse.fact, materialize(facts))
 
 
-def rekey_unknown_stores(warehouse: Warehouse, stores: StoreDirectory) -> None:
+def rekey_unknown_stores(warehouse: Warehouse, stores: Lookup) -> None:
     """Look up the facts of the unknown store again; rewrite the partitions where any is found."""
     table = warehouse.fact
     table.recover()
     stored = table.read().where("unmatched_at_load = 1")
     is_unknown = F.col("store_key") == UNKNOWN_KEY
-    name = clean_name("unmatched_name", warehouse.rules.name_noise)
-    unknown = stored.where(is_unknown).drop("store_key").withColumn("cleaned_name", name)
-    retried = stores.attach(unknown, ["store_key"]).drop("cleaned_name")
-    retried = retried.withColumn("unmatched_name", F.when(is_unknown, F.col("unmatched_name")))
-    if touched := _partitions(retried.where(~is_unknown), table.partition):
+    unknown = (
+        stored.where(is_unknown)
+        .drop("store_key")
+        .withColumnRenamed("unmatched_name", "raw_name")
+        .withColumn("cleaned_name", clean_name("raw_name", warehouse.rules.name_noise))
+    )
+    retried = with_store_keys(unknown, stores)
+    if touched := partitions_in(retried.where(~is_unknown), table.partition):
         rows = stored.where(~is_unknown).unionByName(retried)
         table.rewrite(rows.where(table.partition.isin(touched)), touched)
 
@@ -145,14 +147,9 @@ def _winning_versions(updates: DataFrame, fact: Table) -> DataFrame:
 def _replace_orders(fact: Table, winners: DataFrame) -> None:
     """Put each winner in place of all facts of its order, in the partitions that this touches."""
     old_and_new = F.concat(F.coalesce("held_partitions", F.array()), F.array(fact.partition))
-    if touched := _partitions(winners, F.explode(old_and_new)):
+    if touched := partitions_in(winners, F.explode(old_and_new)):
         stored = fact.read().where(fact.partition.isin(touched))
         replaced = Lookup(winners.select("order_id"), "order_id", stored=True)
         kept = replaced.join(stored.withColumn("order_id", norm("order_number")), "anti")
         added = winners.select(*kept.columns).hint("rebalance", *fact.partition_by)
         fact.rewrite(kept.unionByName(added), touched)
-
-
-def _partitions(rows: DataFrame, partition: Column) -> list[str]:
-    # Readable dates span two centuries, which bounds the number of partitions.
-    return [row[0] for row in rows.select(partition).distinct().collect()]

@@ -11,7 +11,7 @@ from starmart.operators.lookup import Lookup
 from starmart.operators.totals import net_totals, settled_sum, total_columns
 from starmart.rules import DEFAULT_RULES, UNKNOWN_KEY, Rules
 from starmart.session import materialize
-from starmart.sources.tables import Table
+from starmart.sources.tables import Table, partitions_in
 from starmart.warehouse.orders import cleanse, newest_versions
 
 _GRAIN = ["order_month", "category"]
@@ -60,7 +60,7 @@ class MonthlyRevenue:
             .select(*stored.columns)
         )
         differing = stored.union(restated).groupBy(*stored.columns).count().where("count = 1")
-        months = sorted(row[0] for row in differing.select(self.table.partition).distinct().collect())
+        months = partitions_in(differing, self.table.partition)
         if months:
             self.table.rewrite(restated.where(self.table.partition.isin(months)), months)
         return months

@@ -1,4 +1,4 @@
--- DuckDB macros that read raw text and round figures. They are written apart from the Spark
+-- DuckDB macros that read raw text and compute figures. They are written apart from the Spark
 -- functions, so that comparing the two engines tests both.
 
 CREATE MACRO txt(s) AS coalesce(s, '');

@@ -95,7 +95,10 @@ class StoreDirectory:
     def by_name(self, attributes: Sequence[str]) -> DataFrame:
         """One row per name that finds a store, as ``lookup_name``, with that store's attributes."""
         chosen = (F.min_by(name, "store_code").alias(name) for name in attributes)
-        return self._stores.groupBy(F.col("match_key").alias("lookup_name")).agg(*chosen)
+        # Spark can split a skewed join, as of many aliases to one store, only if it shuffles both
+        # sides. Taking the name as an aggregate keeps it from reusing this side's partitioning.
+        name = F.min("match_key").alias("lookup_name")
+        return self._stores.groupBy("match_key").agg(name, *chosen).drop("match_key")
 
     def resolve(self, names: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Add ``lookup_name`` and store attributes to rows already grouped by name."""

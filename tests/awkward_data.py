@@ -1,4 +1,4 @@
-"""Small input tables made of edge cases. All names are made up, and the corrupt text is deliberate."""
+"""Small input tables of edge cases. All names and all corrupt text are made up for the tests."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ TIMES = [
 BAD_TIMES = ["25/12/2023 10:00 AM", "02/30/2024 10:00 AM", "1/1/2024 13:00 PM", "2024-01-05", "-"]
 DATES = [f"2024-0{month}-{day:02}" for month in (1, 3, 4) for day in (1, 2, 9, 22, 30)]
 ODD_DATES = [" 2024-02-29 x", "2023-12-01T", "2023-02-29", "2024-1-05", "05/01/2024", "1899-12-31"]
+SNAPSHOT_DAYS = ["31/08/2023", "2/11/2023", "01/01/2024", "29/2/2024"]
 AMOUNTS = ["R$ 1.234,56", "10.005", "0", "-5,00", "49.99", "50", "2.500", "800,00", "+.5", "7."]
 ODD_AMOUNTS = ["R$ -", "-", "r$ 5", "1e3", "1,2,3", "99999999999999", "2,340.75", "\t5", "-R$1"]
 COUNTS = ["1", "2", " 7 ", "0", "-1", "+3", "2147483647"]
@@ -57,7 +58,8 @@ TYPED_NAMES = [
     LONG_NAME.replace("Setor 7", "Stor 77"),
 ]
 ALIASES = [
-    *(("lj icara", "Loja Içara"), ("LJ ICARA ", "Zzz"), ("Apelido", "Lj Icara"), ("", "Loja Dupla")),
+    *(("lj icara", "Loja Içara"), ("LJ ICARA ", "Zzz"), ("Apelido", "Lj Icara")),
+    ("", "Loja Dupla"),
     *(("Ciclo A", "Ciclo B"), ("Ciclo B", "Ciclo A"), ("Cauda", "Ciclo A"), ("Eu", "eu")),
     *(("Loja Desviada", "Loja Dupla"), ("Loja Fechada", "Nenhuma"), ("Vazio", None)),
     *(("Loja Sem Area", "Loja Sem Area"), ("Loja Em Branco", "Nenhuma"), ("Elo 0", "Apelido")),
@@ -101,7 +103,7 @@ def awkward_tables(seed=1):
             "city_population": pick(["52.000", "3", "1.234.567"], ["0", "muita"]),
             "floor_m2": pick(["149", "150", "400", "401", "900"], ["-5", "1.000"]),
             "tier": pick(["Topázio", " TOPAZIO", "Jade", "Rubi"], ["Não informado"]),
-            "updated_on": pick(["31/08/2023", "2/11/2023", "01/01/2024", "29/2/2024"], ["31/2/2024"]),
+            "updated_on": pick(SNAPSHOT_DAYS, ["31/2/2024"]),
         }
 
     def raw_link():

@@ -97,7 +97,8 @@ CASES = {
     "date": (
         dates.parse_date,
         dict.fromkeys(["2024-02-29", " 2024-02-29 junk", "2024-02-29T"], date(2024, 2, 29))
-        | unreadable("2023-02-29", "2024-2-29", "2024-02-29x", "\t2024-02-29", "1899-12-31", "2024"),
+        | unreadable("2023-02-29", "2024-2-29", "2024-02-29x", "\t2024-02-29")
+        | unreadable("1899-12-31", "2024"),
     ),
     "day_first_date": (
         dates.parse_day_first_date,

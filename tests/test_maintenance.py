@@ -9,10 +9,10 @@ import pytest
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
 from starmart.warehouse import jobs
+from starmart.warehouse.fact import store_lookup
 from starmart.warehouse.loading import load_orders_if_missing
 from starmart.warehouse.maintenance import apply_updates, refused_updates, rekey_unknown_stores
 from starmart.warehouse.monthly_revenue import MonthlyRevenue
-from starmart.warehouse.stores import StoreDirectory
 from starmart.warehouse.tables import Warehouse
 from tests.support import data_files, order, rows_of, store, update, write_tables
 
@@ -35,7 +35,9 @@ def staging(spark, tmp_path_factory):
             order("", ordered_at=SEPTEMBER, store_name="Bta"),
         ],
         "order_updates": [
-            update(1, "2024-04-03", ordered_at=DECEMBER, net_amount="30", delivered_on="2024-05-02"),
+            update(
+                1, "2024-04-03", ordered_at=DECEMBER, net_amount="30", delivered_on="2024-05-02"
+            ),
             update(2, "2024-04-02", ordered_at=NOVEMBER, net_amount="20"),
             update(3, "2024-04-02", "A3", ordered_at=DECEMBER, category="Higiene", net_amount=""),
             update(4, "2024-04-02", " "),
@@ -53,7 +55,7 @@ def warehouse(staging, tmp_path):
 
 def test_updates_merge_in_any_order_through_stops_and_repeats(staging, warehouse):
     updates = staging["order_updates"]
-    stores = StoreDirectory(warehouse.stores, staging["store_aliases"])
+    stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
     september = data_files(f"{warehouse.fact.path}/month_key=202309")
     old_keys = rows_of(warehouse.fact.read(), "order_key")
     old_categories = rows_of(warehouse.dim_category.read())
@@ -83,7 +85,7 @@ def test_updates_merge_in_any_order_through_stops_and_repeats(staging, warehouse
 
 
 def test_late_aliases_and_new_rules_leave_other_facts_alone(staging, warehouse):
-    stores = StoreDirectory(warehouse.stores, staging["store_aliases"])
+    stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
     other_columns = rows_of(warehouse.fact.read().drop("store_key", "unmatched_name"))
     matched = {path for path in data_files(warehouse.fact.path) if "unmatched_at_load=0" in path}
 

@@ -90,7 +90,8 @@ def test_each_distinct_point_gets_its_own_segment_while_there_are_few(spark, tmp
         stg_store=[store(f"S{n:02}", f"Store {n}") for n in range(len(items))],
         stg_order=[order(store_name=f"Store {n}", items=str(sold)) for n, sold in enumerate(items)],
     )
-    segments = [number for _, number in rows_of(jobs.segment_stores(spark, data_dir), "store_code", "segment")]
+    stores = rows_of(jobs.segment_stores(spark, data_dir), "store_code", "segment")
+    segments = [number for _, number in stores]
     assert segments == [sorted(set(items)).index(sold) + 1 for sold in items]
 
 

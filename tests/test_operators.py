@@ -125,7 +125,8 @@ def edit_distance(first, second):
     for index, letter in enumerate(first, start=1):
         above, row = row, [index]
         for position, other in enumerate(second):
-            row.append(min(row[-1] + 1, above[position + 1] + 1, above[position] + (letter != other)))
+            substituted = above[position] + (letter != other)
+            row.append(min(row[-1] + 1, above[position + 1] + 1, substituted))
     return row[-1]
 
 

@@ -33,7 +33,7 @@ def plan_of(capsys):
         ("join_bridge", "order_number ordered_at store_name net_amount"),
     ],
 )
-def test_orders_are_scanned_once_for_just_the_columns_needed(spark, small_data, plan_of, job, columns):
+def test_one_scan_reads_just_the_order_columns_needed(spark, small_data, plan_of, job, columns):
     plan = plan_of(JOBS[job](spark, small_data))
     scans = re.findall(r"stg_order\.parquet\].*?ReadSchema: struct<(.*?)>", plan, re.S)
     assert scans == [",".join(f"{name}:string" for name in columns.split())]

@@ -90,7 +90,8 @@ def test_an_interrupted_rewrite_never_lands_on_a_replaced_table(table, spark):
 
 def test_runs_get_their_own_folders_under_the_configured_one(spark, tmp_path):
     materialize(spark.range(1))
-    session = mock.Mock(sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": str(tmp_path)})
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    session = mock.Mock(sparkContext=spark.sparkContext, conf=settings)
     folders = {Path(output_folder(session, None)) for _ in range(2)}
     assert [folder.parent for folder in folders] == [tmp_path, tmp_path]
 

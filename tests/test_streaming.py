@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -16,44 +19,69 @@ from starmart.warehouse.star import StagedStar
 from tests.awkward_data import awkward_tables
 from tests.support import Crosscheck, rows_of, write_rows, write_tables
 
+STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
-def stopping_before_the_commit():
-    """Let a micro-batch write everything and then fail, so that Spark must run it again."""
-    register = DataStreamWriter.foreachBatch
+
+def stopping_once_in_the_second_batch():
+    """Let batch 1 of each stream write everything and then fail, so that Spark runs it again."""
+    register, stopped = DataStreamWriter.foreachBatch, set()
 
     def register_failing(writer, handle):
+        caller = threading.get_ident()
+
         def handle_and_stop(batch, batch_id):
             handle(batch, batch_id)
-            raise InterruptedError("stopped on purpose")
+            if batch_id == 1 and caller not in stopped:
+                stopped.add(caller)
+                raise InterruptedError("stopped on purpose")
 
         return register(writer, handle_and_stop)
 
     return mock.patch.object(DataStreamWriter, "foreachBatch", register_failing)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
-def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, job):
+def follow_three_deliveries(spark, folder, job):
+    """Shuffle a stream's rows into three files and run the job after each one arrives."""
     tables = awkward_tables(seed=2)
     source = "extract_files" if job == "stream_extract_intake" else "order_updates"
     arrivals = tables[source]
     random.Random(5).shuffle(arrivals)
-    data_dir = write_tables(tmp_path / "data", **{**tables, source: arrivals[0::3]})
+    data_dir = write_tables(folder / "data", **{**tables, source: arrivals[0::3]})
 
     def run():
-        return JOBS[job](spark, data_dir, f"{tmp_path}/output")
+        return JOBS[job](spark, data_dir, f"{folder}/output")
 
     def deliver(part):
-        write_rows(f"{data_dir}/{source}.parquet/part-{part}.parquet", source, arrivals[part::3])
+        path = f"{data_dir}/{source}.parquet/part-{part}.parquet"
+        write_rows(path, source, arrivals[part::3])
+        # A copied file may keep a date long before its arrival.
+        os.utime(path, (10**9, 10**9))
 
     run()
     deliver(1)
-    with stopping_before_the_commit(), pytest.raises(StreamingQueryException, match="on purpose"):
+    with pytest.raises(StreamingQueryException, match="on purpose"):
         run()
     deliver(2)
-    Crosscheck(data_dir).assert_agrees(job, run().toArrow())
+    return data_dir, run().toArrow()
+
+
+@pytest.fixture(scope="module")
+def followed(spark, tmp_path_factory):
+    """The outcome of every stream job, each run in a thread of its own."""
+    with stopping_once_in_the_second_batch(), ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
+        return {
+            job: pool.submit(follow_three_deliveries, spark, tmp_path_factory.mktemp(job), job)
+            for job in STREAM_JOBS
+        }
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_stream_resumes_without_losing_or_doubling(followed, job):
+    data_dir, result = followed[job].result()
+    Crosscheck(data_dir).assert_agrees(job, result)
 
 
-def test_a_repeated_intake_batch_stages_and_quarantines_each_line_once(spark, awkward_data, tmp_path):
+def test_a_repeated_intake_batch_stores_each_line_once(spark, awkward_data, tmp_path):
     star = StagedStar.at(spark, awkward_data)
     files = star.staging["extract_files"].where("kind = 'order'")
     intake = OrderIntake(star, str(tmp_path))

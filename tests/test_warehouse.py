@@ -51,7 +51,9 @@ def warehouse(staging, tmp_path_factory):
 
 @pytest.fixture(params=["staged", "written"])
 def star(request, staging):
-    return StagedStar(staging) if request.param == "staged" else request.getfixturevalue("warehouse")
+    if request.param == "written":
+        return request.getfixturevalue("warehouse")
+    return StagedStar(staging)
 
 
 def test_open_orders_are_counted_but_do_not_dilute_the_mean(star):
@@ -97,8 +99,9 @@ def test_checks_notice_a_damaged_fact(staging, warehouse):
     with mock.patch.object(warehouse.fact, "read", return_value=fact):
         failed = integrity.verdicts(staging, warehouse).where("NOT passed")
         keys = integrity.foreign_keys(warehouse.read_all()).where("null_rows + orphan_rows > 0")
-        with pytest.raises(WarehouseError, match="fact_order"):
-            steps.require_passed(integrity.row_counts(staging, warehouse, BASE_CALENDAR))
+        counts = integrity.row_counts(warehouse, integrity.expected_rows(staging, BASE_CALENDAR))
+    with pytest.raises(WarehouseError, match="fact_order"):
+        steps.require_passed(counts)
     assert dict(rows_of(failed, "check_name", "violations")) == {
         "fact_row_count": 1,
         "foreign_keys": 2,
