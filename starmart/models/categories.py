@@ -39,7 +39,7 @@ def suggested_categories(star: Star) -> DataFrame:
         examples = described.where(is_example).withColumn("label", label)
         questions = NaiveBayes(smoothing=SMOOTHING).fit(examples).transform(questions)
         suggestion = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        confidence = _confidence(vector_to_array(F.col("rawPrediction")), F.size("grams"))
     return questions.select(
         "spelling_key",
         "order_count",
@@ -49,6 +49,17 @@ def suggested_categories(star: Star) -> DataFrame:
     )
 
 
+def _confidence(log_scores: Column, gram_count: Column) -> Column:
+    """The best label's probability on the evidence of one average n-gram.
+
+    Naive Bayes counts overlapping n-grams as independent and so is nearly always certain, even of
+    text that resembles nothing it has seen.
+    """
+    best = F.array_max(log_scores)
+    odds = F.transform(log_scores, lambda score: F.exp((score - best) / gram_count))
+    return 1 / F.aggregate(odds, F.lit(0.0), lambda total, value: total + value)
+
+
 def _grams(column: str) -> Column:
     """All overlapping character n-grams of the whole text, with a space marking each end."""
     padded = F.concat(F.lit(" "), F.trim(column), F.lit(" "))

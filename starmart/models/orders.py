@@ -1,21 +1,17 @@
 """Estimates of an order's delivery time and of its missing amount.
 
-Both learn from orders placed before a split date, so later orders show how good they are. Both
-work in logarithms: effects then multiply, and a few extreme orders cannot drag an estimate away.
+Both learn from orders placed before ``Rules.holdout_from``, so later orders show how good they
+are. Both work in logarithms: effects then multiply, and extreme orders cannot drag an estimate far.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models.effects import AdditiveModel, Factor
 from starmart.warehouse.star import StagedStar
 
-SPLIT_DATE = date(2024, 2, 1)
-
 DELIVERY_FACTORS = (
     Factor(("size_band", "category"), prior_rows=1),
     Factor(("store_code",), prior_rows=8),
@@ -29,10 +25,11 @@ PRICE_FACTORS = (
 LARGEST_BASKET_CLASS = 12
 
 
-def predicted_delivery_days(star: StagedStar, split: date = SPLIT_DATE) -> DataFrame:
-    """Expected days from intake to delivery of every order placed from ``split`` on."""
+def predicted_delivery_days(star: StagedStar) -> DataFrame:
+    """Expected days from intake to delivery of every order placed in the held-out period."""
     shown = ["order_number", "order_date_key", "store_code", "days_total"]
     facts = star.facts(*shown, "order_date", "size_band", "category")
+    split = star.rules.holdout_from
     day, days = F.col("order_date"), F.col("days_total")
     target = F.when(days >= 0, F.log1p(days))
     model = AdditiveModel.fit(facts.where(day < split), target, DELIVERY_FACTORS)
@@ -40,10 +37,11 @@ def predicted_delivery_days(star: StagedStar, split: date = SPLIT_DATE) -> DataF
     return model.estimate(facts.where(day >= split), "log_days").select(*shown, predicted)
 
 
-def estimated_amounts(star: StagedStar, split: date = SPLIT_DATE) -> DataFrame:
+def estimated_amounts(star: StagedStar) -> DataFrame:
     """Estimates for orders without an amount, and for held-out orders whose amount is known."""
     shown = ["category", "items", "net_amount"]
     facts = star.facts("order_number", "order_date", "discounted", *shown)
+    split = star.rules.holdout_from
     day, amount = F.col("order_date"), F.col("net_amount")
     items = F.when(F.col("items") > 0, F.col("items"))
     # Without a usable quantity the basket class is null, and its effect covers the whole order.

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.figures import FIGURE
-from starmart.operators.lookup import Lookup
 from starmart.operators.ranking import number_rows
 from starmart.operators.totals import allocate, sum_up
-from starmart.session import materialize, run_together
-from starmart.warehouse.areas import district_areas
+from starmart.session import materialize
 from starmart.warehouse.star import StagedStar
 
 # Areas at this quantile of stores per household count as fully served.
@@ -22,9 +20,9 @@ def area_potential(star: StagedStar) -> DataFrame:
 
     An area's supply is the sum of its link weights, in store equivalents. Across areas, revenue
     per household is fitted as a power of supply per household; the exponent is the ``elasticity``.
-    An area's potential is its revenue moved along that curve up to the supply of well-served
-    areas. A new dedicated store moves it one store equivalent along the curve and takes an equal
-    share of the result; what exceeds the area's growth comes from the stores already there.
+    An area's potential is what that curve gives its households at the supply of well-served areas.
+    A new dedicated store adds one store equivalent's rise of the curve, up to the unmet demand,
+    and takes an equal share of the area; what exceeds the rise comes from the stores there now.
 
     Stores were not placed at random, so these are planning figures and not a measured effect.
     Areas are ranked by net new revenue; those without households have no estimate.
@@ -42,22 +40,22 @@ def area_potential(star: StagedStar) -> DataFrame:
     # A further store neither destroys demand nor brings more than its proportion.
     elasticity = min(max(fit.slope or 0.0, 0.0), 1.0)
 
-    def revenue_at(new_supply: Column) -> Column:
-        from_own = revenue * (new_supply / supply) ** elasticity
-        typical = F.exp((F.log(new_supply / households) - fit.density) * elasticity + fit.intensity)
-        expected = F.when((supply > 0) & (revenue > 0), from_own).otherwise(typical * households)
-        return F.when(households.isNotNull(), F.greatest(expected, revenue))
+    def curve(at_supply: Column) -> Column:
+        log_intensity = (F.log(at_supply / households) - fit.density) * elasticity + fit.intensity
+        return F.when(at_supply > 0, F.exp(log_intensity)).otherwise(0) * households
 
-    potential = revenue_at(F.greatest(supply, households * fit.well_served))
-    with_new_store = revenue_at(supply + 1)
-    new_store = F.greatest(with_new_store / (supply + 1), with_new_store - revenue)
+    shortfall = curve(F.greatest(supply, households * fit.well_served)) - revenue
+    unmet, net_new = F.col("unmet"), F.col("net_new")
+    areas = areas.withColumn("unmet", F.when(shortfall < 0, 0).otherwise(shortfall))
+    areas = areas.withColumn("net_new", F.least(curve(supply + 1) - curve(supply), unmet))
+    new_store = F.greatest((revenue + net_new) / (supply + 1), net_new)
     amounts = {
         "current_revenue": revenue,
-        "potential_revenue": potential,
-        "unmet_demand": potential - revenue,
+        "potential_revenue": revenue + unmet,
+        "unmet_demand": unmet,
         "new_store_revenue": new_store,
-        "cannibalised_revenue": new_store - (with_new_store - revenue),
-        "net_new_revenue": with_new_store - revenue,
+        "cannibalised_revenue": new_store - net_new,
+        "net_new_revenue": net_new,
     }
     estimates = areas.select(
         "area_code",
@@ -71,14 +69,9 @@ def area_potential(star: StagedStar) -> DataFrame:
 
 def _revenue_and_supply(star: StagedStar) -> DataFrame:
     """Per area: revenue by delivery district where that is known, and by weight where it is not."""
-    districts, facts = run_together(
-        star.staging.spark,
-        lambda: Lookup(district_areas(star.staging["district_areas"]), "district"),
-        lambda: star.facts("district", "link_code", "net_amount"),
-    )
+    facts = star.located_facts("link_code", "net_amount")
     store_if_unlocated = F.when(F.isnull("area_code"), F.col("link_code")).alias("link_code")
-    totals = sum_up(districts.join(facts), ["area_code", store_if_unlocated], ["net_amount"])
-    totals = materialize(totals)
+    totals = materialize(sum_up(facts, ["area_code", store_if_unlocated], ["net_amount"]))
     unlocated = totals.where("area_code IS NULL").drop("area_code")
     by_weight = allocate(unlocated, star.links, "link_code", ["area_code"], ["net_amount"])
     contributions = (

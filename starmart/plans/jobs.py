@@ -34,8 +34,9 @@ def load_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the whole star schema from staging, and describe the tables that were written."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    steps.build(Staging(spark, data_dir), warehouse)
+    staging = Staging(spark, data_dir)
+    warehouse = Warehouse.of(staging, output_dir)
+    steps.build(staging, warehouse)
     return integrity.contents(warehouse)
 
 
@@ -43,7 +44,8 @@ def check_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the warehouse and set each table's rows beside the number that staging implies."""
-    return steps.build(Staging(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir)))
+    staging = Staging(spark, data_dir)
+    return steps.build(staging, Warehouse.of(staging, output_dir))
 
 
 def verify_warehouse(
@@ -72,7 +74,7 @@ def rebuild_from_extracts(
     area = StagingArea(spark, f"{folder}/staging")
     area.load(inputs["extract_files"])
 
-    staging, warehouse = inputs.with_tables(**area.current_tables()), Warehouse(spark, folder)
+    staging, warehouse = inputs.with_tables(**area.current_tables()), Warehouse.of(inputs, folder)
     steps.build(staging, warehouse)
     verdicts = steps.verify(staging, warehouse)
     steps.require_passed(verdicts.where(F.col("check_name").isin(*steps.STRUCTURAL_CHECKS)))
@@ -80,7 +82,7 @@ def rebuild_from_extracts(
 
 
 def _built_warehouse(staging: Staging, output_dir: str | None) -> Warehouse:
-    warehouse = Warehouse(staging.spark, output_folder(staging.spark, output_dir))
+    warehouse = Warehouse.of(staging, output_dir)
     if not warehouse.is_complete():
         steps.build(staging, warehouse)
     return warehouse

@@ -14,7 +14,7 @@ from starmart.operators.dimension import real_members
 from starmart.operators.lookup import Lookup
 from starmart.operators.totals import count_where, literal_rows, records, summarize
 from starmart.quality.star_checks import weight_sums
-from starmart.rules import ORDER_PERIOD, UNKNOWN_KEY, UNKNOWN_LABEL, Period
+from starmart.rules import UNKNOWN_KEY, UNKNOWN_LABEL, Period
 from starmart.session import run_together
 from starmart.sources.staging import Staging
 from starmart.warehouse.areas import area_members, store_links
@@ -134,9 +134,9 @@ def contents(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def verdicts(staging: Staging, warehouse: Warehouse, period: Period = ORDER_PERIOD) -> DataFrame:
+def verdicts(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """The seven acceptance checks, each with its number of ``violations``. None stops another."""
-    tables = warehouse.read_all()
+    tables, period = warehouse.read_all(), staging.rules.order_period
     fact = _with_key_check(tables["fact_order"], _fact_targets(tables))
     staged_rows = staging["stg_order"].count()
     in_period = F.col("order_date_key").between(key_of(period.first), key_of(period.last))

@@ -14,7 +14,6 @@ from starmart.functions.dates import month_label, parse_time_day
 from starmart.functions.numbers import parse_grouped_integer, parse_integer
 from starmart.functions.text import trimmed
 from starmart.quality import crosswalks, integrity, profiling, staging_checks, star_checks
-from starmart.rules import BASE_CALENDAR
 from starmart.session import output_folder, run_together
 from starmart.sources.schemas import LAYOUTS, ORDERS
 from starmart.sources.staging import Staging
@@ -212,12 +211,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = store_lookup(dim_store, staging["store_aliases"])
     return integrity.foreign_keys(
         {
-            "dim_date": calendar(spark, BASE_CALENDAR),
+            "dim_date": calendar(spark, staging.rules.base_calendar),
             "dim_store": dim_store,
             "dim_category": dim_category,
             "dim_area": dim_area,
             "bridge_store_area": bridge_rows(sheet, dim_area),
-            "fact_order": keyed_facts(orders, stores, category_lookup(dim_category)),
+            "fact_order": keyed_facts(orders, stores, category_lookup(dim_category), staging.rules),
         }
     )
 

@@ -9,7 +9,7 @@ from starmart.functions.dates import key_of
 from starmart.functions.figures import FIGURE, FINE_FIGURE, SHARE, percent
 from starmart.functions.labels import first_match
 from starmart.operators.totals import grand_total, records, roll_up, roll_up_segments, summarize
-from starmart.rules import ORDER_PERIOD, UNKNOWN_KEY, Period
+from starmart.rules import UNKNOWN_KEY
 from starmart.session import materialize
 from starmart.warehouse.orders import LAGS
 from starmart.warehouse.star import Star
@@ -17,8 +17,9 @@ from starmart.warehouse.star import Star
 LABEL_FIELDS = ("category", "category_group", "channel", "discounted")
 
 
-def ranges(star: Star, period: Period = ORDER_PERIOD) -> DataFrame:
+def ranges(star: Star) -> DataFrame:
     """Extremes of the order date and of each lag, and the values outside their bounds."""
+    period = star.rules.order_period
     bounds = {
         "order_date_key": (key_of(period.first), key_of(period.last)),
         **dict.fromkeys(LAGS, (0, None)),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from starmart.operators.totals import (
     unrounded_mean_of,
     with_overall,
 )
-from starmart.rules import CUT_OFF, LARGE, NETWORK
+from starmart.rules import LARGE, NETWORK
 from starmart.session import materialize
 from starmart.warehouse.orders import LAGS, STAGES
 from starmart.warehouse.star import StagedStar, Star, revenue
@@ -92,13 +90,13 @@ def dispatch_gap_by_store(star: Star, benchmark_band: str = LARGE) -> DataFrame:
     )
 
 
-def open_order_aging(star: StagedStar, cut_off: date = CUT_OFF) -> DataFrame:
+def open_order_aging(star: StagedStar) -> DataFrame:
     """Where undelivered orders are stuck, how old they are and how long they have waited there."""
     furthest_first = ("dispatched_on", "invoiced_on", "picked_on", "intake_on")
     facts = star.facts("size_band", "last_milestone", "is_open", "net_amount", *furthest_first)
     days_until_cut_off = {
-        "age": F.datediff(F.lit(cut_off), "intake_on"),
-        "wait": F.datediff(F.lit(cut_off), F.coalesce(*furthest_first)),
+        "age": F.datediff(F.lit(star.rules.cut_off), "intake_on"),
+        "wait": F.datediff(F.lit(star.rules.cut_off), F.coalesce(*furthest_first)),
     }
     return (
         facts.where("is_open")
@@ -114,13 +112,13 @@ def open_order_aging(star: StagedStar, cut_off: date = CUT_OFF) -> DataFrame:
     )
 
 
-def lead_time_survival(star: StagedStar, cut_off: date = CUT_OFF) -> DataFrame:
+def lead_time_survival(star: StagedStar) -> DataFrame:
     """Kaplan-Meier share of orders still undelivered after each number of days.
 
     A plain mean sees only delivered orders and so flatters slow stores. Here an open order counts
     as undelivered for as long as it has been waiting at the cut-off.
     """
-    waited = F.datediff(F.lit(cut_off), "intake_on")
+    waited = F.datediff(F.lit(star.rules.cut_off), "intake_on")
     per_duration = (
         star.facts("size_band", "intake_on", "days_total")
         .groupBy("size_band", F.coalesce("days_total", waited).alias("duration_days"))

@@ -9,8 +9,7 @@ from starmart.functions.figures import FIGURE, SHARE, percent, ratio
 from starmart.functions.numbers import WEIGHT
 from starmart.operators.lookup import Lookup
 from starmart.operators.totals import allocate, roll_up, sum_up
-from starmart.session import materialize, run_together
-from starmart.warehouse.areas import district_areas
+from starmart.session import materialize
 from starmart.warehouse.star import StagedStar
 
 
@@ -68,10 +67,5 @@ def revenue_by_delivery_area(star: StagedStar) -> DataFrame:
 
 def _located_totals(star: StagedStar, store: list[str], measures: list[str]) -> DataFrame:
     """Totals per store and the area of the delivery district, where the district has one."""
-    districts, facts = run_together(
-        star.staging.spark,
-        lambda: Lookup(district_areas(star.staging["district_areas"]), "district"),
-        lambda: star.facts("district", *store, *measures),
-    )
-    totals = sum_up(districts.join(facts, "inner"), [*store, "area_code"], measures)
-    return materialize(totals)
+    totals = sum_up(star.located_facts(*store, *measures), [*store, "area_code"], measures)
+    return materialize(totals.where("area_code IS NOT NULL"))

@@ -58,7 +58,8 @@ def join_date_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by month and weekend of placing and of delivery, both read from one calendar."""
     star = StagedStar.at(spark, data_dir)
     by_dates = materialize(star.totals(DATE_KEYS, "net_amount", "days_total"))
-    return delivery.orders_by_date_roles(by_dates, calendar(spark, period_of_keys(by_dates)))
+    period = period_of_keys(by_dates, star.rules.base_calendar)
+    return delivery.orders_by_date_roles(by_dates, calendar(spark, period))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

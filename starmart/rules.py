@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -35,12 +36,6 @@ class Period:
     last: date
 
 
-# Default dates: when the staged orders were placed, and the day they were extracted.
-ORDER_PERIOD = Period(date(2023, 9, 1), date(2024, 3, 31))
-CUT_OFF = date(2024, 4, 22)
-BASE_CALENDAR = Period(ORDER_PERIOD.first, CUT_OFF)
-
-
 @dataclass(frozen=True)
 class TokenRule:
     """Text whose folded form contains ``token`` gets ``label``, which rolls up to ``group``."""
@@ -52,7 +47,7 @@ class TokenRule:
 
 @dataclass(frozen=True)
 class Rules:
-    """How raw text becomes standard labels and numbers.
+    """How raw text becomes standard labels and numbers, and which days the reports cover.
 
     In ``categories`` and ``channels`` the first matching rule wins, so order is part of the
     meaning: medicated feed contains both MED and RA, and WHATSAPP contains APP.
@@ -83,6 +78,32 @@ class Rules:
     medium_floor_m2: tuple[int, int] = (150, 400)
     # Whether an amount such as 2.500 means two and a half thousand rather than two and a half.
     dot_groups: bool = False
+    # When the staged orders were placed, and the day on which they were extracted.
+    order_period: Period = Period(date(2023, 9, 1), date(2024, 3, 31))
+    cut_off: date = date(2024, 4, 22)
+    # Models learn from orders placed before this day and are measured on the later ones.
+    holdout_from: date = date(2024, 2, 1)
+
+    @classmethod
+    def from_json(cls, text: str) -> Rules:
+        """The default rules with the fields of a JSON object changed.
+
+        A rule is ``[token, label, group]``, a period ``[first, last]`` and a day ``yyyy-mm-dd``.
+        """
+        readers = {
+            "categories": lambda rules: tuple(TokenRule(*rule) for rule in rules),
+            "channels": lambda rules: tuple(TokenRule(*rule) for rule in rules),
+            "order_period": lambda days: Period(*map(date.fromisoformat, days)),
+            "cut_off": date.fromisoformat,
+            "holdout_from": date.fromisoformat,
+            "dot_groups": bool,
+        }
+        return cls(**{key: readers.get(key, tuple)(raw) for key, raw in json.loads(text).items()})
+
+    @property
+    def base_calendar(self) -> Period:
+        """The days that the calendar holds even if no order falls on them."""
+        return Period(self.order_period.first, self.cut_off)
 
     def with_category_last(self, token: str) -> Rules:
         """These rules with the category rule for ``token`` tested after all the others."""

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.rules import DEFAULT_RULES, Rules
+from starmart.sources.paths import StoragePath
 from starmart.sources.schemas import INPUT_SCHEMAS
 
+RULES_FILE = "rules.json"
+
 # Bounds the input of one micro-batch while a stream works through a backlog.
 DEFAULT_FILES_PER_BATCH = 1000
 # By default a stream skips files dated over a week before the newest one that it has seen.
@@ -17,11 +21,22 @@ _ANY_AGE = "36500d"
 
 
 class Staging:
-    """Input tables by name: those given as DataFrames, else ``<folder>/<name>.parquet``."""
+    """Input tables by name, with the rules by which they are read.
+
+    A table that is not given as a DataFrame comes from ``<folder>/<name>.parquet``. Rules that are
+    not given come from ``<folder>/rules.json``, or are the default ones if there is no such file.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        rules: Rules | None = None,
+        **tables: DataFrame,
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.rules = rules or self._stored_rules()
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -32,7 +47,7 @@ class Staging:
 
     def with_tables(self, **tables: DataFrame) -> Staging:
         """The same inputs with some tables exchanged."""
-        return Staging(self.spark, self.folder, **{**self._tables, **tables})
+        return Staging(self.spark, self.folder, self.rules, **{**self._tables, **tables})
 
     def without_rows(self, name: str) -> Staging:
         """The same inputs with one table empty, as it is before its first delivery."""
@@ -48,6 +63,12 @@ class Staging:
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
+    def _stored_rules(self) -> Rules:
+        path = f"{self.folder}/{RULES_FILE}"
+        if self.folder is None or not StoragePath(self.spark, path).exists():
+            return DEFAULT_RULES
+        return Rules.from_json(self.spark.read.text(path, wholetext=True).first()[0])
+
     def _folder_for(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(f"The table {name} was not given, and there is no folder to read.")

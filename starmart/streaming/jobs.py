@@ -43,7 +43,7 @@ def stream_fact_upsert(
 ) -> DataFrame:
     """Keep a fact, empty at first, and its dimensions at the newest version of every order."""
     staging = Staging(spark, data_dir)
-    warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/live_fact")
+    warehouse = Warehouse.of(staging, f"{output_folder(spark, output_dir)}/live_fact")
     start_empty_if_missing(staging, warehouse)
     stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, day_of, month_label
 from starmart.operators.dimension import add_member
 from starmart.rules import (
-    BASE_CALENDAR,
     DAY_NAMES,
     MONTH_NAMES,
     NO,
@@ -33,7 +32,7 @@ _UNKNOWN_DAY = {
 }
 
 
-def covering_period(orders: DataFrame, base: Period = BASE_CALENDAR) -> Period:
+def covering_period(orders: DataFrame, base: Period) -> Period:
     """``base``, widened to every readable order date and delivery date of raw orders.
 
     Date keys are computed rather than looked up, so a narrower calendar would leave orphans.
@@ -41,7 +40,7 @@ def covering_period(orders: DataFrame, base: Period = BASE_CALENDAR) -> Period:
     return period_of_keys(cleanse(orders, DATE_KEYS), base)
 
 
-def period_of_keys(facts: DataFrame, base: Period = BASE_CALENDAR) -> Period:
+def period_of_keys(facts: DataFrame, base: Period) -> Period:
     """``base``, widened to both date keys of ``facts``."""
     known = [F.nullif(key, F.lit(UNKNOWN_KEY)) for key in DATE_KEYS]
     first, last = facts.agg(F.min(F.least(*known)), F.max(F.greatest(*known))).first()

@@ -7,6 +7,8 @@ does the first load itself when there is none.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from starmart.functions.figures import FIGURE
 from starmart.functions.labels import first_match, tier_label
 from starmart.operators.dimension import real_members
 from starmart.operators.totals import sum_up
-from starmart.rules import DEFAULT_RULES, Rules
+from starmart.rules import Rules
 from starmart.session import materialize, output_folder
 from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
@@ -33,8 +35,8 @@ from starmart.warehouse.stores import (
 )
 from starmart.warehouse.tables import Warehouse
 
-# The token RA also occurs in unrelated words, so the revised order tests it last.
-REVISED_RULES = DEFAULT_RULES.with_category_last("RA")
+# This token also occurs in many unrelated words.
+OVER_EAGER_TOKEN = "RA"
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,12 +146,16 @@ def reclassify_categories(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    new_rules: Rules = REVISED_RULES,
+    new_rules: Rules | None = None,
 ) -> DataFrame:
-    """Apply other category rules to the dimension alone; show the orders and revenue that move."""
+    """Apply other category rules to the dimension alone; show the orders and revenue that move.
+
+    By default the rules stay the same, except that the over-eager token is tested last.
+    """
     staging, warehouse = _open(spark, data_dir, output_dir)
     before = _stored_categories(staging, warehouse)
     facts = _facts_by_category_key(staging, warehouse, before)
+    new_rules = new_rules or staging.rules.with_category_last(OVER_EAGER_TOKEN)
     maintenance.reclassify(warehouse, new_rules)
     after = warehouse.dim_category.read()
     return (
@@ -173,12 +179,13 @@ def refresh_dim_store(
     A first load holds each store as its earliest snapshot recorded it.
     """
     staging, warehouse = _open(spark, data_dir, output_dir)
+    typed = partial(store_members, rules=staging.rules)
     warehouse.dim_store.create_if_missing(
-        lambda: STORE_DIMENSION.build(store_members(earliest_register(staging["store_snapshots"])))
+        lambda: STORE_DIMENSION.build(typed(earliest_register(staging["store_snapshots"])))
     )
     watched = F.struct("match_key", "tier_label", "floor_m2")
     before = materialize(warehouse.stores.select("store_key", watched.alias("watched_before")))
-    register = materialize(store_members(register_by_normed_code(staging["stg_store"])))
+    register = materialize(typed(register_by_normed_code(staging["stg_store"])))
     maintenance.merge_stores(warehouse, register)
 
     listed = register.select(F.col("store_code").alias("link_code"), F.lit(True).alias("listed"))
@@ -206,14 +213,16 @@ def restate_monthly_revenue(
 ) -> DataFrame:
     """Bring the stored revenue by month and category up to date, and show what changed."""
     staging = Staging(spark, data_dir)
-    summary = MonthlyRevenue(spark, f"{output_folder(spark, output_dir)}/monthly_revenue")
+    path = f"{output_folder(spark, output_dir)}/monthly_revenue"
+    summary = MonthlyRevenue(spark, path, staging.rules)
     summary.load_if_missing(staging["stg_order"])
     summary.restate(staging["stg_order"], staging["order_updates"])
     return summary.changes()
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Staging, Warehouse]:
-    return Staging(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    staging = Staging(spark, data_dir)
+    return staging, Warehouse.of(staging, output_dir)
 
 
 def _stored_categories(staging: Staging, warehouse: Warehouse) -> DataFrame:
@@ -232,6 +241,6 @@ def _facts_by_category_key(
     if warehouse.is_loaded():
         warehouse.fact.recover()
         return warehouse.fact.read()
-    keys = category_lookup(categories)
-    facts = keys.join(cleanse(staging["stg_order"], ["spelling_key", "net_amount"]))
+    amounts = cleanse(staging["stg_order"], ["spelling_key", "net_amount"], staging.rules)
+    facts = category_lookup(categories).join(amounts)
     return publish(facts.drop("spelling_key"), f"{warehouse.folder}/fact_category_amount")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.rules import BASE_CALENDAR, Period
+from starmart.rules import Period
 from starmart.session import run_together
 from starmart.sources.staging import Staging
 from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows
@@ -24,9 +24,9 @@ from starmart.warehouse.stores import STORE_DIMENSION, store_members
 from starmart.warehouse.tables import Warehouse, WarehouseError
 
 
-def load_calendar(staging: Staging, warehouse: Warehouse, base: Period = BASE_CALENDAR) -> Period:
+def load_calendar(staging: Staging, warehouse: Warehouse) -> Period:
     """Write ``dim_date`` and return the period that it covers."""
-    period = covering_period(staging["stg_order"], base)
+    period = covering_period(staging["stg_order"], warehouse.rules.base_calendar)
     warehouse.dim_date.replace(calendar(warehouse.spark, period))
     return period
 

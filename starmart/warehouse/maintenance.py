@@ -9,7 +9,7 @@ from starmart.functions.text import clean_name, is_blank, norm
 from starmart.operators.dimension import real_members
 from starmart.operators.lookup import Lookup
 from starmart.operators.ranking import number_rows
-from starmart.rules import BASE_CALENDAR, UNKNOWN_KEY, Period, Rules
+from starmart.rules import UNKNOWN_KEY, Period, Rules
 from starmart.session import materialize, run_together
 from starmart.sources.schemas import INPUT_SCHEMAS
 from starmart.sources.tables import Table, partitions_in
@@ -36,7 +36,8 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
     """Append the days that ``dim_date`` lacks to cover raw ``orders`` without a gap."""
     stored = warehouse.dim_date.read()
     first, last = stored.agg(F.min("date"), F.max("date")).first()
-    period = covering_period(orders, Period(first, last) if first else BASE_CALENDAR)
+    base = Period(first, last) if first else warehouse.rules.base_calendar
+    period = covering_period(orders, base)
     warehouse.dim_date.append(calendar(warehouse.spark, period).join(stored, "date_key", "anti"))
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.figures import FIGURE
+from starmart.operators.lookup import Lookup
 from starmart.operators.totals import roll_up, sum_up, total_columns
-from starmart.rules import DEFAULT_RULES, Rules
+from starmart.rules import Rules
+from starmart.session import run_together
 from starmart.sources.staging import Staging
-from starmart.warehouse.areas import area_members, store_links
+from starmart.warehouse.areas import area_members, district_areas, store_links
 from starmart.warehouse.orders import LABEL_SOURCES, cleanse
 from starmart.warehouse.stores import (
     STORE_ATTRIBUTES,
@@ -59,14 +61,14 @@ class Star(ABC):
 class StagedStar(Star):
     """The star cleansed on the fly from staging. It writes no table and has no surrogate keys."""
 
-    def __init__(self, staging: Staging, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(self, staging: Staging) -> None:
         self.staging = staging
-        self.rules = rules
+        self.rules = staging.rules
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> StagedStar:
+    def at(cls, spark: SparkSession, data_dir: str) -> StagedStar:
         """The star over the input tables in ``data_dir``."""
-        return cls(Staging(spark, data_dir), rules)
+        return cls(Staging(spark, data_dir))
 
     @property
     def orders(self) -> DataFrame:
@@ -101,7 +103,18 @@ class StagedStar(Star):
         named = cleanse(orders, dict.fromkeys([*own, "cleaned_name"]), self.rules)
         return self.directory.attach(named, of_store).select(*columns)
 
+    def located_facts(self, *columns: str) -> DataFrame:
+        """:meth:`facts` with the ``area_code`` of the delivery district, null if it has none."""
+        districts, facts = run_together(
+            self.staging.spark,
+            lambda: Lookup(district_areas(self.staging["district_areas"]), "district"),
+            lambda: self.facts("district", *columns),
+        )
+        return districts.join(facts).drop("district")
+
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
+        # Where names or spellings alone decide the group, orders are added up per text first, and
+        # each text is resolved once. A mixed grain would hardly shrink, and is resolved per row.
         own, of_store = _split_store_attributes(by)
         if of_store and not own:
             by_name = self.totals(["cleaned_name"], *measures)

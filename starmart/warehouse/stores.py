@@ -97,8 +97,8 @@ class StoreDirectory:
         chosen = (F.min_by(name, "store_code").alias(name) for name in attributes)
         # Spark can split a skewed join, as of many aliases to one store, only if it shuffles both
         # sides. Taking the name as an aggregate keeps it from reusing this side's partitioning.
-        name = F.min("match_key").alias("lookup_name")
-        return self._stores.groupBy("match_key").agg(name, *chosen).drop("match_key")
+        namesakes = self._stores.groupBy(F.col("match_key").alias("_name"))
+        return namesakes.agg(F.min("match_key").alias("lookup_name"), *chosen).drop("_name")
 
     def resolve(self, names: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Add ``lookup_name`` and store attributes to rows already grouped by name."""

@@ -13,7 +13,9 @@ from starmart.operators.dimension import real_members
 from starmart.operators.lookup import Lookup
 from starmart.operators.totals import roll_up, sum_up
 from starmart.rules import DEFAULT_RULES, Rules
+from starmart.session import output_folder
 from starmart.sources.paths import StoragePath
+from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
 from starmart.warehouse.categories import CATEGORY_ATTRIBUTES
 from starmart.warehouse.star import Star
@@ -73,6 +75,11 @@ class Warehouse(Star):
         self._loaded = StoragePath(spark, folder) / "_LOADED"
         self._loading = StoragePath(spark, folder) / "_LOADING"
 
+    @classmethod
+    def of(cls, staging: Staging, output_dir: str | None) -> Warehouse:
+        """The warehouse of ``staging`` in ``output_dir``, or in a new shared scratch folder."""
+        return cls(staging.spark, output_folder(staging.spark, output_dir), staging.rules)
+
     @property
     def tables(self) -> list[Table]:
         """All six tables, each after those that it needs."""

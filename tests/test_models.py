@@ -73,6 +73,14 @@ def test_suggested_categories_agree_with_the_rules_on_unseen_spellings(spark, me
     assert len(agreement) >= 100 and np.mean(agreement) >= 0.8
 
 
+def test_a_typo_is_suggested_with_more_confidence_than_unrelated_text(spark, tmp_path):
+    spellings = ["Petiscos", "Higiene", "Brinquedos"] * 2 + ["Peitscos", "Diversos"]
+    data_dir = write_tables(tmp_path, stg_order=[order(category=text) for text in spellings])
+    unrelated, typo = jobs.suggest_categories(spark, data_dir).orderBy("spelling_key").collect()
+    assert typo.suggested_category == "Petisco"
+    assert typo.confidence > 0.5 > unrelated.confidence
+
+
 def test_store_segments_are_tight_and_settled(spark, medium_data):
     stores = jobs.segment_stores(spark, medium_data).toPandas()
     points = np.column_stack([np.log(stores.items_per_thousand), stores.avg_days_total])
@@ -112,7 +120,7 @@ def test_the_discount_effect_is_recovered_despite_selection(spark, tmp_path):
 
 
 def test_area_potential_follows_a_planted_saturation_curve(spark, tmp_path):
-    # An area with n stores sells 120 times the square root of n.
+    # An area with n stores sells 120 times the square root of n, and nine serve it well.
     sizes = {"ONE": 1, "FOUR": 4, "NINE": 9}
     stores = [(f"{area}{n}", area) for area, size in sizes.items() for n in range(size)]
     odd_areas = [link("", "EMPTY", ""), link("", "UNCOUNTED", "", households="")]
@@ -130,7 +138,7 @@ def test_area_potential_follows_a_planted_saturation_curve(spark, tmp_path):
     assert sorted(areas, key=lambda code: areas[code].rank_no) == ["EMPTY", *sizes, "UNCOUNTED"]
     assert areas["UNCOUNTED"].net_new_revenue is None
     for code, size in {"EMPTY": 0, **sizes}.items():
-        now, later = 120 * size**0.5, 120 * (size + 1) ** 0.5
+        now, later = 120 * size**0.5, min(120 * (size + 1) ** 0.5, 360)
         expected = {
             "elasticity": 0.5,
             "unmet_demand": 360 - now,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import json
 from decimal import Decimal
 from unittest import mock
 
@@ -13,9 +13,9 @@ from starmart.plans import steps
 from starmart.quality import integrity
 from starmart.quality.star_checks import allocation_balance
 from starmart.reports.areas import allocated_revenue_by_area
-from starmart.reports.delivery import lead_time_overall
+from starmart.reports.delivery import lead_time_overall, open_order_aging
 from starmart.reports.revenue import revenue_by_category, sales_cube
-from starmart.rules import BASE_CALENDAR, DEFAULT_RULES, TokenRule
+from starmart.rules import Rules
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
 from starmart.warehouse.star import StagedStar
@@ -76,10 +76,19 @@ def test_any_attributes_can_be_combined(star):
     ]
 
 
-def test_rules_are_configuration(staging):
-    rules = replace(DEFAULT_RULES, categories=(TokenRule("PET", "Treats", "Food"),))
-    report = revenue_by_category(StagedStar(staging, rules))
-    assert rows_of(report, "category", "category_group", "revenue") == [("Treats", "Food", 400)]
+def test_a_rules_file_changes_labels_amounts_and_dates(spark, tmp_path):
+    rules = {"categories": [["PET", "Treats", "Food"]], "dot_groups": True, "cut_off": "2023-10-12"}
+    (tmp_path / "rules.json").write_text(json.dumps(rules, indent=2))
+    data_dir = write_tables(tmp_path, stg_order=[order(net_amount="1.200", delivered_on="")])
+    star = StagedStar.at(spark, data_dir)
+    report = revenue_by_category(star)
+    assert rows_of(report, "category", "category_group", "revenue") == [("Treats", "Food", 1200)]
+    assert rows_of(open_order_aging(star), "max_age_days") == [(10,)]
+
+
+def test_a_misspelt_rule_is_refused():
+    with pytest.raises(TypeError, match="cutoff"):
+        Rules.from_json('{"cutoff": "2023-10-12"}')
 
 
 def test_a_sound_warehouse_passes_every_check(staging, warehouse):
@@ -99,7 +108,8 @@ def test_checks_notice_a_damaged_fact(staging, warehouse):
     with mock.patch.object(warehouse.fact, "read", return_value=fact):
         failed = integrity.verdicts(staging, warehouse).where("NOT passed")
         keys = integrity.foreign_keys(warehouse.read_all()).where("null_rows + orphan_rows > 0")
-        counts = integrity.row_counts(warehouse, integrity.expected_rows(staging, BASE_CALENDAR))
+        expected = integrity.expected_rows(staging, staging.rules.base_calendar)
+        counts = integrity.row_counts(warehouse, expected)
     with pytest.raises(WarehouseError, match="fact_order"):
         steps.require_passed(counts)
     assert dict(rows_of(failed, "check_name", "violations")) == {
