@@ -19,20 +19,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor whatever its shape. No pass holds more edges than the input.
     """
     remaining = _proper_edges(edges.toDF("node", "other"))
-    merges: list[Lookup] = []
+    merges: list[DataFrame] = []
     while not remaining.isEmpty():
         merge = Lookup(_representatives(remaining, seed=len(merges)), "node")
-        merges.append(merge)
+        merges.append(merge.table)
         half_renamed = merge.join(remaining).selectExpr("other AS node", "component AS other")
         renamed = merge.join(half_renamed).selectExpr("component AS node", "other")
         remaining = _proper_edges(renamed)
-    if not merges:
-        return remaining.toDF("node", "component")
 
-    labels = merges[0].table.toDF("origin", "node")
-    for merge in merges[1:]:
-        labels = merge.join(labels).select("origin", F.coalesce("component", "node").alias("node"))
-    return labels.toDF("node", "component")
+    # Undoing the passes from the last, and smallest, joins each of them only once.
+    labels = merges.pop() if merges else remaining.toDF("node", "component")
+    for earlier in reversed(merges):
+        followed = earlier.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return labels
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Each pass replaces a pointer by its target's pointer, which doubles its reach. A pass that
     brings no chain to its end proves that only cycles remain.
     """
-    state = materialize(pointers.select("node", "target", "is_final", F.lit(1).alias("hops")))
-    state = state.withColumn("hops", F.col("hops").cast("bigint"))
+    state = materialize(pointers.selectExpr("node", "target", "is_final", "1L AS hops"))
     open_before, open_now = None, state.where("NOT is_final").count()
     while open_now not in (0, open_before):
         next_steps = state.toDF("target", "next_target", "next_is_final", "next_hops")

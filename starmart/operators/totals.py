@@ -97,7 +97,7 @@ def having(groups: DataFrame, condition: Column, count: str = ROW_COUNT) -> Data
     Spark would move a plain filter below the aggregation and repeat the cleansing behind it for
     every order. Tying the condition to the group's ``count`` keeps it where it is.
     """
-    return groups.where(F.when(F.col(count) >= 0, condition).eqNullSafe(F.col(count) >= 0))
+    return groups.where(F.when(F.col(count) > 0, condition))
 
 
 def with_overall(rows: DataFrame, column: str, label: str) -> DataFrame:

@@ -53,12 +53,16 @@ def verify_warehouse(
 ) -> DataFrame:
     """Give the acceptance verdicts on the warehouse in ``output_dir``, built first if need be."""
     staging = Staging(spark, data_dir)
-    return steps.verify(staging, _built_warehouse(staging, output_dir))
+    warehouse = Warehouse.of(staging, output_dir)
+    steps.build_what_is_missing(staging, warehouse)
+    return steps.verify(staging, warehouse)
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the nine standard reports from the warehouse, built first if need be; sum each up."""
-    warehouse = _built_warehouse(Staging(spark, data_dir), output_dir)
+    staging = Staging(spark, data_dir)
+    warehouse = Warehouse.of(staging, output_dir)
+    steps.build_what_is_missing(staging, warehouse)
     return steps.headlines(steps.publish_standard_reports(warehouse))
 
 
@@ -79,10 +83,3 @@ def rebuild_from_extracts(
     verdicts = steps.verify(staging, warehouse)
     steps.require_passed(verdicts.where(F.col("check_name").isin(*steps.STRUCTURAL_CHECKS)))
     return steps.publish_standard_reports(warehouse)["allocated_revenue_by_area"].drop("rank_no")
-
-
-def _built_warehouse(staging: Staging, output_dir: str | None) -> Warehouse:
-    warehouse = Warehouse.of(staging, output_dir)
-    if not warehouse.is_complete():
-        steps.build(staging, warehouse)
-    return warehouse

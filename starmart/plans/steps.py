@@ -70,6 +70,16 @@ def build(staging: Staging, warehouse: Warehouse) -> DataFrame:
     return counts
 
 
+def build_what_is_missing(staging: Staging, warehouse: Warehouse) -> None:
+    """Make the warehouse complete without discarding a loaded fact and the updates in it."""
+    if not warehouse.is_loaded():
+        build(staging, warehouse)
+        return
+    warehouse.recover()
+    if not warehouse.is_complete():
+        load_bridge(staging, warehouse)
+
+
 def verify(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """Run every acceptance check on the written tables, and write and return the verdicts."""
     warehouse.require_complete()

@@ -18,7 +18,7 @@ from starmart.functions.numbers import (
 )
 from starmart.functions.text import as_text, is_blank, is_missing, norm, trimmed
 from starmart.operators.lookup import Lookup
-from starmart.operators.totals import having, sum_up, summarize
+from starmart.operators.totals import count_where, having, sum_up, summarize
 from starmart.quality import profiling
 from starmart.sources.schemas import ORDERS
 from starmart.sources.staging import Staging
@@ -50,18 +50,26 @@ def diagnosis(staging: Staging) -> DataFrame:
     conditions = {
         **{f"blank_{c}": is_blank(c) for c in ("store_code", "store_name", *MILESTONE_DATES)},
         **{f"missing_{c}": is_missing(c) for c in ("items", "net_amount")},
-        "month_first_orders": parse_time_day("ordered_at").isNotNull(),
-        "day_first_orders": parse_time_day("ordered_at", day_first=True).isNotNull(),
     }
     rows = F.count("*")
     spellings = profiling.spellings(orders, ("store_name", "category"))
+    times = profiling.value_counts(orders, ["ordered_at"])
+    is_readable = {
+        "month_first_orders": parse_time_day("raw_value").isNotNull(),
+        "day_first_orders": parse_time_day("raw_value", day_first=True).isNotNull(),
+    }
     links_per_store = store_links(sheet).groupBy("link_code").count()
 
     def line(metric: str, quantity: Column, base: Column | None = None) -> dict:
         return {"metric": metric, "quantity": quantity, "base": F.lit(base).cast("bigint")}
 
     shares = (line(metric, F.count_if(applies), rows) for metric, applies in conditions.items())
+    readable = (
+        line(metric, count_where(reads, "row_count"), F.sum("row_count"))
+        for metric, reads in is_readable.items()
+    )
     parts = [
+        summarize(times, readable),
         summarize(orders, [line("order_rows", rows), *shares]),
         summarize(staging["stg_store"], [line("store_rows", rows)]),
         summarize(sheet, [line("store_area_rows", rows)]),

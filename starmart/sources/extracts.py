@@ -36,8 +36,8 @@ def read_delimited(
 ) -> DataFrame:
     """Staging rows straight from text files of any size, which Spark splits among tasks.
 
-    This is the reader for trusted bulk exports. It has no quarantine: a wrong header or a line
-    with the wrong number of fields fails the job.
+    This is the reader for trusted bulk exports. It has no quarantine: a wrong header fails the
+    job, and so does a line with the wrong number of fields once all columns are read.
     """
     rows = spark.read.csv(
         path,

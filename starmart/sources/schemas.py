@@ -91,10 +91,18 @@ STORE_AREAS = Layout(
 )
 LAYOUTS = (ORDERS, STORES, STORE_AREAS)
 
+# Hand-kept lists are not delivered by a system, and use their plain column names as the header.
+_LISTS = {
+    "store_aliases": ("alias_name", "target_name"),
+    "district_areas": ("district", "area_code"),
+}
+TEXT_TABLES = {
+    **{layout.table: layout for layout in LAYOUTS},
+    **{name: Layout(name, name, {c: c for c in columns}) for name, columns in _LISTS.items()},
+}
+
 INPUT_SCHEMAS = {
-    **{layout.table: layout.schema for layout in LAYOUTS},
-    "store_aliases": "alias_name string, target_name string",
-    "district_areas": "district string, area_code string",
+    **{name: layout.schema for name, layout in TEXT_TABLES.items()},
     "store_snapshots": f"record_id bigint, {STORES.schema}",
     "order_updates": (
         f"update_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz, {ORDERS.schema}"

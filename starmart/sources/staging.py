@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.rules import DEFAULT_RULES, Rules
+from starmart.sources.extracts import read_delimited
 from starmart.sources.paths import StoragePath
-from starmart.sources.schemas import INPUT_SCHEMAS
+from starmart.sources.schemas import INPUT_SCHEMAS, TEXT_TABLES
+from starmart.sources.tables import no_rows
 
 RULES_FILE = "rules.json"
 
@@ -23,8 +23,9 @@ _ANY_AGE = "36500d"
 class Staging:
     """Input tables by name, with the rules by which they are read.
 
-    A table that is not given as a DataFrame comes from ``<folder>/<name>.parquet``. Rules that are
-    not given come from ``<folder>/rules.json``, or are the default ones if there is no such file.
+    A table that is not given as a DataFrame comes from ``<folder>/<name>.parquet``; an all-text
+    table may lie there as ``<name>.csv`` instead. Rules that are not given come from
+    ``<folder>/rules.json``, or are the default ones if there is no such file.
     """
 
     def __init__(
@@ -41,8 +42,7 @@ class Staging:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader = self.spark.read.schema(INPUT_SCHEMAS[name])
-            self._tables[name] = reader.parquet(f"{self._folder_for(name)}/{name}.parquet")
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
     def with_tables(self, **tables: DataFrame) -> Staging:
@@ -51,9 +51,7 @@ class Staging:
 
     def without_rows(self, name: str) -> Staging:
         """The same inputs with one table empty, as it is before its first delivery."""
-        columns = StructType.fromDDL(INPUT_SCHEMAS[name])
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in columns)
-        return self.with_tables(**{name: self.spark.range(0).select(*nulls).limit(0)})
+        return self.with_tables(**{name: no_rows(self.spark, INPUT_SCHEMAS[name])})
 
     def stream(self, name: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
@@ -63,6 +61,12 @@ class Staging:
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
+    def _read(self, name: str) -> DataFrame:
+        stem = f"{self._folder_for(name)}/{name}"
+        if name in TEXT_TABLES and StoragePath(self.spark, f"{stem}.csv").exists():
+            return read_delimited(self.spark, f"{stem}.csv", TEXT_TABLES[name])
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{stem}.parquet")
+
     def _stored_rules(self) -> Rules:
         path = f"{self.folder}/{RULES_FILE}"
         if self.folder is None or not StoragePath(self.spark, path).exists():

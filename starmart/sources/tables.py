@@ -136,7 +136,7 @@ class Table:
         return self.spark.read.schema(self._declared).parquet(str(folder))
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.schema.names))
+        return no_rows(self.spark, self._declared)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
@@ -147,6 +147,12 @@ class Table:
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
+
+
 def partitions_in(rows: DataFrame, partition: Column) -> list[str]:
     """The distinct partitions that ``rows`` name: a list no longer than a table has folders."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.figures import FIGURE
-from starmart.functions.labels import first_match, tier_label
+from starmart.functions.labels import first_match
 from starmart.operators.dimension import real_members
 from starmart.operators.totals import sum_up
-from starmart.rules import Rules
+from starmart.rules import DEFAULT_RULES, Rules
 from starmart.session import materialize, output_folder
 from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
@@ -150,13 +150,13 @@ def reclassify_categories(
 ) -> DataFrame:
     """Apply other category rules to the dimension alone; show the orders and revenue that move.
 
-    By default the rules stay the same, except that the over-eager token is tested last.
+    ``new_rules`` are by default those of ``rules.json``. While that leaves the categories as they
+    are, they are the standard rules with the over-eager token tested last.
     """
     staging, warehouse = _open(spark, data_dir, output_dir)
     before = _stored_categories(staging, warehouse)
     facts = _facts_by_category_key(staging, warehouse, before)
-    new_rules = new_rules or staging.rules.with_category_last(OVER_EAGER_TOKEN)
-    maintenance.reclassify(warehouse, new_rules)
+    maintenance.reclassify(warehouse, new_rules or _revised(staging.rules))
     after = warehouse.dim_category.read()
     return (
         sum_up(facts, ["category_key"], ["net_amount"])
@@ -200,7 +200,7 @@ def refresh_dim_store(
         F.col("link_code").alias("store_code"),
         first_match(actions, "updated").alias("action"),
         "match_key",
-        tier_label("tier").alias("tier"),
+        F.col("tier_label").alias("tier"),
         "floor_m2",
         "size_band",
         F.when(~is_new, F.col("store_key")).alias("key_before"),
@@ -225,6 +225,11 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[S
     return staging, Warehouse.of(staging, output_dir)
 
 
+def _revised(rules: Rules) -> Rules:
+    is_standard = rules.categories == DEFAULT_RULES.categories
+    return rules.with_category_last(OVER_EAGER_TOKEN) if is_standard else rules
+
+
 def _stored_categories(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """A copy of the stored spellings, which outlives changes to the table."""
     table = warehouse.dim_category

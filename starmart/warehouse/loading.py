@@ -102,8 +102,7 @@ def start_empty_if_missing(staging: Staging, warehouse: Warehouse) -> None:
 
 def _recover_or_load(warehouse: Warehouse, *loads: Callable[[], object]) -> None:
     if warehouse.is_loaded():
-        for table in warehouse.tables:
-            table.recover()
+        warehouse.recover()
     else:
         with warehouse.loading():
             run_together(warehouse.spark, *loads)

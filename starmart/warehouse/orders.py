@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, partial
+from functools import lru_cache, partial
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def cleanse(orders: DataFrame, columns: Iterable[str], rules: Rules = DEFAULT_RU
 
     No row is dropped or merged, and only the raw columns behind the requested ones are read.
     """
-    return orders.select(*(_cleansed_column(name, rules) for name in columns))
+    context = orders.sparkSession.sparkContext
+    return orders.select(*(_cleansed_column(name, rules, context) for name in columns))
 
 
 def milestone_day(milestone: str) -> Column:
@@ -71,9 +73,9 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["order_id"], VERSION).drop("order_id")
 
 
-@cache
-def _cleansed_column(name: str, rules: Rules) -> Column:
-    # Kept because a stream asks for the same expressions in every micro-batch.
+@lru_cache(maxsize=256)
+def _cleansed_column(name: str, rules: Rules, _context: SparkContext) -> Column:
+    # A stream asks for the same expressions in every micro-batch. They live in the context's JVM.
     definitions = _definitions(rules)
     return definitions[name]().alias(name) if name in definitions else F.col(name)
 

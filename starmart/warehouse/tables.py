@@ -90,6 +90,17 @@ class Warehouse(Star):
         """The rows of all six tables, by table name."""
         return {table.name: table.read() for table in self.tables}
 
+    def register_views(self) -> None:
+        """Make the six tables available to ``spark.sql`` under their names."""
+        self.require_complete()
+        for name, rows in self.read_all().items():
+            rows.createOrReplaceTempView(name)
+
+    def recover(self) -> None:
+        """Complete any change to a table that was interrupted."""
+        for table in self.tables:
+            table.recover()
+
     @contextmanager
     def loading(self) -> Iterator[None]:
         """Mark the keys as unsettled until the block has run to its end."""

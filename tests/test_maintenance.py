@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from starmart.plans.steps import build_what_is_missing
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
 from starmart.warehouse import jobs
@@ -83,6 +84,9 @@ def test_updates_merge_in_any_order_through_stops_and_repeats(staging, warehouse
     apply_updates(warehouse, updates.union(updates), stores)
     assert data_files(warehouse.folder) == files
 
+    build_what_is_missing(staging, warehouse)
+    assert warehouse.is_complete() and data_files(warehouse.folder) > files
+
 
 def test_late_aliases_and_new_rules_leave_other_facts_alone(staging, warehouse):
     stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS
+from starmart.operators.totals import having
 from starmart.sources.staging import Staging
 from starmart.warehouse.orders import newest_versions
 from starmart.warehouse.star import StagedStar
@@ -50,6 +52,12 @@ def test_a_large_store_table_is_joined_on_a_salted_key(cluster_like, small_data,
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(cleaned_name\S+ _salt", plan)
 
 
+def test_a_filter_on_groups_is_not_repeated_for_every_order(spark, small_data, plan_of):
+    names = StagedStar.at(spark, small_data).totals(["cleaned_name"])
+    plan = plan_of(having(names, F.col("cleaned_name") != ""))
+    assert re.findall(r"Filter \(\d+\)\s+\+- (\w+)", plan) == ["HashAggregate"]
+
+
 def test_versions_of_an_order_are_thinned_out_before_the_shuffle(spark, small_data, plan_of):
     plan = plan_of(newest_versions(Staging(spark, small_data)["order_updates"]))
     assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)

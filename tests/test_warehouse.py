@@ -16,6 +16,7 @@ from starmart.reports.areas import allocated_revenue_by_area
 from starmart.reports.delivery import lead_time_overall, open_order_aging
 from starmart.reports.revenue import revenue_by_category, sales_cube
 from starmart.rules import Rules
+from starmart.sources.schemas import TEXT_TABLES
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
 from starmart.warehouse.star import StagedStar
@@ -76,6 +77,25 @@ def test_any_attributes_can_be_combined(star):
     ]
 
 
+def test_the_tables_can_be_queried_in_sql(spark, warehouse):
+    warehouse.register_views()
+    revenue = spark.sql("""
+        SELECT store_code, sum(net_amount) FROM fact_order JOIN dim_store USING (store_key)
+        GROUP BY store_code""")
+    assert rows_of(revenue) == [("A", 100), ("B", 200), ("N/I", 100)]
+
+
+def test_text_exports_give_the_same_warehouse_as_parquet(spark, staging, warehouse, tmp_path):
+    for name, layout in TEXT_TABLES.items():
+        lines = (";".join(value or "" for value in row) for row in rows_of(staging[name]))
+        (tmp_path / f"{name}.csv").write_text("\n".join([layout.header, *lines]), "utf-8-sig")
+    from_text = Warehouse(spark, f"{tmp_path}/warehouse")
+    steps.build(Staging(spark, str(tmp_path)), from_text)
+    for name, rows in warehouse.read_all().items():
+        other = from_text.read_all()[name]
+        assert rows_of(other.drop("order_key")) == rows_of(rows.drop("order_key"))
+
+
 def test_a_rules_file_changes_labels_amounts_and_dates(spark, tmp_path):
     rules = {"categories": [["PET", "Treats", "Food"]], "dot_groups": True, "cut_off": "2023-10-12"}
     (tmp_path / "rules.json").write_text(json.dumps(rules, indent=2))
