@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
+import sys
 from collections.abc import Sequence
 
 from starmart.catalog import JOBS
@@ -19,6 +21,8 @@ _JOB_OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named in ``arguments``, then print or save its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     spark = create_session(f"starmart {options.job}")
     extras = {name: getattr(options, name) for name in _JOB_OPTIONS if name in options}
     result = JOBS[options.job](spark, options.data_dir, **extras)
@@ -26,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=False)
+    if options.fail_if and not result.where(options.fail_if).isEmpty():
+        sys.exit(f"{options.job} has rows where {options.fail_if}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,4 +46,5 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{option.replace('_', '-')}", help=meaning)
         command.add_argument("--save", help="write the whole result as Parquet to this new folder")
         command.add_argument("--rows", type=int, default=40, help="rows to print otherwise")
+        command.add_argument("--fail-if", help="exit with an error if a row meets this condition")
     return parser

@@ -15,11 +15,10 @@ from starmart.rules import LARGE, MEDIUM, NO, SMALL, UNKNOWN_LABEL, UNKNOWN_TIER
 
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first ``(condition, value)`` whose condition holds, else ``default``."""
-    first, *others = cases
-    choice = F.when(*first)
-    for condition, value in others:
-        choice = choice.when(condition, value)
-    return choice.otherwise(default)
+    choice = None
+    for condition, value in cases:
+        choice = F.when(condition, value) if choice is None else choice.when(condition, value)
+    return F.lit(default) if choice is None else choice.otherwise(default)
 
 
 def classify(value: ColumnOrName, rules: Sequence[TokenRule]) -> Column:

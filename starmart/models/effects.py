@@ -59,9 +59,10 @@ class AdditiveModel:
 
     def estimate(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the estimated target in the column ``name``."""
-        rows = rows.withColumn(name, F.lit(self.mean))
+        scored = rows.withColumn(name, F.lit(self.mean))
         for factor, effects in self.effects:
-            rows = effects.join(rows.select("*", factor.level()))
-            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("_effect"))
-            rows = rows.drop("_level", "_effect")
-        return rows
+            level = factor.level()
+            scored = effects.join(scored.select("*", level), keys=rows.select(level))
+            scored = scored.withColumn(name, F.col(name) + F.zeroifnull("_effect"))
+            scored = scored.drop("_level", "_effect")
+        return scored

@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = Lookup(_representatives(remaining, seed=len(merges)), "node")
         merges.append(merge.table)
         half_renamed = merge.join(remaining).selectExpr("other AS node", "component AS other")
-        renamed = merge.join(half_renamed).selectExpr("component AS node", "other")
-        remaining = _proper_edges(renamed)
+        renamed = merge.join(half_renamed, keys=remaining.selectExpr("other AS node"))
+        remaining = _proper_edges(renamed.selectExpr("component AS node", "other"))
 
     # Undoing the passes from the last, and smallest, joins each of them only once.
     labels = merges.pop() if merges else remaining.toDF("node", "component")

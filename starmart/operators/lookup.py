@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -16,6 +18,8 @@ HOT_KEY_SHARE = 0.001
 
 _BYTES_PER_FIELD = 16
 
+_log = logging.getLogger(__name__)
+
 
 class Lookup:
     """A table prepared once for joining to large DataFrames on one key column.
@@ -30,16 +34,24 @@ class Lookup:
         limit = DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
         self.key = key
         self.table = table if stored else materialize(table)
-        self.is_small = _size_in_bytes(self.table) <= limit
+        size = _size_in_bytes(self.table)
+        self.is_small = size <= limit
+        _log.info("Lookup by %s: %d bytes, broadcast: %s", key, size, self.is_small)
+
+    def join(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is left, inner, semi or anti.
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is left, inner, semi or anti."""
+        Finding hot keys reads the key of ``rows`` once more. If they are the result of another
+        join, pass the rows from before it as ``keys``.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, self.key, how)
+        return salted_join(rows, self.table, self.key, how, keys)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
     """An equi-join in which no task receives all the ``rows`` of a hot key.
 
     A frequent-items sketch names at most ``1 / HOT_KEY_SHARE`` key hashes. Their rows take the
@@ -48,8 +60,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(key)
-    sketch = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE)
-    is_hot = key_hash.isin(sketch.first()[0])
+    hashes = (rows if keys is None else keys).select(key_hash.alias("hash"))
+    is_hot = key_hash.isin(hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0])
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     replicated = table.withColumn("_salt", F.explode(table_salts))

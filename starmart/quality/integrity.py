@@ -186,6 +186,8 @@ def _with_key_check(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFr
         members = targets[key].toDF(key).withColumn(f"found_{key}", F.lit(True))
         return Lookup(members, key, stored=True)
 
+    checked = rows
     for lookup in run_together(rows.sparkSession, *(partial(prepare, key) for key in targets)):
-        rows = lookup.join(rows)
-    return rows.withColumn("has_sound_keys", F.least(*(F.isnotnull(f"found_{k}") for k in targets)))
+        checked = lookup.join(checked, keys=rows)
+    all_found = F.least(*(F.isnotnull(f"found_{key}") for key in targets))
+    return checked.withColumn("has_sound_keys", all_found)

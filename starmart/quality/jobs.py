@@ -15,7 +15,7 @@ from starmart.functions.numbers import parse_grouped_integer, parse_integer
 from starmart.functions.text import trimmed
 from starmart.quality import crosswalks, integrity, profiling, staging_checks, star_checks
 from starmart.session import output_folder, run_together
-from starmart.sources.schemas import LAYOUTS, ORDERS
+from starmart.sources.schemas import LAYOUTS, ORDERS, Layout
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table, publish
 from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows
@@ -42,11 +42,11 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and dash values in every column of the three staging tables."""
     staging = Staging(spark, data_dir)
 
-    def profile(table: str) -> DataFrame:
-        missing = profiling.missing_values(staging[table])
-        return missing.select(F.lit(table).alias("table_name"), "*")
+    def profile(layout: Layout) -> DataFrame:
+        missing = profiling.missing_values(staging[layout.table], layout.columns)
+        return missing.select(F.lit(layout.table).alias("table_name"), "*")
 
-    return reduce(DataFrame.union, (profile(layout.table) for layout in LAYOUTS))
+    return reduce(DataFrame.union, map(profile, LAYOUTS))
 
 
 def profile_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

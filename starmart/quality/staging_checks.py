@@ -20,6 +20,7 @@ from starmart.functions.text import as_text, is_blank, is_missing, norm, trimmed
 from starmart.operators.lookup import Lookup
 from starmart.operators.totals import count_where, having, sum_up, summarize
 from starmart.quality import profiling
+from starmart.session import materialize
 from starmart.sources.schemas import ORDERS
 from starmart.sources.staging import Staging
 from starmart.warehouse.areas import store_links
@@ -166,7 +167,7 @@ def store_code_conflicts(star: StagedStar) -> DataFrame:
         (F.col("is_unknown"), "recoverable"),
     ]
     finding = first_match(findings, "conflict").alias("finding")
-    checked = Lookup(register, "stated_code").join(differing)
+    checked = Lookup(register, "stated_code").join(materialize(differing))
     return checked.select("stated_code", "matched_code", finding, "order_count", revenue())
 
 

@@ -50,7 +50,7 @@ class StoragePath:
         self._files.create(self._path, True).close()
 
     def rename(self, target: StoragePath) -> None:
-        """Give a marker file another name, in one step."""
+        """Move a file to a name that is still free, in one step."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 

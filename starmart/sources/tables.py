@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from urllib.parse import parse_qsl
@@ -17,6 +18,8 @@ _WRITTEN = "_WRITTEN"
 _READY = "_READY"
 _SETTLED = "_SETTLED"
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """A folder of plain Parquet files that any Spark job can read. It takes one writer at a time.
@@ -73,6 +76,7 @@ class Table:
         for pending in self._interrupted_rewrites():
             (pending / _READY).rename(pending / _SETTLED)
         self._overwrite(rows)
+        _log.info("Wrote %s", self.path)
         return self.read()
 
     def clear(self) -> None:
@@ -80,15 +84,24 @@ class Table:
         self.replace(self._no_rows())
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table. Without rows, no file is added either."""
-        if not rows.isEmpty():
-            self._writer(rows).mode("append").parquet(self.path)
+        """Add ``rows`` to an unpartitioned table. A stop may leave some out, but doubles none.
+
+        The files are written aside and moved in, since Spark's own append would also commit what
+        a killed job has left behind.
+        """
+        if rows.isEmpty():
+            return
+        with self._folder.parent.work_folder(self._pending_prefix) as pending:
+            self._typed(rows).write.parquet(str(pending / "rows"))
+            for file in (pending / "rows").children("part-"):
+                file.rename(self._folder / file.name)
 
     def replace_partition(self, rows: DataFrame, **values: int) -> DataFrame:
         """Make ``rows`` the content of one partition and return it. A repeat doubles nothing."""
         folder = self._folder / "/".join(f"{name}={values[name]}" for name in self.partition_by)
         placed = rows.withColumns({name: F.lit(value) for name, value in values.items()})
         stored = self._typed(placed).drop(*values)
+        self._claim()
         stored.write.mode("overwrite").parquet(str(folder))
         return self.spark.read.schema(stored.schema).parquet(str(folder))
 
@@ -105,10 +118,12 @@ class Table:
                     (pending / "emptied" / partition.replace("/", "&")).touch()
             (pending / _READY).touch()
             self._apply(pending)
+        _log.info("Rewrote %s of %s", ", ".join(partitions) or "all", self.path)
 
     def recover(self) -> None:
         """Complete a rewrite that was interrupted. Writers call this before they read."""
         for pending in self._interrupted_rewrites():
+            _log.warning("Completing an interrupted rewrite of %s from %s", self.path, pending)
             self._apply(pending)
 
     def _interrupted_rewrites(self) -> list[StoragePath]:
@@ -125,9 +140,18 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, partition_mode: str = "static") -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
+        self._claim()
         writer.mode("overwrite").parquet(self.path)
         (self._folder / _WRITTEN).touch()
 
+    def _claim(self) -> None:
+        """Make sure that an overwrite replaces an earlier table and never someone else's folder."""
+        claim = self._folder.parent / f"_table.{self.name}"
+        if not claim.exists():
+            if self._folder.exists():
+                raise FileExistsError(f"{self.path} exists and was not written as a table.")
+            claim.touch()
+
     @property
     def _pending_prefix(self) -> str:
         return f"_pending.{self.name}."

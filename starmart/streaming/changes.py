@@ -15,34 +15,55 @@ from starmart.warehouse.orders import VERSION
 # The columns that identify a version of an order, in the order in which they decide.
 IDENTITY = ("order_id", *VERSION)
 
+# After this many batches a log is condensed into the start of the next one. The number is part
+# of the layout on disk, and cannot be changed under a stream that has already run.
+BATCHES_PER_LOG = 200
+_CONDENSED = -1
 
-def record_changes(versions: DataFrame, batch_id: int, folder: str) -> DataFrame:
+
+def record_changes(
+    versions: DataFrame, batch_id: int, folder: str, batches_per_log: int = BATCHES_PER_LOG
+) -> DataFrame:
     """Log and return what a batch of order ``versions`` changes.
 
     The result has the columns of ``versions`` and a ``sign``: 1 for an order's new newest version
-    and -1 for the one that it supersedes. Copies and late older versions change nothing. A batch
-    writes only its own changes and reads only those of earlier batches, so it can run again.
+    and -1 for the one that it supersedes. Copies and late older versions change nothing.
+
+    A batch writes its changes as one partition and reads only the partitions before it, so it can
+    run again. Two logs take turns, which bounds the number of folders however long a stream runs.
     """
-    newest = latest_per_key(versions, ["order_id"], VERSION)
-    additions = newest.withColumns({"sign": F.lit(1), "batch_id": F.lit(batch_id).cast("bigint")})
-    log = Table.shaped_like(additions, f"{folder}/changes", partition_by=["batch_id"])
+    newest = _newest(versions)
+    additions = newest.withColumns({"sign": F.lit(1), "position": F.lit(0)})
+    turn, position = divmod(batch_id, batches_per_log)
+    log, previous_log = (
+        Table.shaped_like(additions, f"{folder}/changes_{number % 2}", partition_by=["position"])
+        for number in (turn, turn - 1)
+    )
     if batch_id == 0:
-        return log.replace_partition(additions, batch_id=batch_id)
+        return log.replace_partition(additions, position=0)
+    if position == 0:
+        log.replace_partition(_newest(previous_log.read().where("sign = 1")), position=_CONDENSED)
 
     newest = materialize(newest)
-    accepted = log.read().where((F.col("batch_id") < batch_id) & (F.col("sign") == 1))
+    accepted = log.read().where((F.col("position") < position) & (F.col("sign") == 1))
     these_orders = Lookup(newest.select("order_id"), "order_id", stored=True)
-    held = latest_per_key(these_orders.join(accepted, "semi"), ["order_id"], VERSION)
+    held = _newest(these_orders.join(accepted, "semi"))
+    return log.replace_partition(_signed_changes(newest, held), position=position)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["order_id"], VERSION)
+
 
-    row, version = F.struct(*versions.columns), F.struct(*VERSION)
-    new = newest.select("order_id", row.alias("new"), version.alias("new_version"))
+def _signed_changes(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    row, version = F.struct(*incoming.columns), F.struct(*VERSION)
+    new = incoming.select("order_id", row.alias("new"), version.alias("new_version"))
     old = held.select("order_id", row.alias("old"), version.alias("old_version"))
     signed = records([{"row": F.col("new"), "sign": 1}, {"row": F.col("old"), "sign": -1}])
-    changes = (
+    return (
         new.join(old, "order_id", "left")
         .where("old IS NULL OR new_version > old_version")
         .select(F.inline(signed))
         .where(F.isnotnull("row"))
         .select("row.*", "sign")
     )
-    return log.replace_partition(changes, batch_id=batch_id)

@@ -110,7 +110,7 @@ class StagedStar(Star):
             lambda: Lookup(district_areas(self.staging["district_areas"]), "district"),
             lambda: self.facts("district", *columns),
         )
-        return districts.join(facts).drop("district")
+        return districts.join(facts, keys=self.facts("district")).drop("district")
 
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         # Where names or spellings alone decide the group, orders are added up per text first, and

@@ -141,10 +141,12 @@ class Warehouse(Star):
         return self.bridge.read().withColumnRenamed("store_code", "link_code").drop("area_key")
 
     def facts(self, *columns: str) -> DataFrame:
+        facts = self._dated_facts()
+
         def look_up(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-            return Lookup(members, key, stored=True).join(rows)
+            return Lookup(members, key, stored=True).join(rows, keys=facts)
 
-        return self._described(self._dated_facts(), columns, look_up).select(*columns)
+        return self._described(facts, columns, look_up).select(*columns)
 
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         def join(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

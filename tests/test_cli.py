@@ -24,6 +24,14 @@ def test_a_job_offers_only_the_options_that_it_takes():
         cli.main(["area_coverage", "data", "--output-dir", "out"])
 
 
+def test_a_finding_can_fail_the_run(spark, awkward_data):
+    arguments = ["check_bridge_weights", awkward_data, "--fail-if"]
+    with mock.patch.object(cli, "create_session", return_value=spark):
+        cli.main([*arguments, "link_count < 0"])
+        with pytest.raises(SystemExit, match="has rows where"):
+            cli.main([*arguments, "status != 'ok'"])
+
+
 def test_a_job_writes_its_tables_and_saves_its_result(spark, awkward_data, tmp_path):
     locations = ["--output-dir", str(tmp_path), "--save", f"{tmp_path}/result"]
     with mock.patch.object(cli, "create_session", return_value=spark):

@@ -67,7 +67,7 @@ def test_rewrite_empties_partitions_and_leaves_others_untouched(table, tmp_path)
     move_part_one_to_two(table)
     assert rows_of(table.read()) == [(0, 0), (1, 2), (2, 2)]
     assert data_files(f"{table.path}/part=0") == untouched
-    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["numbers"]
 
 
 @pytest.mark.parametrize("step", ["_overwrite", "replace_partition"])
@@ -75,9 +75,10 @@ def test_an_interrupted_rewrite_is_completed_once(table, spark, step):
     with stopping_at(step), pytest.raises(InterruptedError):
         move_part_one_to_two(table)
     table.recover()
-    table.append(spark.sql("SELECT 9 AS id, 2 AS part"))
+    assert rows_of(table.read()) == [(0, 0), (1, 2), (2, 2)]
+    table.replace_partition(spark.sql("SELECT 9 AS id"), part=2)
     table.recover()
-    assert rows_of(table.read()) == [(0, 0), (1, 2), (2, 2), (9, 2)]
+    assert rows_of(table.read()) == [(0, 0), (9, 2)]
 
 
 def test_an_interrupted_rewrite_never_lands_on_a_replaced_table(table, spark):
@@ -88,6 +89,22 @@ def test_an_interrupted_rewrite_never_lands_on_a_replaced_table(table, spark):
     assert rows_of(table.read()) == [(9, 2)]
 
 
+def test_an_append_ignores_the_leftovers_of_a_killed_job(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/numbers", "id bigint")
+    table.replace(spark.range(1))
+    spark.range(1, 2).write.parquet(f"{table.path}/_temporary/0/task_0_0000_m_000099")
+    table.append(spark.range(1, 2))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
+def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, f"{tmp_path}/numbers", "id bigint").replace(spark.range(1))
+    assert (tmp_path / "numbers" / "notes.txt").read_text() == "keep"
+
+
 def test_runs_get_their_own_folders_under_the_configured_one(spark, tmp_path):
     materialize(spark.range(1))
     settings = {"spark.checkpoint.dir": str(tmp_path)}

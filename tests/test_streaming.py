@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import threading
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.catalog import JOBS
 from starmart.sources.extracts import quarantined
+from starmart.streaming.changes import IDENTITY, record_changes
 from starmart.streaming.intake import OrderIntake
 from starmart.warehouse.star import StagedStar
 from tests.awkward_data import awkward_tables
@@ -81,6 +83,21 @@ def test_stream_resumes_without_losing_or_doubling(followed, job):
     Crosscheck(data_dir).assert_agrees(job, result)
 
 
+def test_changes_add_up_to_the_newest_versions_as_logs_take_turns(spark, tmp_path):
+    # Each batch lists (order, version). Order 3 is not heard of while two logs come and go.
+    batches = [[(1, 5), (3, 1)], [(1, 7), (2, 4)], [(1, 6)], [(2, 4), (2, 9)], [(1, 8)], [(3, 2)]]
+    balance, newest = Counter(), {}
+    for batch_id, rows in enumerate(batches):
+        values = spark.sql(f"VALUES {str(rows)[1:-1]}")
+        versions = values.select("col1", "col2", "col2").toDF(*IDENTITY)
+        for _ in range(2 if batch_id == 4 else 1):
+            changes = record_changes(versions, batch_id, str(tmp_path), batches_per_log=2)
+        for order_id, version, sign in rows_of(changes, "order_id", "update_id", "sign"):
+            balance[order_id, version] += sign
+        newest = dict(sorted([*newest.items(), *rows]))
+        assert balance == Counter(newest.items())
+
+
 def test_a_repeated_intake_batch_stores_each_line_once(spark, awkward_data, tmp_path):
     star = StagedStar.at(spark, awkward_data)
     files = star.staging["extract_files"].where("kind = 'order'")
