@@ -28,14 +28,14 @@ def _rearranged(value: ColumnOrName, pattern: str, template: str) -> Column:
 
 
 def _clock_reading(value: ColumnOrName, day_first: bool) -> Column:
-    """The time as the twelve-hour dial shows it, before AM or PM is taken into account."""
+    """ISO text of the time as the twelve-hour dial shows it, without regard to AM or PM."""
     template = "$3-$2-$1 $4" if day_first else "$3-$1-$2 $4"
-    return _rearranged(value, _TWELVE_HOUR_TIME, template).try_cast("timestamp_ntz")
+    return _rearranged(value, _TWELVE_HOUR_TIME, template)
 
 
 def parse_time(value: ColumnOrName, day_first: bool = False) -> Column:
     """A time such as ``11/16/2023 02:30 PM``; month, day and hour may be unpadded."""
-    reading = _clock_reading(value, day_first)
+    reading = _clock_reading(value, day_first).try_cast("timestamp_ntz")
     is_pm = F.contains(value, F.lit("P")) | F.contains(value, F.lit("p"))
     half_days = is_pm.cast("int") - (F.hour(reading) == 12).cast("int")
     return F.timestamp_add("HOUR", half_days * 12, reading)
@@ -43,7 +43,7 @@ def parse_time(value: ColumnOrName, day_first: bool = False) -> Column:
 
 def parse_time_day(value: ColumnOrName, day_first: bool = False) -> Column:
     """The day of a time that :func:`parse_time` reads."""
-    return _clock_reading(value, day_first).cast("date")
+    return _clock_reading(value, day_first).try_cast("date")
 
 
 def parse_date(value: ColumnOrName) -> Column:

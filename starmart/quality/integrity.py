@@ -92,7 +92,7 @@ def expected_rows(staging: Staging, calendar: Period) -> dict[str, int]:
         "fact_order": orders,
     }
     counts = {"dim_date": (calendar.last - calendar.first).days + 1, **_count_each(sources)}
-    return {name: rows + name.startswith("dim_") for name, rows in counts.items()}
+    return {name: rows + 1 if name in _PRIMARY_KEYS else rows for name, rows in counts.items()}
 
 
 def row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> DataFrame:

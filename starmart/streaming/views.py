@@ -14,7 +14,7 @@ from starmart.session import run_together
 from starmart.sources.tables import Table
 from starmart.streaming.changes import IDENTITY, record_changes
 from starmart.streaming.runner import carry, carry_totals, run
-from starmart.warehouse.orders import numbered_updates
+from starmart.warehouse.orders import VERSION, numbered_updates
 from starmart.warehouse.star import StagedStar
 
 
@@ -25,6 +25,8 @@ class LiveView(ABC):
     """
 
     schema: str
+    # Spark cannot prune columns across the start of a micro-batch, so each view names its own.
+    raw_columns: tuple[str, ...]
 
     def __init__(self, star: StagedStar, folder: str) -> None:
         self.star = star
@@ -38,7 +40,7 @@ class LiveView(ABC):
         def publish(batch: DataFrame, batch_id: int) -> None:
             self.result.replace(self.advance(batch, batch_id))
 
-        run(feed, publish, self.folder, every)
+        run(feed.select("order_number", *VERSION, *self.raw_columns), publish, self.folder, every)
         return self.result.read()
 
     @abstractmethod
@@ -64,6 +66,7 @@ class DailyChannelRevenue(LiveView):
     schema = """
         order_date_key int, channel string, order_count bigint, discounted_orders bigint,
         open_orders bigint, revenue decimal(25,2)"""
+    raw_columns = ("ordered_at", "delivered_on", "channel", "discounted", "net_amount")
 
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         grain = ["order_date_key", "channel"]
@@ -80,6 +83,7 @@ class AreaAllocation(LiveView):
     """Orders and weighted revenue per service area, from exact running totals per store."""
 
     schema = "area_code string, order_count bigint, allocated_revenue decimal(25,2)"
+    raw_columns = ("store_name", "net_amount")
 
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         stores = self._totals(batch, batch_id, ["link_code"])
@@ -99,6 +103,7 @@ class StalledOrders(LiveView):
     schema = """
         order_number string, changed_at timestamp_ntz, idle_hours bigint, last_milestone string,
         net_amount decimal(15,2)"""
+    raw_columns = ("picked_on", "invoiced_on", "dispatched_on", "delivered_on", "net_amount")
     patience = timedelta(hours=168)
 
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -139,6 +144,7 @@ class FeedQuality(LiveView):
         hour_start timestamp_ntz, update_count bigint, late_updates bigint, blank_numbers bigint,
         bad_order_times bigint, missing_items bigint, missing_amounts bigint,
         unknown_stores bigint, unclassified bigint"""
+    raw_columns = ("received_at", "ordered_at", "store_name", "category", "items", "net_amount")
     late_after = timedelta(hours=1)
 
     def follow(self, feed: DataFrame, every: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from starmart.models import jobs
+from tests.awkward_data import awkward_tables
 from tests.support import Crosscheck, link, order, rows_of, store, write_tables
 
 BEFORE_SPLIT = "order_date < DATE '2024-02-01'"
@@ -37,6 +38,16 @@ def test_delivery_days_beat_the_median_on_later_orders(spark, medium_data, duckd
     assert error_against_median(known.days_total, known.predicted_days, duckdb, median) <= 0.95
 
 
+def test_every_awkward_order_gets_a_prediction_and_copies_get_the_same(spark, tmp_path):
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path, **{**tables, "stg_order": tables["stg_order"] * 2})
+    rows = rows_of(jobs.predict_delivery_days(spark, data_dir))
+    scored = Crosscheck(data_dir).rows(f"SELECT order_number FROM fact WHERE NOT {BEFORE_SPLIT}")
+    assert [row[:1] for row in rows] == scored
+    assert rows[0::2] == rows[1::2]
+    assert all(0 <= row[-1] < np.inf for row in rows)
+
+
 def test_estimated_amounts_beat_the_median_on_later_orders(spark, medium_data, duckdb):
     scored = jobs.impute_net_amount(spark, medium_data).toPandas()
     held_out = scored[scored.role == "holdout"]
@@ -81,6 +92,20 @@ def test_a_typo_is_suggested_with_more_confidence_than_unrelated_text(spark, tmp
     assert typo.confidence > 0.5 > unrelated.confidence
 
 
+def test_nothing_is_suggested_without_a_recurring_spelling(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stg_order=[order(category=c) for c in ("Ração", " ", None)])
+    assert rows_of(jobs.suggest_categories(spark, data_dir)) == [("RACAO", 1, "Racao", None, None)]
+
+
+def test_exactly_the_stores_with_both_figures_are_segmented(spark, awkward_data):
+    expected = Crosscheck(awkward_data).rows("""
+        SELECT store_code, 1000 * sum(items) / city_population, avg(days_total)
+        FROM fact JOIN store USING (store_code) WHERE NOT is_unknown AND city_population > 0
+        GROUP BY store_code, city_population HAVING sum(items) > 0 AND count(days_total) > 0""")
+    found = rows_of(jobs.segment_stores(spark, awkward_data).drop("segment"))
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_store_segments_are_tight_and_settled(spark, medium_data):
     stores = jobs.segment_stores(spark, medium_data).toPandas()
     points = np.column_stack([np.log(stores.items_per_thousand), stores.avg_days_total])

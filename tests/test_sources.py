@@ -7,11 +7,13 @@ from unittest import mock
 
 import pytest
 
+from starmart.plans.jobs import load_staging
 from starmart.session import materialize, output_folder, run_together, shared_folder
 from starmart.sources.extracts import loaded_rows, quarantined, read_delimited, read_files
 from starmart.sources.schemas import STORE_AREAS
+from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
-from tests.support import data_files, rows_of
+from tests.support import Crosscheck, data_files, rows_of
 
 LINE = 'S1; "Içara" ;A1;;Sul;1.000;0.5'
 FIELDS = ("S1", ' "Içara" ', "A1", "", "Sul", "1.000", "0.5")
@@ -32,6 +34,15 @@ def test_files_on_disk_are_loaded_or_quarantined_with_their_line_numbers(spark,
     ]
 
 
+def test_loading_staging_again_doubles_nothing(spark, awkward_data, tmp_path):
+    for _ in range(2):
+        accounts = load_staging(spark, awkward_data, str(tmp_path)).toArrow()
+    duckdb = Crosscheck(awkward_data)
+    duckdb.assert_agrees("load_staging", accounts)
+    lines = duckdb.rows("SELECT * EXCLUDE (file_name, line_no) FROM extract_order")
+    assert rows_of(Staging(spark, f"{tmp_path}/staging")["stg_order"]) == lines
+
+
 @pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
 def test_bulk_reader_keeps_text_as_written(spark, tmp_path, encoding):
     (tmp_path / "sheet.csv").write_text(f"{STORE_AREAS.header}\n{LINE}\n", encoding)
