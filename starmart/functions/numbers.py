@@ -66,5 +66,6 @@ def is_missing_money(value: ColumnOrName, symbol: str = CURRENCY_SYMBOL) -> Colu
 
 
 def _has_digits_and_only(text: Column, marks: str) -> Column:
+    """Whether the text is digits mixed with ``marks``, with signs only before the first digit."""
     allowed = re.escape(marks)
     return text.rlike(rf"\A[-+{allowed}]*\d[0-9{allowed}]*\z")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup
-from starmart.session import materialize
+from starmart.session import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Each pass replaces a pointer by its target's pointer, which doubles its reach. A pass that
     brings no chain to its end proves that only cycles remain.
     """
-    state = materialize(pointers.selectExpr("node", "target", "is_final", "1L AS hops"))
+    state = materialize_as_table(pointers.selectExpr("node", "target", "is_final", "1L AS hops"))
     open_before, open_now = None, state.where("NOT is_final").count()
     while open_now not in (0, open_before):
         next_steps = state.toDF("target", "next_target", "next_is_final", "next_hops")
@@ -52,7 +52,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         advanced = onward.join(state.where("NOT is_final")).selectExpr(
             "node", "next_target AS target", "next_is_final AS is_final", "hops + next_hops AS hops"
         )
-        state = materialize(state.where("is_final").unionByName(advanced).hint("rebalance"))
+        state = materialize_as_table(state.where("is_final").unionByName(advanced))
         open_before, open_now = open_now, state.where("NOT is_final").count()
     return state.where("is_final").drop("is_final")
 
@@ -61,7 +61,7 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, whichever way it was given, without loops."""
     ends = ("node", "other")
     ordered = edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
-    return materialize(ordered.where("node != other").distinct())
+    return materialize_as_table(ordered.where("node != other").distinct())
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.figures import FIGURE
 from starmart.functions.labels import classify, first_match, yes_no_flag
 from starmart.functions.numbers import parse_money
-from starmart.functions.text import as_text, clean_name, fold, is_missing
+from starmart.functions.text import clean_name, fold, is_missing
 from starmart.operators.totals import having, records, roll_up, sum_up
 from starmart.quality.profiling import cells, value_counts
 from starmart.rules import UNKNOWN_LABEL, TokenRule
@@ -92,11 +92,10 @@ def unmatched_names(star: StagedStar) -> DataFrame:
 
 def unclassified_spellings(star: StagedStar) -> DataFrame:
     """Category spellings that no rule matches, with the orders and revenue behind them."""
-    written = star.orders.withColumn("written", as_text("category"))
-    variants = sum_up(star.facts_of(written, "written", "net_amount"), ["written"], ["net_amount"])
+    variants = star.totals(["written_category"], "net_amount")
     return (
-        having(variants, classify("written", star.rules.categories) == UNKNOWN_LABEL)
-        .groupBy(fold("written").alias("spelling_key"))
+        having(variants, classify("written_category", star.rules.categories) == UNKNOWN_LABEL)
+        .groupBy(fold("written_category").alias("spelling_key"))
         .agg(
             F.sum("order_count").alias("order_count"),
             F.count("*").alias("raw_variants"),
@@ -108,9 +107,7 @@ def unclassified_spellings(star: StagedStar) -> DataFrame:
 def rule_overlap(star: StagedStar) -> DataFrame:
     """Orders whose text matches several rules, so that only the rules' order decides the label."""
     fields = {"category": star.rules.categories, "channel": star.rules.channels}
-    written = star.orders.withColumns({f"written_{name}": F.col(name) for name in fields})
-    columns = [f"written_{name}" for name in fields]
-    amounts = star.facts_of(written, *columns, "net_amount")
+    amounts = star.facts(*(f"written_{name}" for name in fields), "net_amount")
     long = amounts.toDF(*fields, "net_amount").unpivot("net_amount", list(fields), "field", "text")
     by_text = sum_up(long, ["field", "text"], ["net_amount"])
     by_spelling = roll_up(by_text, ["field", fold("text").alias("spelling")], ["net_amount"])

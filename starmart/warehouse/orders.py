@@ -108,6 +108,7 @@ def _definitions(rules: Rules) -> dict[str, Callable[[], Column]]:
         "cleaned_name": lambda: clean_name("store_name", rules.name_noise),
         "stated_code": lambda: norm("store_code"),
         "district": lambda: norm("district"),
+        **{f"written_{source}": partial(as_text, source) for source in LABEL_SOURCES.values()},
         "spelling_key": lambda: fold("category"),
         "category": category,
         "category_group": lambda: group_of(category(), rules.categories),

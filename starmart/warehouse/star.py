@@ -125,11 +125,8 @@ class StagedStar(Star):
 
     def _totals_by_spelling(self, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Totals per raw spelling, so that each spelling is classified once and not per order."""
-        sources = list(dict.fromkeys(LABEL_SOURCES[label] for label in labels))
-        set_aside = {f"written_{source}": source for source in sources}
-        orders = self.orders.withColumns({new: F.col(old) for new, old in set_aside.items()})
-        measured = cleanse(orders, [*set_aside, *measures], self.rules)
-        by_spelling = sum_up(measured.withColumnsRenamed(set_aside), sources, measures)
+        sources = {f"written_{LABEL_SOURCES[label]}": LABEL_SOURCES[label] for label in labels}
+        by_spelling = self.totals(list(sources), *measures).withColumnsRenamed(sources)
         return cleanse(by_spelling, [*labels, *total_columns(measures)], self.rules)
 
 

@@ -113,6 +113,11 @@ def test_connected_components_equal_brute_force(spark):
     assert set(map(frozenset, found.values())) == set(map(frozenset, groups.values()))
 
 
+def test_a_very_long_path_is_one_component(spark):
+    path = spark.range(20_000).selectExpr("id", "id + 1 AS next")
+    assert rows_of(connected_components(path).groupBy("component").count(), "count") == [(20_001,)]
+
+
 def test_follow_pointers_ends_long_chains_and_leaves_out_cycles(spark):
     chain = [(n, n - 1, n == 1) for n in range(1, 70)]
     cycles = [(100, 101, False), (101, 102, False), (102, 100, False), (103, 100, False)]

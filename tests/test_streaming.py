@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import threading
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
@@ -19,7 +20,7 @@ from starmart.streaming.changes import IDENTITY, record_changes
 from starmart.streaming.intake import OrderIntake
 from starmart.warehouse.star import StagedStar
 from tests.awkward_data import awkward_tables
-from tests.support import Crosscheck, rows_of, write_rows, write_tables
+from tests.support import Crosscheck, rows_of, update, write_rows, write_tables
 
 STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -83,6 +84,25 @@ def test_stream_resumes_without_losing_or_doubling(followed, job):
     Crosscheck(data_dir).assert_agrees(job, result)
 
 
+def test_a_stream_with_an_interval_keeps_watching_for_files(spark, tmp_path):
+    still_open = update(1, "2024-04-01", delivered_on="")
+    data_dir = write_tables(tmp_path / "data", order_updates=[still_open])
+    with ThreadPoolExecutor(1) as pool:
+        job = JOBS["stream_stalled_orders"]
+        running = pool.submit(job, spark, data_dir, f"{tmp_path}/output", every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_rows(tmp_path / "later.parquet", "order_updates", [update(2, "2024-04-09", "A2")])
+            os.link(tmp_path / "later.parquet", f"{data_dir}/order_updates.parquet/later.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "order_number", "idle_hours") == [("A1", 192)]
+
+
 def test_changes_add_up_to_the_newest_versions_as_logs_take_turns(spark, tmp_path):
     # Each batch lists (order, version). Order 3 is not heard of while two logs come and go.
     batches = [[(1, 5), (3, 1)], [(1, 7), (2, 4)], [(1, 6)], [(2, 4), (2, 9)], [(1, 8)], [(3, 2)]]
