@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import Lookup
+from starmart.operators.lookup import HotKeys, Lookup
 from starmart.session import materialize
 
 
@@ -62,7 +62,8 @@ class AdditiveModel:
         scored = rows.withColumn(name, F.lit(self.mean))
         for factor, effects in self.effects:
             level = factor.level()
-            scored = effects.join(scored.select("*", level), keys=rows.select(level))
+            hot_levels = HotKeys(rows.select(level), "_level")
+            scored = effects.join(scored.select("*", level), hot=hot_levels)
             scored = scored.withColumn(name, F.col(name) + F.zeroifnull("_effect"))
             scored = scored.drop("_level", "_effect")
         return scored

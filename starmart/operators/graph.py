@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import Lookup
+from starmart.operators.lookup import HotKeys, Lookup
 from starmart.session import materialize_as_table
 
 
@@ -24,13 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = Lookup(_representatives(remaining, seed=len(merges)), "node")
         merges.append(merge.table)
         half_renamed = merge.join(remaining).selectExpr("other AS node", "component AS other")
-        renamed = merge.join(half_renamed, keys=remaining.selectExpr("other AS node"))
+        renamed = merge.join(half_renamed, hot=HotKeys(remaining, "other"))
         remaining = _proper_edges(renamed.selectExpr("component AS node", "other"))
 
     # Undoing the passes from the last, and smallest, joins each of them only once.
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("component", "final"), "component", "left")
+        followed = Lookup(labels.toDF("component", "final"), "component").join(earlier)
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

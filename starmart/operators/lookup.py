@@ -3,24 +3,59 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
-from starmart.session import materialize
+from starmart.functions.labels import first_match
+from starmart.session import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.starmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A key that holds at least this share of the rows is spread over all tasks.
-HOT_KEY_SHARE = 0.001
+# A hot key is cut into slices of which so many make up one task's fair share of the rows.
+SLICES_PER_TASK = 2
 
 _BYTES_PER_FIELD = 16
 
 _log = logging.getLogger(__name__)
 
 
+class HotKeys:
+    """The values of a column that are too frequent for one task, counted when first needed.
+
+    One instance serves any number of joins. ``count`` names a column of ``rows`` if they have
+    been counted before.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, count: str | None = None) -> None:
+        self._rows = rows
+        self._key = key
+        self._weight = F.col(count) if count else F.lit(1)
+
+    def slices(self, key: str) -> Column:
+        """Into how many slices the rows with this value of ``key`` are cut: 1 unless it is hot."""
+        is_among = f"xxhash64(`{key}`) IN ({{}})".format
+        cases = self._hashes_by_slices.items()
+        return first_match(((F.expr(is_among(", ".join(hashes))), n) for n, hashes in cases), 1)
+
+    @cached_property
+    def _hashes_by_slices(self) -> dict[int, list[str]]:
+        all_slices = SLICES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
+        by_hash = self._rows.groupBy(F.xxhash64(self._key).alias("hash"))
+        counts = by_hash.agg(F.sum(self._weight).alias("rows"))
+        needed = F.try_divide(all_slices * F.col("rows"), counts.agg(F.sum("rows")).scalar())
+        # Each of these keys holds more than one of all slices, so there are fewer keys than slices.
+        hot = counts.select("hash", F.ceil(needed).alias("slices")).where("slices > 1")
+        found = defaultdict(list)
+        for key_hash, slices in hot.collect():
+            found[1 << (slices - 1).bit_length()].append(f"{key_hash}L")
+        return found
+
+
 class Lookup:
     """A table prepared once for joining to large DataFrames on one key column.
 
@@ -35,37 +70,40 @@ class Lookup:
         self.key = key
         self.table = table if stored else materialize(table)
         size = _size_in_bytes(self.table)
+        self.is_empty = size == 0
         self.is_small = size <= limit
         _log.info("Lookup by %s: %d bytes, broadcast: %s", key, size, self.is_small)
 
-    def join(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is left, inner, semi or anti.
 
-        Finding hot keys reads the key of ``rows`` once more. If they are the result of another
-        join, pass the rows from before it as ``keys``.
+        Without ``hot``, a shuffled join reads the key of ``rows`` once more to count it. Pass it
+        if they are the result of another join, or if several joins share the key.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, self.key, how, keys)
+        return salted_join(rows, self.table, self.key, how, hot)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """An equi-join in which no task receives all the ``rows`` of a hot key.
 
-    A frequent-items sketch names at most ``1 / HOT_KEY_SHARE`` key hashes. Their rows take the
-    number of their input partition as salt, which splits even identical rows and comes out the
-    same when a task is retried. Only the matching rows of ``table`` are replicated.
+    A key is cut into slices in proportion to its rows, and only its own rows of ``table`` are
+    copied to each. A row's slice follows from its content and its input partition, which splits
+    even identical rows and comes out the same when a task is retried.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(key)
-    hashes = (rows if keys is None else keys).select(key_hash.alias("hash"))
-    is_hot = key_hash.isin(hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0])
-    row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    replicated = table.withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(replicated, [key, "_salt"], how).drop("_salt")
+    slices = (hot or HotKeys(rows, key)).slices(key)
+    content = (rows[index] for index, field in enumerate(rows.schema) if _is_hashable(field))
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *content), slices)
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    salted = rows.withColumn("_salt", F.when(slices > 1, row_salt).otherwise(0))
+    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
+
+
+def _is_hashable(field: StructField) -> bool:
+    return isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_of
 from starmart.functions.text import is_blank, norm
 from starmart.operators.dimension import real_members
-from starmart.operators.lookup import Lookup
+from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.totals import count_where, literal_rows, records, summarize
 from starmart.quality.star_checks import weight_sums
 from starmart.rules import UNKNOWN_KEY, UNKNOWN_LABEL, Period
@@ -188,6 +188,6 @@ def _with_key_check(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFr
 
     checked = rows
     for lookup in run_together(rows.sparkSession, *(partial(prepare, key) for key in targets)):
-        checked = lookup.join(checked, keys=rows)
+        checked = lookup.join(checked, hot=HotKeys(rows, lookup.key))
     all_found = F.least(*(F.isnotnull(f"found_{key}") for key in targets))
     return checked.withColumn("has_sound_keys", all_found)

@@ -35,6 +35,12 @@ class StoragePath:
         """The folder that holds this path."""
         return StoragePath(self._spark, posixpath.dirname(self._text) or ".")
 
+    @property
+    def uri(self) -> str:
+        """The full address of this path, as Spark's readers report it."""
+        qualified = StoragePath(self._spark, self._files.makeQualified(self._path).toString())
+        return qualified._path.toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)

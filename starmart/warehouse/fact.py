@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dimension import real_members
-from starmart.operators.lookup import Lookup
+from starmart.operators.lookup import HotKeys, Lookup
 from starmart.rules import DEFAULT_RULES, UNKNOWN_KEY, Rules
 from starmart.warehouse.calendar import DATE_KEYS
 from starmart.warehouse.orders import LAGS, VERSION, cleanse
@@ -37,10 +37,10 @@ def store_lookup(dim_store: DataFrame, aliases: DataFrame) -> Lookup:
     return StoreDirectory(real_members(dim_store), aliases).lookup(["store_key"])
 
 
-def with_store_keys(named: DataFrame, stores: Lookup, keys: DataFrame | None = None) -> DataFrame:
+def with_store_keys(named: DataFrame, stores: Lookup, hot: HotKeys | None = None) -> DataFrame:
     """Turn ``cleaned_name`` into ``store_key``. A miss keeps its ``raw_name`` for a later try."""
     unmatched_name = F.when(F.isnull("store_key"), F.col("raw_name"))
-    found = stores.join(named, keys=keys).withColumn("unmatched_name", unmatched_name)
+    found = stores.join(named, hot=hot).withColumn("unmatched_name", unmatched_name)
     return found.fillna({"store_key": UNKNOWN_KEY}).drop("raw_name", "cleaned_name")
 
 
@@ -60,7 +60,8 @@ def keyed_facts(
     kept = ["order_number", *DATE_KEYS, *_OWN_COLUMNS, *VERSION, *carried]
     lookup_text = ["raw_name", "cleaned_name", "spelling_key"]
     cleansed = cleanse(orders.withColumns(unversioned), [*kept, *lookup_text], rules)
-    keyed = with_store_keys(categories.join(cleansed), stores, keys=cleansed).drop("spelling_key")
+    hot_names = HotKeys(cleansed, "cleaned_name")
+    keyed = with_store_keys(categories.join(cleansed), stores, hot_names).drop("spelling_key")
     return keyed.withColumns(
         {
             "category_key": F.coalesce("category_key", F.lit(UNKNOWN_KEY)),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.figures import FIGURE
-from starmart.operators.lookup import Lookup
+from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.totals import roll_up, sum_up, total_columns
 from starmart.rules import Rules
 from starmart.session import run_together
@@ -110,7 +110,8 @@ class StagedStar(Star):
             lambda: Lookup(district_areas(self.staging["district_areas"]), "district"),
             lambda: self.facts("district", *columns),
         )
-        return districts.join(facts, keys=self.facts("district")).drop("district")
+        hot_districts = HotKeys(self.facts("district"), "district")
+        return districts.join(facts, hot=hot_districts).drop("district")
 
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         # Where names or spellings alone decide the group, orders are added up per text first, and

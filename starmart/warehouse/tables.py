@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
 from starmart.operators.dimension import real_members
-from starmart.operators.lookup import Lookup
+from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.totals import roll_up, sum_up
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.session import output_folder
@@ -144,7 +144,7 @@ class Warehouse(Star):
         facts = self._dated_facts()
 
         def look_up(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-            return Lookup(members, key, stored=True).join(rows, keys=facts)
+            return Lookup(members, key, stored=True).join(rows, hot=HotKeys(facts, key))
 
         return self._described(facts, columns, look_up).select(*columns)
 
