@@ -38,14 +38,14 @@ def cut_into_pieces(
     ``length``. A null or empty text is one piece of just ``end_id``. Rows with a null or repeated
     id are cut like any other. The tokenizer file is read where the job is submitted.
     """
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast between tasks, and with it the words that it has already encoded.
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value)
         for part in _in_parts(batches):
             owners, pieces = [], []
-            for row, ids in enumerate(encoder.encode(part["text"].to_pylist())):
+            for row, ids in enumerate(encoder.value.encode(part["text"].to_pylist())):
                 own = list(_pieces(np.append(ids, TOKEN_ID.type(end_id)), length))
                 owners += [row] * len(own)
                 pieces += own
