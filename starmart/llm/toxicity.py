@@ -25,8 +25,8 @@ MAX_TERMS = 1 << 15
 # The first bytes of a word also count as a term, so that inflected forms share their evidence.
 STEM_LENGTHS = (4, 5)
 
-# A term gets parameters if its G statistic against the label reaches this (p < 0.0001), or if it
-# is one of the commonest, which may matter in pairs alone.
+# A term gets a weight and factors if its G statistic against the label reaches this (p < 0.0001).
+# The commonest others may still matter in pairs, and get factors alone.
 MIN_ASSOCIATION = 15.1
 COMMON_TERMS = 32
 
@@ -48,7 +48,7 @@ def hashed_terms(text: bytes) -> np.ndarray:
 
 
 def informative_terms(counts: np.ndarray, class_sizes: tuple[int, int], most: int) -> np.ndarray:
-    """The hashed terms that are given parameters, from their document counts per class."""
+    """The hashed terms that go with one class, from their document counts in each."""
     sizes = np.array(class_sizes)[:, None]
     seen = np.flatnonzero(counts.sum(axis=0))
     association = np.zeros(len(seen))
@@ -56,7 +56,6 @@ def informative_terms(counts: np.ndarray, class_sizes: tuple[int, int], most: in
         expected = observed.sum(axis=0) * sizes / max(sizes.sum(), 1)
         surprise = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
         association += 2 * (observed * np.log(surprise)).sum(axis=0)
-    association[np.argsort(-counts[:, seen].sum(axis=0), kind="stable")[:COMMON_TERMS]] = np.inf
     strongest = np.argsort(-association, kind="stable")[:most]
     return np.sort(seen[strongest[association[strongest] >= MIN_ASSOCIATION]])
 
@@ -94,10 +93,14 @@ def fit_toxicity(
     slots = np.zeros(1 << FEATURE_BITS, np.int32)
     if not examples.class_sizes[1]:
         return ToxicityModel(slots, np.array([[-np.inf]]))
-    terms = informative_terms(examples.class_counts(), examples.class_sizes, max_terms)
+    counts = examples.class_counts()
+    weighted = informative_terms(counts, examples.class_sizes, max_terms)
+    common = np.argsort(-counts.sum(axis=0), kind="stable")[:COMMON_TERMS]
+    terms = np.append(weighted, np.setdiff1d(common, weighted))
     slots[terms] = np.arange(1, len(terms) + 1)
     shape = (len(terms) + 1, factors + 1)
-    fitted = examples.fit_in_shards(partial(_descend, slots, shape), math.prod(shape), shard_size)
+    fit = partial(_descend, slots, shape, len(weighted))
+    fitted = examples.fit_in_shards(fit, math.prod(shape), shard_size)
     return ToxicityModel(slots, fitted.reshape(shape))
 
 
@@ -131,7 +134,11 @@ def _forward(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _descend(
-    slots: np.ndarray, shape: tuple[int, int], features: list[np.ndarray], labels: np.ndarray
+    slots: np.ndarray,
+    shape: tuple[int, int],
+    weighted_terms: int,
+    features: list[np.ndarray],
+    labels: np.ndarray,
 ) -> np.ndarray:
     """Minimise the logistic loss with AdaGrad. All shards start alike, so their factors agree."""
     random = np.random.default_rng(0)
@@ -150,7 +157,7 @@ def _descend(
             owners, rows = np.repeat(np.arange(len(batch)), lengths), parameters[places]
             margins, factor_sums = _forward(rows, lengths)
             partners = (factor_sums[owners] - rows[:, 1:]) / lengths[owners, None]
-            slopes = np.column_stack([np.ones(len(rows)), partners])
+            slopes = np.column_stack([places <= weighted_terms, partners])
             errors = sigmoid(margins) - labels[batch]
             touched, positions = np.unique(places, return_inverse=True)
             gradient = np.zeros((len(touched), shape[1]))
