@@ -44,10 +44,10 @@ def is_missing(value: ColumnOrName) -> Column:
 def fold(value: ColumnOrName) -> Column:
     """The text in upper case without accents, composed or split. Outer spaces still count."""
     text = as_text(value)
-    # Plain ASCII has nothing to translate, and text made ASCII is much cheaper to upper-case.
+    # Upper-casing comes first, since it can add or absorb a combining mark. ASCII has none.
     is_ascii = F.octet_length(text) == F.length(text)
-    unaccented = F.translate(text, ACCENTED + ACCENTED.lower() + COMBINING_MARKS, PLAIN + PLAIN)
-    return F.upper(F.when(is_ascii, text).otherwise(unaccented))
+    unaccented = F.translate(F.upper(text), ACCENTED + COMBINING_MARKS, PLAIN)
+    return F.when(is_ascii, F.upper(text)).otherwise(unaccented)
 
 
 def norm(value: ColumnOrName) -> Column:

@@ -190,3 +190,8 @@ def test_a_difference_of_quotients_is_rounded_once(session, result):
     for *operands, found in rows_of(decimal_frame(session, rows, "abcd").withColumn("gap", gap)):
         a, b, c, d = map(Fraction, operands)
         assert Fraction(found) == rounded(a / b - c / d, result.scale)
+
+
+def test_fold_upper_cases_before_it_drops_marks(spark):
+    expected = {"pe\u1e97isco": "PETISCO", "\u01f0": "J", "\u0345": "\N{GREEK CAPITAL LETTER IOTA}"}
+    assert apply_to(spark, text.fold, expected) == expected
