@@ -1,113 +1,93 @@
-"""An exact edit-distance join that never compares all pairs."""
+"""An exact edit-distance join that compares only texts with most of their characters in common."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.operators.lookup import Lookup
+from starmart.session import materialize, materialize_as_table, shuffle_partitions
 
-# Deletion variants grow with the square of a text's length; longer keys are cut into segments.
-LONGEST_KEY_FOR_DELETIONS = 160
+# A block with more probes than this, and more keys than this, is split again.
+CROWD_SIZE = 64
 
 
 def nearest_keys(probes: DataFrame, keys: DataFrame, max_distance: int) -> DataFrame:
-    """Of :func:`within_edit_distance`, only each probe's keys at its least ``distance``.
-
-    The search widens one edit at a time, so the dear wide search sees only the probes left over.
-    """
-    probes = probes.toDF("probe")
-    found = within_edit_distance(probes, keys, min(max_distance, 1))
-    for distance in range(2, max_distance + 1):
-        found = materialize(found)
-        left_over = materialize(probes.join(found, "probe", "anti"))
-        found = found.union(within_edit_distance(left_over, keys, distance))
+    """Of :func:`within_edit_distance`, only each probe's keys at its least ``distance``."""
     closeness = F.rank().over(Window.partitionBy("probe").orderBy("distance"))
+    found = within_edit_distance(probes, keys, max_distance)
     return found.withColumn("_rank", closeness).where("_rank = 1").drop("_rank")
 
 
 def within_edit_distance(
-    probes: DataFrame,
-    keys: DataFrame,
-    max_distance: int,
-    longest_for_deletions: int = LONGEST_KEY_FOR_DELETIONS,
+    probes: DataFrame, keys: DataFrame, max_distance: int, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Every ``probe`` and ``key`` at a Levenshtein ``distance`` of at most ``max_distance``.
 
-    Each input is one column of distinct, non-null texts. Candidates come from equi-joins on
-    signatures that two close texts are certain to share, and are then verified, so none is missed.
-
-    Two close texts become equal once up to ``max_distance`` characters are deleted from each.
-    Such variants keep nearly the whole text, so names that merely share a brand or a suffix never
-    meet, as they would in blocks by prefix or n-gram.
+    Each input is one column of distinct, non-null texts. None of the pairs is missed.
     """
-    # Few texts become many signatures, so spread them before they are expanded.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = probes.toDF("probe").repartition(tasks, "probe")
-    keys = keys.toDF("key").repartition(tasks, "key")
-    limit = longest_for_deletions
-    short_probes = probes.where(F.length("probe") <= limit + max_distance)
-    long_probes = probes.where(F.length("probe") > limit - max_distance)
-    probe_signatures = _deletions(short_probes, max_distance).union(
-        _segments(long_probes, max_distance, slack=max_distance)
-    )
-    key_signatures = _deletions(keys.where(F.length("key") <= limit), max_distance).union(
-        _segments(keys.where(F.length("key") > limit), max_distance, slack=0)
-    )
-    # Signatures travel with a hash of their text, which a collision could only make match too
-    # much. The planner cannot see how far they outgrow the texts, and must not broadcast them.
-    candidates = (
-        probe_signatures.select("signature", F.xxhash64("probe").alias("probe_hash"))
-        .join(
-            key_signatures.select("signature", F.xxhash64("key").alias("key_hash")).hint("merge"),
-            "signature",
-        )
-        .select("probe_hash", "key_hash")
-        .distinct()
-    )
-    return (
-        candidates.join(probes, F.col("probe_hash") == F.xxhash64("probe"))
-        .join(keys, F.col("key_hash") == F.xxhash64("key"))
-        .select("probe", "key", F.levenshtein("probe", "key", max_distance).alias("distance"))
-        .where("distance >= 0")
-    )
-
-
-def _deletions(texts: DataFrame, count: int) -> DataFrame:
-    """Each text with the hash of every variant that lacks up to ``count`` characters."""
-    (text,) = texts.columns
-    variants = texts.select(text, F.col(text).alias("variant"), F.length(text).alias("reach"))
-    # Each deletion lies to the left of the one before; position 0 deletes nothing.
-    position = F.col("position")
-    deleted = F.overlay("variant", F.lit(""), position, 1)
-    for _ in range(count):
-        variants = variants.withColumn("position", F.explode(F.sequence(F.lit(0), "reach"))).select(
-            text,
-            F.when(position > 0, deleted).otherwise(F.col("variant")).alias("variant"),
-            F.greatest(position - 1, F.lit(0)).alias("reach"),
-        )
-    return variants.select(text, F.xxhash64("variant").alias("signature"))
+    distance = F.levenshtein("probe", "key", max_distance).alias("distance")
+    candidates = candidate_pairs(probes, keys, max_distance, crowd_size)
+    return candidates.select("probe", "key", distance).where("distance >= 0").distinct()
 
 
-def _segments(texts: DataFrame, max_distance: int, slack: int) -> DataFrame:
-    """Each text with the hashes of the segments that a key within ``slack`` edits would have.
+def candidate_pairs(
+    probes: DataFrame, keys: DataFrame, max_distance: int, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Pairs of ``probe`` and ``key``, some of them repeated, among which are all close ones.
 
-    Of ``max_distance + 1`` segments of a key, at least one survives the edits and reappears in
-    the probe, moved by no more than their number.
+    Of ``max_distance + 1`` segments of a key, one survives the edits and reappears in the probe,
+    moved by no more than their number. Texts that share such a segment form a block. Cutting it out
+    of both leaves them as close as they were, so a block that is crowded, as by a common brand, is
+    split in the same way on the rest of its texts, until it is small or they are used up.
     """
-    (text,) = texts.columns
+    texts = probes.selectExpr("*", "false").union(keys.selectExpr("*", "true"))
+    crowded = texts.toDF("text", "is_key").selectExpr("*", "0L AS block", "text AS rest")
+    settled = []
+    while not settled or not crowded.isEmpty():
+        members = materialize_as_table(_split_blocks(crowded, max_distance))
+        fewer = F.least(F.count_if("is_key"), F.count_if(~F.col("is_key")))
+        can_split = F.bool_or(F.col("is_key") & (F.length("rest") > max_distance))
+        is_crowded = F.when(fewer > 0, (fewer > crowd_size) & can_split).alias("is_crowded")
+        blocks = members.groupBy("block").agg(is_crowded).where("is_crowded IS NOT NULL")
+        judged = materialize(Lookup(blocks, "block").join(members, "inner"))
+        settled.append(judged.where("NOT is_crowded"))
+        crowded = judged.where("is_crowded")
+    members = reduce(DataFrame.union, settled)
+    # The planner cannot see how far blocks outgrow the texts, and must not broadcast them.
+    in_blocks = members.where("is_key").selectExpr("block", "text AS key").hint("merge")
+    probing = members.where("NOT is_key").selectExpr("block", "text AS probe")
+    return probing.join(in_blocks, "block").drop("block")
+
+
+def _split_blocks(members: DataFrame, max_distance: int) -> DataFrame:
+    """Each key once per segment of its ``rest``, and each probe wherever one could lie."""
     parts = max_distance + 1
-
-    def each_of(name: str, low: int, high: int) -> Column:
-        return F.explode(F.sequence(F.lit(low), F.lit(high))).alias(name)
-
-    key_length, part = F.length(text) + F.col("growth"), F.col("part")
-    start, end = (F.floor(key_length * edge / parts).cast("int") for edge in (part, part + 1))
-    segment = F.substring(text, start + F.col("shift") + 1, end - start)
+    slack = F.when(F.col("is_key"), 0).otherwise(max_distance)
+
+    def each_of(name: str, low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(low, high)).alias(name)
+
+    rest, growth, part, shift = map(F.col, ("rest", "growth", "part", "shift"))
+    key_length = F.length(rest) - growth
+    first, last = (F.floor(key_length * edge / parts).cast("int") for edge in (part, part + 1))
+    start, length = first + shift + 1, last - first
+    # Edits before the segment account for its shift, and edits after it for the remaining growth.
+    is_possible = F.abs(shift) + F.abs(growth - shift) <= max_distance
+    # Few texts become many rows, so they are spread before they are expanded.
     return (
-        texts.select("*", each_of("growth", -slack, slack))
-        .select("*", each_of("part", 0, max_distance))
+        members.repartition(shuffle_partitions(members.sparkSession), "text")
+        .dropDuplicates(["text", "is_key", "block", "rest"])
+        .select("*", each_of("growth", -slack, slack))
+        .select("*", each_of("part", F.lit(0), F.lit(max_distance)))
         .select("*", each_of("shift", -slack, slack))
-        .where(start + F.col("shift") >= 0)
-        .select(text, F.xxhash64(key_length, part, segment).alias("signature"))
+        .where(is_possible & (key_length >= 0) & (start > 0) & (last + shift <= F.length(rest)))
+        .select(
+            "text",
+            "is_key",
+            F.xxhash64("block", key_length, part, F.substring(rest, start, length)).alias("block"),
+            F.overlay(rest, F.lit(""), start, length).alias("rest"),
+        )
     )

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+    VariantType,
+)
 
 from starmart.functions.labels import first_match
 from starmart.session import materialize, shuffle_partitions
@@ -28,10 +37,14 @@ class HotKeys:
     """The values of a column that are too frequent for one task, counted when first needed.
 
     One instance serves any number of joins. ``count`` names a column of ``rows`` if they have
-    been counted before.
+    been counted before. ``spread_by`` names the columns that deal a hot key's rows to its slices;
+    by default all do, which keeps Spark from pruning any.
     """
 
-    def __init__(self, rows: DataFrame, key: str, count: str | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, key: str, count: str | None = None, spread_by: Sequence[str] = ()
+    ) -> None:
+        self.spread_by = spread_by
         self._rows = rows
         self._key = key
         self._weight = F.col(count) if count else F.lit(1)
@@ -94,9 +107,10 @@ def salted_join(
     copied to each. A row's slice follows from its content and its input partition, which splits
     even identical rows and comes out the same when a task is retried.
     """
-    slices = (hot or HotKeys(rows, key)).slices(key)
+    hot = hot or HotKeys(rows, key)
+    slices = hot.slices(key)
     content = (rows[index] for index, field in enumerate(rows.schema) if _is_hashable(field))
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *content), slices)
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *(hot.spread_by or content)), slices)
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     salted = rows.withColumn("_salt", F.when(slices > 1, row_salt).otherwise(0))
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
@@ -115,8 +129,11 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 def _payload_bytes(field: StructField) -> Column | None:
     """The size of a value of variable length; None for a type of fixed width."""
-    if isinstance(field.dataType, (StringType, BinaryType)):
+    kind = field.dataType
+    if isinstance(kind, (StringType, BinaryType)):
         return F.octet_length(field.name)
-    if isinstance(field.dataType, AtomicType):
+    if isinstance(kind, AtomicType):
         return None
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(field.name).cast("bigint") * 8
     return F.octet_length(F.to_json(field.name))

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.dimension import Dimension, join_as_of, versions
-from starmart.operators.fuzzy import nearest_keys, within_edit_distance
+from starmart.operators.fuzzy import candidate_pairs, nearest_keys, within_edit_distance
 from starmart.operators.graph import connected_components, follow_pointers
-from starmart.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from starmart.operators.lookup import BROADCAST_LIMIT_SETTING, HotKeys, Lookup, salted_join
 from starmart.operators.ranking import number_rows, running_totals, top_and_bottom
 from tests.support import in_order, rows_of
 
@@ -38,6 +38,12 @@ def test_salted_join_spreads_identical_rows_over_tasks(cluster_like):
     assert sum(sizes) == 3000 > max(sizes)
 
 
+def test_only_hot_keys_are_cut_and_each_in_proportion(spark):
+    rows = spark.range(8000).selectExpr("if(id < 5000, id div 4000, id) AS key")
+    slices = rows.select("key", HotKeys(rows, "key").slices("key").alias("slices")).distinct()
+    assert rows_of(slices.where("slices > 1")) == [(0, 8), (1, 2)]
+
+
 def test_lookup_broadcasts_by_bytes_and_not_by_rows(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "5000")
@@ -147,10 +153,19 @@ def close_texts(spark):
     return frame(spark, "text", zip(probes)), frame(spark, "text", zip(keys)), in_order(pairs)
 
 
-@pytest.mark.parametrize("longest_for_deletions", [0, 5, 100])
-def test_edit_distance_join_misses_no_pair(close_texts, longest_for_deletions):
+@pytest.mark.parametrize("crowd_size", [0, 5, 1000])
+def test_edit_distance_join_misses_no_pair(close_texts, crowd_size):
     probes, keys, pairs = close_texts
-    assert rows_of(within_edit_distance(probes, keys, 2, longest_for_deletions)) == pairs
+    assert rows_of(within_edit_distance(probes, keys, 2, crowd_size)) == pairs
+
+
+@pytest.mark.parametrize("shared", [20, 200])
+def test_names_that_share_a_long_prefix_are_not_all_compared(spark, shared):
+    chance = random.Random(5)
+    brand, *branches = ("".join(chance.choices("abcdefgh", k=k)) for k in [shared] + [40] * 1000)
+    keys = frame(spark, "text", [(brand + branch,) for branch in branches])
+    probes = frame(spark, "text", [(brand + branch[:7] + branch[8:],) for branch in branches])
+    assert 1000 <= candidate_pairs(probes, keys, 2).distinct().count() < 20_000
 
 
 def test_nearest_keys_are_those_at_the_least_distance(close_texts):
