@@ -14,6 +14,7 @@ from starmart.session import create_session
 # Optional arguments of jobs, offered wherever a job takes them.
 _JOB_OPTIONS = {
     "output_dir": "folder of the job's tables (default: a new one under spark.checkpoint.dir)",
+    "warehouse_dir": "answer from the warehouse in this folder instead of from staging",
     "every": "keep watching the stream at this interval, such as '1 minute'",
 }
 

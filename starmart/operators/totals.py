@@ -24,12 +24,17 @@ def total_columns(measures: Sequence[str]) -> list[str]:
     return [ROW_COUNT, *(f"{name}_{part}" for name in measures for part in ("sum", "count"))]
 
 
-def sum_up(rows: DataFrame, by: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
-    """Totals of single rows per group."""
+def totals_of(measures: Sequence[str]) -> list[Column]:
+    """The aggregates that give the totals of single rows."""
     parts = [F.count("*").alias(ROW_COUNT)]
     for name in measures:
         parts += [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
-    return rows.groupBy(*by).agg(*parts)
+    return parts
+
+
+def sum_up(rows: DataFrame, by: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
+    """Totals of single rows per group."""
+    return rows.groupBy(*by).agg(*totals_of(measures))
 
 
 def net_totals(changes: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:

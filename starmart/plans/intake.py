@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.figures import FINE_FIGURE
+from starmart.functions.numbers import WEIGHT, parse_decimal, parse_grouped_integer, parse_money
 from starmart.operators.ranking import latest_per_key
 from starmart.session import run_together
 from starmart.sources.extracts import (
@@ -17,7 +20,7 @@ from starmart.sources.extracts import (
     loaded_rows,
     quarantined,
 )
-from starmart.sources.schemas import LAYOUTS, STORES, Layout
+from starmart.sources.schemas import LAYOUTS, ORDERS, STORE_AREAS, STORES, Layout
 from starmart.sources.tables import Table
 
 
@@ -39,12 +42,12 @@ class StagingArea:
 
     def load(self, files: DataFrame) -> None:
         """Replace the tables and the quarantine by what ``files`` hold."""
+        self.store(quarantined(files), partial(loaded_rows, files))
 
-        def load_kind(layout: Layout) -> None:
-            self.tables[layout.table].replace(loaded_rows(files, layout))
-
-        steps = [partial(load_kind, layout) for layout in LAYOUTS]
-        run_together(self.spark, *steps, lambda: self.quarantine.replace(quarantined(files)))
+    def store(self, refused: DataFrame, rows_of: Callable[[Layout], DataFrame]) -> None:
+        """Replace the quarantine by ``refused``, and each table by the rows of its layout."""
+        steps = [partial(self.tables[each.table].replace, rows_of(each)) for each in LAYOUTS]
+        run_together(self.spark, *steps, partial(self.quarantine.replace, refused))
 
     def current_tables(self) -> dict[str, DataFrame]:
         """The tables ready for a load: of a store's repeated lines, only the last one counts."""
@@ -53,17 +56,25 @@ class StagingArea:
         return {**tables, STORES.table: stores}
 
     def account_for(self, files: DataFrame) -> DataFrame:
-        """Each file's status and its numbers of loaded and quarantined lines, as written."""
-        loaded = (
-            table.read().select("file_name", F.lit(LOADED).alias("reason"))
-            for table in self.tables.values()
-        )
-        entries = reduce(DataFrame.union, loaded, self.quarantine.read()["file_name", "reason"])
-        reason = F.col("reason")
-        tallies = entries.groupBy("file_name").agg(
+        """Each file's status, loaded and quarantined lines and control total, as written."""
+        amounts = {
+            ORDERS.kind: parse_money("net_amount"),
+            STORES.kind: parse_grouped_integer("city_population"),
+            STORE_AREAS.kind: parse_decimal("weight", WEIGHT),
+        }
+
+        def loaded(layout: Layout) -> DataFrame:
+            entry = F.lit(layout.kind), F.lit(LOADED), amounts[layout.kind].cast("decimal(20,6)")
+            return self.tables[layout.table].read().select("file_name", *entry)
+
+        file, reason = ["file_name", "kind"], F.col("reason")
+        refused = self.quarantine.read().select(*file, reason, F.lit(None).alias("amount"))
+        entries = reduce(DataFrame.union, map(loaded, LAYOUTS), refused)
+        tallies = entries.groupBy(*file).agg(
             F.max(F.when(~reason.isin(LOADED, BAD_FIELD_COUNT), reason)).alias("status"),
             F.count_if(reason == LOADED).alias("loaded_rows"),
             F.count_if(reason == BAD_FIELD_COUNT).alias("quarantined_rows"),
+            F.sum("amount").cast(FINE_FIGURE).alias("control_total"),
         )
-        accounted = files.select("file_name", "kind").join(tallies, "file_name", "left")
+        accounted = files.select(*file).join(tallies, file, "left")
         return accounted.fillna({"status": LOADED, "loaded_rows": 0, "quarantined_rows": 0})

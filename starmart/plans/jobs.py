@@ -1,7 +1,7 @@
 """Entry points that run several steps in order.
 
 Each reads the input tables in ``data_dir`` and writes under ``output_dir``, by default a new
-folder in shared scratch storage. Running one again replaces what it wrote before.
+folder in shared scratch storage. Only the two that rebuild ever replace a loaded fact.
 """
 
 from __future__ import annotations
@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from starmart.plans import steps
 from starmart.plans.intake import StagingArea
 from starmart.quality import integrity
+from starmart.quality.drift import drift
 from starmart.session import output_folder
 from starmart.sources.extracts import loaded_rows
 from starmart.sources.schemas import ORDERS
 from starmart.sources.staging import Staging
+from starmart.sources.text_files import TextFiles
+from starmart.warehouse.calendar import covering_period
+from starmart.warehouse.fact import store_lookup
+from starmart.warehouse.loading import OrderProfile, load_what_is_missing
+from starmart.warehouse.maintenance import apply_updates
 from starmart.warehouse.tables import Warehouse
 
 
@@ -29,7 +35,20 @@ def load_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
     files = Staging(spark, data_dir)["extract_files"]
     area = StagingArea(spark, f"{output_folder(spark, output_dir)}/staging")
     area.load(files)
-    return area.account_for(files)
+    return area.account_for(files).drop("control_total")
+
+
+def load_extract_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of text files into staging, and give each file's status and control total.
+
+    Here ``data_dir`` holds the files themselves, in the folders order, store and store_area.
+    """
+    delivered = TextFiles(spark, data_dir)
+    area = StagingArea(spark, f"{output_folder(spark, output_dir)}/staging")
+    area.store(delivered.quarantined(), delivered.loaded_rows)
+    return area.account_for(delivered.files)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,9 +62,34 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 def check_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the warehouse and set each table's rows beside the number that staging implies."""
+    """Set the rows of each stored table beside the number that staging implies.
+
+    A warehouse is built only if ``output_dir`` holds none of its tables; else nothing is written.
+    """
+    staging, warehouse = _stored_or_built(spark, data_dir, output_dir)
+    period = covering_period(staging["stg_order"], staging.rules.base_calendar)
+    expected = integrity.expected_rows(staging, OrderProfile(staging), period)
+    return integrity.row_counts(warehouse, expected)
+
+
+def reconcile_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compare each stored table, row by row, with what staging and the update feed now imply.
+
+    A warehouse is built only if ``output_dir`` holds none of its tables; else nothing is written.
+    """
+    return drift(*_stored_or_built(spark, data_dir, output_dir))
+
+
+def ask_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the warehouse, built first if need be, and give ten reports' figures."""
     staging = Staging(spark, data_dir)
-    return steps.build(staging, Warehouse.of(staging, output_dir))
+    warehouse = Warehouse.of(staging, output_dir)
+    load_what_is_missing(staging, warehouse)
+    stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
+    apply_updates(warehouse, staging["order_updates"], stores)
+    return steps.key_figures(warehouse)
 
 
 def verify_warehouse(
@@ -54,7 +98,7 @@ def verify_warehouse(
     """Give the acceptance verdicts on the warehouse in ``output_dir``, built first if need be."""
     staging = Staging(spark, data_dir)
     warehouse = Warehouse.of(staging, output_dir)
-    steps.build_what_is_missing(staging, warehouse)
+    load_what_is_missing(staging, warehouse)
     return steps.verify(staging, warehouse)
 
 
@@ -62,7 +106,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the nine standard reports from the warehouse, built first if need be; sum each up."""
     staging = Staging(spark, data_dir)
     warehouse = Warehouse.of(staging, output_dir)
-    steps.build_what_is_missing(staging, warehouse)
+    load_what_is_missing(staging, warehouse)
     return steps.headlines(steps.publish_standard_reports(warehouse))
 
 
@@ -83,3 +127,13 @@ def rebuild_from_extracts(
     verdicts = steps.verify(staging, warehouse)
     steps.require_passed(verdicts.where(F.col("check_name").isin(*steps.STRUCTURAL_CHECKS)))
     return steps.publish_standard_reports(warehouse)["allocated_revenue_by_area"].drop("rank_no")
+
+
+def _stored_or_built(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[Staging, Warehouse]:
+    staging = Staging(spark, data_dir)
+    warehouse = Warehouse.of(staging, output_dir)
+    if warehouse.is_absent():
+        steps.build(staging, warehouse)
+    return staging, warehouse

@@ -6,15 +6,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.figures import FINE_FIGURE
 from starmart.quality import integrity
 from starmart.reports import areas, delivery, discounts, gaps, revenue, stores
+from starmart.rules import Period
 from starmart.session import run_together
 from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
-from starmart.warehouse.loading import load_bridge, load_calendar, load_fact
+from starmart.warehouse.loading import load_areas, reload_orders
 from starmart.warehouse.star import Star
 from starmart.warehouse.tables import Warehouse, WarehouseError
 
@@ -24,10 +26,11 @@ STRUCTURAL_CHECKS = ("fact_row_count", "foreign_keys")
 
 @dataclass(frozen=True)
 class Report:
-    """A standard report, and the column of its first row that sums it up."""
+    """A report, with the column that names each of its rows and the column of its main figure."""
 
     build: Callable[[Star], DataFrame]
     headline: str
+    figure: str
 
     @property
     def name(self) -> str:
@@ -36,48 +39,61 @@ class Report:
 
 
 STANDARD_REPORTS = (
-    Report(delivery.lead_time_overall, "size_band"),
-    Report(delivery.lead_time_by_size, "size_band"),
-    Report(revenue.revenue_by_category, "category"),
-    Report(revenue.revenue_by_size_category, "category"),
-    Report(discounts.discount_by_channel, "channel"),
-    Report(areas.allocated_revenue_by_area, "area_code"),
-    Report(stores.store_penetration, "store_code"),
-    Report(revenue.revenue_by_tier, "tier"),
-    Report(gaps.completeness_report, "gap"),
+    Report(delivery.lead_time_overall, "size_band", "avg_days_total"),
+    Report(delivery.lead_time_by_size, "size_band", "avg_days_total"),
+    Report(revenue.revenue_by_category, "category", "revenue"),
+    Report(revenue.revenue_by_size_category, "category", "revenue"),
+    Report(discounts.discount_by_channel, "channel", "ticket_difference"),
+    Report(areas.allocated_revenue_by_area, "area_code", "allocated_revenue"),
+    Report(stores.store_penetration, "store_code", "items_per_thousand"),
+    Report(revenue.revenue_by_tier, "tier", "revenue"),
+    Report(gaps.completeness_report, "gap", "order_count"),
 )
+QUESTIONS = {
+    report.name: report
+    for report in (*STANDARD_REPORTS, Report(areas.area_opportunity, "area_code", "gap_points"))
+}
 
 
-def build(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Replace all six tables from staging, and return their row counts beside the expected ones.
+def build(staging: Staging, warehouse: Warehouse) -> None:
+    """Replace all six tables from staging, reading the order text twice.
 
-    The warehouse counts as loaded only once the counts agree. After a stop at any point, readers
-    are refused until this has run again.
+    The warehouse is settled only once its row counts are those that staging implies. After a stop
+    at any point, readers are refused until this has run again.
     """
-
-    def load_calendar_and_count() -> dict[str, int]:
-        return integrity.expected_rows(staging, load_calendar(staging, warehouse))
-
-    with warehouse.loading():
-        expected, *_ = run_together(
+    with warehouse.rebuilding():
+        profile, _ = run_together(
             warehouse.spark,
-            load_calendar_and_count,
-            lambda: load_bridge(staging, warehouse),
-            lambda: load_fact(staging, warehouse),
+            lambda: reload_orders(staging, warehouse),
+            lambda: load_areas(staging, warehouse, with_bridge=True),
         )
-        counts = integrity.row_counts(warehouse, expected)
-        require_passed(counts)
-    return counts
+        period = Period(*warehouse.dim_date.read().agg(F.min("date"), F.max("date")).first())
+        expected = integrity.expected_rows(staging, profile, period)
+        require_passed(integrity.row_counts(warehouse, expected))
+
 
+def ask(warehouse: Warehouse, report: str) -> DataFrame:
+    """One named report from the stored tables, merged updates included. Nothing is changed."""
+    if report not in QUESTIONS:
+        raise ValueError(f"There is no report {report!r}; choose one of {', '.join(QUESTIONS)}.")
+    warehouse.require_complete()
+    return QUESTIONS[report].build(warehouse)
 
-def build_what_is_missing(staging: Staging, warehouse: Warehouse) -> None:
-    """Make the warehouse complete without discarding a loaded fact and the updates in it."""
-    if not warehouse.is_loaded():
-        build(staging, warehouse)
-        return
-    warehouse.recover()
-    if not warehouse.is_complete():
-        load_bridge(staging, warehouse)
+
+def key_figures(warehouse: Warehouse) -> DataFrame:
+    """Every row of every report that can be asked, as its ``label`` and its main ``figure``."""
+
+    def answer(report: Report) -> DataFrame:
+        rows = ask(warehouse, report.name)
+        return rows.select(
+            F.lit(report.name).alias("report"),
+            _rank(rows).alias("rank_no"),
+            F.col(report.headline).alias("label"),
+            F.col(report.figure).cast(FINE_FIGURE).alias("figure"),
+        )
+
+    answers = run_together(warehouse.spark, *(partial(answer, r) for r in QUESTIONS.values()))
+    return reduce(DataFrame.union, answers)
 
 
 def verify(staging: Staging, warehouse: Warehouse) -> DataFrame:
@@ -108,11 +124,14 @@ def headlines(written: dict[str, DataFrame]) -> DataFrame:
 
     def sum_up(report: Report) -> DataFrame:
         rows = written[report.name]
-        is_first = F.col("rank_no") == 1 if "rank_no" in rows.columns else F.lit(True)
         return rows.agg(
             F.lit(report.name).alias("report"),
             F.count("*").alias("row_count"),
-            F.max(F.when(is_first, F.col(report.headline))).alias("headline"),
+            F.max(F.when(_rank(rows) == 1, F.col(report.headline))).alias("headline"),
         )
 
     return reduce(DataFrame.union, map(sum_up, STANDARD_REPORTS))
+
+
+def _rank(report: DataFrame) -> Column:
+    return F.col("rank_no") if "rank_no" in report.columns else F.lit(1).cast("bigint")

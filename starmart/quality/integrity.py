@@ -15,11 +15,11 @@ from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.totals import count_where, literal_rows, records, summarize
 from starmart.quality.star_checks import weight_sums
 from starmart.rules import UNKNOWN_KEY, UNKNOWN_LABEL, Period
-from starmart.session import run_together
+from starmart.session import materialize, run_together
 from starmart.sources.staging import Staging
-from starmart.warehouse.areas import area_members, store_links
+from starmart.sources.tables import Table
 from starmart.warehouse.calendar import DATE_KEYS
-from starmart.warehouse.categories import category_members
+from starmart.warehouse.loading import OrderProfile
 from starmart.warehouse.orders import LAGS
 from starmart.warehouse.tables import Warehouse
 
@@ -46,10 +46,7 @@ def foreign_key_counts(rows: DataFrame, targets: Mapping[str, DataFrame]) -> Dat
     ``targets`` maps a column of ``rows`` to a one-column DataFrame of the keys it may hold. Values
     are counted before they are compared, so a hot key costs the join a single row.
     """
-    pair = ["foreign_key", "value"]
-    values = rows.unpivot([], list(targets), *pair).groupBy(*pair).count()
-    members = (keys.select(F.lit(name), "*").toDF(*pair) for name, keys in targets.items())
-    known = reduce(DataFrame.union, members).distinct().withColumn("is_member", F.lit(True))
+    values = _counted_keys(rows, targets)
     is_numeric = dict(values.dtypes)["value"] != "string"
     is_unknown = F.col("value") == UNKNOWN_KEY if is_numeric else F.lit(False)
     findings = {
@@ -64,7 +61,7 @@ def foreign_key_counts(rows: DataFrame, targets: Mapping[str, DataFrame]) -> Dat
         counts = {name: count_where(is_key & found, "count") for name, found in findings.items()}
         return {"foreign_key": key, **counts}
 
-    return summarize(values.join(known, pair, "left"), map(line, targets))
+    return summarize(values, map(line, targets))
 
 
 def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,29 +78,35 @@ def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def expected_rows(staging: Staging, calendar: Period) -> dict[str, int]:
+def expected_rows(staging: Staging, profile: OrderProfile, calendar: Period) -> dict[str, int]:
     """The number of rows that staging implies for each table, unknown members included."""
-    orders, sheet = staging["stg_order"], staging["stg_store_area"]
-    sources = {
-        "dim_store": staging["stg_store"],
-        "dim_category": category_members(orders),
-        "dim_area": area_members(sheet),
-        "bridge_store_area": store_links(sheet),
-        "fact_order": orders,
+    area, store = norm("area_code"), norm("store_code")
+    linked = staging["stg_store_area"].where(area != "")
+    sheet = linked.agg(F.count_distinct(area), F.count_distinct(area, F.nullif(store, F.lit(""))))
+    (areas, links), stores, spellings = run_together(
+        staging.spark, sheet.first, staging["stg_store"].count, profile.categories().count
+    )
+    return {
+        "dim_date": (calendar.last - calendar.first).days + 2,
+        "dim_store": stores + 1,
+        "dim_category": spellings + 1,
+        "dim_area": areas + 1,
+        "bridge_store_area": links,
+        "fact_order": profile.order_count,
     }
-    counts = {"dim_date": (calendar.last - calendar.first).days + 1, **_count_each(sources)}
-    return {name: rows + 1 if name in _PRIMARY_KEYS else rows for name, rows in counts.items()}
 
 
 def row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> DataFrame:
-    """Each written table's rows beside the ``expected`` number."""
-    lines = (
-        {"table_name": name, "row_count": rows, "expected_rows": expected[name]}
-        for name, rows in _count_each(warehouse.read_all()).items()
-    )
-    counts = [F.col(name).cast("bigint") for name in ("row_count", "expected_rows")]
-    passed = (counts[0] == counts[1]).alias("passed")
-    return literal_rows(warehouse.spark, lines).select("table_name", *counts, passed)
+    """Each stored table's rows beside the ``expected`` number. An absent table has no count."""
+
+    def line(table: Table) -> dict:
+        rows = table.read().count() if table.exists() else None
+        counts = {"row_count": rows, "expected_rows": expected[table.name]}
+        typed = {name: F.lit(value).cast("bigint") for name, value in counts.items()}
+        return {"table_name": table.name, **typed, "passed": rows == expected[table.name]}
+
+    lines = run_together(warehouse.spark, *(partial(line, table) for table in warehouse.tables))
+    return literal_rows(warehouse.spark, lines)
 
 
 def contents(warehouse: Warehouse) -> DataFrame:
@@ -137,8 +140,11 @@ def contents(warehouse: Warehouse) -> DataFrame:
 def verdicts(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """The seven acceptance checks, each with its number of ``violations``. None stops another."""
     tables, period = warehouse.read_all(), staging.rules.order_period
-    fact = _with_key_check(tables["fact_order"], _fact_targets(tables))
-    staged_rows = staging["stg_order"].count()
+    staged_rows, unsound = run_together(
+        staging.spark,
+        staging["stg_order"].count,
+        lambda: _count_unsound(tables["fact_order"], _fact_targets(tables)),
+    )
     in_period = F.col("order_date_key").between(key_of(period.first), key_of(period.last))
     is_unmatched = (F.col("store_key") == UNKNOWN_KEY) & ~is_blank("unmatched_name")
 
@@ -146,10 +152,10 @@ def verdicts(staging: Staging, warehouse: Warehouse) -> DataFrame:
         return summarize(rows, ({"check_name": k, "violations": v} for k, v in counts.items()))
 
     parts = [
-        checks(tables["fact_order"], fact_row_count=F.abs(F.count("*") - staged_rows)),
         checks(
-            fact,
-            foreign_keys=F.count_if(~F.col("has_sound_keys")),
+            tables["fact_order"],
+            fact_row_count=F.abs(F.count("*") - staged_rows),
+            foreign_keys=F.lit(unsound).cast("bigint"),
             store_names_matched=F.count_if(is_unmatched),
             order_period=F.count("*") - F.count_if(in_period),
             no_negative_lag=F.count_if(F.least(*LAGS) < 0),
@@ -166,12 +172,6 @@ def verdicts(staging: Staging, warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, parts).withColumn("passed", F.col("violations") == 0)
 
 
-def _count_each(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    spark = next(iter(tables.values())).sparkSession
-    counts = run_together(spark, *(rows.count for rows in tables.values()))
-    return dict(zip(tables, counts, strict=True))
-
-
 def _fact_targets(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         key: tables[dimension].select(_PRIMARY_KEYS[dimension])
@@ -179,15 +179,26 @@ def _fact_targets(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _with_key_check(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``has_sound_keys``: whether every foreign key of the row is in its dimension."""
+def _count_unsound(rows: DataFrame, targets: Mapping[str, DataFrame]) -> int:
+    """The rows with a foreign key that is null or missing from its dimension.
 
-    def prepare(key: str) -> Lookup:
-        members = targets[key].toDF(key).withColumn(f"found_{key}", F.lit(True))
-        return Lookup(members, key, stored=True)
-
-    checked = rows
-    for lookup in run_together(rows.sparkSession, *(partial(prepare, key) for key in targets)):
-        checked = lookup.join(checked, hot=HotKeys(rows, lookup.key))
-    all_found = F.least(*(F.isnotnull(f"found_{key}") for key in targets))
-    return checked.withColumn("has_sound_keys", all_found)
+    The distinct keys are compared first. Rows are read again only if some key is at fault.
+    """
+    faults = materialize(_counted_keys(rows, targets).where(F.isnull("is_member")))
+    if faults.isEmpty():
+        return 0
+    checked = keys = rows.select(*targets)
+    for key in targets:
+        values = faults.where(F.col("foreign_key") == key)
+        orphans = values.selectExpr(f"value AS {key}", f"true AS lacks_{key}")
+        checked = Lookup(orphans, key, stored=True).join(checked, hot=HotKeys(keys, key))
+    return checked.where(" OR ".join(f"lacks_{key} OR {key} IS NULL" for key in targets)).count()
+
+
+def _counted_keys(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``value`` of each ``foreign_key`` with its ``count``; ``is_member`` is true or null."""
+    pair = ["foreign_key", "value"]
+    values = rows.unpivot([], list(targets), *pair).groupBy(*pair).count()
+    members = (keys.select(F.lit(name), "*").toDF(*pair) for name, keys in targets.items())
+    known = reduce(DataFrame.union, members).distinct().withColumn("is_member", F.lit(True))
+    return values.join(known, pair, "left")

@@ -18,7 +18,7 @@ from starmart.session import output_folder, run_together
 from starmart.sources.schemas import LAYOUTS, ORDERS, Layout
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table, publish
-from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows
+from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows, store_links
 from starmart.warehouse.calendar import calendar
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members
 from starmart.warehouse.fact import category_lookup, keyed_facts, store_lookup
@@ -215,7 +215,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             "dim_store": dim_store,
             "dim_category": dim_category,
             "dim_area": dim_area,
-            "bridge_store_area": bridge_rows(sheet, dim_area),
+            "bridge_store_area": bridge_rows(store_links(sheet), dim_area),
             "fact_order": keyed_facts(orders, stores, category_lookup(dim_category), staging.rules),
         }
     )

@@ -42,9 +42,11 @@ def allocated_revenue_by_area(star: Star) -> DataFrame:
 
 def allocation_detail(star: Star) -> DataFrame:
     """The rows behind the allocation: each order once per area of its store, unrounded."""
-    facts = star.facts("order_number", "order_date_key", "store_code", "link_code", "net_amount")
+    # Stores meet their links first, so that the orders are joined only once.
+    routes = star.stores_by_handle(["store_code", "link_code"]).join(star.links, "link_code")
+    facts = star.facts(star.store_handle, "order_number", "order_date_key", "net_amount")
     amount = (F.col("net_amount") * F.col("weight")).cast(FINE_FIGURE).alias("allocated_amount")
-    linked = Lookup(star.links, "link_code").join(facts, "inner")
+    linked = Lookup(routes.drop("link_code"), star.store_handle).join(facts, "inner")
     return linked.select(
         "order_number", "order_date_key", "store_code", "area_code", "weight", "net_amount", amount
     )

@@ -14,6 +14,7 @@ from starmart.operators.totals import (
     rank_labels,
     records,
     roll_up,
+    totals_of,
     unrounded_mean_of,
     with_overall,
 )
@@ -93,20 +94,26 @@ def dispatch_gap_by_store(star: Star, benchmark_band: str = LARGE) -> DataFrame:
 def open_order_aging(star: StagedStar) -> DataFrame:
     """Where undelivered orders are stuck, how old they are and how long they have waited there."""
     furthest_first = ("dispatched_on", "invoiced_on", "picked_on", "intake_on")
-    facts = star.facts("size_band", "last_milestone", "is_open", "net_amount", *furthest_first)
+    grain = [star.store_handle, "last_milestone"]
     days_until_cut_off = {
         "age": F.datediff(F.lit(star.rules.cut_off), "intake_on"),
         "wait": F.datediff(F.lit(star.rules.cut_off), F.coalesce(*furthest_first)),
     }
-    return (
-        facts.where("is_open")
+    by_store = (
+        star.facts(*grain, "is_open", "net_amount", *furthest_first)
+        .where("is_open")
         .withColumns(days_until_cut_off)
+        .groupBy(*grain)
+        .agg(*totals_of(["net_amount", "age", "wait"]), F.max("age").alias("age"))
+    )
+    return (
+        star.with_store(by_store, ["size_band"])
         .groupBy("size_band", "last_milestone")
         .agg(
-            F.count("*").alias("open_orders"),
-            F.sum("net_amount").cast(FIGURE).alias("revenue"),
-            ratio(F.sum("age"), F.count("age")).alias("avg_age_days"),
-            ratio(F.sum("wait"), F.count("wait")).alias("avg_wait_days"),
+            F.sum("order_count").alias("open_orders"),
+            F.sum("net_amount_sum").cast(FIGURE).alias("revenue"),
+            ratio(F.sum("age_sum"), F.sum("age_count")).alias("avg_age_days"),
+            ratio(F.sum("wait_sum"), F.sum("wait_count")).alias("avg_wait_days"),
             F.max("age").alias("max_age_days"),
         )
     )

@@ -14,27 +14,35 @@ from starmart.warehouse.star import Star
 
 def completeness_report(star: Star) -> DataFrame:
     """How many orders lack a store, a delivery, a measure or a label. The gaps overlap."""
+    own_gaps = {
+        "undelivered": F.col("delivery_date_key") == UNKNOWN_KEY,
+        "no_items": F.isnull("items"),
+        "no_amount": F.isnull("net_amount"),
+        "no_channel": F.col("channel") == UNKNOWN_LABEL,
+        "no_flag": F.col("discounted") == UNKNOWN_LABEL,
+    }
+    examined = ("delivery_date_key", "items", "net_amount", "channel", "discounted")
+    counts = (F.count_if(applies).alias(name) for name, applies in own_gaps.items())
+    by_store = star.facts(star.store_handle, *examined).groupBy(star.store_handle)
+    stores = star.with_store(by_store.agg(F.count("*").alias("orders"), *counts), ["is_unknown"])
     # The captions under which the business reads this report, in its order.
     gaps = {
-        "pedidos sem loja identificada (linha -1)": F.col("is_unknown"),
-        "entregas ainda nao concluidas": F.col("delivery_date_key") == UNKNOWN_KEY,
-        "pedidos sem quantidade de itens": F.isnull("items"),
-        "pedidos sem valor liquido": F.isnull("net_amount"),
-        "pedidos sem canal informado": F.col("channel") == UNKNOWN_LABEL,
-        "pedidos sem informacao de desconto": F.col("discounted") == UNKNOWN_LABEL,
+        "pedidos sem loja identificada (linha -1)": F.when(F.col("is_unknown"), F.col("orders")),
+        "entregas ainda nao concluidas": "undelivered",
+        "pedidos sem quantidade de itens": "no_items",
+        "pedidos sem valor liquido": "no_amount",
+        "pedidos sem canal informado": "no_channel",
+        "pedidos sem informacao de desconto": "no_flag",
     }
-    facts = star.facts(
-        "is_unknown", "delivery_date_key", "items", "net_amount", "channel", "discounted"
-    )
     lines = (
-        {"gap": gap, "order_count": F.count_if(applies), "orders": F.count("*"), "rank_no": rank}
-        for rank, (gap, applies) in enumerate(gaps.items(), start=1)
+        {"gap": gap, "order_count": F.zeroifnull(F.sum(count)), "all": F.sum("orders"), "rank": n}
+        for n, (gap, count) in enumerate(gaps.items(), start=1)
     )
-    return summarize(facts, lines).select(
+    return summarize(stores, lines).select(
         "gap",
         "order_count",
-        percent("order_count", "orders").alias("order_pct"),
-        F.col("rank_no").cast("bigint"),
+        percent("order_count", "all").alias("order_pct"),
+        F.col("rank").cast("bigint").alias("rank_no"),
     )
 
 

@@ -1,6 +1,7 @@
-"""Entry points that answer one business question straight from the staging tables.
+"""Entry points that answer one business question. They write nothing.
 
-They write nothing. ``starmart.plans`` publishes the standard reports from a built warehouse.
+By default they read the staging tables in ``data_dir``. Given ``warehouse_dir``, they read the
+stored warehouse instead, merged updates included. Five need columns that only staging has.
 """
 
 from __future__ import annotations
@@ -9,29 +10,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.reports import areas, delivery, discounts, districts, gaps, revenue, stores
 from starmart.session import materialize
+from starmart.sources.staging import Staging
 from starmart.warehouse.calendar import DATE_KEYS, calendar, period_of_keys
-from starmart.warehouse.star import StagedStar
+from starmart.warehouse.star import StagedStar, Star
 from starmart.warehouse.stores import tier_history
+from starmart.warehouse.tables import Warehouse
 
 
-def lead_time_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_overall(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Mean days of each delivery stage and of the whole process, over the network."""
-    return delivery.lead_time_overall(StagedStar.at(spark, data_dir))
+    return delivery.lead_time_overall(_star(spark, data_dir, warehouse_dir))
 
 
-def lead_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_by_size(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Mean days of each delivery stage per store size, to see which stores are slow."""
-    return delivery.lead_time_by_size(StagedStar.at(spark, data_dir))
+    return delivery.lead_time_by_size(_star(spark, data_dir, warehouse_dir))
 
 
-def bottleneck_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottleneck_stage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The delivery stage that takes longest, for the network and for each store size."""
-    return delivery.bottleneck_stage(StagedStar.at(spark, data_dir))
+    return delivery.bottleneck_stage(_star(spark, data_dir, warehouse_dir))
 
 
-def dispatch_gap_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_gap_by_store(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The days each store would save by dispatching as fast as the large stores do."""
-    return delivery.dispatch_gap_by_store(StagedStar.at(spark, data_dir))
+    return delivery.dispatch_gap_by_store(_star(spark, data_dir, warehouse_dir))
 
 
 def open_order_aging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,73 +55,97 @@ def lead_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lead_time_survival(StagedStar.at(spark, data_dir))
 
 
-def milestone_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_lags(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The whole distribution of each delivery stage: orders per number of days and store size."""
-    return delivery.lag_histogram(StagedStar.at(spark, data_dir))
+    return delivery.lag_histogram(_star(spark, data_dir, warehouse_dir))
 
 
-def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_time_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Median, 90th and 99th percentile of each delivery stage per store size."""
-    return delivery.lead_time_quantiles(StagedStar.at(spark, data_dir))
+    return delivery.lead_time_quantiles(_star(spark, data_dir, warehouse_dir))
 
 
-def join_date_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_date_roles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Orders by month and weekend of placing and of delivery, both read from one calendar."""
-    star = StagedStar.at(spark, data_dir)
+    star = _star(spark, data_dir, warehouse_dir)
     by_dates = materialize(star.totals(DATE_KEYS, "net_amount", "days_total"))
     period = period_of_keys(by_dates, star.rules.base_calendar)
     return delivery.orders_by_date_roles(by_dates, calendar(spark, period))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Which product categories concentrate the orders, items and revenue."""
-    return revenue.revenue_by_category(StagedStar.at(spark, data_dir))
+    return revenue.revenue_by_category(_star(spark, data_dir, warehouse_dir))
 
 
-def revenue_by_size_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_size_category(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Revenue of each category within each store size."""
-    return revenue.revenue_by_size_category(StagedStar.at(spark, data_dir))
+    return revenue.revenue_by_size_category(_star(spark, data_dir, warehouse_dir))
 
 
-def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sales by month, subregion, store format and category group: the whole star in one table."""
-    return revenue.sales_cube(StagedStar.at(spark, data_dir))
+    return revenue.sales_cube(_star(spark, data_dir, warehouse_dir))
 
 
-def rank_within_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_within_segment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The leading category of each store size, and where ranks depart from the network's."""
-    return revenue.category_ranks_by_size(StagedStar.at(spark, data_dir))
+    return revenue.category_ranks_by_size(_star(spark, data_dir, warehouse_dir))
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Revenue per category and channel, with group subtotals and the grand total."""
-    return revenue.revenue_rollup(StagedStar.at(spark, data_dir))
+    return revenue.revenue_rollup(_star(spark, data_dir, warehouse_dir))
 
 
-def order_vs_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_vs_revenue_share(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Whether a category, channel, size or tier earns its share by volume or by ticket."""
-    return revenue.order_vs_revenue_share(StagedStar.at(spark, data_dir))
+    return revenue.order_vs_revenue_share(_star(spark, data_dir, warehouse_dir))
 
 
-def revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_tier(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stores, orders and revenue per franchise tier of today's register."""
-    return revenue.revenue_by_tier(StagedStar.at(spark, data_dir))
+    return revenue.revenue_by_tier(_star(spark, data_dir, warehouse_dir))
 
 
-def revenue_by_tier_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_tier_at_order(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Revenue per franchise tier as of the order date, taken from the register's history."""
-    star = StagedStar.at(spark, data_dir)
-    return revenue.revenue_by_tier_at_order(star, tier_history(star.staging["store_snapshots"]))
+    history = tier_history(Staging(spark, data_dir)["store_snapshots"])
+    return revenue.revenue_by_tier_at_order(_star(spark, data_dir, warehouse_dir), history)
 
 
-def discount_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_by_channel(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each sales channel's revenue and its mean ticket with and without a discount."""
-    return discounts.discount_by_channel(StagedStar.at(spark, data_dir))
+    return discounts.discount_by_channel(_star(spark, data_dir, warehouse_dir))
 
 
-def discount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_ratio(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How much larger discounted tickets are in each channel, and how far channels differ."""
-    return discounts.discount_ratio(StagedStar.at(spark, data_dir))
+    return discounts.discount_ratio(_star(spark, data_dir, warehouse_dir))
 
 
 def discount_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,69 +153,91 @@ def discount_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.discount_by_order_size(StagedStar.at(spark, data_dir))
 
 
-def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Quartiles and 99th percentile of order amounts per channel and discount flag."""
-    return discounts.ticket_quantiles(StagedStar.at(spark, data_dir))
+    return discounts.ticket_quantiles(_star(spark, data_dir, warehouse_dir))
 
 
-def store_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_penetration(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """All stores ranked by items sold per thousand residents of their city."""
-    return stores.store_penetration(StagedStar.at(spark, data_dir))
+    return stores.store_penetration(_star(spark, data_dir, warehouse_dir))
 
 
-def top_bottom_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_bottom_k(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The six stores with the lowest penetration and the five with the highest."""
-    return stores.penetration_extremes(StagedStar.at(spark, data_dir))
+    return stores.penetration_extremes(_star(spark, data_dir, warehouse_dir))
 
 
-def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The orders that other reports cannot fully see, counted per kind of gap."""
-    return gaps.completeness_report(StagedStar.at(spark, data_dir))
+    return gaps.completeness_report(_star(spark, data_dir, warehouse_dir))
 
 
-def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_fill_bias(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How far each mean would be off in a tool that reads a missing value as zero."""
-    return gaps.zero_fill_bias(StagedStar.at(spark, data_dir))
+    return gaps.zero_fill_bias(_star(spark, data_dir, warehouse_dir))
 
 
-def allocated_revenue_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocated_revenue_by_area(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Which service areas concentrate the revenue, once the bridge weights have spread it."""
-    return areas.allocated_revenue_by_area(StagedStar.at(spark, data_dir))
+    return areas.allocated_revenue_by_area(_star(spark, data_dir, warehouse_dir))
 
 
-def join_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every order split over its store's areas, for tracing an allocated figure to its orders."""
-    return areas.allocation_detail(StagedStar.at(spark, data_dir))
+    return areas.allocation_detail(_star(spark, data_dir, warehouse_dir))
 
 
-def area_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_penetration(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Allocated orders and items per thousand households of each service area."""
-    return areas.area_penetration(StagedStar.at(spark, data_dir))
+    return areas.area_penetration(_star(spark, data_dir, warehouse_dir))
 
 
-def area_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_seasonality(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The months in which an area runs ahead of or behind the network."""
-    return areas.area_seasonality(StagedStar.at(spark, data_dir))
+    return areas.area_seasonality(_star(spark, data_dir, warehouse_dir))
 
 
-def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_coverage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The number of stores that serve each area, and how many are dedicated to it."""
-    return areas.area_coverage(StagedStar.at(spark, data_dir))
+    return areas.area_coverage(_star(spark, data_dir, warehouse_dir))
 
 
-def area_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_opportunity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """All areas ranked by the gap between their share of households and of revenue."""
-    return areas.area_opportunity(StagedStar.at(spark, data_dir))
+    return areas.area_opportunity(_star(spark, data_dir, warehouse_dir))
 
 
-def expansion_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def expansion_shortlist(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Candidate areas for the next store: under-served, and with no dedicated store."""
-    return areas.expansion_shortlist(StagedStar.at(spark, data_dir))
+    return areas.expansion_shortlist(_star(spark, data_dir, warehouse_dir))
 
 
-def store_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_territories(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Groups of areas connected through shared stores, with their exact revenue."""
-    return areas.store_territories(StagedStar.at(spark, data_dir))
+    return areas.store_territories(_star(spark, data_dir, warehouse_dir))
 
 
 def validate_bridge_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +248,12 @@ def validate_bridge_by_district(spark: SparkSession, data_dir: str) -> DataFrame
 def revenue_by_delivery_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each area's allocated revenue is from the revenue delivered there."""
     return districts.revenue_by_delivery_area(StagedStar.at(spark, data_dir))
+
+
+def _star(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Star:
+    staging = Staging(spark, data_dir)
+    if warehouse_dir is None:
+        return StagedStar(staging)
+    warehouse = Warehouse(spark, warehouse_dir, staging.rules)
+    warehouse.require_loaded()
+    return Warehouse(spark, warehouse_dir, warehouse.applied_rules())

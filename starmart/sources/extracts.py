@@ -2,14 +2,14 @@
 
 ``files`` is a DataFrame of ``file_name``, ``kind`` and binary ``content``. A file is UTF-8 text
 with one record per line, separated by semicolons and never quoted. Each file is validated and
-split inside the task that reads it; nothing here shuffles.
+split inside the task that reads it; nothing here shuffles. ``text_files`` reads files on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import first_match
@@ -24,84 +24,63 @@ BAD_HEADER = "bad_header"
 BAD_FIELD_COUNT = "bad_field_count"
 
 
-def read_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The files under ``path``, a folder or a pattern, as ``files`` of one kind."""
-    found = spark.read.format("binaryFile").load(path)
-    kind = F.lit(layout.kind).alias("kind")
-    return found.select(F.col("path").alias("file_name"), kind, "content")
-
-
-def read_delimited(
-    spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8"
-) -> DataFrame:
-    """Staging rows straight from text files of any size, which Spark splits among tasks.
-
-    This is the reader for trusted bulk exports. It has no quarantine: a wrong header fails the
-    job, and so does a line with the wrong number of fields once all columns are read.
-    """
-    rows = spark.read.csv(
-        path,
-        schema=", ".join(f"`{name}` string" for name in layout.fields),
-        sep=SEPARATOR,
-        encoding=encoding,
-        quote="",
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    return rows.toDF(*layout.columns).fillna("")
-
-
 def file_status() -> Column:
     """Whether a file can be loaded, or else the first reason why not."""
     text = F.col("content").cast("string")
     first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\A\x{FEFF}|\r\z", "")
-    has_header = first_line == _by_kind(lambda layout: layout.header)
+    has_header = first_line == header_of(LAYOUTS)
     return first_match([(~F.is_valid_utf8(text), BAD_ENCODING), (has_header, LOADED)], BAD_HEADER)
 
 
 def loaded_rows(files: DataFrame, layout: Layout) -> DataFrame:
     """The sound lines of one kind as unchanged text, with ``file_name`` and ``line_no``."""
-    lines = _record_lines(files.where(F.col("kind") == layout.kind)).where("is_complete")
-    split = lines.select("file_name", "line_no", F.split("line", SEPARATOR).alias("fields"))
-    fields = (F.get("fields", index).alias(name) for index, name in enumerate(layout.columns))
-    return split.select("file_name", "line_no", *fields)
+    return fields_of(_records(files), layout)
 
 
 def quarantined(files: DataFrame) -> DataFrame:
     """Refused files, which have no ``line_no``, and malformed lines, each with its bytes."""
     refused = files.withColumn("reason", file_status()).where(F.col("reason") != LOADED)
-    malformed = _record_lines(files).where(~F.col("is_complete"))
-    return malformed.select(
-        "file_name",
-        "kind",
-        "line_no",
-        F.lit(BAD_FIELD_COUNT).alias("reason"),
-        F.col("line").cast("binary").alias("content"),
-    ).unionByName(refused, allowMissingColumns=True)
-
-
-def _record_lines(files: DataFrame) -> DataFrame:
-    """The lines of valid files that are neither empty nor a header."""
-    numbered = F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("index", "raw")
-    raw = F.col("raw")
-    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    separators = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit(SEPARATOR)))
-    return (
-        files.where(file_status() == LOADED)
-        .select("file_name", "kind", numbered)
-        .select(
-            "file_name",
-            "kind",
-            (F.col("index") + 1).alias("line_no"),
-            line.alias("line"),
-            (separators + 1 == _by_kind(lambda layout: len(layout.fields))).alias("is_complete"),
-        )
-        .where(F.col("line_no") > 1)
-        .where(~F.col("line").isin("", _by_kind(lambda layout: layout.header)))
+    return malformed(_records(files)).unionByName(refused, allowMissingColumns=True)
+
+
+def header_of(layouts: Sequence[Layout]) -> Column:
+    """The header that the column ``kind`` calls for; null for an unknown kind."""
+    return first_match((F.col("kind") == layout.kind, layout.header) for layout in layouts)
+
+
+def without_return(line: Column) -> Column:
+    """A line without the one carriage return that may end it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def records_among(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The numbered lines that are neither empty nor a header, and whether each ``is_complete``."""
+    line = F.col("line")
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
+    fields = first_match((F.col("kind") == layout.kind, len(layout.fields)) for layout in layouts)
+    records = lines.where((F.col("line_no") > 1) & ~line.isin("", header_of(layouts)))
+    return records.withColumn("is_complete", separators + 1 == fields)
+
+
+def fields_of(records: DataFrame, layout: Layout) -> DataFrame:
+    """The complete records of one kind, split into their columns."""
+    complete = records.where((F.col("kind") == layout.kind) & F.col("is_complete"))
+    split = complete.select("file_name", "line_no", F.split("line", SEPARATOR).alias("fields"))
+    fields = (F.get("fields", index).alias(name) for index, name in enumerate(layout.columns))
+    return split.select("file_name", "line_no", *fields)
+
+
+def malformed(records: DataFrame) -> DataFrame:
+    """The records with too many or too few fields, as rows of the quarantine."""
+    reason, content = F.lit(BAD_FIELD_COUNT), F.col("line").cast("binary")
+    return records.where(~F.col("is_complete")).select(
+        "file_name", "kind", "line_no", reason.alias("reason"), content.alias("content")
     )
 
 
-def _by_kind(value: Callable[[Layout], str | int]) -> Column:
-    kind = F.col("kind")
-    return first_match((kind == layout.kind, value(layout)) for layout in LAYOUTS)
+def _records(files: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("index", "raw")
+    lines = files.where(file_status() == LOADED).select("file_name", "kind", numbered)
+    return records_among(
+        lines.withColumns({"line_no": F.col("index") + 1, "line": without_return(F.col("raw"))})
+    )

@@ -45,6 +45,10 @@ class StoragePath:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self, prefix: str = "") -> list[StoragePath]:
         """The entries of this folder whose names start with ``prefix``."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -56,7 +60,8 @@ class StoragePath:
         self._files.create(self._path, True).close()
 
     def rename(self, target: StoragePath) -> None:
-        """Move a file to a name that is still free, in one step."""
+        """Move a file or folder to a name that is still free, in one step."""
+        self._files.mkdirs(target.parent._path)
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
@@ -66,7 +71,11 @@ class StoragePath:
         folder = self / f"{prefix}{uuid.uuid4().hex}"
         folder._files.mkdirs(folder._path)
         yield folder
-        folder._files.delete(folder._path, True)
+        folder.remove()
+
+    def remove(self) -> None:
+        """Delete a folder that the caller has made itself in this run."""
+        self._files.delete(self._path, True)
 
     @cached_property
     def _path(self) -> JavaObject:

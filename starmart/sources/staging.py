@@ -7,10 +7,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.rules import DEFAULT_RULES, Rules
-from starmart.sources.extracts import read_delimited
 from starmart.sources.paths import StoragePath
 from starmart.sources.schemas import INPUT_SCHEMAS, TEXT_TABLES
 from starmart.sources.tables import no_rows
+from starmart.sources.text_files import read_delimited
 
 RULES_FILE = "rules.json"
 

@@ -1,13 +1,20 @@
-"""Parquet tables with declared types, and the ways in which jobs change them."""
+"""Parquet tables with declared types, and the ways in which jobs change them.
+
+Every change is written aside, once, and then moved in by renaming. A failed write leaves the table
+as it was, and a stop among the renames is completed by the next writer. Data that a change replaces
+is removed only if this same run wrote it; anything older is kept in ``_retired`` beside the table.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
-from urllib.parse import parse_qsl
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +22,14 @@ from starmart.sources.paths import StoragePath
 
 # Marker files. Spark's readers skip names that start with an underscore.
 _WRITTEN = "_WRITTEN"
+_OWNER = "_run."
+_PROGRESS = "_progress."
+_REPLACES = "_replaces."
 _READY = "_READY"
 _SETTLED = "_SETTLED"
 
+_WHOLE_TABLE = ""
+
 _log = logging.getLogger(__name__)
 
 
@@ -25,15 +37,22 @@ class Table:
     """A folder of plain Parquet files that any Spark job can read. It takes one writer at a time.
 
     ``partition_by`` names integer columns. A partition goes by its folder, such as ``a=1/b=2``.
+    ``options`` are passed to the Parquet writer.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._declared = schema
+        self._options = options or {}
         self._folder = StoragePath(spark, path)
 
     @classmethod
@@ -61,6 +80,15 @@ class Table:
         """Whether the table was created and its creation ran to the end."""
         return (self._folder / _WRITTEN).exists()
 
+    def size(self) -> int:
+        """The bytes in the table's folder."""
+        return self._folder.size()
+
+    def progress(self) -> tuple[int, ...] | None:
+        """The numbers that the last append recorded with its rows, if any."""
+        markers = self._folder.children(_PROGRESS)
+        return tuple(map(int, markers[0].name.split(".")[1:])) if markers else None
+
     def read(self) -> DataFrame:
         """The table's rows."""
         return self._read(self._folder)
@@ -69,88 +97,86 @@ class Table:
         """Prepare for changes: recover the table, or start it, empty or with ``first_rows()``."""
         self.recover()
         if not self.exists():
-            self.replace(first_rows() if first_rows else self._no_rows())
+            self.replace(first_rows() if first_rows else no_rows(self.spark, self._declared))
+
+    def replace(
+        self, rows: DataFrame, accept: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Put ``rows``, which may derive from the table, in its place and return what was written.
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` in place of any earlier table and return what was written."""
-        for pending in self._interrupted_rewrites():
-            (pending / _READY).rename(pending / _SETTLED)
-        self._overwrite(rows)
+        ``accept`` sees the written rows before they go in, and may raise to keep the old ones.
+        """
+        with self._change(rows, [_WHOLE_TABLE]) as pending:
+            if accept:
+                accept(self._read(pending / "rows"))
+            (pending / "rows" / _WRITTEN).touch()
+            (pending / "rows" / self._own_marker).touch()
         _log.info("Wrote %s", self.path)
         return self.read()
 
-    def clear(self) -> None:
-        """Write a table without rows in place of any earlier one."""
-        self.replace(self._no_rows())
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Put ``rows`` in place of the given partitions. One that gets no rows is emptied."""
+        with self._change(rows, partitions) as pending:
+            for partition in partitions:
+                (pending / "rows" / partition / _WRITTEN).touch()
+        _log.info("Rewrote %s of %s", ", ".join(partitions), self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to an unpartitioned table. A stop may leave some out, but doubles none.
+    def append(self, rows: DataFrame, progress: Sequence[int] = ()) -> None:
+        """Add all of ``rows`` or none, with the ``progress`` by which to recognise a repeat."""
+        if progress or not rows.isEmpty():
+            with self._change(rows, []) as pending:
+                if progress:
+                    (pending / f"{_PROGRESS}{'.'.join(map(str, progress))}").touch()
 
-        The files are written aside and moved in, since Spark's own append would also commit what
-        a killed job has left behind.
-        """
-        if rows.isEmpty():
-            return
-        with self._folder.parent.work_folder(self._pending_prefix) as pending:
-            self._typed(rows).write.parquet(str(pending / "rows"))
-            for file in (pending / "rows").children("part-"):
-                file.rename(self._folder / file.name)
-
-    def replace_partition(self, rows: DataFrame, **values: int) -> DataFrame:
-        """Make ``rows`` the content of one partition and return it. A repeat doubles nothing."""
-        folder = self._folder / "/".join(f"{name}={values[name]}" for name in self.partition_by)
-        placed = rows.withColumns({name: F.lit(value) for name, value in values.items()})
-        stored = self._typed(placed).drop(*values)
-        self._claim()
-        stored.write.mode("overwrite").parquet(str(folder))
-        return self.spark.read.schema(stored.schema).parquet(str(folder))
-
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Replace the given partitions, or an unpartitioned table, by rows derived from itself.
-
-        The new rows are first written aside in full. If the job stops before that, the table is
-        untouched; if it stops later, :meth:`recover` completes the change from that copy.
-        """
+    def recover(self) -> None:
+        """Complete a change that was interrupted. Writers call this before they read."""
+        for pending in self._folder.parent.children(self._pending_prefix):
+            if (pending / _READY).exists():
+                _log.warning("Completing an interrupted change of %s from %s", self.path, pending)
+                self._move_in(pending)
+
+    @contextmanager
+    def _change(self, rows: DataFrame, replaced: Collection[str]) -> Iterator[StoragePath]:
+        self.recover()
+        if self._folder.exists() and not self.exists():
+            raise FileExistsError(f"{self.path} exists and was not written as a table.")
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        writer = rows.selectExpr(*casts).write.options(**self._options)
         with self._folder.parent.work_folder(self._pending_prefix) as pending:
-            self._writer(rows).parquet(str(pending / "rows"))
-            for partition in partitions:
-                if not (pending / "rows" / partition).exists():
-                    (pending / "emptied" / partition.replace("/", "&")).touch()
+            writer.parquet(str(pending / "rows"), partitionBy=list(self.partition_by) or None)
+            yield pending
+            for part in replaced:
+                (pending / f"{_REPLACES}{quote(part, safe='')}").touch()
             (pending / _READY).touch()
-            self._apply(pending)
-        _log.info("Rewrote %s of %s", ", ".join(partitions) or "all", self.path)
-
-    def recover(self) -> None:
-        """Complete a rewrite that was interrupted. Writers call this before they read."""
-        for pending in self._interrupted_rewrites():
-            _log.warning("Completing an interrupted rewrite of %s from %s", self.path, pending)
-            self._apply(pending)
-
-    def _interrupted_rewrites(self) -> list[StoragePath]:
-        folders = self._folder.parent.children(self._pending_prefix)
-        return [pending for pending in folders if (pending / _READY).exists()]
-
-    def _apply(self, pending: StoragePath) -> None:
-        rows = self._read(pending / "rows")
-        self._overwrite(rows, "dynamic" if self.partition_by else "static")
-        for marker in (pending / "emptied").children():
-            values = {name: int(value) for name, value in parse_qsl(marker.name)}
-            self.replace_partition(self._no_rows(), **values)
+            self._move_in(pending)
+
+    def _move_in(self, pending: StoragePath) -> None:
+        """Apply a change that is written in full. Each step can be repeated after a stop."""
+        for marker in self._folder.children(_OWNER):
+            if marker.name != self._own_marker:
+                marker.rename(self._folder / f"_earlier{marker.name}")
+        for marker in pending.children(_REPLACES):
+            part = unquote(marker.name.removeprefix(_REPLACES))
+            if (pending / "rows" / part).exists():
+                self._vacate(self._folder / part)
+                (pending / "rows" / part).rename(self._folder / part)
+        _move_files(pending / "rows", self._folder, self.partition_by)
+        for marker in pending.children(_PROGRESS):
+            held = next(iter(self._folder.children(_PROGRESS)), marker)
+            if not (self._folder / marker.name).exists():
+                held.rename(self._folder / marker.name)
         (pending / _READY).rename(pending / _SETTLED)
 
-    def _overwrite(self, rows: DataFrame, partition_mode: str = "static") -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
-        self._claim()
-        writer.mode("overwrite").parquet(self.path)
-        (self._folder / _WRITTEN).touch()
+    def _vacate(self, part: StoragePath) -> None:
+        if (self._folder / self._own_marker).exists():
+            part.remove()
+        elif part.exists():
+            part.rename(self._folder.parent / "_retired" / f"{self.name}.{uuid.uuid4().hex}")
 
-    def _claim(self) -> None:
-        """Make sure that an overwrite replaces an earlier table and never someone else's folder."""
-        claim = self._folder.parent / f"_table.{self.name}"
-        if not claim.exists():
-            if self._folder.exists():
-                raise FileExistsError(f"{self.path} exists and was not written as a table.")
-            claim.touch()
+    @cached_property
+    def _own_marker(self) -> str:
+        """In a table's folder while this run has written everything in it."""
+        return f"{_OWNER}{self.spark.sparkContext.applicationId}"
 
     @property
     def _pending_prefix(self) -> str:
@@ -159,17 +185,6 @@ class Table:
     def _read(self, folder: StoragePath) -> DataFrame:
         return self.spark.read.schema(self._declared).parquet(str(folder))
 
-    def _no_rows(self) -> DataFrame:
-        return no_rows(self.spark, self._declared)
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return rows.selectExpr(*casts)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._typed(rows).write
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
-
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -185,3 +200,12 @@ def partitions_in(rows: DataFrame, partition: Column) -> list[str]:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a result under its own schema in place of any earlier one, and read it back."""
     return Table.shaped_like(rows, path).replace(rows)
+
+
+def _move_files(source: StoragePath, target: StoragePath, partition_by: Sequence[str]) -> None:
+    if partition_by:
+        for folder in source.children(f"{partition_by[0]}="):
+            _move_files(folder, target / folder.name, partition_by[1:])
+    else:
+        for file in source.children("part-"):
+            file.rename(target / file.name)

@@ -2,68 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starmart.operators.lookup import Lookup
-from starmart.operators.ranking import latest_per_key
-from starmart.operators.totals import records
-from starmart.session import materialize
-from starmart.sources.tables import Table
 from starmart.warehouse.orders import VERSION
 
 # The columns that identify a version of an order, in the order in which they decide.
 IDENTITY = ("order_id", *VERSION)
 
-# After this many batches a log is condensed into the start of the next one. The number is part
-# of the layout on disk, and cannot be changed under a stream that has already run.
-BATCHES_PER_LOG = 200
-_CONDENSED = -1
+# An order's state. Written as text, event times keep their order and meet no time zone.
+_STATE = "changed_at string, update_id bigint, row string"
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def record_changes(
-    versions: DataFrame, batch_id: int, folder: str, batches_per_log: int = BATCHES_PER_LOG
-) -> DataFrame:
-    """Log and return what a batch of order ``versions`` changes.
+def signed_changes(versions: DataFrame) -> DataFrame:
+    """What each micro-batch of a stream of order ``versions`` changes.
 
     The result has the columns of ``versions`` and a ``sign``: 1 for an order's new newest version
     and -1 for the one that it supersedes. Copies and late older versions change nothing.
 
-    A batch writes its changes as one partition and reads only the partitions before it, so it can
-    run again. Two logs take turns, which bounds the number of folders however long a stream runs.
+    Each order's newest version lives in Spark's keyed state, so a batch touches only its own
+    orders, however long the stream has run. The result must be computed once per batch.
     """
-    newest = _newest(versions)
-    additions = newest.withColumns({"sign": F.lit(1), "position": F.lit(0)})
-    turn, position = divmod(batch_id, batches_per_log)
-    log, previous_log = (
-        Table.shaped_like(additions, f"{folder}/changes_{number % 2}", partition_by=["position"])
-        for number in (turn, turn - 1)
-    )
-    if batch_id == 0:
-        return log.replace_partition(additions, position=0)
-    if position == 0:
-        log.replace_partition(_newest(previous_log.read().where("sign = 1")), position=_CONDENSED)
-
-    newest = materialize(newest)
-    accepted = log.read().where((F.col("position") < position) & (F.col("sign") == 1))
-    these_orders = Lookup(newest.select("order_id"), "order_id", stored=True)
-    held = _newest(these_orders.join(accepted, "semi"))
-    return log.replace_partition(_signed_changes(newest, held), position=position)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["order_id"], VERSION)
-
 
-def _signed_changes(incoming: DataFrame, held: DataFrame) -> DataFrame:
-    row, version = F.struct(*incoming.columns), F.struct(*VERSION)
-    new = incoming.select("order_id", row.alias("new"), version.alias("new_version"))
-    old = held.select("order_id", row.alias("old"), version.alias("old_version"))
-    signed = records([{"row": F.col("new"), "sign": 1}, {"row": F.col("old"), "sign": -1}])
+    # Both functions are local, so that they travel to executors that do not have this package.
+    def thin_out(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            yield chunk.sort_values(list(VERSION)).drop_duplicates("order_id", keep="last")
+
+    def supersede(
+        _order: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        offers = (zip(c.changed_at, c.update_id, c.row, strict=True) for c in chunks)
+        newest, held = max(map(max, offers)), state.getOption
+        if held is None or newest[:2] > held[:2]:
+            state.update(newest)
+            rows = [newest[2], held[2]] if held else [newest[2]]
+            yield pd.DataFrame({"row": rows, "sign": [1, -1][: len(rows)]})
+
+    row = F.to_json(F.struct("*"), _JSON_OPTIONS).alias("row")
+    packed = versions.select("order_id", F.col("changed_at").cast("string"), "update_id", row)
     return (
-        new.join(old, "order_id", "left")
-        .where("old IS NULL OR new_version > old_version")
-        .select(F.inline(signed))
-        .where(F.isnotnull("row"))
-        .select("row.*", "sign")
+        packed.mapInPandas(thin_out, packed.schema)
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            supersede, "row string, sign int", _STATE, "append", GroupStateTimeout.NoTimeout
+        )
+        .select(F.inline(F.array(F.from_json("row", versions.schema, _JSON_OPTIONS))), "sign")
     )

@@ -1,4 +1,4 @@
-"""Arriving order files appended to staging and to a fact, exactly once."""
+"""Arriving order files appended to staging and to the fact of a warehouse, exactly once."""
 
 from __future__ import annotations
 
@@ -6,68 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.figures import FIGURE
+from starmart.operators.ranking import number_rows
 from starmart.rules import UNKNOWN_KEY
-from starmart.session import run_together
+from starmart.session import materialize, run_together
 from starmart.sources.extracts import LINEAGE_SCHEMA, QUARANTINE_SCHEMA, loaded_rows, quarantined
 from starmart.sources.schemas import ORDERS
+from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
 from starmart.streaming.runner import run
-from starmart.warehouse.fact import READABLE_COLUMNS
-from starmart.warehouse.star import StagedStar
+from starmart.warehouse.fact import keyed_facts, store_lookup
+from starmart.warehouse.loading import load_orders_if_missing
+from starmart.warehouse.maintenance import extend_dimensions
+from starmart.warehouse.tables import Warehouse
 
-_FACT_SCHEMA = """
-    order_number string, is_unknown boolean, order_date_key int, delivery_date_key int,
-    store_code string, category string, discounted string, channel string,
-    ordered_at timestamp_ntz, items int, net_amount decimal(15,2), days_to_pick int,
-    days_to_invoice int, days_to_dispatch int, days_to_deliver int, days_total int"""
+_STAGED_SCHEMA = f"{LINEAGE_SCHEMA}, {ORDERS.schema}"
 
 
 class OrderIntake:
-    """Staging, quarantine and fact under ``folder``.
+    """Staged orders and a quarantine in the folder of a warehouse, whose fact starts empty.
 
-    Each micro-batch owns one partition of every table and replaces it if it runs again.
+    Each table records the number of its last micro-batch with that batch's rows, and so ignores a
+    batch that runs again.
     """
 
-    def __init__(self, star: StagedStar, folder: str) -> None:
-        def table(name: str, schema: str) -> Table:
-            schema = f"{schema}, batch_id bigint"
-            return Table(star.staging.spark, f"{folder}/{name}", schema, partition_by=["batch_id"])
-
-        self.star = star
-        self.folder = folder
-        self.staged = table("stg_order.parquet", f"{LINEAGE_SCHEMA}, {ORDERS.schema}")
-        self.quarantine = table("quarantine", QUARANTINE_SCHEMA)
-        self.fact = table("fact_order", f"{LINEAGE_SCHEMA}, {_FACT_SCHEMA}")
+    def __init__(self, staging: Staging, warehouse: Warehouse) -> None:
+        spark, folder = warehouse.spark, warehouse.folder
+        self.warehouse = warehouse
+        self.staged = Table(spark, f"{folder}/stg_order.parquet", _STAGED_SCHEMA)
+        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        run_together(
+            spark,
+            self.staged.create_if_missing,
+            self.quarantine.create_if_missing,
+            lambda: load_orders_if_missing(staging.without_rows("stg_order"), warehouse),
+        )
+        self._stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
 
     def follow(self, files: DataFrame, every: str | None = None) -> None:
         """Work through the order files of a stream, from where the last run stopped."""
-        for table in (self.staged, self.quarantine, self.fact):
-            table.create_if_missing()
-        run(files.where(F.col("kind") == ORDERS.kind), self.append, self.folder, every)
+        run(files.where(F.col("kind") == ORDERS.kind), self.append, self.warehouse.folder, every)
 
     def append(self, files: DataFrame, batch_id: int) -> None:
         """Validate and store one batch of files."""
-
-        def load() -> None:
-            lines = self.staged.replace_partition(loaded_rows(files, ORDERS), batch_id=batch_id)
-            columns = ("file_name", "line_no", "order_number", "is_unknown", *READABLE_COLUMNS)
-            self.fact.replace_partition(self.star.facts_of(lines, *columns), batch_id=batch_id)
-
-        def set_aside() -> None:
-            self.quarantine.replace_partition(quarantined(files), batch_id=batch_id)
-
-        run_together(files.sparkSession, load, set_aside)
+        lines, fact = materialize(loaded_rows(files, ORDERS)), self.warehouse.fact
+        steps = {
+            self.staged: lambda: self.staged.append(lines, [batch_id]),
+            self.quarantine: lambda: self.quarantine.append(quarantined(files), [batch_id]),
+            fact: lambda: self._append_facts(lines, batch_id),
+        }
+        due = [step for table, step in steps.items() if (table.progress() or (-1,))[0] < batch_id]
+        run_together(files.sparkSession, *due)
 
     def daily_summary(self) -> DataFrame:
         """What has arrived so far, per order date."""
         return (
-            self.fact.read()
+            self.warehouse.fact.read()
             .groupBy("order_date_key")
             .agg(
                 F.count("*").alias("order_count"),
                 F.count_distinct("file_name").alias("file_count"),
-                F.count_if("is_unknown").alias("unknown_store_orders"),
+                F.count_if(F.col("store_key") == UNKNOWN_KEY).alias("unknown_store_orders"),
                 F.count_if(F.col("delivery_date_key") == UNKNOWN_KEY).alias("open_orders"),
                 F.sum("net_amount").cast(FIGURE).alias("revenue"),
             )
         )
+
+    def _append_facts(self, lines: DataFrame, batch_id: int) -> None:
+        fact = self.warehouse.fact
+        *_, last_key = fact.progress() or fact.base.read().agg(F.max("order_key")).first()
+        last_key = last_key or 0
+        orders, categories = run_together(
+            fact.spark,
+            lambda: number_rows(lines, ["file_name", "line_no"], "order_key", last_key + 1),
+            lambda: extend_dimensions(self.warehouse, lines),
+        )
+        facts = keyed_facts(orders, self._stores, categories, self.warehouse.rules)
+        balanced = facts.hint("rebalance", *fact.partition_by)
+        fact.append(balanced, progress=[batch_id, last_key + lines.count()])

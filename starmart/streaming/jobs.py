@@ -22,7 +22,7 @@ from starmart.streaming.views import (
     StalledOrders,
 )
 from starmart.warehouse.fact import READABLE_COLUMNS, store_lookup
-from starmart.warehouse.loading import start_empty_if_missing
+from starmart.warehouse.loading import load_orders_if_missing
 from starmart.warehouse.maintenance import apply_updates
 from starmart.warehouse.star import StagedStar
 from starmart.warehouse.tables import Warehouse
@@ -31,10 +31,11 @@ from starmart.warehouse.tables import Warehouse
 def stream_extract_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append arriving order files to staging and a fact; sum up what arrived per order date."""
-    star = StagedStar.at(spark, data_dir)
-    intake = OrderIntake(star, f"{output_folder(spark, output_dir)}/order_intake")
-    intake.follow(star.staging.stream("extract_files"), every)
+    """Append arriving order files to staging and a warehouse; sum up each order date."""
+    staging = Staging(spark, data_dir)
+    warehouse = Warehouse.of(staging, f"{output_folder(spark, output_dir)}/order_intake")
+    intake = OrderIntake(staging, warehouse)
+    intake.follow(staging.stream("extract_files"), every)
     return intake.daily_summary()
 
 
@@ -44,7 +45,7 @@ def stream_fact_upsert(
     """Keep a fact, empty at first, and its dimensions at the newest version of every order."""
     staging = Staging(spark, data_dir)
     warehouse = Warehouse.of(staging, f"{output_folder(spark, output_dir)}/live_fact")
-    start_empty_if_missing(staging, warehouse)
+    load_orders_if_missing(staging.without_rows("stg_order"), warehouse)
     stores = store_lookup(warehouse.dim_store.read(), staging["store_aliases"])
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:

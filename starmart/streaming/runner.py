@@ -12,8 +12,13 @@ from starmart.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keyed state on disk, of which a batch saves only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -39,36 +44,26 @@ def run(stream: DataFrame, handle: BatchHandler, folder: str, every: str | None
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     # A query copies the session's settings when it starts, so the caller's can be put back.
     with _SETTINGS_LOCK:
-        is_unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
-        if is_unset:
-            spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             yield
         finally:
-            if is_unset:
-                spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def carry(
-    folder: str, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store and return the state after a batch: ``rows`` at first, then ``combine(previous)``.
+def carry_totals(folder: str, batch_id: int, deltas: DataFrame, by: list[str]) -> DataFrame:
+    """Add a batch's ``deltas`` to the running totals per group; all other columns are summed.
 
     Batches write to two tables in turn. The one that a batch reads is thus still intact if the
-    batch has to run again, and nothing is applied twice.
+    batch has to run again, and nothing is added twice.
     """
 
     def slot(number: int) -> Table:
-        return Table.shaped_like(rows, f"{folder}/slot_{number % 2}")
-
-    return slot(batch_id).replace(combine(slot(batch_id - 1).read()) if batch_id else rows)
-
+        return Table.shaped_like(deltas, f"{folder}/slot_{number % 2}")
 
-def carry_totals(folder: str, batch_id: int, deltas: DataFrame, by: list[str]) -> DataFrame:
-    """Add a batch's ``deltas`` to the running totals per group; all other columns are summed."""
     amounts = [name for name in deltas.columns if name not in by]
-
-    def add(previous: DataFrame) -> DataFrame:
-        return previous.unionByName(deltas).groupBy(*by).sum(*amounts).toDF(*by, *amounts)
-
-    return carry(folder, batch_id, deltas, add)
+    rows = slot(batch_id - 1).read().unionByName(deltas) if batch_id else deltas
+    return slot(batch_id).replace(rows.groupBy(*by).sum(*amounts).toDF(*by, *amounts))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.totals import count_where, net_totals, settled_sum
 from starmart.rules import UNKNOWN_LABEL, YES
-from starmart.session import run_together
+from starmart.session import materialize
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.tables import Table
-from starmart.streaming.changes import IDENTITY, record_changes
-from starmart.streaming.runner import carry, carry_totals, run
+from starmart.streaming.changes import IDENTITY, signed_changes
+from starmart.streaming.runner import carry_totals, run
 from starmart.warehouse.orders import VERSION, numbered_updates
 from starmart.warehouse.star import StagedStar
 
@@ -25,8 +26,8 @@ class LiveView(ABC):
     """
 
     schema: str
-    # Spark cannot prune columns across the start of a micro-batch, so each view names its own.
-    raw_columns: tuple[str, ...]
+    # The cleansed columns that the view needs. Spark cannot prune them for it within a stream.
+    columns: tuple[str, ...]
 
     def __init__(self, star: StagedStar, folder: str) -> None:
         self.star = star
@@ -37,23 +38,22 @@ class LiveView(ABC):
         """Work through the stream from where the last run stopped, and return the result."""
         self.result.create_if_missing()
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            self.result.replace(self.advance(batch, batch_id))
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            self.advance(materialize(batch), batch_id)
 
-        run(feed.select("order_number", *VERSION, *self.raw_columns), publish, self.folder, every)
+        run(self.events(feed), advance, self.folder, every)
         return self.result.read()
 
-    @abstractmethod
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Absorb one batch of raw updates and return the whole result after it."""
+    def events(self, feed: DataFrame) -> DataFrame:
+        """The stream that :meth:`advance` absorbs: by default, each order's signed changes."""
+        return signed_changes(self.star.facts_of(numbered_updates(feed), *IDENTITY, *self.columns))
 
-    def _changes(self, batch: DataFrame, batch_id: int, *columns: str) -> DataFrame:
-        versions = self.star.facts_of(numbered_updates(batch), *IDENTITY, *columns)
-        return record_changes(versions, batch_id, self.folder)
+    @abstractmethod
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        """Absorb one batch of events and write what it changes. It may run again after a stop."""
 
-    def _totals(self, batch: DataFrame, batch_id: int, by: list[str]) -> DataFrame:
+    def _totals(self, changes: DataFrame, batch_id: int, by: list[str]) -> DataFrame:
         """Orders and amounts per group, each order counted once, as its newest version."""
-        changes = self._changes(batch, batch_id, *by, "net_amount")
         deltas = net_totals(changes, by, ["net_amount"])
         totals = carry_totals(f"{self.folder}/totals", batch_id, deltas, by)
         occupied = totals.where("order_count > 0")
@@ -66,29 +66,31 @@ class DailyChannelRevenue(LiveView):
     schema = """
         order_date_key int, channel string, order_count bigint, discounted_orders bigint,
         open_orders bigint, revenue decimal(25,2)"""
-    raw_columns = ("ordered_at", "delivered_on", "channel", "discounted", "net_amount")
+    columns = ("order_date_key", "channel", "discounted", "is_open", "net_amount")
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         grain = ["order_date_key", "channel"]
         totals = self._totals(batch, batch_id, [*grain, "discounted", "is_open"])
-        return totals.groupBy(*grain).agg(
+        summary = totals.groupBy(*grain).agg(
             F.sum("order_count").alias("order_count"),
             count_where(F.col("discounted") == YES).alias("discounted_orders"),
             count_where(F.col("is_open")).alias("open_orders"),
             F.sum("net_amount_sum").alias("revenue"),
         )
+        self.result.replace(summary)
 
 
 class AreaAllocation(LiveView):
     """Orders and weighted revenue per service area, from exact running totals per store."""
 
     schema = "area_code string, order_count bigint, allocated_revenue decimal(25,2)"
-    raw_columns = ("store_name", "net_amount")
+    columns = ("cleaned_name", "net_amount")
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stores = self._totals(batch, batch_id, ["link_code"])
-        return (
-            stores.join(self.star.links, "link_code")
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        linked = self.star.directory.attach(batch, ["link_code"])
+        self.result.replace(
+            self._totals(linked, batch_id, ["link_code"])
+            .join(self.star.links, "link_code")
             .groupBy("area_code")
             .agg(
                 F.sum("order_count").alias("order_count"),
@@ -98,44 +100,54 @@ class AreaAllocation(LiveView):
 
 
 class StalledOrders(LiveView):
-    """Open orders that have not changed for longer than ``patience``, by the feed's own clock."""
+    """Open orders that have not changed for longer than ``patience``, by the feed's own clock.
+
+    Every tick of the clock changes every row of that list. A batch therefore writes only its own
+    orders and the clock, from which :meth:`read` gives the list at any time. ``result`` is a copy
+    of it, written whenever the stream returns.
+    """
 
     schema = """
         order_number string, changed_at timestamp_ntz, idle_hours bigint, last_milestone string,
         net_amount decimal(15,2)"""
-    raw_columns = ("picked_on", "invoiced_on", "dispatched_on", "delivered_on", "net_amount")
+    columns = ("is_open", "last_milestone", "net_amount")
     patience = timedelta(hours=168)
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        open_orders, clock = run_together(
-            batch.sparkSession,
-            lambda: self._open_orders(batch, batch_id),
-            lambda: self._clock(batch, batch_id),
-        )
+    def __init__(self, star: StagedStar, folder: str) -> None:
+        super().__init__(star, folder)
+        state = """
+            order_id string, changed_at timestamp_ntz, is_open boolean, last_milestone string,
+            net_amount decimal(15,2)"""
+        self.orders = KeyedTable(star.staging.spark, f"{folder}/orders", state, "order_id")
+        self.clock = Table(star.staging.spark, f"{folder}/clock", "changed_at timestamp_ntz")
+
+    def follow(self, feed: DataFrame, every: str | None = None) -> DataFrame:
+        self.orders.create_if_missing()
+        self.clock.create_if_missing()
+        super().follow(feed, every)
+        return self.result.replace(self.read())
+
+    def events(self, feed: DataFrame) -> DataFrame:
+        # Updates without a number move the clock too. They pass as versions of one blank order.
+        return signed_changes(self.star.facts_of(feed, *IDENTITY, *self.columns))
+
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        self.orders.merge(batch.where("sign = 1 AND order_id != ''"))
+        times = self.clock.read().union(batch.select("changed_at"))
+        self.clock.replace(times.agg(F.max("changed_at").alias("changed_at")))
+
+    def read(self) -> DataFrame:
+        """The list as of the last batch."""
         idle = F.col("idle")
         return (
-            open_orders.withColumn("idle", clock.scalar() - F.col("changed_at"))
-            .where(idle > F.lit(self.patience))
+            self.orders.read()
+            .withColumn("idle", self.clock.read().scalar() - F.col("changed_at"))
+            .where(F.col("is_open") & (idle > F.lit(self.patience)))
             .withColumn("idle_hours", idle.cast("interval hour").cast("bigint"))
             .withColumnRenamed("order_id", "order_number")
+            .select(*self.result.schema.names)
         )
 
-    def _open_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        changes = self._changes(batch, batch_id, "is_open", "last_milestone", "net_amount")
-        changed = changes.where("sign = 1")
-        still_open = changed.where("is_open").drop("sign", "is_open")
-
-        def update(previous: DataFrame) -> DataFrame:
-            return previous.join(changed, "order_id", "anti").unionByName(still_open)
-
-        return carry(f"{self.folder}/open_orders", batch_id, still_open, update)
-
-    def _clock(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row with the greatest event time so far."""
-        greatest = F.max("changed_at").alias("changed_at")
-        own, folder = batch.agg(greatest), f"{self.folder}/clock"
-        return carry(folder, batch_id, own, lambda previous: previous.union(own).agg(greatest))
-
 
 class FeedQuality(LiveView):
     """Defects per hour of arrival. Every update counts once, superseded or not."""
@@ -144,14 +156,15 @@ class FeedQuality(LiveView):
         hour_start timestamp_ntz, update_count bigint, late_updates bigint, blank_numbers bigint,
         bad_order_times bigint, missing_items bigint, missing_amounts bigint,
         unknown_stores bigint, unclassified bigint"""
-    raw_columns = ("received_at", "ordered_at", "store_name", "category", "items", "net_amount")
+    columns = ("order_number", "order_date", "cleaned_name", "category", "items", "net_amount")
     late_after = timedelta(hours=1)
 
-    def follow(self, feed: DataFrame, every: str | None = None) -> DataFrame:
+    def events(self, feed: DataFrame) -> DataFrame:
         # A copy may arrive at any time, so the state store remembers every update_id.
-        return super().follow(feed.dropDuplicates(["update_id"]), every)
+        updates = self.star.facts_of(feed, "received_at", *VERSION, *self.columns)
+        return updates.dropDuplicates(["update_id"])
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         defects = {
             "late_updates": F.col("received_at") - F.col("changed_at") > F.lit(self.late_after),
             "blank_numbers": F.col("order_number") == "",
@@ -161,11 +174,10 @@ class FeedQuality(LiveView):
             "unknown_stores": F.col("is_unknown"),
             "unclassified": F.col("category") == UNKNOWN_LABEL,
         }
-        examined = ("order_number", "order_date", "items", "net_amount", "is_unknown", "category")
         counts = (F.count_if(found).alias(name) for name, found in defects.items())
         hourly = (
-            self.star.facts_of(batch, "received_at", "changed_at", *examined)
+            self.star.directory.attach(batch, ["is_unknown"])
             .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
             .agg(F.count("*").alias("update_count"), *counts)
         )
-        return carry_totals(f"{self.folder}/totals", batch_id, hourly, ["hour_start"])
+        self.result.replace(carry_totals(f"{self.folder}/totals", batch_id, hourly, ["hour_start"]))

@@ -39,11 +39,11 @@ def store_links(sheet: DataFrame) -> DataFrame:
     )
 
 
-def bridge_rows(sheet: DataFrame, dim_area: DataFrame) -> DataFrame:
+def bridge_rows(links: DataFrame, dim_area: DataFrame) -> DataFrame:
     """The links with their area's key. Stores go by natural code, which outlives a reload."""
     keys = real_members(dim_area).select("area_code", "area_key")
-    links = store_links(sheet).withColumnRenamed("link_code", "store_code")
-    return links.join(keys, "area_code").select("store_code", "area_code", "area_key", "weight")
+    coded = links.withColumnRenamed("link_code", "store_code")
+    return coded.join(keys, "area_code").select("store_code", "area_code", "area_key", "weight")
 
 
 def district_areas(districts: DataFrame) -> DataFrame:

@@ -42,11 +42,20 @@ def covering_period(orders: DataFrame, base: Period) -> Period:
 
 def period_of_keys(facts: DataFrame, base: Period) -> Period:
     """``base``, widened to both date keys of ``facts``."""
+    return widened(base, *facts.agg(*key_bounds()).first())
+
+
+def key_bounds() -> tuple[Column, Column]:
+    """The aggregates of the least and the greatest known date key of facts, in either role."""
     known = [F.nullif(key, F.lit(UNKNOWN_KEY)) for key in DATE_KEYS]
-    first, last = facts.agg(F.min(F.least(*known)), F.max(F.greatest(*known))).first()
-    if first is None:
+    return F.min(F.least(*known)), F.max(F.greatest(*known))
+
+
+def widened(base: Period, first_key: int | None, last_key: int | None) -> Period:
+    """``base``, widened to two date keys if there are any."""
+    if first_key is None:
         return base
-    return Period(min(day_of(first), base.first), max(day_of(last), base.last))
+    return Period(min(day_of(first_key), base.first), max(day_of(last_key), base.last))
 
 
 def calendar(spark: SparkSession, period: Period) -> DataFrame:

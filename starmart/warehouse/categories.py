@@ -27,15 +27,18 @@ CATEGORY_DIMENSION = Dimension(
 CATEGORY_ATTRIBUTES = tuple(CATEGORY_DIMENSION.unknown_member)
 
 
-def category_members(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def category_members(
+    orders: DataFrame, rules: Rules = DEFAULT_RULES, count: str | None = None
+) -> DataFrame:
     """One classified row per spelling in raw orders, with the way it is most often written.
 
     Case and accents make no new spelling. Each distinct text is folded and classified only once.
+    ``count`` names a column of ``orders`` if they have been counted before.
     """
     commonest = F.min_by("raw_category", F.struct(-F.col("count"), "raw_category"))
     spellings = (
         orders.groupBy(as_text("category").alias("raw_category"))
-        .count()
+        .agg(F.sum(count or F.lit(1)).alias("count"))
         .groupBy(fold("raw_category").alias("spelling_key"))
         .agg(commonest.alias("raw_category"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from starmart.warehouse.stores import StoreDirectory
 
 FOREIGN_KEYS = (*DATE_KEYS, "store_key", "category_key")
 _OWN_COLUMNS = ("discounted", "channel", "ordered_at", "items", "net_amount", *LAGS)
+_CARRIED = ("order_key", *VERSION, "file_name")
+
+# Far above every key that a load gives out.
+_FIRST_FEED_KEY = 2**62
 
 # A fact as people read it, with the store's code and the category in place of their keys.
 READABLE_COLUMNS = (*DATE_KEYS, "store_code", "category", *_OWN_COLUMNS)
@@ -33,15 +37,9 @@ def category_lookup(dim_category: DataFrame) -> Lookup:
 
 
 def store_lookup(dim_store: DataFrame, aliases: DataFrame) -> Lookup:
-    """The way from a ``cleaned_name`` to its ``store_key``."""
-    return StoreDirectory(real_members(dim_store), aliases).lookup(["store_key"])
-
-
-def with_store_keys(named: DataFrame, stores: Lookup, hot: HotKeys | None = None) -> DataFrame:
-    """Turn ``cleaned_name`` into ``store_key``. A miss keeps its ``raw_name`` for a later try."""
-    unmatched_name = F.when(F.isnull("store_key"), F.col("raw_name"))
-    found = stores.join(named, hot=hot).withColumn("unmatched_name", unmatched_name)
-    return found.fillna({"store_key": UNKNOWN_KEY}).drop("raw_name", "cleaned_name")
+    """The way from a ``cleaned_name`` to the ``store_key`` of a store that is still open."""
+    open_stores = real_members(dim_store).where("NOT is_closed")
+    return StoreDirectory(open_stores, aliases).lookup(["store_key"])
 
 
 def keyed_facts(
@@ -49,25 +47,27 @@ def keyed_facts(
     stores: Lookup,
     categories: Lookup,
     rules: Rules = DEFAULT_RULES,
-    carried: Sequence[str] = (),
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
-    """Raw orders as fact rows without an ``order_key``, plus any ``carried`` columns.
+    """Raw orders as fact rows. Their key, version and file are kept if they have them.
 
-    Exactly one row comes out for each that goes in, and a failed lookup gives the unknown key.
-    Rows of the update feed keep their version.
+    Exactly one row comes out for each that goes in. A failed lookup gives the unknown key, and an
+    order without a store keeps the name and the code that it states, for a later try.
     """
-    unversioned = {name: F.lit(None) for name in VERSION if name not in orders.columns}
-    kept = ["order_number", *DATE_KEYS, *_OWN_COLUMNS, *VERSION, *carried]
-    lookup_text = ["raw_name", "cleaned_name", "spelling_key"]
-    cleansed = cleanse(orders.withColumns(unversioned), [*kept, *lookup_text], rules)
-    hot_names = HotKeys(cleansed, "cleaned_name")
-    keyed = with_store_keys(categories.join(cleansed), stores, hot_names).drop("spelling_key")
-    return keyed.withColumns(
-        {
-            "category_key": F.coalesce("category_key", F.lit(UNKNOWN_KEY)),
-            "month_key": month_key(F.col("order_date_key")),
-            "unmatched_at_load": (F.col("store_key") == UNKNOWN_KEY).cast("int"),
-        }
+    absent = {name: F.lit(None) for name in _CARRIED if name not in orders.columns}
+    kept = ["order_number", "order_id", *DATE_KEYS, *_OWN_COLUMNS, *_CARRIED]
+    lookup_text = ["raw_name", "stated_code", "cleaned_name", "spelling_key"]
+    keyed = cleansed = cleanse(orders.withColumns(absent), [*kept, *lookup_text], rules)
+    for lookup in (categories, stores):
+        keyed = lookup.join(keyed, hot=hot[lookup.key] if hot else HotKeys(cleansed, lookup.key))
+    is_unmatched = F.isnull("store_key")
+    return keyed.select(
+        *kept,
+        *(F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for key in ("store_key", "category_key")),
+        F.when(is_unmatched, F.col("raw_name")).alias("unmatched_name"),
+        F.when(is_unmatched, F.col("stated_code")).alias("unmatched_code"),
+        month_key(F.col("order_date_key")).alias("month_key"),
+        is_unmatched.cast("int").alias("unmatched_at_load"),
     )
 
 
@@ -77,3 +77,8 @@ def with_order_keys(facts: DataFrame) -> DataFrame:
     This must be the last step before the write: a retried task may number its rows differently.
     """
     return facts.withColumn("order_key", F.monotonically_increasing_id() + 1)
+
+
+def feed_order_key() -> Column:
+    """The key of an order that an update brings in: the update's id, in a range of its own."""
+    return F.pmod("update_id", F.lit(_FIRST_FEED_KEY)) + _FIRST_FEED_KEY

@@ -2,11 +2,12 @@
 
 Each reads the input tables in ``data_dir`` and writes under ``output_dir``, by default a new
 folder in shared scratch storage. A maintenance job works on the table that it finds there, and
-does the first load itself when there is none.
+does the first load itself when there is none. Only ``build_fact`` discards merged updates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,24 @@ from pyspark.sql import functions as F
 from starmart.functions.figures import FIGURE
 from starmart.functions.labels import first_match
 from starmart.operators.dimension import real_members
-from starmart.operators.totals import sum_up
+from starmart.operators.ranking import first_per_key
+from starmart.operators.totals import allocate, sum_up
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.session import materialize, output_folder
+from starmart.sources.extracts import loaded_rows, quarantined
+from starmart.sources.schemas import STORE_AREAS
 from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
 from starmart.warehouse import loading, maintenance
-from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members
+from starmart.warehouse.backlog import daily_backlog
+from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members, with_labels
 from starmart.warehouse.fact import READABLE_COLUMNS, category_lookup, store_lookup
 from starmart.warehouse.monthly_revenue import MonthlyRevenue
 from starmart.warehouse.orders import cleanse
-from starmart.warehouse.star import revenue
+from starmart.warehouse.star import StagedStar, revenue
 from starmart.warehouse.stores import (
     STORE_DIMENSION,
     earliest_register,
-    register_by_normed_code,
     store_members,
     tier_history,
 )
@@ -42,16 +46,13 @@ OVER_EAGER_TOKEN = "RA"
 def build_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the calendar, wide enough for every order date and delivery date."""
     staging, warehouse = _open(spark, data_dir, output_dir)
-    warehouse.unsettle()
-    loading.load_calendar(staging, warehouse)
-    return warehouse.dim_date.read()
+    return loading.load_calendar(staging, warehouse)
 
 
 def build_dim_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the typed store dimension with match keys, size bands and the unknown member."""
     staging, warehouse = _open(spark, data_dir, output_dir)
-    warehouse.unsettle()
-    return loading.load_stores(staging, warehouse)
+    return loading.load_stores(staging, warehouse).drop("is_closed")
 
 
 def build_dim_category(
@@ -59,29 +60,27 @@ def build_dim_category(
 ) -> DataFrame:
     """Write the category dimension: each source spelling with its standard category and group."""
     staging, warehouse = _open(spark, data_dir, output_dir)
-    warehouse.unsettle()
-    return loading.load_categories(staging, warehouse)
+    return loading.load_categories(warehouse, category_members(staging["stg_order"], staging.rules))
 
 
 def build_dim_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the area dimension, collapsing the store-area sheet to one row per service area."""
     staging, warehouse = _open(spark, data_dir, output_dir)
-    warehouse.unsettle()
     return loading.load_areas(staging, warehouse)
 
 
 def build_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the weighted many-to-many bridge from store codes to service areas."""
     staging, warehouse = _open(spark, data_dir, output_dir)
-    warehouse.unsettle()
-    return loading.load_bridge(staging, warehouse)
+    loading.load_areas(staging, warehouse, with_bridge=True)
+    return warehouse.bridge.read()
 
 
 def build_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the order fact and the dimensions that key it; return it with codes and labels."""
+    """Replace the order fact and the dimensions that key it; return it with codes and labels."""
     staging, warehouse = _open(spark, data_dir, output_dir)
-    warehouse.unsettle()
-    loading.load_fact(staging, warehouse)
+    with warehouse.rebuilding():
+        loading.reload_orders(staging, warehouse)
     keys = ("order_key", "order_number", "store_key", "category_key")
     return warehouse.facts(*keys, *READABLE_COLUMNS)
 
@@ -94,6 +93,14 @@ def build_store_history(
     return publish(history, f"{output_folder(spark, output_dir)}/dim_store_history")
 
 
+def build_daily_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each store's undelivered orders per day and stage, to see where they pile up."""
+    backlog = daily_backlog(StagedStar.at(spark, data_dir))
+    return publish(backlog, f"{output_folder(spark, output_dir)}/fact_daily_backlog")
+
+
 def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the loaded fact: later milestones, corrections and new orders."""
     staging, warehouse = _open(spark, data_dir, output_dir)
@@ -110,18 +117,47 @@ def rekey_unknown_stores(
     staging, warehouse = _open(spark, data_dir, output_dir)
     aliases = staging["store_aliases"]
     loading.load_orders_if_missing(staging.without_rows("store_aliases"), warehouse)
-    store = ["is_unknown", "store_code"]
+    stores = store_lookup(warehouse.dim_store.read(), aliases)
+    rekey = partial(maintenance.rekey_unknown_stores, stores=stores)
+    return _stores_before_and_after(warehouse, rekey)
 
-    def per_store(moment: str) -> DataFrame:
-        totals = warehouse.totals(store, "net_amount")
-        orders = F.col("order_count").alias(f"orders_{moment}")
-        return totals.select(*store, orders, revenue(f"revenue_{moment}"))
 
-    before = materialize(per_store("before"))
-    maintenance.rekey_unknown_stores(warehouse, store_lookup(warehouse.dim_store.read(), aliases))
-    counts = ["orders_before", "orders_after"]
-    compared = before.join(per_store("after"), store, "full").fillna(0, counts)
-    return compared.select(*store, *counts, "revenue_before", "revenue_after")
+def recover_stores_by_code(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move facts of the unknown store to the store whose code they state; show what moves."""
+    staging, warehouse = _open(spark, data_dir, output_dir)
+    loading.load_orders_if_missing(staging, warehouse)
+    return _stores_before_and_after(warehouse, maintenance.recover_stores_by_code)
+
+
+def refresh_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the delivered store-area files into areas and bridge; show how allocated revenue moves.
+
+    Refused files and lines go to ``refused_sheet_lines``, and refused links to ``refused_links``.
+    """
+    staging, warehouse = _open(spark, data_dir, output_dir)
+    loading.load_what_is_missing(staging, warehouse)
+    sales = materialize(warehouse.totals(["link_code"], "net_amount"))
+
+    def per_area(moment: str) -> DataFrame:
+        links = warehouse.links.groupBy("area_code").agg(F.count("*").alias(f"links_{moment}"))
+        allocated = allocate(sales, warehouse.links, "link_code", ["area_code"], ["net_amount"])
+        return (
+            real_members(warehouse.dim_area.read())
+            .selectExpr("area_code", "households", f"area_key AS key_{moment}")
+            .join(links, "area_code", "left")
+            .join(allocated.select("area_code", revenue(f"revenue_{moment}")), "area_code", "left")
+        )
+
+    before = materialize(per_area("before").drop("households"))
+    files = staging["extract_files"].where(F.col("kind") == STORE_AREAS.kind)
+    publish(quarantined(files), f"{warehouse.folder}/refused_sheet_lines")
+    refused = maintenance.merge_sheet(warehouse, loaded_rows(files, STORE_AREAS))
+    publish(refused, f"{warehouse.folder}/refused_links")
+    figures = [f"{name}_{at}" for name in ("links", "revenue", "key") for at in ("before", "after")]
+    compared = per_area("after").join(before, "area_code", "left").fillna(0, figures[:2])
+    return compared.select("area_code", "households", *figures)
 
 
 def extend_dim_category(
@@ -130,7 +166,8 @@ def extend_dim_category(
     """Add the feed's new spellings to the category dimension; show keys before and after."""
     staging, warehouse = _open(spark, data_dir, output_dir)
     before = _stored_categories(staging, warehouse)
-    after = real_members(maintenance.extend_categories(warehouse, staging["order_updates"]))
+    spellings = category_members(staging["order_updates"])
+    after = real_members(maintenance.extend_categories(warehouse, spellings))
     old_keys = before.select("spelling_key", F.col("category_key").alias("key_before"))
     return after.join(old_keys, "spelling_key", "left").select(
         "spelling_key",
@@ -151,10 +188,11 @@ def reclassify_categories(
     """Apply other category rules to the dimension alone; show the orders and revenue that move.
 
     ``new_rules`` are by default those of ``rules.json``. While that leaves the categories as they
-    are, they are the standard rules with the over-eager token tested last.
+    are, they are the standard rules with the over-eager token tested last. Moves are shown from
+    the standard category, so a repeat gives the same rows.
     """
     staging, warehouse = _open(spark, data_dir, output_dir)
-    before = _stored_categories(staging, warehouse)
+    before = with_labels(_stored_categories(staging, warehouse), DEFAULT_RULES)
     facts = _facts_by_category_key(staging, warehouse, before)
     maintenance.reclassify(warehouse, new_rules or _revised(staging.rules))
     after = warehouse.dim_category.read()
@@ -185,18 +223,17 @@ def refresh_dim_store(
     )
     watched = F.struct("match_key", "tier_label", "floor_m2")
     before = materialize(warehouse.stores.select("store_key", watched.alias("watched_before")))
-    register = materialize(typed(register_by_normed_code(staging["stg_store"])))
-    maintenance.merge_stores(warehouse, register)
+    maintenance.merge_stores(warehouse, materialize(typed(staging["stg_store"])))
 
-    listed = register.select(F.col("store_code").alias("link_code"), F.lit(True).alias("listed"))
     is_new = F.isnull("watched_before")
     actions = [
         (is_new, "inserted"),
-        (F.isnull("listed"), "retained"),
+        (F.col("is_closed"), "retained"),
         (watched == F.col("watched_before"), "unchanged"),
     ]
-    stores = warehouse.stores.join(before, "store_key", "left").join(listed, "link_code", "left")
-    return stores.select(
+    coded = warehouse.stores.where("link_code != ''")
+    stores = first_per_key(coded, ["link_code"], ["is_closed", "store_code"])
+    return stores.join(before, "store_key", "left").select(
         F.col("link_code").alias("store_code"),
         first_match(actions, "updated").alias("action"),
         "match_key",
@@ -225,6 +262,23 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[S
     return staging, Warehouse.of(staging, output_dir)
 
 
+def _stores_before_and_after(
+    warehouse: Warehouse, change: Callable[[Warehouse], None]
+) -> DataFrame:
+    store = ["is_unknown", "store_code"]
+
+    def per_store(moment: str) -> DataFrame:
+        totals = warehouse.totals(store, "net_amount")
+        orders = F.col("order_count").alias(f"orders_{moment}")
+        return totals.select(*store, orders, revenue(f"revenue_{moment}"))
+
+    before = materialize(per_store("before"))
+    change(warehouse)
+    counts = ["orders_before", "orders_after"]
+    compared = before.join(per_store("after"), store, "full").fillna(0, counts)
+    return compared.select(*store, *counts, "revenue_before", "revenue_after")
+
+
 def _revised(rules: Rules) -> Rules:
     is_standard = rules.categories == DEFAULT_RULES.categories
     return rules.with_category_last(OVER_EAGER_TOKEN) if is_standard else rules

@@ -1,17 +1,19 @@
-"""Full loads from staging. Each replaces its table, so it can be repeated at any time."""
+"""Loads from staging. Only a rebuild ever replaces a loaded fact or changes a key that it uses."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.rules import Period
-from starmart.session import run_together
+from starmart.operators.lookup import HotKeys
+from starmart.session import materialize, run_together
 from starmart.sources.staging import Staging
-from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows
-from starmart.warehouse.calendar import calendar, covering_period
+from starmart.warehouse import maintenance
+from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows, store_links
+from starmart.warehouse.calendar import calendar, covering_period, key_bounds, widened
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members
 from starmart.warehouse.fact import (
     FOREIGN_KEYS,
@@ -20,89 +22,157 @@ from starmart.warehouse.fact import (
     store_lookup,
     with_order_keys,
 )
+from starmart.warehouse.orders import cleanse
 from starmart.warehouse.stores import STORE_DIMENSION, store_members
 from starmart.warehouse.tables import Warehouse, WarehouseError
 
 
-def load_calendar(staging: Staging, warehouse: Warehouse) -> Period:
-    """Write ``dim_date`` and return the period that it covers."""
-    period = covering_period(staging["stg_order"], warehouse.rules.base_calendar)
-    warehouse.dim_date.replace(calendar(warehouse.spark, period))
-    return period
+class OrderProfile:
+    """How often each category and each store name is written, from one pass over staged orders."""
+
+    _KEYS = {"category": "spelling_key", "store_name": "cleaned_name"}
+
+    def __init__(self, staging: Staging) -> None:
+        self._staging = staging
+
+    def categories(self) -> DataFrame:
+        """The members of the category dimension."""
+        return category_members(self._texts("category"), self._staging.rules, "count")
+
+    def hot_keys(self) -> dict[str, HotKeys]:
+        """The hot values of both lookup keys of the fact."""
+        rules = self._staging.rules
+        return {
+            key: HotKeys(cleanse(self._texts(column), [key, "count"], rules), key, "count")
+            for column, key in self._KEYS.items()
+        }
+
+    @cached_property
+    def order_count(self) -> int:
+        """The number of staged orders."""
+        return self._texts("category").agg(F.sum("count")).first()[0] or 0
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        texts = self._staging["stg_order"].unpivot([], list(self._KEYS), "field", "text")
+        return materialize(texts.groupBy("field", "text").count())
+
+    def _texts(self, column: str) -> DataFrame:
+        return self._counts.where(F.col("field") == column).withColumnRenamed("text", column)
+
+
+def load_calendar(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """Write ``dim_date`` and return it. Under a loaded fact it loses no day."""
+    orders = staging["stg_order"]
+    if _must_keep_keys(warehouse):
+        maintenance.extend_calendar(warehouse, orders)
+        return warehouse.dim_date.read()
+    period = covering_period(orders, warehouse.rules.base_calendar)
+    return warehouse.dim_date.replace(calendar(warehouse.spark, period))
 
 
 def load_stores(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Write ``dim_store`` and return it."""
+    """Write ``dim_store`` and return it. Under a loaded fact it keeps keys and closed stores."""
     members = store_members(staging["stg_store"], warehouse.rules)
+    if _must_keep_keys(warehouse):
+        maintenance.merge_stores(warehouse, members)
+        return maintenance.add_members(warehouse.dim_store, STORE_DIMENSION, members)
     return warehouse.dim_store.replace(STORE_DIMENSION.build(members))
 
 
-def load_categories(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Write ``dim_category`` and return it."""
-    members = category_members(staging["stg_order"], warehouse.rules)
+def load_categories(warehouse: Warehouse, members: DataFrame) -> DataFrame:
+    """Write ``dim_category`` and return it. Under a loaded fact it keeps keys and applied rules."""
+    if _must_keep_keys(warehouse):
+        return maintenance.extend_categories(warehouse, members)
+    warehouse.record_category_rules(None)
     return warehouse.dim_category.replace(CATEGORY_DIMENSION.build(members))
 
 
-def load_areas(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Write ``dim_area`` and return it."""
-    return warehouse.dim_area.replace(AREA_DIMENSION.build(area_members(staging["stg_store_area"])))
+def load_areas(staging: Staging, warehouse: Warehouse, with_bridge: bool = False) -> DataFrame:
+    """Write ``dim_area`` and return it. A bridge that exists or is asked for follows it."""
+    sheet = staging["stg_store_area"]
+    dim_area = warehouse.dim_area.replace(AREA_DIMENSION.build(area_members(sheet)))
+    if with_bridge or warehouse.bridge.exists():
+        warehouse.bridge.replace(bridge_rows(store_links(sheet), dim_area))
+    return dim_area
 
 
-def load_bridge(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Write ``dim_area``, then the bridge that takes its keys, and return the bridge."""
-    dim_area = load_areas(staging, warehouse)
-    return warehouse.bridge.replace(bridge_rows(staging["stg_store_area"], dim_area))
+def reload_orders(staging: Staging, warehouse: Warehouse) -> OrderProfile:
+    """Replace the fact and its three dimensions. Call this within ``warehouse.rebuilding()``."""
+    return _load_orders(
+        staging,
+        warehouse,
+        lambda: load_stores(staging, warehouse),
+        lambda members: load_categories(warehouse, members),
+    )
 
 
-def load_fact(staging: Staging, warehouse: Warehouse) -> None:
-    """Write the store and category dimensions, then the fact that takes their keys.
+def load_orders_if_missing(staging: Staging, warehouse: Warehouse) -> None:
+    """Prepare the fact for changes: recover it, or load it first, keeping the keys of dimensions.
 
-    Raises ``WarehouseError`` unless every staged order became one fact with all four keys.
+    Raises ``WarehouseError`` if there is a fact whose keys cannot be trusted.
     """
-    orders = staging["stg_order"]
-    stores, categories, staged_rows = run_together(
+    warehouse.recover()
+    if not warehouse.fact.exists():
+        stores = store_members(staging["stg_store"], warehouse.rules)
+        warehouse.settle()
+        _load_orders(
+            staging,
+            warehouse,
+            lambda: maintenance.add_members(warehouse.dim_store, STORE_DIMENSION, stores),
+            lambda members: maintenance.extend_categories(warehouse, members),
+        )
+    warehouse.require_loaded()
+
+
+def load_what_is_missing(staging: Staging, warehouse: Warehouse) -> None:
+    """Make the warehouse complete. No table that exists loses a row or a key."""
+    load_orders_if_missing(staging, warehouse)
+    if not warehouse.bridge.exists():
+        sheet = staging["stg_store_area"]
+        dim_area = maintenance.add_members(warehouse.dim_area, AREA_DIMENSION, area_members(sheet))
+        warehouse.bridge.replace(bridge_rows(store_links(sheet), dim_area))
+    warehouse.require_complete()
+
+
+def _must_keep_keys(warehouse: Warehouse) -> bool:
+    """Whether a fact depends on the dimensions. One that is lost cannot be made anew for it."""
+    if not warehouse.is_loaded():
+        return False
+    warehouse.recover()
+    warehouse.require_loaded()
+    return True
+
+
+def _load_orders(
+    staging: Staging,
+    warehouse: Warehouse,
+    write_stores: Callable[[], DataFrame],
+    write_categories: Callable[[DataFrame], DataFrame],
+) -> OrderProfile:
+    """The fact goes in last, and only if every staged order became one fact with all four keys."""
+    profile = OrderProfile(staging)
+    stores, categories = run_together(
         warehouse.spark,
-        lambda: store_lookup(load_stores(staging, warehouse), staging["store_aliases"]),
-        lambda: category_lookup(load_categories(staging, warehouse)),
-        orders.count,
+        lambda: store_lookup(write_stores(), staging["store_aliases"]),
+        lambda: category_lookup(write_categories(profile.categories())),
     )
-    facts = keyed_facts(orders, stores, categories, warehouse.rules)
+
+    def check_and_write_calendar(written: DataFrame) -> None:
+        has_all_keys = F.least(*map(F.isnotnull, FOREIGN_KEYS))
+        summary = written.agg(F.count("*"), F.count_if(has_all_keys), *key_bounds())
+        (rows, keyed, *bounds), staged = run_together(
+            warehouse.spark, summary.first, lambda: profile.order_count
+        )
+        if not staged == rows == keyed:
+            raise WarehouseError(f"{staged} orders gave {rows} facts, {keyed} with all keys.")
+        period = widened(warehouse.rules.base_calendar, *bounds)
+        warehouse.dim_date.replace(calendar(warehouse.spark, period))
+
+    orders = staging["stg_order"]
+    facts = keyed_facts(orders, stores, categories, warehouse.rules, profile.hot_keys())
     # Misdated orders would leave a tiny file per task in every month. Rebalancing gathers them,
     # and splits a large month among many writers.
     balanced = facts.hint("rebalance", *warehouse.fact.partition_by)
-    written = warehouse.fact.replace(with_order_keys(balanced))
-    has_all_keys = F.least(*map(F.isnotnull, FOREIGN_KEYS))
-    rows, keyed_rows = written.agg(F.count("*"), F.count_if(has_all_keys)).first()
-    if not staged_rows == rows == keyed_rows:
-        raise WarehouseError(
-            f"{staged_rows} staged orders gave {rows} facts, {keyed_rows} of them with all keys."
-        )
-
-
-def load_orders_if_missing(staging: Staging, warehouse: Warehouse) -> None:
-    """Prepare the fact and its three dimensions for changes: recover them, or load them first."""
-    _recover_or_load(
-        warehouse,
-        lambda: load_calendar(staging, warehouse),
-        lambda: load_fact(staging, warehouse),
-    )
-
-
-def start_empty_if_missing(staging: Staging, warehouse: Warehouse) -> None:
-    """Like :func:`load_orders_if_missing`, but a first load brings in the stores and no orders."""
-    no_orders = staging.without_rows("stg_order")
-    _recover_or_load(
-        warehouse,
-        lambda: load_calendar(no_orders, warehouse),
-        lambda: load_categories(no_orders, warehouse),
-        lambda: load_stores(staging, warehouse),
-        warehouse.fact.clear,
-    )
-
-
-def _recover_or_load(warehouse: Warehouse, *loads: Callable[[], object]) -> None:
-    if warehouse.is_loaded():
-        warehouse.recover()
-    else:
-        with warehouse.loading():
-            run_together(warehouse.spark, *loads)
+    warehouse.fact.replace(with_order_keys(balanced), check_and_write_calendar)
+    return profile

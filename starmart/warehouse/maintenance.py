@@ -2,67 +2,118 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_name, is_blank, norm
-from starmart.operators.dimension import real_members
+from starmart.operators.dimension import Dimension, real_members
 from starmart.operators.lookup import Lookup
-from starmart.operators.ranking import number_rows
+from starmart.operators.ranking import first_per_key
 from starmart.rules import UNKNOWN_KEY, Period, Rules
 from starmart.session import materialize, run_together
 from starmart.sources.schemas import INPUT_SCHEMAS
 from starmart.sources.tables import Table, partitions_in
+from starmart.warehouse.areas import AREA_DIMENSION, area_members, bridge_rows, store_links
 from starmart.warehouse.calendar import calendar, covering_period
 from starmart.warehouse.categories import CATEGORY_DIMENSION, category_members, with_labels
-from starmart.warehouse.fact import category_lookup, keyed_facts, with_store_keys
+from starmart.warehouse.fact import category_lookup, feed_order_key, keyed_facts
 from starmart.warehouse.orders import VERSION, newest_versions
 from starmart.warehouse.stores import STORE_DIMENSION
 from starmart.warehouse.tables import Warehouse
 
 NO_ORDER_NUMBER = "no_order_number"
+UNREADABLE_WEIGHT = "unreadable_weight"
+WRONG_WEIGHT_SUM = "wrong_weight_sum"
 
 
-def extend_categories(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Append the spellings of raw ``orders`` that ``dim_category`` has not seen, and return it."""
-    table = warehouse.dim_category
+def add_members(table: Table, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Append the members that a dimension lacks, or start it with them, and return it."""
     table.recover()
-    members = category_members(orders, warehouse.rules)
-    table.append(CATEGORY_DIMENSION.additions(table.read(), members))
+    if not table.exists():
+        return table.replace(dimension.build(members))
+    table.append(dimension.additions(table.read(), members))
     return table.read()
 
 
+def extend_categories(warehouse: Warehouse, spellings: DataFrame) -> DataFrame:
+    """Add unseen spellings to ``dim_category``, labelled by the rules last applied to it."""
+    members = with_labels(spellings, warehouse.applied_rules())
+    return add_members(warehouse.dim_category, CATEGORY_DIMENSION, members)
+
+
 def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
     """Append the days that ``dim_date`` lacks to cover raw ``orders`` without a gap."""
+    warehouse.dim_date.recover()
     stored = warehouse.dim_date.read()
     first, last = stored.agg(F.min("date"), F.max("date")).first()
     base = Period(first, last) if first else warehouse.rules.base_calendar
-    period = covering_period(orders, base)
-    warehouse.dim_date.append(calendar(warehouse.spark, period).join(stored, "date_key", "anti"))
+    if (period := covering_period(orders, base)) != base:
+        days = calendar(warehouse.spark, period)
+        warehouse.dim_date.append(days.join(stored, "date_key", "anti"))
+
+
+def extend_dimensions(warehouse: Warehouse, orders: DataFrame) -> Lookup:
+    """Add the days and the spellings that raw ``orders`` need; return the category lookup."""
+    categories, _ = run_together(
+        warehouse.spark,
+        lambda: category_lookup(extend_categories(warehouse, category_members(orders))),
+        lambda: extend_calendar(warehouse, orders),
+    )
+    return categories
 
 
 def reclassify(warehouse: Warehouse, rules: Rules) -> None:
-    """Relabel every spelling in ``dim_category`` under other rules. The fact is not touched."""
+    """Relabel ``dim_category``, and spellings yet to come, under other rules. The fact stays."""
     table = warehouse.dim_category
     table.recover()
     stored = table.read()
-    table.rewrite(with_labels(real_members(stored), rules).unionByName(stored.where("is_unknown")))
+    warehouse.record_category_rules(rules)
+    table.replace(with_labels(real_members(stored), rules).unionByName(stored.where("is_unknown")))
 
 
-def merge_stores(warehouse: Warehouse, members: DataFrame) -> None:
-    """Overwrite and add typed stores in ``dim_store``. Closed stores stay, for their old facts.
+def merge_stores(warehouse: Warehouse, register: DataFrame) -> None:
+    """Overwrite and add the typed stores of a register. Others stay, closed, for their old facts.
 
-    ``members`` has one row per normed code; a stored store keeps its code as it was written.
+    Codes are compared normed. Of register rows that share one, the smallest as written leads: it
+    overwrites the stored store with that very code, or else with the smallest like it. The other
+    rows update only stores that are stored under exactly their code.
     """
     table = warehouse.dim_store
     table.recover()
-    stored_codes = warehouse.stores.select("link_code", F.col("store_code").alias("stored_code"))
-    recoded = (
-        members.join(stored_codes, norm("store_code") == F.col("link_code"), "left")
-        .withColumn("store_code", F.coalesce("stored_code", "store_code"))
-        .select(*members.columns)
+    stored, link_code = table.read(), norm("store_code").alias("link_code")
+    leading = register.groupBy(link_code).agg(F.min("store_code").alias("listed_code"))
+    leading = leading.where("link_code != ''")
+    alike = warehouse.stores.join(leading, "link_code")
+    closest_first = [F.col("store_code") != F.col("listed_code"), "store_code"]
+    restyled = first_per_key(alike, ["link_code"], closest_first).select("store_key", "listed_code")
+    before = materialize(
+        stored.join(restyled, "store_key", "left")
+        .withColumn("store_code", F.coalesce("listed_code", "store_code"))
+        .withColumn("is_closed", ~F.col("is_unknown"))
+        .drop("listed_code")
     )
-    table.rewrite(STORE_DIMENSION.merge(table.read(), recoded))
+    codes = real_members(before).select("store_code").union(leading.select("listed_code"))
+    table.replace(STORE_DIMENSION.merge(before, register.join(codes, "store_code", "semi")))
+
+
+def merge_sheet(warehouse: Warehouse, sheet: DataFrame) -> DataFrame:
+    """Merge a revised store-area sheet into ``dim_area`` and the bridge; return refused links.
+
+    Every area is added or overwritten. A store exchanges all its links for its revised ones only
+    if these all have weights that sum to exactly 1.
+    """
+    warehouse.recover()
+    links = materialize(store_links(sheet))
+    reason = F.when(F.count("weight") < F.count("*"), UNREADABLE_WEIGHT)
+    reason = reason.when(F.sum("weight") != 1, WRONG_WEIGHT_SUM).alias("reason")
+    judged = materialize(Lookup(links.groupBy("link_code").agg(reason), "link_code").join(links))
+    accepted = judged.where("reason IS NULL")
+    areas = AREA_DIMENSION.merge(warehouse.dim_area.read(), materialize(area_members(sheet)))
+    exchanged = Lookup(accepted.selectExpr("link_code AS store_code").distinct(), "store_code")
+    kept = exchanged.join(warehouse.bridge.read(), "anti")
+    added = bridge_rows(accepted, warehouse.dim_area.replace(areas))
+    warehouse.bridge.replace(kept.unionByName(added))
+    return judged.where("reason IS NOT NULL")
 
 
 def refused_updates(warehouse: Warehouse) -> Table:
@@ -74,37 +125,43 @@ def refused_updates(warehouse: Warehouse) -> Table:
 def apply_updates(warehouse: Warehouse, updates: DataFrame, stores: Lookup) -> None:
     """Merge raw feed rows into the fact, after extending the dimensions that they need.
 
-    The outcome is the same for any order, repetition or batching of the updates.
+    Only the orders that change are written. The outcome is the same for any order, repetition or
+    batching of the updates.
     """
     warehouse.fact.recover()
-    winners, categories, *_ = run_together(
+    winners, categories, _ = run_together(
         warehouse.spark,
-        lambda: _winning_versions(updates, warehouse.fact),
-        lambda: category_lookup(extend_categories(warehouse, updates)),
-        lambda: extend_calendar(warehouse, updates),
+        lambda: _winning_versions(updates, warehouse),
+        lambda: extend_dimensions(warehouse, updates),
         lambda: _quarantine_unnumbered(refused_updates(warehouse), updates),
     )
-    carried = ("order_id", "order_key", "held_partitions")
-    facts = keyed_facts(winners, stores, categories, warehouse.rules, carried)
-    _replace_orders(warehouse.fact, materialize(facts))
+    warehouse.fact.merge(keyed_facts(winners, stores, categories, warehouse.rules))
 
 
 def rekey_unknown_stores(warehouse: Warehouse, stores: Lookup) -> None:
-    """Look up the facts of the unknown store again; rewrite the partitions where any is found."""
-    table = warehouse.fact
-    table.recover()
-    stored = table.read().where("unmatched_at_load = 1")
-    is_unknown = F.col("store_key") == UNKNOWN_KEY
-    unknown = (
-        stored.where(is_unknown)
-        .drop("store_key")
-        .withColumnRenamed("unmatched_name", "raw_name")
-        .withColumn("cleaned_name", clean_name("raw_name", warehouse.rules.name_noise))
-    )
-    retried = with_store_keys(unknown, stores)
-    if touched := partitions_in(retried.where(~is_unknown), table.partition):
-        rows = stored.where(~is_unknown).unionByName(retried)
-        table.rewrite(rows.where(table.partition.isin(touched)), touched)
+    """Look the facts of the unknown store up again, by the name that they were loaded with."""
+    _rekey(warehouse, stores, clean_name("unmatched_name", warehouse.rules.name_noise))
+
+
+def recover_stores_by_code(warehouse: Warehouse) -> None:
+    """Give facts of the unknown store the first open store that has the code that they state."""
+    coded = warehouse.stores.where("link_code != '' AND NOT is_closed").groupBy("link_code")
+    keys = coded.agg(F.min_by("store_key", "store_code").alias("store_key"))
+    _rekey(warehouse, Lookup(keys, "link_code"), F.col("unmatched_code"))
+
+
+def _rekey(warehouse: Warehouse, stores: Lookup, clue: Column) -> None:
+    """Rewrite the partitions in which ``clue`` leads a fact of the unknown store to a store."""
+    warehouse.fact.recover()
+    is_unknown = (F.col("unmatched_at_load") == 1) & (F.col("store_key") == UNKNOWN_KEY)
+    for table in warehouse.fact.layers:
+        stored = table.read()
+        unknown = stored.where(is_unknown).drop("store_key")
+        retried = stores.join(unknown.withColumn(stores.key, clue))
+        if touched := partitions_in(retried.where(F.isnotnull("store_key")), table.partition):
+            rekeyed = retried.fillna({"store_key": UNKNOWN_KEY}).drop(stores.key)
+            rows = stored.where(~is_unknown).unionByName(rekeyed)
+            table.rewrite(rows.where(table.partition.isin(touched)), touched)
 
 
 def _quarantine_unnumbered(quarantine: Table, updates: DataFrame) -> None:
@@ -114,43 +171,19 @@ def _quarantine_unnumbered(quarantine: Table, updates: DataFrame) -> None:
     quarantine.append(materialize(unseen.withColumn("reason", F.lit(NO_ORDER_NUMBER))))
 
 
-def _winning_versions(updates: DataFrame, fact: Table) -> DataFrame:
-    """The newest raw update of each order, if it is newer than all that ``fact`` holds of it.
+def _winning_versions(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The newest raw update of each order, if it is newer than all that the fact holds of it.
 
-    Each comes with its ``order_key``, which a known order keeps, and its ``held_partitions``.
+    Each comes with its ``order_key``, which a known order keeps.
     """
-    order_id = norm("order_number")
-    stored = fact.read().withColumn("order_id", order_id)
-    newest, greatest_key = run_together(
-        fact.spark,
-        lambda: materialize(newest_versions(updates).withColumn("order_id", order_id)),
-        lambda: stored.agg(F.max("order_key")).first()[0] or 0,
-    )
+    newest = materialize(newest_versions(updates).withColumn("order_id", norm("order_number")))
     # A staged fact has a null version, which sorts below every version of the feed.
     version = F.struct(*VERSION)
     held = (
-        Lookup(newest.select("order_id"), "order_id", stored=True)
-        .join(stored, "semi")
+        warehouse.fact.versions_of(newest.select("order_id"))
         .groupBy("order_id")
-        .agg(
-            F.max(version).alias("held_version"),
-            # Of repeated rows the greatest key survives, so no key is ever issued twice.
-            F.max("order_key").alias("held_key"),
-            F.collect_set(fact.partition).alias("held_partitions"),
-        )
+        .agg(F.max(version).alias("held_version"), F.max("order_key").alias("held_key"))
     )
     is_newer = F.isnull("held_version") | (version > F.col("held_version"))
     winners = newest.join(held, "order_id", "left").where(is_newer)
-    numbered = number_rows(winners, ["held_key", "order_id"], "free_key", greatest_key + 1)
-    return numbered.withColumn("order_key", F.coalesce("held_key", "free_key"))
-
-
-def _replace_orders(fact: Table, winners: DataFrame) -> None:
-    """Put each winner in place of all facts of its order, in the partitions that this touches."""
-    old_and_new = F.concat(F.coalesce("held_partitions", F.array()), F.array(fact.partition))
-    if touched := partitions_in(winners, F.explode(old_and_new)):
-        stored = fact.read().where(fact.partition.isin(touched))
-        replaced = Lookup(winners.select("order_id"), "order_id", stored=True)
-        kept = replaced.join(stored.withColumn("order_id", norm("order_number")), "anti")
-        added = winners.select(*kept.columns).hint("rebalance", *fact.partition_by)
-        fact.rewrite(kept.unionByName(added), touched)
+    return materialize(winners.withColumn("order_key", F.coalesce("held_key", feed_order_key())))

@@ -116,5 +116,6 @@ def _definitions(rules: Rules) -> dict[str, Callable[[], Column]]:
         "discounted": lambda: yes_no_flag("discounted", rules.yes_tokens, rules.no_tokens),
         "items": lambda: parse_integer("items"),
         "net_amount": lambda: parse_money("net_amount", rules.dot_groups),
+        "discount_amount": lambda: parse_money("discount_amount", rules.dot_groups),
         "gross_amount": lambda: parse_money("gross_amount", rules.dot_groups),
     }

@@ -3,12 +3,13 @@ WITH earliest AS (
     SELECT link_code, {'match_key': match_key, 'tier': tier, 'floor_m2': floor_m2} AS was
     FROM store_snapshot QUALIFY taken_on = min(taken_on) OVER (PARTITION BY link_code)),
 today AS (
-    SELECT link_code, {'match_key': match_key, 'tier': tier, 'floor_m2': floor_m2} AS listed
+    SELECT link_code, store_code AS written_code,
+        {'match_key': match_key, 'tier': tier, 'floor_m2': floor_m2} AS listed
     FROM store WHERE link_code <> ''
     QUALIFY store_code = min(store_code) OVER (PARTITION BY link_code)),
 merged AS (
     SELECT *, coalesce(listed, was) AS kept,
-        row_number() OVER (ORDER BY was IS NULL, link_code) AS place
+        row_number() OVER (ORDER BY was IS NULL, if(was IS NULL, written_code, link_code)) AS place
     FROM earliest FULL JOIN today USING (link_code))
 SELECT link_code AS store_code,
     CASE WHEN was IS NULL THEN 'inserted' WHEN listed IS NULL THEN 'retained'

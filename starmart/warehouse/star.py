@@ -20,6 +20,7 @@ from starmart.warehouse.orders import LABEL_SOURCES, cleanse
 from starmart.warehouse.stores import (
     STORE_ATTRIBUTES,
     StoreDirectory,
+    default_to_unknown_store,
     store_members,
     with_comparable_forms,
 )
@@ -33,6 +34,8 @@ class Star(ABC):
     """
 
     rules: Rules
+    # The column of an order that leads to its store.
+    store_handle: str
 
     @property
     @abstractmethod
@@ -57,10 +60,21 @@ class Star(ABC):
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         """``order_count``, and each measure's ``_sum`` and ``_count``, per group of orders."""
 
+    @abstractmethod
+    def stores_by_handle(self, attributes: Sequence[str]) -> DataFrame:
+        """One row per value of ``store_handle`` that leads to a store, with its attributes."""
+
+    def with_store(self, groups: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Add store attributes to orders that have already been added up by ``store_handle``."""
+        found = groups.join(self.stores_by_handle(attributes), self.store_handle, "left")
+        return default_to_unknown_store(found, attributes)
+
 
 class StagedStar(Star):
     """The star cleansed on the fly from staging. It writes no table and has no surrogate keys."""
 
+    store_handle = "cleaned_name"
+
     def __init__(self, staging: Staging) -> None:
         self.staging = staging
         self.rules = staging.rules
@@ -114,16 +128,18 @@ class StagedStar(Star):
         return districts.join(facts, hot=hot_districts).drop("district")
 
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
-        # Where names or spellings alone decide the group, orders are added up per text first, and
-        # each text is resolved once. A mixed grain would hardly shrink, and is resolved per row.
+        # Orders are added up per name or spelling first, so that only their totals are resolved.
         own, of_store = _split_store_attributes(by)
-        if of_store and not own:
-            by_name = self.totals(["cleaned_name"], *measures)
-            return roll_up(self.directory.resolve(by_name, by), by, measures)
+        if of_store:
+            by_name = self.totals(list(dict.fromkeys([self.store_handle, *own])), *measures)
+            return roll_up(self.with_store(by_name, of_store), by, measures)
         if by and set(by) <= LABEL_SOURCES.keys():
             return roll_up(self._totals_by_spelling(by, measures), by, measures)
         return sum_up(self.facts(*dict.fromkeys([*by, *measures])), by, measures)
 
+    def stores_by_handle(self, attributes: Sequence[str]) -> DataFrame:
+        return self.directory.by_cleaned_name(attributes)
+
     def _totals_by_spelling(self, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Totals per raw spelling, so that each spelling is classified once and not per order."""
         sources = {f"written_{LABEL_SOURCES[label]}": LABEL_SOURCES[label] for label in labels}

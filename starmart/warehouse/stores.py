@@ -33,6 +33,7 @@ STORE_DIMENSION = Dimension(
         "store_code": UNKNOWN_CODE,
         "state": UNKNOWN_CODE,
         "match_key": UNKNOWN_LABEL.upper(),
+        "is_closed": False,
     },
 )
 
@@ -59,6 +60,7 @@ def store_members(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         parse_grouped_integer("city_population").alias("city_population"),
         floor_m2.alias("floor_m2"),
         size_band(floor_m2, rules.medium_floor_m2).alias("size_band"),
+        F.lit(False).alias("is_closed"),
     )
 
 
@@ -113,15 +115,18 @@ class StoreDirectory:
         """Add store attributes to single orders, in one join that withstands a hot store."""
         return default_to_unknown_store(self.lookup(attributes).join(orders), attributes)
 
+    def by_cleaned_name(self, attributes: Sequence[str]) -> DataFrame:
+        """Aliases and stores flattened: one row per ``cleaned_name`` that finds a store."""
+        own_names = self._stores.selectExpr("match_key", "NULL")
+        names = _smallest_targets(self._corrections.union(own_names))
+        names = names.withColumn("lookup_name", F.coalesce("lookup_name", "cleaned_name"))
+        return names.join(self.by_name(attributes), "lookup_name").drop("lookup_name")
+
     def lookup(self, attributes: Sequence[str]) -> Lookup:
-        """Aliases and stores flattened into one prepared table, kept for later calls."""
+        """:meth:`by_cleaned_name` as a prepared table, kept for later calls."""
         wanted = frozenset(attributes)
         if wanted not in self._lookups:
-            own_names = self._stores.selectExpr("match_key", "NULL")
-            names = _smallest_targets(self._corrections.union(own_names))
-            names = names.withColumn("lookup_name", F.coalesce("lookup_name", "cleaned_name"))
-            flat = names.join(self.by_name(attributes), "lookup_name").drop("lookup_name")
-            self._lookups[wanted] = Lookup(flat, "cleaned_name")
+            self._lookups[wanted] = Lookup(self.by_cleaned_name(attributes), "cleaned_name")
         return self._lookups[wanted]
 
 
@@ -147,11 +152,3 @@ def earliest_register(snapshots: DataFrame) -> DataFrame:
     """Each store's raw row as it was first recorded, under its normed code."""
     order = ["taken_on", F.desc("record_id")]
     return first_per_key(dated_snapshots(snapshots), ["store_code"], order)
-
-
-def register_by_normed_code(register: DataFrame) -> DataFrame:
-    """One raw register row per normed code: that with the smallest code as written."""
-    coded = register.withColumns(
-        {"written_code": F.col("store_code"), "store_code": norm("store_code")}
-    ).where("store_code != ''")
-    return first_per_key(coded, ["store_code"], ["written_code"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_label
 from starmart.operators.dimension import real_members
 from starmart.operators.lookup import HotKeys, Lookup
-from starmart.operators.totals import roll_up, sum_up
-from starmart.rules import DEFAULT_RULES, Rules
+from starmart.operators.totals import literal_rows, roll_up, sum_up
+from starmart.rules import DEFAULT_RULES, Rules, TokenRule
 from starmart.session import output_folder
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.paths import StoragePath
 from starmart.sources.staging import Staging
-from starmart.sources.tables import Table
+from starmart.sources.tables import Table, no_rows
 from starmart.warehouse.categories import CATEGORY_ATTRIBUTES
 from starmart.warehouse.star import Star
 from starmart.warehouse.stores import (
@@ -31,7 +33,7 @@ DIM_DATE = """
 DIM_STORE = """
     store_key bigint, is_unknown boolean, store_code string, match_key string, store_name string,
     city string, state string, subregion string, city_population int, floor_m2 int,
-    size_band string, tier string, store_format string"""
+    size_band string, tier string, store_format string, is_closed boolean"""
 DIM_CATEGORY = """
     category_key bigint, is_unknown boolean, spelling_key string, raw_category string,
     category string, category_group string"""
@@ -39,19 +41,21 @@ DIM_AREA = """
     area_key bigint, is_unknown boolean, area_code string, area_name string, region string,
     households int"""
 BRIDGE_STORE_AREA = "store_code string, area_code string, area_key bigint, weight decimal(6,4)"
-# unmatched_name keeps the store name of an order that found no store, so that it can be looked
-# up again. changed_at and update_id are null until the update feed replaces the order.
+# order_id is the normed number. An order that found no store keeps the name and the code that it
+# states. changed_at and update_id are null until the update feed replaces the order.
 FACT_ORDER = """
     order_key bigint, order_number string, order_date_key int, delivery_date_key int,
     store_key bigint, category_key bigint, discounted string, channel string,
     ordered_at timestamp_ntz, items int, net_amount decimal(15,2), days_to_pick int,
     days_to_invoice int, days_to_dispatch int, days_to_deliver int, days_total int,
-    unmatched_name string, changed_at timestamp_ntz, update_id bigint, month_key int,
-    unmatched_at_load int"""
+    order_id string, unmatched_name string, unmatched_code string, changed_at timestamp_ntz,
+    update_id bigint, file_name string, month_key int, unmatched_at_load int"""
 # The second column sets the few orders that found no store apart, so that they can be given their
 # store later without rewriting any others.
 FACT_PARTITIONS = ("month_key", "unmatched_at_load")
 
+CATEGORY_RULES = "rules array<array<string>>"
+
 _Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
@@ -62,6 +66,8 @@ class WarehouseError(RuntimeError):
 class Warehouse(Star):
     """The tables under one folder. The fact is partitioned by the month of the order."""
 
+    store_handle = "store_key"
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.folder = folder
@@ -71,9 +77,12 @@ class Warehouse(Star):
         self.dim_category = Table(spark, f"{folder}/dim_category", DIM_CATEGORY)
         self.dim_area = Table(spark, f"{folder}/dim_area", DIM_AREA)
         self.bridge = Table(spark, f"{folder}/bridge_store_area", BRIDGE_STORE_AREA)
-        self.fact = Table(spark, f"{folder}/fact_order", FACT_ORDER, FACT_PARTITIONS)
-        self._loaded = StoragePath(spark, folder) / "_LOADED"
-        self._loading = StoragePath(spark, folder) / "_LOADING"
+        self.fact = KeyedTable(
+            spark, f"{folder}/fact_order", FACT_ORDER, "order_id", FACT_PARTITIONS
+        )
+        self._category_rules = Table(spark, f"{folder}/category_rules", CATEGORY_RULES)
+        self._settled = StoragePath(spark, folder) / "_SETTLED"
+        self._rebuilding = StoragePath(spark, folder) / "_REBUILDING"
 
     @classmethod
     def of(cls, staging: Staging, output_dir: str | None) -> Warehouse:
@@ -91,42 +100,64 @@ class Warehouse(Star):
         return {table.name: table.read() for table in self.tables}
 
     def register_views(self) -> None:
-        """Make the six tables available to ``spark.sql`` under their names."""
+        """Make the six tables, merged updates included, available to ``spark.sql`` by name."""
         self.require_complete()
         for name, rows in self.read_all().items():
             rows.createOrReplaceTempView(name)
 
     def recover(self) -> None:
         """Complete any change to a table that was interrupted."""
-        for table in self.tables:
+        for table in [*self.tables, self._category_rules]:
             table.recover()
 
     @contextmanager
-    def loading(self) -> Iterator[None]:
-        """Mark the keys as unsettled until the block has run to its end."""
-        self.unsettle()
+    def rebuilding(self) -> Iterator[None]:
+        """Mark the keys as being reassigned until the block has run to its end."""
+        if self._settled.exists():
+            self._settled.rename(self._rebuilding)
+        else:
+            self._rebuilding.touch()
         yield
-        self._loading.rename(self._loaded)
+        self.settle()
 
-    def unsettle(self) -> None:
-        """Record that keys are being reassigned, so the tables may disagree until a full load."""
-        if self._loaded.exists():
-            self._loaded.rename(self._loading)
-        else:
-            self._loading.touch()
+    def settle(self) -> None:
+        """Record that no stored fact has keys that its dimensions have since given to others."""
+        if self._rebuilding.exists():
+            self._rebuilding.rename(self._settled)
+
+    def is_absent(self) -> bool:
+        """Whether none of the six tables exists."""
+        return not any(table.exists() for table in self.tables)
 
     def is_loaded(self) -> bool:
-        """Whether the last load ran to its end, so that keys agree across its tables."""
-        return self._loaded.exists()
+        """Whether there is a fact, and no rebuild is under way or was interrupted."""
+        return self.fact.exists() and not self._rebuilding.exists()
 
-    def is_complete(self) -> bool:
-        """Whether all six tables come from a load that ran to its end."""
-        return self.is_loaded() and all(table.exists() for table in self.tables)
+    def require_loaded(self) -> None:
+        """Raise ``WarehouseError`` unless the fact and its dimensions exist and agree in keys."""
+        if self._rebuilding.exists():
+            raise WarehouseError(f"{self.folder} holds no complete warehouse: repeat its rebuild.")
+        self._require(self.dim_date, self.dim_store, self.dim_category, self.fact)
 
     def require_complete(self) -> None:
-        """Raise ``WarehouseError`` unless the warehouse is complete."""
-        if not self.is_complete():
-            raise WarehouseError(f"{self.folder} holds no complete warehouse; build it again.")
+        """Raise ``WarehouseError`` unless all six tables exist and agree in keys."""
+        self.require_loaded()
+        self._require(self.dim_area, self.bridge)
+
+    def applied_rules(self) -> Rules:
+        """The rules by which ``dim_category`` is labelled: those of its last reclassification."""
+        recorded = self._category_rules.exists() and self._category_rules.read().first()
+        if not recorded:
+            return self.rules
+        return replace(self.rules, categories=tuple(TokenRule(*rule) for rule in recorded.rules))
+
+    def record_category_rules(self, rules: Rules | None) -> None:
+        """Keep the rules of a reclassification beside the dimension, or with None forget them."""
+        if rules:
+            listed = [list(astuple(rule)) for rule in rules.categories]
+            self._category_rules.replace(literal_rows(self.spark, [{"rules": listed}]))
+        elif self._category_rules.exists():
+            self._category_rules.replace(no_rows(self.spark, CATEGORY_RULES))
 
     @property
     def stores(self) -> DataFrame:
@@ -134,19 +165,20 @@ class Warehouse(Star):
 
     @property
     def areas(self) -> DataFrame:
+        self._require(self.dim_area)
         return real_members(self.dim_area.read()).drop("area_key", "is_unknown")
 
     @property
     def links(self) -> DataFrame:
+        self._require(self.bridge)
         return self.bridge.read().withColumnRenamed("store_code", "link_code").drop("area_key")
 
     def facts(self, *columns: str) -> DataFrame:
-        facts = self._dated_facts()
-
         def look_up(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-            return Lookup(members, key, stored=True).join(rows, hot=HotKeys(facts, key))
+            hot = HotKeys(self.fact.base.read(), key, spread_by=["order_key"])
+            return Lookup(members, key, stored=True).join(rows, hot=hot)
 
-        return self._described(facts, columns, look_up).select(*columns)
+        return self._described(self._dated_facts(), columns, look_up).select(*columns)
 
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         def join(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -158,6 +190,13 @@ class Warehouse(Star):
             return by_key
         return roll_up(self._described(by_key, by, join), by, measures)
 
+    def stores_by_handle(self, attributes: Sequence[str]) -> DataFrame:
+        return self.stores.select("store_key", *attributes)
+
+    def _require(self, *tables: Table) -> None:
+        if missing := [table.name for table in tables if not table.exists()]:
+            raise WarehouseError(f"{self.folder} holds no complete warehouse: it lacks {missing}.")
+
     def _dated_facts(self) -> DataFrame:
         day = F.col("ordered_at").cast("date")
         return self.fact.read().withColumns({"order_date": day, "order_month": month_label(day)})
@@ -168,7 +207,7 @@ class Warehouse(Star):
             categories = self.dim_category.read().select("category_key", *of_category)
             rows = join(rows, categories, "category_key")
         if of_store := [name for name in columns if _key_behind(name) == "store_key"]:
-            rows = join(rows, self.stores.select("store_key", *of_store), "store_key")
+            rows = join(rows, self.stores_by_handle(of_store), "store_key")
             rows = default_to_unknown_store(rows, of_store)
         return rows
 

@@ -10,6 +10,7 @@ import pytest
 from starmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from starmart.session import create_session
 from tests.awkward_data import awkward_tables
+from tests.metrics import event_log_settings
 from tests.support import write_tables
 
 # Forces the plans of a large cluster: nothing is broadcast and no partitions are merged. Results
@@ -24,13 +25,14 @@ CLUSTER_LIKE_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         # Thousands of tiny stages never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = create_session("starmart-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starmart import crosscheck
+from starmart.sources.paths import StoragePath
 from starmart.sources.schemas import INPUT_SCHEMAS
 
 _ARROW_TYPES = {
@@ -101,6 +104,18 @@ def data_files(folder):
     return {path.relative_to(folder).as_posix() for path in Path(folder).rglob("part-*.parquet")}
 
 
+def stopping_after(renames, within=""):
+    """Let so many renames of paths that contain ``within`` succeed, and stop at the next."""
+    rename, calls = StoragePath.rename, count()
+
+    def rename_or_stop(path, target):
+        if within in str(path) and next(calls) == renames:
+            raise InterruptedError
+        rename(path, target)
+
+    return mock.patch.object(StoragePath, "rename", rename_or_stop)
+
+
 class Crosscheck:
     """DuckDB over one data folder."""
 

@@ -11,7 +11,8 @@ from starmart.catalog import JOBS
 from tests.support import Crosscheck
 
 CHECKED_JOBS = [name for name in JOBS if name in crosscheck.statements()]
-OTHER_JOBS = [name for name in JOBS if name not in CHECKED_JOBS]
+OTHER_JOBS = [name for name in JOBS if name not in (*CHECKED_JOBS, "load_extract_folder")]
+JOBS_WITH_FIXED_LINES = ("publish_reports", "ask_warehouse")
 SCENARIOS = [
     ("spark", "small_data"),
     ("cluster_like", "awkward_data"),
@@ -44,4 +45,4 @@ def test_job_agrees_with_duckdb(scenario, job):
 def test_job_without_a_statement_has_rows_when_there_are_orders(scenario, job):
     duckdb, results = scenario
     has_orders = duckdb.rows("SELECT count(*) > 0 FROM stg_order") == [(True,)]
-    assert (results[job].result().num_rows > 0) == (has_orders or job == "publish_reports")
+    assert (results[job].result().num_rows > 0) == (has_orders or job in JOBS_WITH_FIXED_LINES)

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from unittest import mock
-
 import pytest
 
-from starmart.plans.steps import build_what_is_missing
 from starmart.sources.staging import Staging
-from starmart.sources.tables import Table
 from starmart.warehouse import jobs
 from starmart.warehouse.fact import store_lookup
-from starmart.warehouse.loading import load_orders_if_missing
+from starmart.warehouse.loading import load_orders_if_missing, load_what_is_missing
 from starmart.warehouse.maintenance import apply_updates, refused_updates, rekey_unknown_stores
 from starmart.warehouse.monthly_revenue import MonthlyRevenue
 from starmart.warehouse.tables import Warehouse
-from tests.support import data_files, order, rows_of, store, update, write_tables
+from tests.support import data_files, order, rows_of, stopping_after, store, update, write_tables
 
 SEPTEMBER, NOVEMBER, DECEMBER = (f"{month}/15/2023 10:00 AM" for month in (9, 11, 12))
 
@@ -61,8 +57,7 @@ def test_updates_merge_in_any_order_through_stops_and_repeats(staging, warehouse
     old_keys = rows_of(warehouse.fact.read(), "order_key")
     old_categories = rows_of(warehouse.dim_category.read())
 
-    stop = mock.patch.object(Table, "replace_partition", side_effect=InterruptedError)
-    with stop, pytest.raises(InterruptedError):
+    with stopping_after(0, within="merge_folder="), pytest.raises(InterruptedError):
         apply_updates(warehouse, updates.where("update_id IN (1, 4)"), stores)
     apply_updates(warehouse, updates.where("update_id > 1"), stores)
 
@@ -84,8 +79,9 @@ def test_updates_merge_in_any_order_through_stops_and_repeats(staging, warehouse
     apply_updates(warehouse, updates.union(updates), stores)
     assert data_files(warehouse.folder) == files
 
-    build_what_is_missing(staging, warehouse)
-    assert warehouse.is_complete() and data_files(warehouse.folder) > files
+    load_what_is_missing(staging, warehouse)
+    warehouse.require_complete()
+    assert data_files(warehouse.folder) > files
 
 
 def test_late_aliases_and_new_rules_leave_other_facts_alone(staging, warehouse):
@@ -129,7 +125,7 @@ def test_refreshing_a_built_dimension_recognises_codes_as_written(spark, staging
     built = rows_of(jobs.build_dim_store(spark, staging.folder, str(tmp_path)))
     report = jobs.refresh_dim_store(spark, staging.folder, str(tmp_path))
     assert rows_of(report, "action") == [("unchanged",)] * 3
-    assert rows_of(Warehouse(spark, str(tmp_path)).dim_store.read()) == built
+    assert rows_of(Warehouse(spark, str(tmp_path)).dim_store.read().drop("is_closed")) == built
 
 
 def test_restating_rewrites_only_the_months_that_change(spark, staging, tmp_path):

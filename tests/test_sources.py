@@ -6,34 +6,62 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.plans.jobs import load_staging
+from starmart.plans.jobs import load_extract_folder, load_staging
 from starmart.session import materialize, output_folder, run_together, shared_folder
-from starmart.sources.extracts import loaded_rows, quarantined, read_delimited, read_files
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.schemas import STORE_AREAS
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
-from tests.support import Crosscheck, data_files, rows_of
+from starmart.sources.text_files import MalformedTextError, TextFiles, read_delimited
+from tests.support import Crosscheck, data_files, rows_of, stopping_after
 
 LINE = 'S1; "Içara" ;A1;;Sul;1.000;0.5'
 FIELDS = ("S1", ' "Içara" ', "A1", "", "Sul", "1.000", "0.5")
 
 
 def test_files_on_disk_are_loaded_or_quarantined_with_their_line_numbers(spark, tmp_path):
-    good = "\r\n".join([STORE_AREAS.header, "", "cut;short", STORE_AREAS.header, LINE])
-    (tmp_path / "good.csv").write_bytes(good.encode("utf-8-sig"))
-    (tmp_path / "latin.csv").write_bytes(good.encode("latin-1"))
-    (tmp_path / "headless.csv").write_bytes(LINE.encode())
-    files = read_files(spark, str(tmp_path), STORE_AREAS)
-
-    assert rows_of(loaded_rows(files, STORE_AREAS).drop("file_name")) == [(5, *FIELDS)]
-    assert rows_of(quarantined(files), "reason", "line_no", "content") == [
-        ("bad_encoding", None, good.encode("latin-1")),
-        ("bad_field_count", 3, b"cut;short"),
-        ("bad_header", None, LINE.encode()),
+    good = "\r\n".join([STORE_AREAS.header, "", "cut;short", STORE_AREAS.header, LINE, f"{LINE};"])
+    contents = {
+        "store_area/good one+1%.csv": good.encode("utf-8-sig"),
+        "store_area/latin.csv": good.encode("latin-1"),
+        "store_area/headless.csv": LINE.encode(),
+        "store_area/empty.csv": b"",
+        "store/latin.csv": good.encode(),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    files = TextFiles(spark, str(tmp_path))
+
+    assert rows_of(files.loaded_rows(STORE_AREAS)) == [("good one+1%.csv", 5, *FIELDS)]
+    assert rows_of(files.loaded_rows(STORE_AREAS), "store_code") == [("S1",)]
+    assert rows_of(files.quarantined()) == [
+        ("empty.csv", "store_area", None, "bad_header", None),
+        ("good one+1%.csv", "store_area", 3, "bad_field_count", b"cut;short"),
+        ("good one+1%.csv", "store_area", 6, "bad_field_count", f"{LINE};".encode()),
+        ("headless.csv", "store_area", None, "bad_header", None),
+        ("latin.csv", "store", None, "bad_header", None),
+        ("latin.csv", "store_area", None, "bad_encoding", None),
     ]
 
 
+def test_a_file_split_among_tasks_is_judged_and_numbered_as_a_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    lines = [STORE_AREAS.header, *(f"{number};;;;;;0.5" for number in range(2, 1000))]
+    (tmp_path / "in/store_area").mkdir(parents=True)
+    (tmp_path / "in/store_area/sound.csv").write_text("\n".join(lines))
+    (tmp_path / "in/store_area/spoilt.csv").write_bytes("\n".join([*lines, LINE]).encode("latin-1"))
+    assert rows_of(load_extract_folder(session, f"{tmp_path}/in", str(tmp_path))) == [
+        ("sound.csv", "store_area", "loaded", 998, 0, 499),
+        ("spoilt.csv", "store_area", "bad_encoding", 0, 0, None),
+    ]
+    staged = spark.read.parquet(f"{tmp_path}/staging/stg_store_area.parquet")
+    assert staged.where("store_code != line_no").isEmpty()
+
+
 def test_loading_staging_again_doubles_nothing(spark, awkward_data, tmp_path):
     for _ in range(2):
         accounts = load_staging(spark, awkward_data, str(tmp_path)).toArrow()
@@ -49,11 +77,19 @@ def test_bulk_reader_keeps_text_as_written(spark, tmp_path, encoding):
     assert rows_of(read_delimited(spark, str(tmp_path), STORE_AREAS, encoding)) == [FIELDS]
 
 
-@pytest.mark.parametrize("content", [f"{LINE}\n{LINE}", f"{STORE_AREAS.header}\ncut;short"])
-def test_bulk_reader_fails_on_a_wrong_header_or_line(spark, tmp_path, content):
-    (tmp_path / "sheet.csv").write_text(content, "utf-8")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_delimited(spark, str(tmp_path), STORE_AREAS).collect()
+@pytest.mark.parametrize(
+    ("lines", "encoding"),
+    [
+        ([LINE, LINE], "utf-8"),
+        ([STORE_AREAS.header, "cut;short"], "utf-8"),
+        ([STORE_AREAS.header, f"stray;{LINE}"], "utf-8"),
+        ([STORE_AREAS.header, LINE], "latin-1"),
+    ],
+)
+def test_bulk_reader_fails_on_bad_text_whichever_columns_are_read(spark, tmp_path, lines, encoding):
+    (tmp_path / "stg_store_area.csv").write_text("\n".join(lines), encoding)
+    with pytest.raises(MalformedTextError, match="stg_store_area.csv"):
+        Staging(spark, str(tmp_path))["stg_store_area"].select("store_code").collect()
 
 
 @pytest.fixture
@@ -68,11 +104,6 @@ def move_part_one_to_two(table):
     table.rewrite(moved, ["part=1", "part=2"])
 
 
-def stopping_at(method):
-    """Make a method of every table fail, as if the job had been stopped there."""
-    return mock.patch.object(Table, method, side_effect=InterruptedError)
-
-
 def test_rewrite_empties_partitions_and_leaves_others_untouched(table, tmp_path):
     untouched = data_files(f"{table.path}/part=0")
     move_part_one_to_two(table)
@@ -81,25 +112,65 @@ def test_rewrite_empties_partitions_and_leaves_others_untouched(table, tmp_path)
     assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["numbers"]
 
 
-@pytest.mark.parametrize("step", ["_overwrite", "replace_partition"])
-def test_an_interrupted_rewrite_is_completed_once(table, spark, step):
-    with stopping_at(step), pytest.raises(InterruptedError):
+@pytest.mark.parametrize("renames", range(3))
+def test_an_interrupted_rewrite_is_completed_once(table, spark, renames):
+    with stopping_after(renames), pytest.raises(InterruptedError):
         move_part_one_to_two(table)
     table.recover()
     assert rows_of(table.read()) == [(0, 0), (1, 2), (2, 2)]
-    table.replace_partition(spark.sql("SELECT 9 AS id"), part=2)
+    table.rewrite(spark.sql("SELECT 9 AS id, 2 AS part"), ["part=2"])
     table.recover()
     assert rows_of(table.read()) == [(0, 0), (9, 2)]
 
 
 def test_an_interrupted_rewrite_never_lands_on_a_replaced_table(table, spark):
-    with stopping_at("_overwrite"), pytest.raises(InterruptedError):
+    with stopping_after(0), pytest.raises(InterruptedError):
         move_part_one_to_two(table)
     table.replace(spark.sql("SELECT 9 AS id, 2 AS part"))
     table.recover()
     assert rows_of(table.read()) == [(9, 2)]
 
 
+@pytest.mark.parametrize("renames", range(4))
+def test_an_interrupted_append_ends_with_all_its_rows_and_its_progress(table, spark, renames):
+    table.append(table.read().limit(0), [6])
+    with stopping_after(renames), pytest.raises(InterruptedError):
+        table.append(spark.range(3, 5, 1, 1).selectExpr("id", "id AS part"), [7, 8])
+    table.recover()
+    assert (rows_of(table.read()), table.progress()) == ([(n, n) for n in range(5)], (7, 8))
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(table):
+    with pytest.raises(Exception, match="on purpose"):
+        table.replace(table.read().withColumn("id", F.raise_error("failed on purpose")))
+    table.recover()
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_files_that_another_run_has_written_are_kept_when_they_are_replaced(table, spark, tmp_path):
+    earlier = {Path(path).name for path in data_files(table.path)}
+    with mock.patch.object(type(spark.sparkContext), "applicationId", "a-later-run"):
+        Table(spark, table.path, "id bigint").replace(spark.range(1))
+    assert {Path(path).name for path in data_files(tmp_path / "_retired")} == earlier
+
+
+def test_a_keyed_table_reads_the_same_as_its_changes_are_gathered_and_folded_in(spark, tmp_path):
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", "value int, name string", "name")
+    first = spark.sql("VALUES (1, 'twice'), (2, 'twice'), (3, 'stays'), (4, NULL)")
+    keyed.replace(first.toDF("value", "name"))
+    base = data_files(keyed.path)
+    with mock.patch("starmart.sources.keyed.MERGES_PER_FOLDER", 2):
+        for values in ("(5, 'twice'), (6, 'new')", "(7, 'new')", "(8, 'twice')"):
+            keyed.merge(spark.sql(f"VALUES {values}").toDF("value", "name"))
+    assert rows_of(keyed.read()) == [(3, "stays"), (4, None), (7, "new"), (8, "twice")]
+    assert base < data_files(keyed.path) and keyed.changes.read().count() == 3
+
+    with mock.patch("starmart.sources.keyed.COMPACTION_BYTES", 0):
+        keyed.merge(spark.sql("SELECT 9 AS value, 'new' AS name"))
+    plain = spark.read.parquet(keyed.path)
+    assert rows_of(plain) == [(3, "stays"), (4, None), (8, "twice"), (9, "new")]
+
+
 def test_an_append_ignores_the_leftovers_of_a_killed_job(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/numbers", "id bigint")
     table.replace(spark.range(1))

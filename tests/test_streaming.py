@@ -16,9 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.catalog import JOBS
 from starmart.sources.extracts import quarantined
-from starmart.streaming.changes import IDENTITY, record_changes
+from starmart.sources.staging import Staging
+from starmart.streaming.changes import IDENTITY, signed_changes
 from starmart.streaming.intake import OrderIntake
+from starmart.streaming.runner import run
 from starmart.warehouse.star import StagedStar
+from starmart.warehouse.tables import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import Crosscheck, rows_of, update, write_rows, write_tables
 
@@ -51,7 +54,7 @@ def follow_three_deliveries(spark, folder, job):
     random.Random(5).shuffle(arrivals)
     data_dir = write_tables(folder / "data", **{**tables, source: arrivals[0::3]})
 
-    def run():
+    def follow():
         return JOBS[job](spark, data_dir, f"{folder}/output")
 
     def deliver(part):
@@ -60,12 +63,12 @@ def follow_three_deliveries(spark, folder, job):
         # A copied file may keep a date long before its arrival.
         os.utime(path, (10**9, 10**9))
 
-    run()
+    follow()
     deliver(1)
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        run()
+        follow()
     deliver(2)
-    return data_dir, run().toArrow()
+    return data_dir, follow().toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -103,27 +106,33 @@ def test_a_stream_with_an_interval_keeps_watching_for_files(spark, tmp_path):
     assert rows_of(running.result(), "order_number", "idle_hours") == [("A1", 192)]
 
 
-def test_changes_add_up_to_the_newest_versions_as_logs_take_turns(spark, tmp_path):
-    # Each batch lists (order, version). Order 3 is not heard of while two logs come and go.
+def test_changes_add_up_to_the_newest_versions_after_every_batch(spark, tmp_path):
+    # Each batch lists (order, version). Order 3 is not heard of for four batches.
     batches = [[(1, 5), (3, 1)], [(1, 7), (2, 4)], [(1, 6)], [(2, 4), (2, 9)], [(1, 8)], [(3, 2)]]
+    for number, rows in enumerate(batches):
+        path = f"{tmp_path}/order_updates.parquet/part-{number}.parquet"
+        feed = [update(-v, f"2024-04-01 00:00:00.00000{v}", str(n)) for n, v in rows]
+        write_rows(path, "order_updates", feed)
+        os.utime(path, (10**9 + number,) * 2)
+    star, changes = StagedStar.at(spark, str(tmp_path)), []
+    versions = star.facts_of(star.staging.stream("order_updates", files_per_batch=1), *IDENTITY)
+    run(signed_changes(versions), lambda rows, _: changes.append(rows.collect()), str(tmp_path))
+
     balance, newest = Counter(), {}
-    for batch_id, rows in enumerate(batches):
-        values = spark.sql(f"VALUES {str(rows)[1:-1]}")
-        versions = values.select("col1", "col2", "col2").toDF(*IDENTITY)
-        for _ in range(2 if batch_id == 4 else 1):
-            changes = record_changes(versions, batch_id, str(tmp_path), batches_per_log=2)
-        for order_id, version, sign in rows_of(changes, "order_id", "update_id", "sign"):
-            balance[order_id, version] += sign
+    for rows, changed in zip(batches, changes, strict=True):
+        for change in changed:
+            balance[int(change.order_id), change.changed_at.microsecond] += change.sign
         newest = dict(sorted([*newest.items(), *rows]))
         assert balance == Counter(newest.items())
 
 
 def test_a_repeated_intake_batch_stores_each_line_once(spark, awkward_data, tmp_path):
-    star = StagedStar.at(spark, awkward_data)
-    files = star.staging["extract_files"].where("kind = 'order'")
-    intake = OrderIntake(star, str(tmp_path))
-    for _ in range(2):
-        intake.append(files, 0)
-    staged = intake.staged.read().drop("batch_id")
-    Crosscheck(awkward_data).assert_agrees("read_order_extracts", staged.toArrow())
-    assert rows_of(intake.quarantine.read().drop("batch_id")) == rows_of(quarantined(files))
+    staging, warehouse = Staging(spark, awkward_data), Warehouse(spark, str(tmp_path))
+    files = staging["extract_files"].where("kind = 'order'")
+    intake = OrderIntake(staging, warehouse)
+    for batch_id in (0, 0, 1, 1):
+        intake.append(files.where(f"int(file_name = 'order_1.csv') = {batch_id}"), batch_id)
+    staged = intake.staged.read().toArrow()
+    Crosscheck(awkward_data).assert_agrees("read_order_extracts", staged)
+    assert rows_of(intake.quarantine.read()) == rows_of(quarantined(files))
+    assert rows_of(warehouse.fact.read(), "order_key") == [(n + 1,) for n in range(len(staged))]

@@ -9,7 +9,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import crosscheck
 from starmart.plans import steps
+from starmart.plans.jobs import ask_warehouse
 from starmart.quality import integrity
 from starmart.quality.star_checks import allocation_balance
 from starmart.reports.areas import allocated_revenue_by_area
@@ -19,6 +21,7 @@ from starmart.rules import Rules
 from starmart.sources.schemas import TEXT_TABLES
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
+from starmart.warehouse.loading import OrderProfile
 from starmart.warehouse.star import StagedStar
 from starmart.warehouse.tables import Warehouse, WarehouseError
 from tests.support import Crosscheck, link, order, rows_of, store, write_tables
@@ -128,7 +131,8 @@ def test_checks_notice_a_damaged_fact(staging, warehouse):
     with mock.patch.object(warehouse.fact, "read", return_value=fact):
         failed = integrity.verdicts(staging, warehouse).where("NOT passed")
         keys = integrity.foreign_keys(warehouse.read_all()).where("null_rows + orphan_rows > 0")
-        expected = integrity.expected_rows(staging, staging.rules.base_calendar)
+        profile = OrderProfile(staging)
+        expected = integrity.expected_rows(staging, profile, staging.rules.base_calendar)
         counts = integrity.row_counts(warehouse, expected)
     with pytest.raises(WarehouseError, match="fact_order"):
         steps.require_passed(counts)
@@ -151,10 +155,10 @@ def test_an_interrupted_rebuild_is_refused_until_repeated(staging, awkward_data,
     steps.build(staging, warehouse)
     write = Table.replace
 
-    def stop_at_the_fact(table, rows):
+    def stop_at_the_fact(table, *arguments):
         if table.name == "fact_order":
             raise InterruptedError
-        return write(table, rows)
+        return write(table, *arguments)
 
     other_data = Staging(staging.spark, awkward_data)
     with mock.patch.object(Table, "replace", stop_at_the_fact), pytest.raises(InterruptedError):
@@ -173,3 +177,16 @@ def test_an_interrupted_rebuild_is_refused_until_repeated(staging, awkward_data,
     assert rows_of(steps.headlines(written)) == sorted(expected_headlines)
     keys = [key for (key,) in rows_of(warehouse.fact.read(), "order_key")]
     assert keys == sorted(set(keys)) and keys[0] > 0
+
+
+def test_questions_are_answered_from_the_merged_facts(cluster_like, awkward_data):
+    duckdb, expected = Crosscheck(awkward_data), []
+    definitions = crosscheck.shared_definitions()
+    area_gap = definitions[definitions.index("area_gap AS") :].split(";")[0]
+    duckdb.connection.execute("CREATE OR REPLACE TABLE fact AS FROM merged_fact")
+    duckdb.connection.execute(f"CREATE OR REPLACE TABLE {area_gap}")
+    for name, report in steps.QUESTIONS.items():
+        rank = 1 if name == "lead_time_overall" else "rank_no"
+        columns = f"'{name}', {rank}, {report.headline}, {report.figure}"
+        expected += duckdb.rows(f"SELECT {columns} FROM (\n{crosscheck.statements()[name]})")
+    assert rows_of(ask_warehouse(cluster_like, awkward_data)) == sorted(expected)
