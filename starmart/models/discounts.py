@@ -13,6 +13,8 @@ from starmart.warehouse.star import StagedStar
 
 # Orders are comparable when their gross amounts fall in one class of this ratio.
 SIZE_CLASS_RATIO = 1.25
+# What is paid lies between these multiples of the gross amount, unless an amount was misread.
+PLAUSIBLE_PAID_SHARE = (0.25, 1.25)
 _Z_95 = 1.96
 
 
@@ -65,14 +67,21 @@ def discount_effect(star: StagedStar) -> DataFrame:
     comparisons over the discounted orders; ``selection_bias`` is the part of the plain difference
     in tickets that comes from large orders attracting the discount.
 
+    Orders whose amounts contradict their stated discount, or without one are implausibly far apart,
+    are left out and counted as ``inconsistent_orders``.
+
     The basket is taken as given. If the promise of a discount makes customers order more, only an
     experiment can show it.
     """
     gross, net = (F.col(name).cast("double") for name in ("gross_amount", "net_amount"))
     arms = {"with": YES, "without": NO}
+    is_usable = F.col("discounted").isin(YES, NO) & (gross > 0) & (net > 0)
+    adds_up = F.col("gross_amount") - F.col("discount_amount") == F.col("net_amount")
+    is_plausible = F.try_divide(net, gross).between(*PLAUSIBLE_PAID_SHARE)
+    is_consistent = F.coalesce(adds_up, is_plausible)
 
     def moments(arm: str) -> list[Column]:
-        paid = F.when((F.col("discounted") == arms[arm]) & (gross > 0) & (net > 0), net)
+        paid = F.when((F.col("discounted") == arms[arm]) & is_usable & is_consistent, net)
         return [
             F.count(paid).alias(f"{arm}_orders"),
             F.sum(paid).alias(f"{arm}_paid"),
@@ -80,11 +89,13 @@ def discount_effect(star: StagedStar) -> DataFrame:
             F.var_samp(paid - gross).alias(f"{arm}_variance"),
         ]
 
+    amounts = ("gross_amount", "discount_amount", "net_amount")
+    set_apart = F.count_if(is_usable & ~is_consistent).alias("inconsistent_orders")
     strata = (
-        star.facts("channel", "size_band", "discounted", "gross_amount", "net_amount")
+        star.facts("channel", "size_band", "discounted", *amounts)
         .groupBy("channel", "size_band", F.floor(F.log(SIZE_CLASS_RATIO, gross)))
-        .agg(*moments("with"), *moments("without"))
-        .where("with_orders + without_orders > 0")
+        .agg(*moments("with"), *moments("without"), set_apart)
+        .where("with_orders + without_orders + inconsistent_orders > 0")
     )
     weight = F.when(F.col("without_orders") > 0, F.col("with_orders")).otherwise(0)
     contrast = F.col("with_change") - F.col("without_change")
@@ -97,6 +108,7 @@ def discount_effect(star: StagedStar) -> DataFrame:
         .agg(
             F.sum("with_orders").alias("discounted_orders"),
             F.sum("without_orders").alias("undiscounted_orders"),
+            F.sum("inconsistent_orders").alias("inconsistent_orders"),
             F.sum(weight).alias("compared_orders"),
             (tickets[0] - tickets[1]).alias("naive_difference"),
             F.try_divide(F.sum(weight * contrast), F.sum(weight)).alias("effect"),

@@ -27,6 +27,11 @@ class Factor:
         return F.struct(*self.columns).alias("_level")
 
 
+def cell_totals(target: Column) -> list[Column]:
+    """The aggregates in which a cell of rows carries its target."""
+    return [F.count(target).alias("_rows"), F.sum(target).alias("_sum")]
+
+
 @dataclass(frozen=True)
 class AdditiveModel:
     """A target estimated as its overall mean plus one effect per factor.
@@ -46,9 +51,12 @@ class AdditiveModel:
         target teach nothing.
         """
         columns = dict.fromkeys(name for factor in factors for name in factor.columns)
-        cells = rows.withColumn("_target", target).groupBy(*columns)
-        cells = cells.agg(F.count("_target").alias("_rows"), F.sum("_target").alias("_sum"))
-        cells = materialize(cells.where("_rows > 0"))
+        return cls.fit_cells(materialize(rows.groupBy(*columns).agg(*cell_totals(target))), factors)
+
+    @classmethod
+    def fit_cells(cls, cells: DataFrame, factors: Sequence[Factor]) -> AdditiveModel:
+        """Like :meth:`fit`, for stored cells that have their :func:`cell_totals`."""
+        cells = cells.where("_rows > 0")
         model = cls(cells.agg(F.sum("_sum") / F.sum("_rows")).first()[0] or 0.0, ())
         unexplained = F.sum(F.col("_sum") - F.col("_rows") * F.col("_estimate"))
         for factor in factors:

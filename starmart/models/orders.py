@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.models.effects import AdditiveModel, Factor
+from starmart.models.effects import AdditiveModel, Factor, cell_totals
+from starmart.operators.lookup import HotKeys, Lookup
+from starmart.session import materialize
 from starmart.warehouse.star import StagedStar
 
 DELIVERY_FACTORS = (
@@ -27,14 +29,22 @@ LARGEST_BASKET_CLASS = 12
 
 def predicted_delivery_days(star: StagedStar) -> DataFrame:
     """Expected days from intake to delivery of every order placed in the held-out period."""
-    shown = ["order_number", "order_date_key", "store_code", "days_total"]
-    facts = star.facts(*shown, "order_date", "size_band", "category")
-    split = star.rules.holdout_from
-    day, days = F.col("order_date"), F.col("days_total")
-    target = F.when(days >= 0, F.log1p(days))
-    model = AdditiveModel.fit(facts.where(day < split), target, DELIVERY_FACTORS)
+    grain = [star.store_handle, "category"]
+    facts = star.facts(*grain, "order_number", "order_date_key", "order_date", "days_total")
+    is_later, days = F.col("order_date") >= star.rules.holdout_from, F.col("days_total")
+    target = F.when(~is_later & (days >= 0), F.log1p(days))
+    # Both fitting and predicting work on cells of name and category, so orders are joined once.
+    counted = facts.groupBy(*grain).agg(*cell_totals(target), F.count_if(is_later).alias("later"))
+    cells = materialize(star.with_store(counted, ["store_code", "size_band"]))
+    model = AdditiveModel.fit_cells(cells, DELIVERY_FACTORS)
+    cell = F.struct(*grain).alias("cell")
+    wanted = cells.where("later > 0").select("*", cell)
     predicted = F.greatest(F.expm1("log_days"), F.lit(0.0)).alias("predicted_days")
-    return model.estimate(facts.where(day >= split), "log_days").select(*shown, predicted)
+    predictions = model.estimate(wanted, "log_days").select("cell", "store_code", predicted)
+    orders = facts.where(is_later).select(cell, "order_number", "order_date_key", "days_total")
+    scored = Lookup(predictions, "cell").join(orders, hot=HotKeys(wanted, "cell", "later"))
+    shown = ("order_number", "order_date_key", "store_code", "days_total", "predicted_days")
+    return scored.select(*shown)
 
 
 def estimated_amounts(star: StagedStar) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,42 +12,43 @@ from starmart.operators.totals import allocate, sum_up
 from starmart.session import materialize
 from starmart.warehouse.star import StagedStar
 
-# Areas at this quantile of stores per household count as fully served.
+# Areas at this quantile of stores per unit of demand count as fully served.
 WELL_SERVED_QUANTILE = 0.9
 
 
 def area_potential(star: StagedStar) -> DataFrame:
     """Unmet demand per area, and a new store's revenue split into new and cannibalised.
 
-    An area's supply is the sum of its link weights, in store equivalents. Across areas, revenue
-    per household is fitted as a power of supply per household; the exponent is the ``elasticity``.
-    An area's potential is what that curve gives its households at the supply of well-served areas.
-    A new dedicated store adds one store equivalent's rise of the curve, up to the unmet demand,
+    An area's supply is the sum of its link weights, in store equivalents. Across areas, revenue is
+    fitted as a power of supply times a power of households. The exponents are reported as they come
+    out: ``fitted_elasticity`` with its ``standard_error``, and ``household_elasticity``. Planning
+    keeps both between 0 and 1, as ``elasticity`` shows, since a further store or household neither
+    destroys demand nor brings more than its proportion.
+
+    Unmet demand is the rise of that curve from an area's supply to that of well-served areas with
+    as much demand. A new dedicated store adds one store equivalent's rise, up to the unmet demand,
     and takes an equal share of the area; what exceeds the rise comes from the stores there now.
 
-    Stores were not placed at random, so these are planning figures and not a measured effect.
+    Stores were not placed at random, and orders without a known district are spread by the very
+    weights that measure supply, so these are planning figures and not a measured effect.
     Areas are ranked by net new revenue; those without households have no estimate.
     """
     areas = materialize(_revenue_and_supply(star))
     households = F.when(F.col("households") > 0, F.col("households"))
     supply, revenue = F.col("store_equivalents"), F.col("current_revenue")
-    density, intensity = F.log(supply / households), F.log(revenue / households)
-    fit = areas.agg(
-        F.regr_slope(intensity, density).alias("slope"),
-        F.regr_avgx(intensity, density).alias("density"),
-        F.regr_avgy(intensity, density).alias("intensity"),
-        F.exp(F.percentile_approx(density, WELL_SERVED_QUANTILE)).alias("well_served"),
-    ).first()
-    # A further store neither destroys demand nor brings more than its proportion.
-    elasticity = min(max(fit.slope or 0.0, 0.0), 1.0)
+    means, slopes, error = _least_squares(areas.select(*map(F.log, (supply, households, revenue))))
+    elasticity, demand_elasticity = (min(max(slope, 0.0), 1.0) for slope in slopes)
+    demand = F.exp((F.log(households) - means[1]) * demand_elasticity)
+    density = F.when(supply > 0, supply / demand)
+    well_served = areas.agg(F.percentile_approx(density, WELL_SERVED_QUANTILE)).first()[0]
 
     def curve(at_supply: Column) -> Column:
-        log_intensity = (F.log(at_supply / households) - fit.density) * elasticity + fit.intensity
-        return F.when(at_supply > 0, F.exp(log_intensity)).otherwise(0) * households
+        log_revenue = (F.log(at_supply) - means[0]) * elasticity + means[2]
+        return F.when(at_supply > 0, F.exp(log_revenue)).otherwise(0) * demand
 
-    shortfall = curve(F.greatest(supply, households * fit.well_served)) - revenue
+    shortfall = curve(F.greatest(supply, demand * well_served)) - curve(supply)
     unmet, net_new = F.col("unmet"), F.col("net_new")
-    areas = areas.withColumn("unmet", F.when(shortfall < 0, 0).otherwise(shortfall))
+    areas = areas.withColumn("unmet", shortfall)
     areas = areas.withColumn("net_new", F.least(curve(supply + 1) - curve(supply), unmet))
     new_store = F.greatest((revenue + net_new) / (supply + 1), net_new)
     amounts = {
@@ -62,11 +64,31 @@ def area_potential(star: StagedStar) -> DataFrame:
         "households",
         supply,
         F.lit(elasticity).alias("elasticity"),
+        F.lit(slopes[0]).alias("fitted_elasticity"),
+        F.lit(error).cast("double").alias("standard_error"),
+        F.lit(slopes[1]).alias("household_elasticity"),
         *(amount.cast(FIGURE).alias(name) for name, amount in amounts.items()),
     )
     return number_rows(estimates, [F.desc("net_new_revenue"), "area_code"], "rank_no")
 
 
+def _least_squares(rows: DataFrame) -> tuple[list[float], list[float], float | None]:
+    """Regress the third column on the others: all means, both slopes and the first's error."""
+    names = ["first", "second", "target"]
+    covariances = F.array(*(F.covar_pop(one, other) for one in names for other in names))
+    complete = rows.toDF(*names).dropna()
+    summary = complete.agg(F.count("*"), F.array(*map(F.avg, names)), covariances)
+    count, means, flat = summary.first()
+    if not count:
+        return [0.0] * 3, [0.0] * 2, None
+    moments = np.reshape(flat, (3, 3)).round(12)
+    inverse = np.linalg.pinv(moments[:2, :2])
+    slopes = inverse @ moments[:2, 2]
+    unexplained = max(moments[2, 2] - slopes @ moments[:2, 2], 0)
+    error = float(np.sqrt(unexplained * inverse[0, 0] / (count - 3))) if count > 3 else None
+    return means, slopes.tolist(), error
+
+
 def _revenue_and_supply(star: StagedStar) -> DataFrame:
     """Per area: revenue by delivery district where that is known, and by weight where it is not."""
     facts = star.located_facts("link_code", "net_amount")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import math
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.reports.stores import store_totals
 from starmart.session import materialize
 from starmart.warehouse.star import Star
 
-_STARTS = 10
+Centres = list[list[float]]
+
+_TOLERANCE = 1e-3
 
 
 def store_segments(star: Star, segments: int = 4) -> DataFrame:
@@ -40,18 +44,37 @@ def store_segments(star: Star, segments: int = 4) -> DataFrame:
     if possible < 2:
         return stores.withColumn("segment", F.lit(1))
 
-    points = points.withColumn("features", array_to_vector(F.col("point")))
-    model = _fit(points, possible)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-    segment = F.get(F.lit(numbers), "prediction").alias("segment")
-    return model.transform(points).select(*stores.columns, segment)
-
-
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """K-means run to convergence, started anew in the rare case that a segment ends up empty."""
-    for seed in range(_STARTS):
-        model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=300, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+    features = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=possible, seed=0, initSteps=3, maxIter=300, tol=_TOLERANCE).fit(features)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if sum(size > 0 for size in model.summary.clusterSizes) < possible:
+        centres = reseeded(points, centres, possible)
+    segment = _nearest(sorted(centres))["centre"] + 1
+    return points.select(*stores.columns, segment.alias("segment"))
+
+
+def reseeded(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Go on with k-means until it has settled with all ``segments`` occupied.
+
+    An empty segment starts anew at the point farthest from every centre. That lowers the sum of
+    squares, as every other step does, so the loop ends if there are enough distinct points.
+    """
+    while True:
+        by_centre = points.groupBy(_nearest(centres)["centre"].alias("centre"))
+        means = by_centre.agg(F.array(*(F.avg(F.get("point", n)) for n in range(len(centres[0])))))
+        before, centres = centres, [mean for _, mean in sorted(means.collect())]
+        if len(centres) < segments:
+            centres.append(points.agg(F.max_by("point", _nearest(centres)["distance"])).first()[0])
+        elif max(map(math.dist, before, centres)) < _TOLERANCE:
+            return before
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared ``distance`` from the column ``point`` to its nearest ``centre``."""
+
+    def offer(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(distance.alias("distance"), number.alias("centre"))
+
+    return F.array_min(F.transform(F.lit(centres), offer))

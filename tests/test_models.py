@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from starmart.models import jobs
+from starmart.models.stores import reseeded
 from tests.awkward_data import awkward_tables
 from tests.support import Crosscheck, link, order, rows_of, store, write_tables
 
@@ -128,6 +129,11 @@ def test_each_distinct_point_gets_its_own_segment_while_there_are_few(spark, tmp
     assert segments == [sorted(set(items)).index(sold) + 1 for sold in items]
 
 
+def test_an_empty_segment_is_seeded_anew(spark):
+    points = spark.sql("SELECT array(double(x)) AS point FROM VALUES 0, 1, 10, 11, 30 AS t(x)")
+    assert sorted(reseeded(points, [[5.0], [900.0], [901.0]], 3)) == [[0.5], [10.5], [30.0]]
+
+
 def test_the_discount_effect_is_recovered_despite_selection(spark, tmp_path):
     chance, orders = random.Random(6), []
     for _ in range(3000):
@@ -137,8 +143,14 @@ def test_the_discount_effect_is_recovered_despite_selection(spark, tmp_path):
         amounts = {"gross_amount": str(gross), "net_amount": f"{net:.2f}"}
         orders.append(order(discounted="S" if is_discounted else "N", **amounts))
     unusable = [order(discounted="?", gross_amount="9"), order(discounted="S", gross_amount="-")]
-    result = jobs.discount_causal_effect(spark, write_tables(tmp_path, stg_order=orders + unusable))
-    network = result.where("channel = 'REDE'").first()
+    misread = [
+        order(discounted="S", gross_amount="2340", net_amount="2.328"),
+        order(discounted="N", gross_amount="2.340", net_amount="2340"),
+        order(discounted="S", gross_amount="590", discount_amount="12", net_amount="178"),
+    ]
+    data_dir = write_tables(tmp_path, stg_order=orders + unusable + misread * 5)
+    network = jobs.discount_causal_effect(spark, data_dir).where("channel = 'REDE'").first()
+    assert network.inconsistent_orders == 15
     assert network.discounted_orders + network.undiscounted_orders == 3000
     assert network.naive_difference > 150
     assert -12.5 < network.effect_low < -12 < network.effect_high < -11.5
@@ -172,3 +184,20 @@ def test_area_potential_follows_a_planted_saturation_curve(spark, tmp_path):
         }
         found = {name: float(areas[code][name]) for name in expected}
         assert found == pytest.approx(expected, abs=0.01)
+
+
+def test_revenue_that_ignores_supply_shows_no_effect_however_households_vary(spark, tmp_path):
+    chance, codes = random.Random(7), [f"S{n}" for n in range(400)]
+    data_dir = write_tables(
+        tmp_path,
+        stg_store=[store(code, code) for code in codes],
+        stg_store_area=[
+            link(code, code, f"{chance.uniform(0.1, 1):.2f}", str(int(10 ** chance.uniform(2, 5))))
+            for code in codes
+        ],
+        district_areas=[{"district": code, "area_code": code} for code in codes],
+        stg_order=[order(district=c, net_amount=str(chance.randrange(500, 1500))) for c in codes],
+    )
+    areas = jobs.estimate_area_potential(spark, data_dir).toPandas()
+    assert abs(areas.fitted_elasticity[0]) < 2 * areas.standard_error[0] < 0.1
+    assert areas.unmet_demand.sum() < areas.current_revenue.sum() / 20
