@@ -79,7 +79,7 @@ class _Search:
         return self.best
 
     def _is_promising(self) -> bool:
-        """Whether to go deeper. Each time the bins left halve, best fit tries to finish the path."""
+        """Whether to go deeper. Whenever the bins left halve, best fit finishes the path."""
         bins_left = len(self.best) - 1 - len(self.path)
         if self.sizes and bins_left & (bins_left - 1):
             return True
@@ -118,7 +118,7 @@ class _Search:
                 yield from self._subsets(total, count, total)
 
     def _subsets(self, total: int, count: int, limit: int) -> Iterator[Bin]:
-        """Sets of ``count`` items up to ``limit``. Even ones come first, to spare the small items."""
+        """Sets of ``count`` items up to ``limit``. Even ones come first, to spare small items."""
         self.steps -= 1
         if count == 0 or not self.sizes:
             yield from [[]] if total == count == 0 else []

@@ -46,7 +46,7 @@ class MerkleTrees:
         cls, replicas: Mapping[str, DataFrame], range_bytes: int = RANGE_BYTES, fanout: int = FANOUT
     ) -> MerkleTrees:
         """Hash each named replica, given as by ``warc.read_records``, in one pass."""
-        numbered = (rows.withColumn("replica", F.lit(n)) for n, rows in enumerate(replicas.values()))
+        numbered = (r.withColumn("replica", F.lit(n)) for n, r in enumerate(replicas.values()))
         records = index_records(reduce(DataFrame.unionByName, numbered), ["replica"])
         levels = [materialize_as_table(records.withColumnRenamed("offset", "position"))]
         widths = [range_bytes]
@@ -126,12 +126,11 @@ def _parent_position(width: int) -> Column:
 def _parents(children: DataFrame, width: int) -> DataFrame:
     """Each parent hashes the positions, lengths and digests of its children, in order."""
     ordered = F.sort_array(F.collect_list(F.struct("position", "length", "digest")))
+    digest = F.unhex(F.sha2(F.to_json(ordered), 256))
     return (
         children.groupBy("replica", "file", _parent_position(width).alias("parent"))
-        .agg(F.sum("length").alias("length"), F.to_json(ordered).alias("children"))
-        .selectExpr(
-            "replica", "file", "parent AS position", "length", "unhex(sha2(children, 256)) AS digest"
-        )
+        .agg(F.sum("length").alias("length"), digest.alias("digest"))
+        .withColumnRenamed("parent", "position")
     )
 
 

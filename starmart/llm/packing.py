@@ -50,7 +50,8 @@ def cut_into_pieces(
                 owners += [row] * len(own)
                 pieces += own
             columns = map(pa.array, zip(*pieces, strict=True), _PIECE_TYPES.values())
-            yield pa.record_batch([part["doc_id"].take(owners), *columns], ["doc_id", *_PIECE_TYPES])
+            doc_ids = part["doc_id"].take(owners)
+            yield pa.record_batch([doc_ids, *columns], ["doc_id", *_PIECE_TYPES])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     text = F.make_valid_utf8(as_text("text")).cast("binary").alias("text")
@@ -84,7 +85,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     places = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), *places)
+    gathered = packed.groupBy("sequence_id").agg(pieces)
+    return gathered.select("sequence_id", ids.alias("ids"), *places)
 
 
 def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,8 @@ def build_index(vectors: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
 
     Rows are dealt to shards in turn, so neither copies nor clusters can make a shard large.
     """
-    rows = materialize_as_table(_usable(vectors).withColumn("turn", F.monotonically_increasing_id()))
+    numbered = _usable(vectors).withColumn("turn", F.monotonically_increasing_id())
+    rows = materialize_as_table(numbered)
     shards = max(math.ceil(rows.count() / shard_size), 1)
     sharded = rows.select((F.col("turn") % shards).alias("shard"), "id", "vector")
     return _spread(sharded, "shard").groupBy("shard").applyInArrow(_pages_of_shard, _PAGE_SCHEMA)

@@ -71,7 +71,8 @@ def secret_spans(text: ColumnOrName, false_discovery_rate: float = FALSE_DISCOVE
         fixed = {"rank": rank, "kind": kind, "is_base": kind != RANDOM}
         labels = [F.lit(value).alias(name) for name, value in fixed.items()]
         return F.transform(
-            found[kind], lambda m: F.struct(m["start"].alias("start"), *labels, m["end"].alias("end"))
+            found[kind],
+            lambda span: F.struct(span["start"].alias("start"), *labels, span["end"].alias("end")),
         )
 
     ordered = F.sort_array(F.concat(*(spans(rank, kind) for rank, kind in enumerate(found))))
