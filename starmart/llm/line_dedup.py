@@ -6,8 +6,8 @@ threshold, whether or not that line stays itself. Earlier means a smaller ``doc_
 a higher place in the same document.
 
 Three steps keep the work about linear although one line may fill a third of the corpus. Equal sets
-are reduced to their first. Each set left is compared with the first set that shares a short run of
-its tokens, which settles nearly all of a large family. The exact join then decides the rest.
+are reduced to their first. Each set left is compared with a few leaders, which settles nearly all of
+a large family. The exact join then decides the rest. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 from starmart.llm.corpus import boxed, document_key, unboxed
-from starmart.llm.set_join import Jaccard, rarity_ranks, with_codes
+from starmart.llm.set_join import Jaccard, PrefixIndex, rarity_ranks, with_codes
 from starmart.llm.spans import let
 from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.ranking import first_per_key
@@ -25,9 +25,6 @@ from starmart.session import materialize_as_table
 
 THRESHOLD = 0.8
 
-_ANCHOR_TOKENS = 3
-_HAS_WORD = r"[^ \t\r\n]"
-
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` with all their columns, and ``text`` without its repeated lines.
@@ -36,7 +33,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) ->
     all its words goes. Rows equal in id and text are one document and keep the same lines.
     """
     rows = _with_kept_lines(documents, threshold)
-    survivors = rows.where(F.isnotnull("kept") | ~F.col("text").rlike(_HAS_WORD).eqNullSafe(True))
+    survivors = rows.where(F.isnotnull("kept") | ~_has_words(F.col("text")).eqNullSafe(True))
     return unboxed(survivors.withColumn("text", F.array_join(_lines_left(), "\n")), documents)
 
 
@@ -63,14 +60,14 @@ def first_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     sets = _distinct_sets(texts, jaccard)
     hot_documents = HotKeys(texts, "doc")
 
-    def later_of_matches(pairs: DataFrame) -> DataFrame:
-        return _verify(materialize_as_table(pairs), sets, texts, hot_documents, jaccard)
+    def later_of_matches(pairs: DataFrame) -> Lookup:
+        later = _verify(materialize_as_table(pairs), sets, texts, hot_documents, jaccard)
+        return Lookup(later.distinct().withColumn("is_settled", F.lit(True)), "set_id")
 
-    settled = later_of_matches(_pairs_with_leaders(sets, jaccard))
-    marked = Lookup(settled.withColumn("is_settled", F.lit(True)), "set_id").join(sets)
-    marked = marked.fillna({"is_settled": False}).withColumn("order", F.col("doc.doc_id"))
-    matched = Lookup(later_of_matches(jaccard.candidates(marked)), "set_id")
-    return matched.join(marked.where("NOT is_settled"), "anti").select("doc", "line_no")
+    index = PrefixIndex(sets.withColumn("order", F.col("doc.doc_id")), jaccard)
+    settled = later_of_matches(index.pairs_with_leaders())
+    matched = later_of_matches(index.candidates(settled))
+    return matched.join(settled.join(sets, "anti"), "anti").select("doc", "line_no")
 
 
 def _words(text: ColumnOrName, separators: str = "\t\r") -> Column:
@@ -79,41 +76,21 @@ def _words(text: ColumnOrName, separators: str = "\t\r") -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def _has_words(text: Column) -> Column:
+    return text.rlike(r"[^ \t\r\n]")
+
+
 def _distinct_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The place and the summary of the first line with each set of words. No text is stored."""
     ranks = rarity_ranks(texts.select(F.explode(_words("text", "\t\r\n"))))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    coded = with_codes(lines.where(F.col("line").rlike(_HAS_WORD)), _words("line"), ranks)
-    codes, size = F.col("codes"), F.size("codes")
-    starts = jaccard.prefix_length(size), F.shiftright(size, 1) + 1
-    anchors = F.array(*(F.hash(F.slice(codes, start, _ANCHOR_TOKENS)) for start in starts))
-    summaries = coded.select(
-        "doc",
-        "line_no",
-        F.xxhash64(codes).alias("set_hash"),
-        anchors.alias("anchors"),
-        *jaccard.summary(codes),
-    )
+    coded = with_codes(lines.where(_has_words(F.col("line"))), _words("line"), ranks)
+    set_hash = F.xxhash64("codes").alias("set_hash")
+    summaries = coded.select("doc", "line_no", set_hash, *jaccard.summary(F.col("codes")))
     firsts = first_per_key(summaries, ["set_hash", "bitmap"], ["doc", "line_no"]).drop("set_hash")
     return materialize_as_table(firsts.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _pairs_with_leaders(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Each set with the first set that has one of its anchors, if the two may be similar."""
-    own = F.struct("doc.doc_id", "line_no", "set_id", "size", "bitmap").alias("own")
-    anchored = sets.select(F.explode("anchors").alias("anchor"), own)
-    shared = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
-    members = materialize_as_table(Lookup(shared, "anchor").join(anchored, "semi"))
-    leaders = Lookup(members.groupBy("anchor").agg(F.min("own").alias("leader")), "anchor")
-    return (
-        leaders.join(members, "inner")
-        .where(jaccard.may_hold(F.col("leader"), F.col("own")))
-        .selectExpr("leader.set_id AS one", "own.set_id AS other")
-        .where("one != other")
-        .distinct()
-    )
-
-
 def _verify(
     pairs: DataFrame, sets: DataFrame, texts: DataFrame, hot: HotKeys, jaccard: Jaccard
 ) -> DataFrame:
@@ -151,7 +128,7 @@ def _lines_left() -> Column:
     """The lines of ``text`` that are ``kept`` or have no words, in order."""
 
     def select(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line, number: F.when(~line.rlike(_HAS_WORD), number))
+        blank = F.transform(lines, lambda line, number: F.when(~_has_words(line), number))
         numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(blank))
         return F.transform(F.sort_array(numbers), lambda number: lines[number])
 

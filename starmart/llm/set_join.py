@@ -7,30 +7,40 @@ through; the pairs that they propose are still to be verified. All is Spark's ow
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.spans import let
+from starmart.operators.lookup import HotKeys, Lookup
+from starmart.operators.ranking import first_per_key
 from starmart.session import materialize_as_table, shuffle_partitions
 
 # Tokens are counted in so many hash buckets. Sharing one only makes a token seem less rare.
 RARITY_BUCKETS = 1 << 20
 
-# A prefix token of more sets than this is split over several tasks. Only the MAX_CROWDED largest
-# are, which bounds their list; any other has less than 1 / MAX_CROWDED of all entries.
+# More sets than this with the same few tokens at the end of their prefix belong to a family.
+FAMILY_SIZE = 4
+LEADERS_PER_SET = 3
+_ANCHOR_TOKENS = 3
+
+# A prefix token of more sets than this is split over several tasks.
 CROWD_SIZE = 1024
-MAX_CROWDED = 100_000
 
 # A bitmap says little about a large set. Its prefix gets one more token for every so many, up to
 # the maximum, and a match must then share that many more.
-_TOKENS_PER_EXTRA = 64
+_TOKENS_PER_EXTRA = 96
 _MAX_EXTRA = 3
 
 _RANK_SHIFT = 56
 _BUCKETS_PER_BLOCK = 1 << 12
+_ENTRY = ("set_id", "order", "is_settled", "size", "position", "bitmap")
+
+Fields = Mapping[str, Column]
 
 
 def rarity_ranks(tokens: DataFrame) -> Column:
@@ -70,13 +80,13 @@ def with_codes(rows: DataFrame, tokens: Column, ranks: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Jaccard:
-    """The filters for a least Jaccard similarity, in exact integer arithmetic."""
+    """The bounds that follow from a least Jaccard similarity, in exact integer arithmetic."""
 
     least: Fraction
 
     @classmethod
     def at_least(cls, threshold: float) -> Jaccard:
-        """The filters for a ``threshold`` above 0 and up to 1."""
+        """The bounds for a ``threshold`` above 0 and up to 1."""
         if not 0 < threshold <= 1:
             raise ValueError(f"A similarity threshold lies above 0 and up to 1, not {threshold}.")
         return cls(Fraction(threshold).limit_denominator(10_000))
@@ -86,16 +96,20 @@ class Jaccard:
         return self._suffices(F.size(F.array_intersect(one, other)), F.size(one), F.size(other))
 
     def summary(self, codes: Column) -> list[Column]:
-        """``size``, ``bitmap`` and ``prefix``: all that the filters need of a set."""
-        size = F.size(codes)
-        bitmap = F.aggregate(
-            codes,
-            F.lit(0).cast("bigint"),
-            lambda bits, code: bits.bitwiseXOR(_bit(code.bitwiseAND(63).cast("int"))),
-        )
-        first = F.slice(codes, 1, self.prefix_length(size))
-        prefix = F.transform(first, lambda code: F.hash(code))
-        return [size.alias("size"), bitmap.alias("bitmap"), prefix.alias("prefix")]
+        """All that the filters need of a set. ``top_rank`` is that of its last prefix token."""
+
+        def toggle(bits: Column, code: Column) -> Column:
+            place = code.bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+        length = self.prefix_length(F.size(codes))
+        return [
+            F.size(codes).alias("size"),
+            F.aggregate(codes, F.lit(0).cast("bigint"), toggle).alias("bitmap"),
+            F.transform(F.slice(codes, 1, length), lambda code: F.hash(code)).alias("prefix"),
+            F.hash(F.slice(codes, length, _ANCHOR_TOKENS)).alias("anchor"),
+            F.shiftright(F.array_max(F.slice(codes, 1, length)), _RANK_SHIFT).alias("top_rank"),
+        ]
 
     def prefix_length(self, size: Column, against_larger: bool = False) -> Column:
         """How many tokens of a set must be looked at; fewer, if the other set is no smaller."""
@@ -103,87 +117,124 @@ class Jaccard:
         spare = size.cast("bigint") * (share.denominator - share.numerator) / share.denominator
         return F.floor(spare).cast("int") + 1 + _extra(size)
 
-    def may_hold(self, one: Column, other: Column) -> Column:
-        """The length filter and the bitmap filter, on two structs with ``size`` and ``bitmap``.
+    def shared_in_prefixes(self, smaller_size: Column) -> Column:
+        """How many tokens the prefixes of two similar sets have in common at least."""
+        overlap = smaller_size.cast("bigint") * self.least.numerator / self.least.denominator
+        return F.least(1 + _extra(smaller_size), F.ceil(overlap))
+
+    def may_hold(self, one: Fields, other: Fields) -> Column:
+        """The length filter and the bitmap filter, on the ``size`` and ``bitmap`` of two sets.
 
         Each bit in which the bitmaps differ proves a token that only one of the sets has.
         """
         sizes = one["size"], other["size"]
-        unshared = F.bit_count(one["bitmap"].bitwiseXOR(other["bitmap"]))
-        by_bitmap = F.shiftright(sizes[0] + sizes[1] - unshared, 1)
-        return self._suffices(F.least(*sizes), *sizes) & self._suffices(by_bitmap, *sizes)
+        by_bitmap = F.shiftright(sizes[0] + sizes[1] - _bits_apart(one, other), 1)
+        return self._suffices(by_bitmap, *sizes) & self._suffices(F.least(*sizes), *sizes)
 
-    def candidates(self, sets: DataFrame) -> DataFrame:
-        """The pairs of ``set_id`` that pass all filters, as ``one`` and ``other``.
+    def in_position(self, small: Fields, large: Fields) -> Column:
+        """The positional filter: whether enough tokens follow the ``position`` of a shared one."""
+        tokens_left = F.least(*(each["size"] - each["position"] for each in (small, large)))
+        return self._suffices(tokens_left + _extra(small["size"]), small["size"], large["size"])
 
-        Besides a :meth:`summary`, ``sets`` have an ``order`` and tell whether each ``is_settled``,
-        that is, already known to match an earlier one. No pair is proposed whose later set is
-        settled, so a large family of similar sets does not yield all its pairs.
+    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        above, below = (F.lit(n).cast("bigint") for n in self.least.as_integer_ratio())
+        return overlap * (above + below) >= (size + other_size) * above
+
+
+class PrefixIndex:
+    """Proposes pairs, as ``one`` and ``other``, among which a set finds an earlier match if any.
+
+    The stored ``sets`` have a ``set_id``, a :meth:`Jaccard.summary`, and an ``order`` that is never
+    greater for an earlier set.
+    """
+
+    def __init__(self, sets: DataFrame, jaccard: Jaccard) -> None:
+        self._sets, self._jaccard = sets, jaccard
+        may_crowd = F.col("top_rank") >= math.floor(2 * math.log2(CROWD_SIZE))
+        counted = _entries(sets.where(may_crowd)).groupBy("token").count()
+        self._crowded = materialize_as_table(counted.where(F.col("count") > CROWD_SIZE))
+        self._hot = HotKeys(self._crowded, "token", "count", spread_by=["set_id"])
+
+    def pairs_with_leaders(self) -> DataFrame:
+        """A few likely matches for each set, which settle nearly all of a large family.
+
+        A token's leader is an early member of a family in which it has the fewest rarer tokens
+        before it. That is one of the least altered variants, and so close to most others.
         """
-        entries = _with_lanes(sets.select("*", F.posexplode("prefix").alias("position", "token")))
-        size, lanes, is_settled = F.col("size"), F.col("lanes"), F.col("is_settled")
+        anchors = self._sets.groupBy("anchor").count().where(F.col("count") > FAMILY_SIZE)
+        members = Lookup(anchors.drop("count"), "anchor").join(self._sets, "semi")
+        # The jitter lets different tokens choose different early sets.
+        jittered = F.col("order").cast("double") * (1 + F.pmod(F.hash("token", "set_id"), F.lit(64)))
+        firsts = first_per_key(_entries(members), ["token"], ["position", jittered, "set_id"])
+        leaders, leader = _prefixed(firsts, "leader", ("set_id", "size", "bitmap"))
+        entries = Lookup(leaders, "token").join(_entries(self._sets), "inner", self._hot)
+        own = {field: F.col(field) for field in leader}
+        closest = F.row_number().over(Window.partitionBy("other").orderBy("apart", "one"))
+        return (
+            entries.where(self._jaccard.may_hold(leader, own) & (leader["set_id"] != own["set_id"]))
+            .select(leader["set_id"], own["set_id"], _bits_apart(leader, own))
+            .toDF("one", "other", "apart")
+            .distinct()
+            .withColumn("place", closest)
+            .where(F.col("place") <= LEADERS_PER_SET)
+            .select("one", "other")
+        )
+
+    def candidates(self, settled: Lookup) -> DataFrame:
+        """All pairs that pass the filters, but for those whose later set is already ``settled``."""
+        marked = settled.join(self._sets).fillna({"is_settled": False})
+        most = shuffle_partitions(marked.sparkSession)
+        needed = f"int(least(count div {CROWD_SIZE}, {most})) AS lanes"
+        spread = Lookup(self._crowded.selectExpr("token", needed), "token", stored=True)
+        entries = spread.join(_entries(marked), hot=self._hot)
+
         # Settled sets probe a crowded token in negative lanes, where only unsettled ones wait.
+        lanes, is_settled = F.col("lanes"), F.col("is_settled")
         own_lane = F.pmod(F.hash("set_id"), lanes) - F.when(is_settled, lanes).otherwise(0)
-        all_lanes = F.sequence(F.when(is_settled, 0).otherwise(-lanes), lanes - 1)
-        probes = entries.withColumn("lane", own_lane)
-        index = entries.where(F.col("position") < self.prefix_length(size, against_larger=True))
-        index = index.withColumn("lane", F.explode_outer(all_lanes))
-
-        def side(rows: DataFrame, name: str) -> tuple[DataFrame, dict[str, Column]]:
-            fields = ("set_id", "order", "is_settled", "size", "position", "bitmap")
-            key = F.when(F.isnull("lane"), F.col("token")).otherwise(F.hash("token", "lane"))
-            renamed = (F.col(field).alias(f"{name}_{field}") for field in fields)
-            columns = {field: F.col(f"{name}_{field}") for field in fields}
-            return rows.select(key.alias("key"), *renamed), columns
-
-        (probes, large), (index, small) = side(probes, "large"), side(index, "small")
+        all_lanes = F.explode_outer(F.sequence(F.when(is_settled, 0).otherwise(-lanes), lanes - 1))
+        is_indexed = F.col("position") < self._jaccard.prefix_length(F.col("size"), True)
+        probes, large = _prefixed(_in_lanes(entries, own_lane), "large", _ENTRY)
+        index, small = _prefixed(_in_lanes(entries.where(is_indexed), all_lanes), "small", _ENTRY)
+
         is_smaller = (small["size"] < large["size"]) | (
             (small["size"] == large["size"]) & (small["set_id"] < large["set_id"])
         )
-        tokens_left = F.least(*(each["size"] - each["position"] for each in (small, large)))
-        in_position = self._suffices(tokens_left + _extra(small["size"]), small["size"], large["size"])
         is_known = (
             (small["is_settled"] & large["is_settled"])
             | (small["is_settled"] & (small["order"] > large["order"]))
             | (large["is_settled"] & (large["order"] > small["order"]))
         )
-        is_wanted = ~is_known.eqNullSafe(True)
+        may_match = self._jaccard.may_hold(small, large) & self._jaccard.in_position(small, large)
         pair = small["set_id"].alias("one"), large["set_id"].alias("other")
         return (
-            probes.join(index.hint("merge"), "key")
-            .where(is_smaller & self.may_hold(small, large) & in_position & is_wanted)
-            .groupBy(*pair, self._shared_in_prefixes(small["size"]).alias("needed"))
+            probes.join(index.hint("merge"), "token")
+            .where(may_match & is_smaller & ~is_known.eqNullSafe(True))
+            .groupBy(*pair, self._jaccard.shared_in_prefixes(small["size"]).alias("needed"))
             .count()
             .where("count >= needed")
             .select("one", "other")
         )
 
-    def _shared_in_prefixes(self, size: Column) -> Column:
-        overlap = F.ceil(size.cast("bigint") * self.least.numerator / self.least.denominator)
-        return F.least(1 + _extra(size), overlap)
-
-    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        above, below = (F.lit(n).cast("bigint") for n in self.least.as_integer_ratio())
-        return overlap * (above + below) >= (size + other_size) * above
-
 
 def _extra(size: Column) -> Column:
     return F.least(F.floor(size / _TOKENS_PER_EXTRA).cast("int"), F.lit(_MAX_EXTRA))
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+def _bits_apart(one: Fields, other: Fields) -> Column:
+    return F.bit_count(one["bitmap"].bitwiseXOR(other["bitmap"]))
 
 
-def _with_lanes(entries: DataFrame) -> DataFrame:
-    """Add the number of ``lanes`` over which a crowded token is spread; null for the others."""
-    most = shuffle_partitions(entries.sparkSession)
-    crowded = materialize_as_table(
-        entries.groupBy("token")
-        .count()
-        .where(F.col("count") > CROWD_SIZE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_CROWDED)
-        .select("token", F.expr(f"int(least(ceil(count / {CROWD_SIZE}), {most})) AS lanes"))
-    )
-    return entries.join(F.broadcast(crowded), "token", "left")
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+
+
+def _in_lanes(entries: DataFrame, lane: Column) -> DataFrame:
+    """Entries whose ``token``, if it is crowded, stands for one of its lanes."""
+    token = F.when(F.isnull("lane"), F.col("token")).otherwise(F.hash("token", "lane"))
+    return entries.withColumn("lane", lane).withColumn("token", token)
+
+
+def _prefixed(rows: DataFrame, side: str, fields: tuple[str, ...]) -> tuple[DataFrame, Fields]:
+    """``token`` and ``fields`` under names of their own, and those columns by field."""
+    renamed = rows.select("token", *(F.col(field).alias(f"{side}_{field}") for field in fields))
+    return renamed, {field: F.col(f"{side}_{field}") for field in fields}
