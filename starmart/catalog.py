@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,18 @@ from starmart.reports import jobs as reports
 from starmart.streaming import jobs as streaming
 from starmart.warehouse import jobs as warehouse
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (plans, warehouse, reports, quality, streaming, models)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__
-    if not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The jobs that these modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and "data_dir" in inspect.signature(member).parameters
+    }
+
+
+JOBS = jobs_of(plans, warehouse, reports, quality, streaming, models)

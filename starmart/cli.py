@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from starmart.catalog import JOBS
+from starmart.catalog import JOBS, Jobs
 from starmart.session import create_session
 
 # Optional arguments of jobs, offered wherever a job takes them.
@@ -19,14 +19,14 @@ _JOB_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job named in ``arguments``, then print or save its result."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = create_session(f"starmart {options.job}")
     extras = {name: getattr(options, name) for name in _JOB_OPTIONS if name in options}
-    result = JOBS[options.job](spark, options.data_dir, **extras)
+    result = jobs[options.job](spark, options.data_dir, **extras)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -35,10 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         sys.exit(f"{options.job} has rows where {options.fail_if}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description="Retail warehouse jobs on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starmart", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")

@@ -129,11 +129,14 @@ class Table:
                     (pending / f"{_PROGRESS}{'.'.join(map(str, progress))}").touch()
 
     def recover(self) -> None:
-        """Complete a change that was interrupted. Writers call this before they read."""
+        """Take the table over, completing any interrupted change. Writers call this first."""
         for pending in self._folder.parent.children(self._pending_prefix):
             if (pending / _READY).exists():
                 _log.warning("Completing an interrupted change of %s from %s", self.path, pending)
                 self._move_in(pending)
+        for marker in self._folder.children(_OWNER):
+            if marker.name != self._own_marker:
+                marker.rename(self._folder / f"_earlier{marker.name}")
 
     @contextmanager
     def _change(self, rows: DataFrame, replaced: Collection[str]) -> Iterator[StoragePath]:
@@ -152,9 +155,6 @@ class Table:
 
     def _move_in(self, pending: StoragePath) -> None:
         """Apply a change that is written in full. Each step can be repeated after a stop."""
-        for marker in self._folder.children(_OWNER):
-            if marker.name != self._own_marker:
-                marker.rename(self._folder / f"_earlier{marker.name}")
         for marker in pending.children(_REPLACES):
             part = unquote(marker.name.removeprefix(_REPLACES))
             if (pending / "rows" / part).exists():
