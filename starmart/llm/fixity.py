@@ -83,26 +83,24 @@ class MerkleTrees:
         missing. Sound replicas, and archives without records, give no rows.
         """
         faults = materialize_as_table(_outvoted(self.suspect_leaves(), len(self.names)))
-        displaced = ["replica", "file", "digest"]
 
-        def digests(side: str) -> DataFrame:
-            held = faults.where(F.isnotnull(side)).select("replica", "file", f"{side}.digest")
-            return held.distinct().withColumn("is_displaced", F.lit(True))
-
-        def records(side: str) -> DataFrame:
-            return faults.where(F.isnotnull(side)).select("*", f"{side}.*")
-
-        found = records("found").join(digests("expected"), displaced, "left")
-        lost = records("expected").join(digests("found"), displaced, "anti")
-        place = ["replica", "file", "position"]
-        verdicts = [(F.col("is_displaced"), MOVED), (F.count("*").over(_at(place)) > 1, ALTERED)]
-        is_replaced = F.count_if(F.col("is_found") & F.isnull("is_displaced")).over(_at(place)) > 0
-        finding = F.when(F.col("is_found"), first_match(verdicts, UNEXPECTED))
+        def records(side: str, other: str) -> DataFrame:
+            """One side's records, and whether the other side has each at some offset."""
+            same = ["replica", "file", "digest"]
+            others = faults.select("replica", "file", f"{other}.digest").dropna().distinct()
+            own = faults.dropna(subset=side).select("*", f"{side}.*", F.lit(side).alias("side"))
+            return own.join(others.withColumn("is_elsewhere", F.lit(True)), same, "left")
+
+        lost = records("expected", "found").where("is_elsewhere IS NULL")
+        at_offset = Window.partitionBy("replica", "file", "position")
+        is_exchange = F.count_if(F.isnull("is_elsewhere")).over(at_offset) == 2
+        is_lost = F.col("side") == "expected"
+        verdicts = [(F.col("is_elsewhere"), MOVED), (is_exchange, ALTERED), (is_lost, MISSING)]
         return (
-            found.withColumn("is_found", F.lit(True))
-            .unionByName(lost.withColumn("is_found", F.lit(False)), allowMissingColumns=True)
-            .withColumn("finding", finding.when(~is_replaced, MISSING))
-            .where(F.isnotnull("finding"))
+            records("found", "expected")
+            .unionByName(lost)
+            .withColumn("finding", first_match(verdicts, UNEXPECTED))
+            .where(~is_lost | (F.col("finding") == MISSING))
             .withColumnRenamed("position", "offset")
             .select(self._replica_name(), "file", "offset", "length", "uri", "finding")
         )
@@ -111,10 +109,6 @@ class MerkleTrees:
         return F.get(F.lit(list(self.names)), "replica").alias("replica")
 
 
-def _at(place: Sequence[str]) -> Window:
-    return Window.partitionBy(*place)
-
-
 def _node(position: Column) -> Column:
     return F.struct("file", position.alias("position")).alias("node")
 

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from starmart.llm import packing, personal_data, search, secret_scan
 from starmart.llm.corpus import read_table
 from starmart.llm.decontamination import contamination
+from starmart.llm.fixity import MerkleTrees
 from starmart.llm.line_dedup import deduplicated_lines
 from starmart.llm.quality import fit_quality, quality_score
 from starmart.llm.simhash import near_duplicate_groups
 from starmart.llm.spans import listing, total
 from starmart.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, toxicity_score
 from starmart.llm.training import in_fold
+from starmart.llm.warc import read_records
 from starmart.session import materialize_as_table
+from starmart.sources.paths import StoragePath
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -62,6 +65,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def audit_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate damage in a web archive, of which each folder in ``data_dir`` is one replica."""
+    folders = sorted(StoragePath(spark, data_dir).children(), key=str)
+    replicas = {folder.name: read_records(spark, str(folder)) for folder in folders}
+    return MerkleTrees.of(replicas).findings()
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a quarter of the labels held out."""
     documents = read_table(spark, data_dir, "documents")

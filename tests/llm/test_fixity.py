@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm.fixity import MerkleTrees
+from starmart.llm.jobs import audit_replicas
 from starmart.llm.warc import index_records, read_records, write_archive
 from tests.llm.support import frame, prose
 from tests.support import in_order, rows_of
@@ -85,6 +86,7 @@ def test_a_majority_names_the_rotten_record_from_its_branch_alone(session, files
     offset, length, uri, _ = list(parsed(files[FIRST]))[77]
     rotten = {**files, FIRST: flipped(files[FIRST], offset + length - 20)}
     forest = trees(session, tmp_path, a=rotten, b=files, c=files)
+    assert rows_of(audit_replicas(session, str(tmp_path))) == rows_of(forest.findings())
     assert rows_of(forest.findings()) == [("a", FIRST, offset, length, uri, "altered")]
     assert forest.suspect_leaves().count() < 3 * 8
     assert forest.roots().select("file", "root").distinct().count() == 3
