@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.cli import main
 from starmart.llm.corpus import read_table
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.jobs import packing_layout, toxicity_model
@@ -63,3 +64,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
