@@ -1,13 +1,13 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines end at a line feed, and are compared as sets of words: runs of anything but spaces, tabs and
-carriage returns, as written. A line goes if its Jaccard similarity with any earlier line reaches the
-threshold, whether or not that line stays itself. Earlier means a smaller ``doc_id``, null first, or
-a higher place in the same document.
+carriage returns, as written. A line goes if its Jaccard similarity with any earlier line reaches
+the threshold, whether or not that line stays itself. Earlier means a smaller ``doc_id``, null
+first, or a higher place in the same document.
 
 Three steps keep the work about linear although one line may fill a third of the corpus. Equal sets
-are reduced to their first. Each set left is compared with a few leaders, which settles nearly all of
-a large family. The exact join then decides the rest. Words are told apart by 64-bit hashes.
+are reduced to their first. Each set left is compared with a few leaders, which settles nearly all
+of a large family. The exact join then decides the rest. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import ColumnOrName
 from starmart.llm.corpus import boxed, document_key, unboxed
 from starmart.llm.set_join import Jaccard, PrefixIndex, rarity_ranks, with_codes
 from starmart.llm.spans import let
@@ -34,7 +33,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) ->
     """
     rows = _with_kept_lines(documents, threshold)
     survivors = rows.where(F.isnotnull("kept") | ~_has_words(F.col("text")).eqNullSafe(True))
-    return unboxed(survivors.withColumn("text", F.array_join(_lines_left(), "\n")), documents)
+    return unboxed(survivors.withColumn("text", F.array_join("left", "\n")), documents)
 
 
 def deduplicated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -43,12 +42,11 @@ def deduplicated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> Da
     A null text stays null and has no lines. See :func:`remove_repeated_lines` for the other cases.
     """
     rows = _with_kept_lines(documents.select("doc_id", "text"), threshold)
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    split = rows.select("doc.doc_id", (breaks + 1).alias("n_lines"), _lines_left().alias("left"))
-    return split.select(
-        "doc_id",
-        F.zeroifnull("n_lines").cast("bigint").alias("n_lines"),
-        F.zeroifnull(F.col("n_lines") - F.array_size("left")).cast("bigint").alias("n_removed"),
+    lines, left = (F.zeroifnull(F.array_size(name)).cast("bigint") for name in ("lines", "left"))
+    return rows.select(
+        "doc.doc_id",
+        lines.alias("n_lines"),
+        (lines - left).alias("n_removed"),
         F.array_join("left", "\n").alias("text"),
     )
 
@@ -70,21 +68,25 @@ def first_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return matched.join(settled.join(sets, "anti"), "anti").select("doc", "line_no")
 
 
-def _words(text: ColumnOrName, separators: str = "\t\r") -> Column:
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+def _words(line: Column) -> Column:
+    # Splitting at one plain character is several times faster than splitting by a pattern.
+    is_plain = ~line.contains("\t") & ~line.contains("\r")
+    pieces = F.when(is_plain, F.split(line, " ")).otherwise(F.split(line, "[ \t\r]"))
+    return F.array_remove(pieces, "")
 
 
 def _has_words(text: Column) -> Column:
-    return text.rlike(r"[^ \t\r\n]")
+    # Most lines begin with a word, and the comparison spares them the pattern.
+    return (text >= "!") | text.rlike(r"[^ \t\r\n]")
 
 
 def _distinct_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The place and the summary of the first line with each set of words. No text is stored."""
-    ranks = rarity_ranks(texts.select(F.explode(_words("text", "\t\r\n"))))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    coded = with_codes(lines.where(_has_words(F.col("line"))), _words("line"), ranks)
+    line = F.col("line")
+    # Any order of the words gives the same result, so the counts need not mind tabs.
+    ranks = rarity_ranks(lines.select(F.explode(F.split(line, " "))))
+    coded = with_codes(lines.where(_has_words(line)), _words(line), ranks)
     set_hash = F.xxhash64("codes").alias("set_hash")
     summaries = coded.select("doc", "line_no", set_hash, *jaccard.summary(F.col("codes")))
     firsts = first_per_key(summaries, ["set_hash", "bitmap"], ["doc", "line_no"]).drop("set_hash")
@@ -94,42 +96,35 @@ def _distinct_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
 def _verify(
     pairs: DataFrame, sets: DataFrame, texts: DataFrame, hot: HotKeys, jaccard: Jaccard
 ) -> DataFrame:
-    """The ``set_id`` of the later line of each pair whose actual words are similar enough."""
+    """The ``set_id`` of the later line of each pair whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
     places = Lookup(ids, "set_id").join(sets.select("set_id", "doc", "line_no"), "semi")
-    wanted = places.groupBy("doc").agg(F.collect_list(F.struct("set_id", "line_no")).alias("wanted"))
+    listed = F.collect_list(F.struct("set_id", "line_no")).alias("wanted")
 
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda each: each.withField("line", lines[each["line_no"]]))
 
+    words = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     fetched = materialize_as_table(
-        Lookup(wanted, "doc")
+        Lookup(places.groupBy("doc").agg(listed), "doc")
         .join(texts, "inner", hot)
         .select("doc", F.inline(let(F.split("text", "\n"), with_text)))
         .distinct()
+        .select("set_id", F.struct("doc", "line_no", "set_id").alias("place"), words.alias("words"))
     )
     compared = pairs
     for end in ("one", "other"):
-        line = F.struct("doc", "line_no", "set_id", "line").alias(f"{end}_line")
-        by_end = Lookup(fetched.select(F.col("set_id").alias(end), line), end, stored=True)
-        compared = by_end.join(compared, "inner", HotKeys(pairs, end))
-    words = (F.array_distinct(_words(f"{end}_line.line")) for end in ("one", "other"))
-    later = F.greatest("one_line", "other_line")["set_id"].alias("set_id")
-    return compared.where(jaccard.holds(*words)).select(later).distinct()
+        lines = Lookup(fetched.toDF(end, f"{end}_place", f"{end}_words"), end, stored=True)
+        compared = lines.join(compared, "inner", HotKeys(pairs, end, spread_by=pairs.columns))
+    later = F.greatest("one_place", "other_place")["set_id"].alias("set_id")
+    return compared.where(jaccard.holds(F.col("one_words"), F.col("other_words"))).select(later)
 
 
 def _with_kept_lines(documents: DataFrame, threshold: float) -> DataFrame:
+    """Boxed documents with all their ``lines``, and those ``left``: ``kept`` or without words."""
     firsts = first_lines(documents, threshold)
-    kept = firsts.groupBy("doc").agg(F.collect_list("line_no").alias("kept"))
-    return Lookup(kept, "doc").join(boxed(documents))
-
-
-def _lines_left() -> Column:
-    """The lines of ``text`` that are ``kept`` or have no words, in order."""
-
-    def select(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line, number: F.when(~_has_words(line), number))
-        numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(blank))
-        return F.transform(F.sort_array(numbers), lambda number: lines[number])
-
-    return let(F.split("text", "\n"), select)
+    kept = Lookup(firsts.groupBy("doc").agg(F.collect_list("line_no").alias("kept")), "doc")
+    blank = F.transform("lines", lambda line, number: F.when(~_has_words(line), number))
+    numbers = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(blank)))
+    rows = kept.join(boxed(documents)).withColumn("lines", F.split("text", "\n"))
+    return rows.withColumn("left", F.transform(numbers, lambda number: F.col("lines")[number]))

@@ -20,8 +20,8 @@ from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.ranking import first_per_key
 from starmart.session import materialize_as_table, shuffle_partitions
 
-# Tokens are counted in so many hash buckets. Sharing one only makes a token seem less rare.
-RARITY_BUCKETS = 1 << 20
+# Tokens are counted in 2 ** RARITY_BITS hash buckets. Sharing one makes a token seem less rare.
+RARITY_BITS = 20
 
 # More sets than this with the same few tokens at the end of their prefix belong to a family.
 FAMILY_SIZE = 4
@@ -37,45 +37,47 @@ _TOKENS_PER_EXTRA = 96
 _MAX_EXTRA = 3
 
 _RANK_SHIFT = 56
-_BUCKETS_PER_BLOCK = 1 << 12
-_ENTRY = ("set_id", "order", "is_settled", "size", "position", "bitmap")
+_BUCKETS_PER_BLOCK = 32
 
 Fields = Mapping[str, Column]
 
 
 def rarity_ranks(tokens: DataFrame) -> Column:
-    """An array of fixed size with the doubled log count of each bucket in a column of ``tokens``."""
-    bucket = F.xxhash64(*tokens.columns).bitwiseAND(RARITY_BUCKETS - 1).cast("int").alias("bucket")
-    ranked = tokens.groupBy(bucket).count()
-    unseen = tokens.sparkSession.range(RARITY_BUCKETS).selectExpr("int(id)", "0L")
-    rank = F.floor(2 * F.log2(F.sum("count") + 1)).cast("tinyint").alias("ranks")
+    """An array of fixed size: the doubled log count of each bucket in a column of ``tokens``."""
+    counted = tokens.groupBy(_bucket(tokens[0]).alias("bucket")).count()
+    ranked = counted.selectExpr(
+        f"bucket div {_BUCKETS_PER_BLOCK} AS block",
+        f"(bucket % {_BUCKETS_PER_BLOCK}, tinyint(2 * log2(count + 1))) AS entry",
+    )
+    every_block = tokens.sparkSession.range((1 << RARITY_BITS) // _BUCKETS_PER_BLOCK)
 
-    def in_order(position: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(position, "ranks")))["ranks"]
+    def dense(seen: Column) -> Column:
+        places = F.sequence(F.lit(0), F.lit(_BUCKETS_PER_BLOCK - 1))
+        return F.transform(places, lambda place: F.coalesce(seen[place], F.expr("0Y")))
 
     table = (
-        ranked.union(unseen)
-        .groupBy("bucket")
-        .agg(rank)
-        .groupBy(F.expr(f"bucket div {_BUCKETS_PER_BLOCK}").alias("block"))
-        .agg(in_order("bucket").alias("ranks"))
-        .agg(F.flatten(in_order("block")).alias("ranks"))
+        ranked.union(every_block.selectExpr("id", "NULL"))
+        .groupBy("block")
+        .agg(F.collect_list("entry").alias("entries"))
+        .select("block", let(F.map_from_entries("entries"), dense).alias("ranks"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("*")))["ranks"]).alias("ranks"))
     )
     return materialize_as_table(table).scalar()
 
 
 def with_codes(rows: DataFrame, tokens: Column, ranks: Column) -> DataFrame:
-    """Add ``codes``: the distinct ``tokens``, rarest first, each as its rank followed by its hash."""
+    """Add ``codes``: the distinct ``tokens``, rarest first, each as its rank and its hash."""
 
-    def code(table: Column, token_hash: Column) -> Column:
-        rank = table[token_hash.bitwiseAND(RARITY_BUCKETS - 1)].cast("bigint")
-        rest = F.shiftrightunsigned(token_hash, 64 - _RANK_SHIFT)
-        return F.coalesce(F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(rest), F.lit(0))
+    def code(table: Column, token: Column) -> Column:
+        rank = F.shiftleft(table[_bucket(token)].cast("bigint"), _RANK_SHIFT)
+        rest = F.shiftrightunsigned(F.xxhash64(token), 64 - _RANK_SHIFT)
+        # Spark sorts an array much faster if it knows that no element is null.
+        return F.coalesce(rank.bitwiseOR(rest), F.lit(0))
 
-    hashes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
-    codes = let("ranks", lambda table: F.transform(hashes, lambda each: code(table, each)))
+    codes = let("ranks", lambda table: F.transform(tokens, lambda token: code(table, token)))
+    ordered = F.sort_array(F.array_distinct(codes)).alias("codes")
     # A lambda cannot name a subquery, but it can name a column that Spark later replaces by one.
-    return rows.withColumn("ranks", ranks).select(*rows.columns, F.sort_array(codes).alias("codes"))
+    return rows.withColumn("ranks", ranks).select(*rows.columns, ordered)
 
 
 @dataclass(frozen=True)
@@ -164,8 +166,9 @@ class PrefixIndex:
         anchors = self._sets.groupBy("anchor").count().where(F.col("count") > FAMILY_SIZE)
         members = Lookup(anchors.drop("count"), "anchor").join(self._sets, "semi")
         # The jitter lets different tokens choose different early sets.
-        jittered = F.col("order").cast("double") * (1 + F.pmod(F.hash("token", "set_id"), F.lit(64)))
-        firsts = first_per_key(_entries(members), ["token"], ["position", jittered, "set_id"])
+        jitter = 1.0 + F.pmod(F.hash("token", "set_id"), F.lit(64))
+        best_first = ["position", jitter * F.col("order"), "set_id"]
+        firsts = first_per_key(_entries(members), ["token"], best_first)
         leaders, leader = _prefixed(firsts, "leader", ("set_id", "size", "bitmap"))
         entries = Lookup(leaders, "token").join(_entries(self._sets), "inner", self._hot)
         own = {field: F.col(field) for field in leader}
@@ -193,8 +196,8 @@ class PrefixIndex:
         own_lane = F.pmod(F.hash("set_id"), lanes) - F.when(is_settled, lanes).otherwise(0)
         all_lanes = F.explode_outer(F.sequence(F.when(is_settled, 0).otherwise(-lanes), lanes - 1))
         is_indexed = F.col("position") < self._jaccard.prefix_length(F.col("size"), True)
-        probes, large = _prefixed(_in_lanes(entries, own_lane), "large", _ENTRY)
-        index, small = _prefixed(_in_lanes(entries.where(is_indexed), all_lanes), "small", _ENTRY)
+        probes, large = _join_side(entries, own_lane, "large")
+        index, small = _join_side(entries.where(is_indexed), all_lanes, "small")
 
         is_smaller = (small["size"] < large["size"]) | (
             (small["size"] == large["size"]) & (small["set_id"] < large["set_id"])
@@ -216,6 +219,10 @@ class PrefixIndex:
         )
 
 
+def _bucket(token: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(token), 32 - RARITY_BITS)
+
+
 def _extra(size: Column) -> Column:
     return F.least(F.floor(size / _TOKENS_PER_EXTRA).cast("int"), F.lit(_MAX_EXTRA))
 
@@ -228,10 +235,18 @@ def _entries(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
 
 
-def _in_lanes(entries: DataFrame, lane: Column) -> DataFrame:
-    """Entries whose ``token``, if it is crowded, stands for one of its lanes."""
+def _join_side(entries: DataFrame, lane: Column, side: str) -> tuple[DataFrame, Fields]:
+    """Entries in few bytes, whose ``token``, if it is crowded, stands for one of its lanes."""
     token = F.when(F.isnull("lane"), F.col("token")).otherwise(F.hash("token", "lane"))
-    return entries.withColumn("lane", lane).withColumn("token", token)
+    shape = F.expr("bigint(size) << 32 | position << 1 | int(is_settled)")
+    packed = entries.withColumn("lane", lane).withColumns({"token": token, "shape": shape})
+    rows, fields = _prefixed(packed, side, ("set_id", "order", "shape", "bitmap"))
+    return rows, {
+        **fields,
+        "size": F.shiftright(fields["shape"], 32),
+        "position": F.shiftright(fields["shape"].bitwiseAND(2**32 - 1), 1),
+        "is_settled": fields["shape"].bitwiseAND(1) == 1,
+    }
 
 
 def _prefixed(rows: DataFrame, side: str, fields: tuple[str, ...]) -> tuple[DataFrame, Fields]:
