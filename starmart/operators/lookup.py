@@ -51,7 +51,9 @@ class HotKeys:
 
     def slices(self, key: str) -> Column:
         """Into how many slices the rows with this value of ``key`` are cut: 1 unless it is hot."""
-        is_among = f"xxhash64(`{key}`) IN ({{}})".format
+        # Equal numbers of different types hash differently, and both sides of a join must agree.
+        counted_type = self._rows.schema[self._key].dataType.simpleString()
+        is_among = f"xxhash64(try_cast(`{key}` AS {counted_type})) IN ({{}})".format
         cases = self._hashes_by_slices.items()
         return first_match(((F.expr(is_among(", ".join(hashes))), n) for n, hashes in cases), 1)
 

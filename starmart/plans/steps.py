@@ -16,7 +16,7 @@ from starmart.rules import Period
 from starmart.session import run_together
 from starmart.sources.staging import Staging
 from starmart.sources.tables import publish
-from starmart.warehouse.loading import load_areas, reload_orders
+from starmart.warehouse.loading import reload_orders, reload_sheet
 from starmart.warehouse.star import Star
 from starmart.warehouse.tables import Warehouse, WarehouseError
 
@@ -65,7 +65,7 @@ def build(staging: Staging, warehouse: Warehouse) -> None:
         profile, _ = run_together(
             warehouse.spark,
             lambda: reload_orders(staging, warehouse),
-            lambda: load_areas(staging, warehouse, with_bridge=True),
+            lambda: reload_sheet(staging, warehouse),
         )
         period = Period(*warehouse.dim_date.read().agg(F.min("date"), F.max("date")).first())
         expected = integrity.expected_rows(staging, profile, period)

@@ -88,13 +88,27 @@ def load_categories(warehouse: Warehouse, members: DataFrame) -> DataFrame:
     return warehouse.dim_category.replace(CATEGORY_DIMENSION.build(members))
 
 
-def load_areas(staging: Staging, warehouse: Warehouse, with_bridge: bool = False) -> DataFrame:
-    """Write ``dim_area`` and return it. A bridge that exists or is asked for follows it."""
+def load_areas(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """Write ``dim_area`` and return it. Under a bridge it keeps its keys and loses no area."""
+    members, table = area_members(staging["stg_store_area"]), warehouse.dim_area
+    if warehouse.bridge.exists():
+        table.recover()
+        return table.replace(AREA_DIMENSION.merge(table.read(), members))
+    return table.replace(AREA_DIMENSION.build(members))
+
+
+def load_bridge(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """Write the bridge and return it, after adding the areas that ``dim_area`` lacks."""
+    sheet = staging["stg_store_area"]
+    dim_area = maintenance.add_members(warehouse.dim_area, AREA_DIMENSION, area_members(sheet))
+    return warehouse.bridge.replace(bridge_rows(store_links(sheet), dim_area))
+
+
+def reload_sheet(staging: Staging, warehouse: Warehouse) -> None:
+    """Replace the areas and the bridge. Call this within ``warehouse.rebuilding()``."""
     sheet = staging["stg_store_area"]
     dim_area = warehouse.dim_area.replace(AREA_DIMENSION.build(area_members(sheet)))
-    if with_bridge or warehouse.bridge.exists():
-        warehouse.bridge.replace(bridge_rows(store_links(sheet), dim_area))
-    return dim_area
+    warehouse.bridge.replace(bridge_rows(store_links(sheet), dim_area))
 
 
 def reload_orders(staging: Staging, warehouse: Warehouse) -> OrderProfile:
@@ -129,9 +143,7 @@ def load_what_is_missing(staging: Staging, warehouse: Warehouse) -> None:
     """Make the warehouse complete. No table that exists loses a row or a key."""
     load_orders_if_missing(staging, warehouse)
     if not warehouse.bridge.exists():
-        sheet = staging["stg_store_area"]
-        dim_area = maintenance.add_members(warehouse.dim_area, AREA_DIMENSION, area_members(sheet))
-        warehouse.bridge.replace(bridge_rows(store_links(sheet), dim_area))
+        load_bridge(staging, warehouse)
     warehouse.require_complete()
 
 

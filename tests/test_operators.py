@@ -27,7 +27,7 @@ def frame(session, names, rows):
 def test_salted_join_equals_a_plain_join(cluster_like, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END").alias("key")
     rows = cluster_like.range(0, 6000, 1, 5).select("id", key)
-    table = cluster_like.range(400).selectExpr("id div 2 AS key", "id AS value")
+    table = cluster_like.range(400).selectExpr("int(id div 2) AS key", "id AS value")
     assert rows_of(salted_join(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
