@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -44,6 +45,13 @@ def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return unboxed(Lookup(keys.select("doc"), "doc").join(boxed(documents), "anti"), documents)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in parts of about ``size`` bytes."""
+    for batch in filter(len, batches):
+        rows = math.ceil(len(batch) / math.ceil(batch.nbytes / size))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def map_text(function: Callable[[bytes], Any], result_type: str) -> Column:
     """``function`` of the UTF-8 bytes of the column ``text``, with null read as empty."""
     spark_type = DataType.fromDDL(result_type)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import as_text
 from starmart.llm.bin_completion import pack_sizes
+from starmart.llm.corpus import in_parts
 from starmart.llm.tokens import TOKEN_ID, TextEncoder
 from starmart.session import materialize_as_table
 
@@ -38,14 +39,16 @@ def cut_into_pieces(
     ``length``. A null or empty text is one piece of just ``end_id``. Rows with a null or repeated
     id are cut like any other. The tokenizer file is read where the job is submitted.
     """
-    # A worker keeps a broadcast between tasks, and with it the words that it has already encoded.
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(definition))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _in_parts(batches):
+        # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        for part in in_parts(batches, _BYTES_AT_ONCE):
             owners, pieces = [], []
-            for row, ids in enumerate(encoder.value.encode(part["text"].to_pylist())):
+            for row, ids in enumerate(shared.value["encoder"].encode(part["text"].to_pylist())):
                 own = list(_pieces(np.append(ids, TOKEN_ID.type(end_id)), length))
                 owners += [row] * len(own)
                 pieces += own
@@ -89,13 +92,6 @@ def sequences(packed: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", ids.alias("ids"), *places)
 
 
-def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, a few megabytes of text at a time."""
-    for batch in filter(len, batches):
-        rows = math.ceil(len(batch) / math.ceil(batch.nbytes / _BYTES_AT_ONCE))
-        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
-
-
 def _pieces(ids: np.ndarray, length: int) -> Iterator[tuple[int, int, int, bytes]]:
     start = 0
     for piece, end in enumerate(reversed(range(len(ids), 0, -length))):

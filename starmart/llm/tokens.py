@@ -28,7 +28,6 @@ class TextEncoder:
     """Encodes with the tokenizer whose JSON ``definition`` is given, adding no special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -38,9 +37,6 @@ class TextEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self._definition,)
-
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, which must be valid UTF-8."""
         if not self._is_wordwise:
