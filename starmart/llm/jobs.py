@@ -81,7 +81,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines that repeat an earlier one."""
-    return deduplicated_lines(read_table(spark, data_dir, "documents"))
+    return deduplicated_lines(read_table(spark, data_dir, "documents"), native=False)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ first, or a higher place in the same document.
 Three steps keep the work about linear although one line may fill a third of the corpus. Equal sets
 are reduced to their first. Each set left is compared with a few leaders, which settles nearly all
 of a large family. The exact join then decides the rest. Words are told apart by 64-bit hashes.
+
+By default all is Spark's own expressions. With ``native=False``, the words are hashed and ordered
+with NumPy instead, which gives the same result sooner.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import boxed, document_key, unboxed
-from starmart.llm.set_join import Jaccard, PrefixIndex, rarity_ranks, with_codes
+from starmart.llm.set_join import Jaccard, PrefixIndex
 from starmart.llm.spans import let
+from starmart.llm.word_sets import has_words, native_sets, vectorized_sets, words
 from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.ranking import first_per_key
 from starmart.session import materialize_as_table
@@ -25,23 +29,27 @@ from starmart.session import materialize_as_table
 THRESHOLD = 0.8
 
 
-def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, threshold: float = THRESHOLD, native: bool = True
+) -> DataFrame:
     """``documents`` with all their columns, and ``text`` without its repeated lines.
 
     Lines without words always stay, so null and empty texts are unchanged. A document that loses
     all its words goes. Rows equal in id and text are one document and keep the same lines.
     """
-    rows = _with_kept_lines(documents, threshold)
-    survivors = rows.where(F.isnotnull("kept") | ~_has_words(F.col("text")).eqNullSafe(True))
+    rows = _with_kept_lines(documents, threshold, native)
+    survivors = rows.where(F.isnotnull("kept") | ~has_words(F.col("text")).eqNullSafe(True))
     return unboxed(survivors.withColumn("text", F.array_join("left", "\n")), documents)
 
 
-def deduplicated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def deduplicated_lines(
+    documents: DataFrame, threshold: float = THRESHOLD, native: bool = True
+) -> DataFrame:
     """For every row, ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is left.
 
     A null text stays null and has no lines. See :func:`remove_repeated_lines` for the other cases.
     """
-    rows = _with_kept_lines(documents.select("doc_id", "text"), threshold)
+    rows = _with_kept_lines(documents.select("doc_id", "text"), threshold, native)
     lines, left = (F.zeroifnull(F.array_size(name)).cast("bigint") for name in ("lines", "left"))
     return rows.select(
         "doc.doc_id",
@@ -51,11 +59,14 @@ def deduplicated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> Da
     )
 
 
-def first_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def first_lines(
+    documents: DataFrame, threshold: float = THRESHOLD, native: bool = True
+) -> DataFrame:
     """``doc`` and ``line_no``, from 0, of each line with words that matches no earlier one."""
     jaccard = Jaccard.at_least(threshold)
     texts = documents.select(document_key(), "text")
-    sets = _distinct_sets(texts, jaccard)
+    lines = native_sets(texts) if native else vectorized_sets(texts, jaccard)
+    sets = _distinct_sets(lines, jaccard)
     hot_documents = HotKeys(texts, "doc")
 
     def later_of_matches(pairs: DataFrame) -> Lookup:
@@ -68,27 +79,9 @@ def first_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return matched.join(settled.join(sets, "anti"), "anti").select("doc", "line_no")
 
 
-def _words(line: Column) -> Column:
-    # Splitting at one plain character is several times faster than splitting by a pattern.
-    is_plain = ~line.contains("\t") & ~line.contains("\r")
-    pieces = F.when(is_plain, F.split(line, " ")).otherwise(F.split(line, "[ \t\r]"))
-    return F.array_remove(pieces, "")
-
-
-def _has_words(text: Column) -> Column:
-    # Most lines begin with a word, and the comparison spares them the pattern.
-    return (text >= "!") | text.rlike(r"[^ \t\r\n]")
-
-
-def _distinct_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _distinct_sets(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The place and the summary of the first line with each set of words. No text is stored."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.col("line")
-    # Any order of the words gives the same result, so the counts need not mind tabs.
-    ranks = rarity_ranks(lines.select(F.explode(F.split(line, " "))))
-    coded = with_codes(lines.where(_has_words(line)), _words(line), ranks)
-    set_hash = F.xxhash64("codes").alias("set_hash")
-    summaries = coded.select("doc", "line_no", set_hash, *jaccard.summary(F.col("codes")))
+    summaries = lines.select("*", *jaccard.summary(F.col("codes"), F.col("size"))).drop("codes")
     firsts = first_per_key(summaries, ["set_hash", "bitmap"], ["doc", "line_no"]).drop("set_hash")
     return materialize_as_table(firsts.withColumn("set_id", F.monotonically_increasing_id()))
 
@@ -104,13 +97,14 @@ def _verify(
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda each: each.withField("line", lines[each["line_no"]]))
 
-    words = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
     fetched = materialize_as_table(
         Lookup(places.groupBy("doc").agg(listed), "doc")
         .join(texts, "inner", hot)
         .select("doc", F.inline(let(F.split("text", "\n"), with_text)))
         .distinct()
-        .select("set_id", F.struct("doc", "line_no", "set_id").alias("place"), words.alias("words"))
+        .select("set_id", F.struct("doc", "line_no", "set_id"), hashes)
+        .toDF("set_id", "place", "words")
     )
     compared = pairs
     for end in ("one", "other"):
@@ -120,11 +114,11 @@ def _verify(
     return compared.where(jaccard.holds(F.col("one_words"), F.col("other_words"))).select(later)
 
 
-def _with_kept_lines(documents: DataFrame, threshold: float) -> DataFrame:
+def _with_kept_lines(documents: DataFrame, threshold: float, native: bool) -> DataFrame:
     """Boxed documents with all their ``lines``, and those ``left``: ``kept`` or without words."""
-    firsts = first_lines(documents, threshold)
+    firsts = first_lines(documents, threshold, native)
     kept = Lookup(firsts.groupBy("doc").agg(F.collect_list("line_no").alias("kept")), "doc")
-    blank = F.transform("lines", lambda line, number: F.when(~_has_words(line), number))
+    blank = F.transform("lines", lambda line, number: F.when(~has_words(line), number))
     numbers = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(blank)))
     rows = kept.join(boxed(documents)).withColumn("lines", F.split("text", "\n"))
     return rows.withColumn("left", F.transform(numbers, lambda number: F.col("lines")[number]))

@@ -15,14 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.spans import let
 from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.ranking import first_per_key
 from starmart.session import materialize_as_table, shuffle_partitions
 
-# Tokens are counted in 2 ** RARITY_BITS hash buckets. Sharing one makes a token seem less rare.
-RARITY_BITS = 20
-
 # More sets than this with the same few tokens at the end of their prefix belong to a family.
 FAMILY_SIZE = 4
 LEADERS_PER_SET = 3
@@ -36,50 +32,12 @@ CROWD_SIZE = 1024
 _TOKENS_PER_EXTRA = 96
 _MAX_EXTRA = 3
 
-_RANK_SHIFT = 56
-_BUCKETS_PER_BLOCK = 32
+# A token's code has its rank, the doubled log of its count, above this bit.
+RANK_SHIFT = 56
 
 Fields = Mapping[str, Column]
 
 
-def rarity_ranks(tokens: DataFrame) -> Column:
-    """An array of fixed size: the doubled log count of each bucket in a column of ``tokens``."""
-    counted = tokens.groupBy(_bucket(tokens[0]).alias("bucket")).count()
-    ranked = counted.selectExpr(
-        f"bucket div {_BUCKETS_PER_BLOCK} AS block",
-        f"(bucket % {_BUCKETS_PER_BLOCK}, tinyint(2 * log2(count + 1))) AS entry",
-    )
-    every_block = tokens.sparkSession.range((1 << RARITY_BITS) // _BUCKETS_PER_BLOCK)
-
-    def dense(seen: Column) -> Column:
-        places = F.sequence(F.lit(0), F.lit(_BUCKETS_PER_BLOCK - 1))
-        return F.transform(places, lambda place: F.coalesce(seen[place], F.expr("0Y")))
-
-    table = (
-        ranked.union(every_block.selectExpr("id", "NULL"))
-        .groupBy("block")
-        .agg(F.collect_list("entry").alias("entries"))
-        .select("block", let(F.map_from_entries("entries"), dense).alias("ranks"))
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("*")))["ranks"]).alias("ranks"))
-    )
-    return materialize_as_table(table).scalar()
-
-
-def with_codes(rows: DataFrame, tokens: Column, ranks: Column) -> DataFrame:
-    """Add ``codes``: the distinct ``tokens``, rarest first, each as its rank and its hash."""
-
-    def code(table: Column, token: Column) -> Column:
-        rank = F.shiftleft(table[_bucket(token)].cast("bigint"), _RANK_SHIFT)
-        rest = F.shiftrightunsigned(F.xxhash64(token), 64 - _RANK_SHIFT)
-        # Spark sorts an array much faster if it knows that no element is null.
-        return F.coalesce(rank.bitwiseOR(rest), F.lit(0))
-
-    codes = let("ranks", lambda table: F.transform(tokens, lambda token: code(table, token)))
-    ordered = F.sort_array(F.array_distinct(codes)).alias("codes")
-    # A lambda cannot name a subquery, but it can name a column that Spark later replaces by one.
-    return rows.withColumn("ranks", ranks).select(*rows.columns, ordered)
-
-
 @dataclass(frozen=True)
 class Jaccard:
     """The bounds that follow from a least Jaccard similarity, in exact integer arithmetic."""
@@ -97,22 +55,20 @@ class Jaccard:
         """Whether two arrays of distinct tokens are similar enough."""
         return self._suffices(F.size(F.array_intersect(one, other)), F.size(one), F.size(other))
 
-    def summary(self, codes: Column) -> list[Column]:
-        """All that the filters need of a set. ``top_rank`` is that of its last prefix token."""
-
-        def toggle(bits: Column, code: Column) -> Column:
-            place = code.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-
-        length = self.prefix_length(F.size(codes))
+    def summary(self, codes: Column, size: Column) -> list[Column]:
+        """What the index needs of a set's first ``codes``. ``top_rank`` ends its prefix."""
+        length = self.prefix_length(size)
+        prefix = F.slice(codes, 1, length)
         return [
-            F.size(codes).alias("size"),
-            F.aggregate(codes, F.lit(0).cast("bigint"), toggle).alias("bitmap"),
-            F.transform(F.slice(codes, 1, length), lambda code: F.hash(code)).alias("prefix"),
+            F.transform(prefix, lambda code: F.hash(code)).alias("prefix"),
             F.hash(F.slice(codes, length, _ANCHOR_TOKENS)).alias("anchor"),
-            F.shiftright(F.array_max(F.slice(codes, 1, length)), _RANK_SHIFT).alias("top_rank"),
+            F.shiftright(F.array_max(prefix), RANK_SHIFT).alias("top_rank"),
         ]
 
+    def codes_needed(self) -> tuple[float, int]:
+        """A :meth:`summary` reads no more codes than this share of a set, and so many more."""
+        return float(1 - self.least), 1 + _MAX_EXTRA + _ANCHOR_TOKENS
+
     def prefix_length(self, size: Column, against_larger: bool = False) -> Column:
         """How many tokens of a set must be looked at; fewer, if the other set is no smaller."""
         share = 2 * self.least / (1 + self.least) if against_larger else self.least
@@ -146,8 +102,8 @@ class Jaccard:
 class PrefixIndex:
     """Proposes pairs, as ``one`` and ``other``, among which a set finds an earlier match if any.
 
-    The stored ``sets`` have a ``set_id``, a :meth:`Jaccard.summary`, and an ``order`` that is never
-    greater for an earlier set.
+    The stored ``sets`` have a ``set_id``, a ``size``, a ``bitmap`` in which each token has toggled
+    one bit, a :meth:`Jaccard.summary`, and an ``order`` that is never greater for an earlier set.
     """
 
     def __init__(self, sets: DataFrame, jaccard: Jaccard) -> None:
@@ -219,10 +175,6 @@ class PrefixIndex:
         )
 
 
-def _bucket(token: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(token), 32 - RARITY_BITS)
-
-
 def _extra(size: Column) -> Column:
     return F.least(F.floor(size / _TOKENS_PER_EXTRA).cast("int"), F.lit(_MAX_EXTRA))
 

@@ -53,14 +53,14 @@ def lines_left(frame, threshold):
     return left
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_the_lines_left_equal_brute_force(spark, threshold):
+@pytest.mark.parametrize(("threshold", "native"), [(0.8, False), (0.5, True)])
+def test_the_lines_left_equal_brute_force(spark, threshold, native):
     corpus = documents(spark, CORPUS)
     left, expected = lines_left(corpus, threshold), []
     for doc_id, text in CORPUS:
         lines, kept = 0 if text is None else text.count("\n") + 1, left[doc_id, text]
         expected.append((doc_id, lines, lines - len(kept), text and "\n".join(kept)))
-    assert rows_of(deduplicated_lines(corpus, threshold)) == in_order(expected)
+    assert rows_of(deduplicated_lines(corpus, threshold, native)) == in_order(expected)
 
 
 def test_documents_keep_their_columns_and_go_only_if_they_lose_all_words(cluster_like):
@@ -89,8 +89,10 @@ def test_a_large_family_of_similar_lines_does_not_yield_all_its_pairs(spark):
     assert sum(proposed) < 2 * len(family)
 
 
-def test_an_empty_corpus_has_no_lines(spark):
-    assert rows_of(deduplicated_lines(documents(spark, []))) == []
+@pytest.mark.parametrize("rows", [[], [(1, None, 0), (2, " \n", 2)]])
+def test_a_corpus_without_words_loses_nothing(spark, rows):
+    result = deduplicated_lines(documents(spark, [row[:2] for row in rows]), native=False)
+    assert rows_of(result.where("n_removed = 0"), "doc_id", "text", "n_lines") == rows
 
 
 def test_a_threshold_that_everything_meets_is_refused():
