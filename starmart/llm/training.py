@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import as_text
 from starmart.llm.corpus import map_text
+from starmart.llm.counting import bucket_counts
 from starmart.operators.lookup import Lookup
 from starmart.session import materialize_as_table
 
@@ -68,12 +69,8 @@ class Examples:
 
     def class_counts(self) -> np.ndarray:
         """In how many examples each feature occurs: one row of counts per class."""
-        occurrences = self.rows.select("label", F.explode("features").alias("feature"))
-        counted = occurrences.groupBy("feature").agg(F.count("*"), F.sum("label")).toArrow()
-        features, both, positive = (column.to_numpy() for column in counted.columns)
-        counts = np.zeros((2, 1 << FEATURE_BITS))
-        counts[:, features] = both - positive, positive
-        return counts
+        rows = self.rows.select("label", "features")
+        return bucket_counts(rows, _features_by_class, FEATURE_BITS + 1).reshape(2, -1)
 
     def fit_in_shards(self, fit: Fit, parameters: int, shard_size: int = SHARD_SIZE) -> np.ndarray:
         """The mean of the parameters that ``fit(features, labels)`` gives on random shards.
@@ -102,3 +99,9 @@ class Examples:
         mean = np.zeros(parameters, np.float32)
         mean[places] = values / shards
         return mean
+
+
+def _features_by_class(batch: pa.RecordBatch) -> np.ndarray:
+    features = batch["features"]
+    labels = np.repeat(batch["label"].to_numpy(), features.value_lengths().to_numpy())
+    return labels << FEATURE_BITS | features.flatten().to_numpy()
