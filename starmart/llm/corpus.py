@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType
 from starmart.functions.text import as_text
 from starmart.operators.lookup import Lookup
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``."""
@@ -45,6 +48,15 @@ def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return unboxed(Lookup(keys.select("doc"), "doc").join(boxed(documents), "anti"), documents)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand texts to Python a few megabytes at a time.
+
+    Each task holds a batch several times over, outside the heap and in its Python worker.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def in_parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows of all batches, in parts of about ``size`` bytes."""
     for batch in filter(len, batches):
@@ -54,6 +66,7 @@ def in_parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 def map_text(function: Callable[[bytes], Any], result_type: str) -> Column:
     """``function`` of the UTF-8 bytes of the column ``text``, with null read as empty."""
+    limit_arrow_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

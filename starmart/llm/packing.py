@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import as_text
 from starmart.llm.bin_completion import pack_sizes
-from starmart.llm.corpus import in_parts
+from starmart.llm.corpus import in_parts, limit_arrow_batches
 from starmart.llm.tokens import TOKEN_ID, TextEncoder
 from starmart.session import materialize_as_table
 
@@ -39,6 +39,7 @@ def cut_into_pieces(
     ``length``. A null or empty text is one piece of just ``end_id``. Rows with a null or repeated
     id are cut like any other. The tokenizer file is read where the job is submitted.
     """
+    limit_arrow_batches(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 

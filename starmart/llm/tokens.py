@@ -12,12 +12,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
-# Bounds what an encoder remembers to about 200 MB.
+# Bounds what an encoder remembers to about 60 MB.
 _CACHED_WORDS = 1_250_000
+_KNOWN_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 256
 
 # The bytes that can begin a white-space character in UTF-8. No cut is made before these.
@@ -32,7 +34,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_wordwise = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN_WORDS.empty_table()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -43,23 +45,29 @@ class TextEncoder:
             return [np.array(self._ids(text), TOKEN_ID) for text in texts]
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        distinct = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded = pa.array(distinct, pa.large_binary()).take(coded.indices)
-        _, offsets, data = encoded.buffers()
+        _, offsets, data = self._recall(coded.dictionary).take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_words] // TOKEN_ID.itemsize
         return np.split(np.frombuffer(data, TOKEN_ID, bounds[-1]), bounds[1:-1])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those not met before are encoded."""
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        ids = np.fromiter(chain.from_iterable(map(self._ids, _rejoined(new))), TOKEN_ID)
+            self._known = _KNOWN_WORDS.empty_table()
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"].combine_chunks())))
+        learnt = pa.table([new, self._encode_words(new)], schema=_KNOWN_WORDS)
+        self._known = pa.concat_tables([self._known, learnt])
+        found = pa.concat_tables([met, learnt]).combine_chunks()
+        places = pc.index_in(words, found["word"].combine_chunks())
+        return found["ids"].take(places).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, _rejoined(listed))), TOKEN_ID)
         # Each token stands for a known number of bytes, which shows where each word's ids end.
-        word_ends = np.cumsum([0, *map(len, new)])
+        word_ends = np.cumsum([0, *map(len, listed)])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        data, bounds = ids.tobytes(), (ends * TOKEN_ID.itemsize).tolist()
-        self._known.update((word, data[bounds[i] : bounds[i + 1]]) for i, word in enumerate(new))
-        return [self._known[word] for word in words]
+        return _slices(ids.tobytes(), ends * TOKEN_ID.itemsize)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
@@ -74,9 +82,12 @@ def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return words, np.searchsorted(cuts, bounds)
+    return _slices(joined, cuts), np.searchsorted(cuts, bounds)
+
+
+def _slices(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
 def _rejoined(words: list[bytes]) -> Iterator[bytes]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import as_text
-from starmart.llm.corpus import in_parts
+from starmart.llm.corpus import in_parts, limit_arrow_batches
 from starmart.llm.counting import bucket_counts
 from starmart.llm.set_join import RANK_SHIFT, Jaccard
 from starmart.llm.spans import let
@@ -68,6 +68,7 @@ def native_sets(texts: DataFrame) -> DataFrame:
 
 def vectorized_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The sets of all lines, at a third of the cost. They keep the codes that ``jaccard`` needs."""
+    limit_arrow_batches(texts.sparkSession)
     texts = texts.select("doc", as_text("text").cast("binary").alias("text"))
     counts = bucket_counts(texts.select("text"), _word_buckets, RARITY_BITS)
     ranks, share, margin = (2 * np.log2(counts + 1)).astype(np.uint8), *jaccard.codes_needed()
