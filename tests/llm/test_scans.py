@@ -10,8 +10,9 @@ import re
 from string import ascii_letters, digits
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.llm import personal_data, secret_scan
+from starmart.llm import jobs, personal_data, secret_scan
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_other_columns
 from tests.support import in_order, rows_of
 
@@ -90,6 +91,23 @@ def test_endless_runs_neither_stall_nor_overflow(spark, find):
     assert sum(map(len, spans_by_text(spark, find, texts).values())) == 1
 
 
+def test_each_statistic_is_a_standard_score_on_random_symbols(spark):
+    symbols = F.expr("transform(sequence(1, 40), n -> int(pmod(xxhash64(id, n), 16)))")
+    tests = (secret_scan.uniformity, secret_scan.runs, secret_scan.serial_correlation)
+    samples = spark.range(4000).select(symbols.alias("symbols"))
+    scores = samples.select(*(test(F.col("symbols"), F.lit(16)) for test in tests)).toPandas()
+    assert scores.mean().tolist() == pytest.approx([0] * 3, abs=0.06)
+    assert scores.std().tolist() == pytest.approx([1] * 3, abs=0.06)
+
+
+@pytest.mark.parametrize("job", [jobs.scan_secrets, jobs.scan_personal_data])
+def test_a_scan_needs_neither_python_nor_a_shuffle(spark, small_data, capsys, job):
+    job(spark, small_data).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "struct<doc_id:bigint,text:string>" in plan
+    assert not re.search("Python|Arrow|Exchange", plan)
+
+
 def test_random_tokens_are_discovered_and_ordinary_ones_are_not(spark):
     chance = random.Random(2)
     keys = [
