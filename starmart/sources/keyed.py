@@ -94,7 +94,7 @@ class KeyedTable(Table):
         """Fold the changes into the base."""
         self.recover()
         if self.changes.exists():
-            self.replace(self._tidy(self.read(), self.partition_by))
+            self.replace(self._tidy(self.read(), self.partition_by), keep_progress=True)
 
     def recover(self) -> None:
         super().recover()

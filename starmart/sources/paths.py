@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The file pattern that matches just ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class StoragePath:
     """A path on the session's Hadoop file system."""
 
@@ -51,9 +57,8 @@ class StoragePath:
 
     def children(self, prefix: str = "") -> list[StoragePath]:
         """The entries of this folder whose names start with ``prefix``."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return [self / name for name in names if name.startswith(prefix)]
+        pattern = StoragePath(self._spark, f"{literal_pattern(f'{self}/{prefix}')}*")
+        return [self / entry.getPath().getName() for entry in self._files.globStatus(pattern._path)]
 
     def touch(self) -> None:
         """Create an empty marker file."""

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.rules import DEFAULT_RULES, Rules
-from starmart.sources.paths import StoragePath
+from starmart.sources.paths import StoragePath, literal_pattern
 from starmart.sources.schemas import INPUT_SCHEMAS, TEXT_TABLES
 from starmart.sources.tables import no_rows
 from starmart.sources.text_files import read_delimited
@@ -56,7 +54,7 @@ class Staging:
     def stream(self, name: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
         # A stream's plain path must be a folder; a pattern serves a single file as well.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder_for(name))
+        folder = literal_pattern(self._folder_for(name))
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -100,7 +100,10 @@ class Table:
             self.replace(first_rows() if first_rows else no_rows(self.spark, self._declared))
 
     def replace(
-        self, rows: DataFrame, accept: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        accept: Callable[[DataFrame], None] | None = None,
+        keep_progress: bool = False,
     ) -> DataFrame:
         """Put ``rows``, which may derive from the table, in its place and return what was written.
 
@@ -109,8 +112,9 @@ class Table:
         with self._change(rows, [_WHOLE_TABLE]) as pending:
             if accept:
                 accept(self._read(pending / "rows"))
-            (pending / "rows" / _WRITTEN).touch()
-            (pending / "rows" / self._own_marker).touch()
+            carried = self._folder.children(_PROGRESS) if keep_progress else []
+            for name in (_WRITTEN, self._own_marker, *(marker.name for marker in carried)):
+                (pending / "rows" / name).touch()
         _log.info("Wrote %s", self.path)
         return self.read()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.plans.jobs import load_extract_folder, load_staging
 from starmart.session import materialize, output_folder, run_together, shared_folder
 from starmart.sources.keyed import KeyedTable
+from starmart.sources.paths import StoragePath
 from starmart.sources.schemas import STORE_AREAS
 from starmart.sources.staging import Staging
 from starmart.sources.tables import Table
@@ -158,6 +159,7 @@ def test_a_keyed_table_reads_the_same_as_its_changes_are_gathered_and_folded_in(
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", "value int, name string", "name")
     first = spark.sql("VALUES (1, 'twice'), (2, 'twice'), (3, 'stays'), (4, NULL)")
     keyed.replace(first.toDF("value", "name"))
+    keyed.append(keyed.read().limit(0), progress=[3])
     base = data_files(keyed.path)
     with mock.patch("starmart.sources.keyed.MERGES_PER_FOLDER", 2):
         for values in ("(5, 'twice'), (6, 'new')", "(7, 'new')", "(8, 'twice')"):
@@ -169,6 +171,15 @@ def test_a_keyed_table_reads_the_same_as_its_changes_are_gathered_and_folded_in(
         keyed.merge(spark.sql("SELECT 9 AS value, 'new' AS name"))
     plain = spark.read.parquet(keyed.path)
     assert rows_of(plain) == [(3, "stays"), (4, None), (8, "twice"), (9, "new")]
+    assert keyed.progress() == (3,)
+
+
+def test_a_folder_name_is_never_taken_for_a_pattern(spark, tmp_path):
+    folder = StoragePath(spark, f"{tmp_path}/[a]{{b}}*")
+    assert folder.children() == []
+    for name in ("_one", "two"):
+        (folder / name).touch()
+    assert [child.name for child in folder.children("_")] == ["_one"]
 
 
 def test_an_append_ignores_the_leftovers_of_a_killed_job(spark, tmp_path):
