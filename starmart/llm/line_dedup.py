@@ -90,28 +90,32 @@ def _verify(
     pairs: DataFrame, sets: DataFrame, texts: DataFrame, hot: HotKeys, jaccard: Jaccard
 ) -> DataFrame:
     """The ``set_id`` of the later line of each pair whose whole sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
-    places = Lookup(ids, "set_id").join(sets.select("set_id", "doc", "line_no"), "semi")
-    listed = F.collect_list(F.struct("set_id", "line_no")).alias("wanted")
+    ends = F.stack(F.lit(2), "one", F.lit(True), "other", F.lit(False)).alias("set_id", "is_first")
+    roles = F.bool_or("is_first").alias("is_one"), F.bool_or(~F.col("is_first")).alias("is_other")
+    ids = Lookup(pairs.select(ends).groupBy("set_id").agg(*roles), "set_id")
+    fetched = _with_words(ids.join(sets.select("set_id", "doc", "line_no"), "inner"), texts, hot)
+    if fetched.count() > ids.table.count():
+        fetched = materialize_as_table(fetched.distinct())
+    compared, place = pairs, F.struct("doc", "line_no", "set_id")
+    for end in pairs.columns:
+        own = fetched.where(f"is_{end}").select("set_id", place, "words")
+        lines = Lookup(own.toDF(end, f"{end}_place", f"{end}_words"), end, stored=True)
+        compared = lines.join(compared, "inner", HotKeys(pairs, end, spread_by=pairs.columns))
+    later = F.greatest("one_place", "other_place")["set_id"].alias("set_id")
+    return compared.where(jaccard.holds(F.col("one_words"), F.col("other_words"))).select(later)
+
+
+def _with_words(places: DataFrame, texts: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each of ``places`` with the hashed ``words`` of its line, once per row of its document."""
 
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda each: each.withField("line", lines[each["line_no"]]))
 
+    listed = F.collect_list(F.struct("*").dropFields("doc")).alias("wanted")
+    holders = Lookup(places.groupBy("doc").agg(listed), "doc").join(texts, "inner", hot)
+    found = holders.select("doc", F.inline(let(F.split("text", "\n"), with_text)))
     hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
-    fetched = materialize_as_table(
-        Lookup(places.groupBy("doc").agg(listed), "doc")
-        .join(texts, "inner", hot)
-        .select("doc", F.inline(let(F.split("text", "\n"), with_text)))
-        .distinct()
-        .select("set_id", F.struct("doc", "line_no", "set_id"), hashes)
-        .toDF("set_id", "place", "words")
-    )
-    compared = pairs
-    for end in ("one", "other"):
-        lines = Lookup(fetched.toDF(end, f"{end}_place", f"{end}_words"), end, stored=True)
-        compared = lines.join(compared, "inner", HotKeys(pairs, end, spread_by=pairs.columns))
-    later = F.greatest("one_place", "other_place")["set_id"].alias("set_id")
-    return compared.where(jaccard.holds(F.col("one_words"), F.col("other_words"))).select(later)
+    return materialize_as_table(found.withColumn("words", hashes).drop("line"))
 
 
 def _with_kept_lines(documents: DataFrame, threshold: float, native: bool) -> DataFrame:

@@ -32,6 +32,9 @@ CROWD_SIZE = 1024
 _TOKENS_PER_EXTRA = 96
 _MAX_EXTRA = 3
 
+# The join sorts many entries for each set, so it is dealt out more finely than the rest.
+_TASKS_PER_PARTITION = 3
+
 # A token's code has its rank, the doubled log of its count, above this bit.
 RANK_SHIFT = 56
 
@@ -193,7 +196,8 @@ def _join_side(entries: DataFrame, lane: Column, side: str) -> tuple[DataFrame,
     shape = F.expr("bigint(size) << 32 | position << 1 | int(is_settled)")
     packed = entries.withColumn("lane", lane).withColumns({"token": token, "shape": shape})
     rows, fields = _prefixed(packed, side, ("set_id", "order", "shape", "bitmap"))
-    return rows, {
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, "token"), {
         **fields,
         "size": F.shiftright(fields["shape"], 32),
         "position": F.shiftright(fields["shape"].bitwiseAND(2**32 - 1), 1),
