@@ -67,7 +67,7 @@ def native_sets(texts: DataFrame) -> DataFrame:
 
 
 def vectorized_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The sets of all lines, at a third of the cost. They keep the codes that ``jaccard`` needs."""
+    """The sets of all lines, much faster. They keep only the codes that ``jaccard`` needs."""
     limit_arrow_batches(texts.sparkSession)
     texts = texts.select("doc", as_text("text").cast("binary").alias("text"))
     counts = bucket_counts(texts.select("text"), _word_buckets, RARITY_BITS)

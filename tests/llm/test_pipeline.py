@@ -30,7 +30,7 @@ ITEM = prose(-1, 12, vocabulary=10**6)
 FOOTER = "all rights reserved by nobody in particular"
 
 CLEAN = [(n, f"{prose(n, 60)}\n{FOOTER}") for n in range(100)]
-TOXIC = [(100 + n, f"{prose(100 + n, 60)} grubby") for n in range(30)]
+TOXIC = [(100 + n, f"{prose(100 + n, 60)} grubby\n{FOOTER}") for n in range(30)]
 COPY, SHOUTED_COPY = (200, CLEAN[5][1]), (201, prose(6, 60).upper())
 LEAK = (202, f"{prose(202, 60)} {ITEM}")
 ODD = [(None, prose(203, 60)), (204, None), (205, ""), (206, "sent twice"), (206, "sent twice")]
