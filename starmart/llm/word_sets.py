@@ -25,7 +25,7 @@ from starmart.session import materialize_as_table
 RARITY_BITS = 20
 
 _BUCKET_MASK = (1 << RARITY_BITS) - 1
-_BUCKETS_PER_BLOCK = 32
+_SLOT_BITS = 4
 _BYTES_AT_ONCE = 512 * 1024
 _IS_SEPARATOR = np.isin(np.arange(256), list(b" \t\r\n"))
 
@@ -81,24 +81,22 @@ def vectorized_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _rank_table(lines: DataFrame) -> DataFrame:
-    """One row with the rank of every bucket. Any order gives the same result, so tabs may stay."""
-    bucket = F.xxhash64("word").bitwiseAND(_BUCKET_MASK).cast("int").alias("bucket")
-    counted = lines.select(F.explode(F.split("line", " ")).alias("word")).groupBy(bucket).count()
-    ranked = counted.selectExpr(
-        f"bucket div {_BUCKETS_PER_BLOCK} AS block",
-        f"(bucket % {_BUCKETS_PER_BLOCK}, tinyint(2 * log2(count + 1))) AS entry",
-    )
-    every_block = lines.sparkSession.range((1 << RARITY_BITS) // _BUCKETS_PER_BLOCK)
-
-    def dense(seen: Column) -> Column:
-        places = F.sequence(F.lit(0), F.lit(_BUCKETS_PER_BLOCK - 1))
-        return F.transform(places, lambda place: F.coalesce(seen[place], F.expr("0Y")))
+    """One row with the rank of every bucket. Any order gives the same result, so tabs may stay.
 
+    A block of buckets is one group with a counter for each. So few groups fit Spark's fastest hash
+    table, a task shuffles few rows, and the counters come out in the order of the table.
+    """
+    slots, blocks = range(1 << _SLOT_BITS), 1 << (RARITY_BITS - _SLOT_BITS)
+    bucket = F.xxhash64("word").bitwiseAND(_BUCKET_MASK).cast("int").alias("bucket")
+    buckets = lines.select(F.explode(F.split("line", " ")).alias("word")).select(bucket)
+    places = buckets.selectExpr(f"bucket >> {_SLOT_BITS} AS block", f"bucket & {slots[-1]} AS slot")
+    every_block = lines.sparkSession.range(blocks, numPartitions=1).selectExpr("int(id)", "-1")
+    counts = (F.count_if(F.col("slot") == slot) for slot in slots)
+    ranks = F.array(*((2 * F.log2(count + 1)).cast("tinyint") for count in counts))
     return materialize_as_table(
-        ranked.union(every_block.selectExpr("id", "NULL"))
+        places.union(every_block)
         .groupBy("block")
-        .agg(F.collect_list("entry").alias("entries"))
-        .select("block", let(F.map_from_entries("entries"), dense).alias("ranks"))
+        .agg(ranks.alias("ranks"))
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("*")))["ranks"]).alias("ranks"))
     )
 
