@@ -72,14 +72,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, dictionary: bool = True) -> DataFrame:
     """Like :func:`materialize`, for the state of a loop: written to a scratch table and read back.
 
     A checkpoint keeps the planner's size estimate, which every join multiplies. Carried through a
     dozen passes, that number grows so long that planning stalls. A table has its real size.
+
+    Values that seldom repeat, such as hashes, are written faster without a ``dictionary``.
     """
     path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", dictionary).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
