@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.corpus import boxed, document_key, unboxed
 from starmart.llm.set_join import Jaccard, PrefixIndex
 from starmart.llm.spans import let
-from starmart.llm.word_sets import has_words, native_sets, vectorized_sets, words
+from starmart.llm.word_sets import distinct_words, has_words, native_sets, vectorized_sets
 from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.ranking import first_per_key
 from starmart.session import materialize_as_table
@@ -83,7 +83,8 @@ def _distinct_sets(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The place and the summary of the first line with each set of words. No text is stored."""
     summaries = lines.select("*", *jaccard.summary(F.col("codes"), F.col("size"))).drop("codes")
     firsts = first_per_key(summaries, ["set_hash", "bitmap"], ["doc", "line_no"]).drop("set_hash")
-    return materialize_as_table(firsts.withColumn("set_id", F.monotonically_increasing_id()))
+    numbered = firsts.withColumn("set_id", F.monotonically_increasing_id())
+    return materialize_as_table(numbered, dictionary=False)
 
 
 def _verify(
@@ -114,8 +115,8 @@ def _with_words(places: DataFrame, texts: DataFrame, hot: HotKeys) -> DataFrame:
     listed = F.collect_list(F.struct("*").dropFields("doc")).alias("wanted")
     holders = Lookup(places.groupBy("doc").agg(listed), "doc").join(texts, "inner", hot)
     found = holders.select("doc", F.inline(let(F.split("text", "\n"), with_text)))
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
-    return materialize_as_table(found.withColumn("words", hashes).drop("line"))
+    hashes = distinct_words(F.col("line"))
+    return materialize_as_table(found.withColumn("words", hashes).drop("line"), dictionary=False)
 
 
 def _with_kept_lines(documents: DataFrame, threshold: float, native: bool) -> DataFrame:

@@ -30,12 +30,13 @@ _BYTES_AT_ONCE = 512 * 1024
 _IS_SEPARATOR = np.isin(np.arange(256), list(b" \t\r\n"))
 
 
-def words(line: Column) -> Column:
-    """The words of a line."""
+def distinct_words(line: Column) -> Column:
+    """The 64-bit hashes of the distinct words of a line."""
     # Splitting at one plain character is several times faster than splitting by a pattern.
     is_plain = ~line.contains("\t") & ~line.contains("\r")
     pieces = F.when(is_plain, F.split(line, " ")).otherwise(F.split(line, "[ \t\r]"))
-    return F.array_remove(pieces, "")
+    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def has_words(text: Column) -> Column:
@@ -47,7 +48,7 @@ def has_words(text: Column) -> Column:
 def native_sets(texts: DataFrame) -> DataFrame:
     """The sets of all lines, without Python on the executors."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = distinct_words(F.col("line"))
 
     def code(ranks: Column, word_hash: Column) -> Column:
         rank = ranks[word_hash.bitwiseAND(_BUCKET_MASK)].cast("bigint")
@@ -60,7 +61,7 @@ def native_sets(texts: DataFrame) -> DataFrame:
     # A lambda cannot name a subquery, but it can name a column that Spark later replaces by one.
     return (
         lines.where(has_words(F.col("line")))
-        .withColumn("ranks", _rank_table(lines).scalar())
+        .withColumn("ranks", _rank_table(texts).scalar())
         .select("doc", "line_no", F.sort_array(codes).alias("codes"))
         .selectExpr("*", "size(codes) AS size", "xxhash64(codes) AS set_hash", bitmap)
     )
@@ -80,7 +81,7 @@ def vectorized_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     return texts.mapInArrow(summarize, f"doc {dict(texts.dtypes)['doc']}, {columns}")
 
 
-def _rank_table(lines: DataFrame) -> DataFrame:
+def _rank_table(texts: DataFrame) -> DataFrame:
     """One row with the rank of every bucket. Any order gives the same result, so tabs may stay.
 
     A block of buckets is one group with a counter for each. So few groups fit Spark's fastest hash
@@ -88,15 +89,18 @@ def _rank_table(lines: DataFrame) -> DataFrame:
     """
     slots, blocks = range(1 << _SLOT_BITS), 1 << (RARITY_BITS - _SLOT_BITS)
     bucket = F.xxhash64("word").bitwiseAND(_BUCKET_MASK).cast("int").alias("bucket")
-    buckets = lines.select(F.explode(F.split("line", " ")).alias("word")).select(bucket)
+    words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    buckets = texts.select(F.explode(words).alias("word")).select(bucket)
     places = buckets.selectExpr(f"bucket >> {_SLOT_BITS} AS block", f"bucket & {slots[-1]} AS slot")
-    every_block = lines.sparkSession.range(blocks, numPartitions=1).selectExpr("int(id)", "-1")
     counts = (F.count_if(F.col("slot") == slot) for slot in slots)
     ranks = F.array(*((2 * F.log2(count + 1)).cast("tinyint") for count in counts))
+    seen = places.groupBy("block").agg(ranks.alias("ranks"))
+    # Unseen blocks come last: a union before the count would take it out of the scan's own loop.
+    unseen = texts.sparkSession.range(blocks).selectExpr("id", f"array_repeat(0Y, {len(slots)})")
     return materialize_as_table(
-        places.union(every_block)
+        seen.union(unseen)
         .groupBy("block")
-        .agg(ranks.alias("ranks"))
+        .agg(F.max("ranks").alias("ranks"))
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("*")))["ranks"]).alias("ranks"))
     )
 
