@@ -97,6 +97,12 @@ class Jaccard:
         tokens_left = F.least(*(each["size"] - each["position"] for each in (small, large)))
         return self._suffices(tokens_left + _extra(small["size"]), small["size"], large["size"])
 
+    def largest_match(self, size: Column, position: Column) -> Column:
+        """The greatest size that the length and positional filters allow a larger match."""
+        above, below = self.least.as_integer_ratio()
+        overlap = F.least(size, size - position + _extra(size)).cast("bigint")
+        return F.greatest(size, F.floor(overlap * (above + below) / above) - size)
+
     def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         above, below = (F.lit(n).cast("bigint") for n in self.least.as_integer_ratio())
         return overlap * (above + below) >= (size + other_size) * above
@@ -143,8 +149,14 @@ class PrefixIndex:
         )
 
     def candidates(self, settled: Lookup) -> DataFrame:
-        """All pairs that pass the filters, but for those whose later set is already ``settled``."""
+        """All pairs that pass the filters, but for those whose later set is already ``settled``.
+
+        Sets meet only in the size class of the larger, so most pairs that the length filter would
+        reject are never formed. The smaller set waits in each class that a match could be in.
+        """
+        size = F.col("size")
         marked = settled.join(self._sets).fillna({"is_settled": False})
+        marked = marked.withColumn("size_class", _size_class(size))
         most = shuffle_partitions(marked.sparkSession)
         needed = f"int(least(count div {CROWD_SIZE}, {most})) AS lanes"
         spread = Lookup(self._crowded.selectExpr("token", needed), "token", stored=True)
@@ -154,9 +166,12 @@ class PrefixIndex:
         lanes, is_settled = F.col("lanes"), F.col("is_settled")
         own_lane = F.pmod(F.hash("set_id"), lanes) - F.when(is_settled, lanes).otherwise(0)
         all_lanes = F.explode_outer(F.sequence(F.when(is_settled, 0).otherwise(-lanes), lanes - 1))
-        is_indexed = F.col("position") < self._jaccard.prefix_length(F.col("size"), True)
+        is_indexed = F.col("position") < self._jaccard.prefix_length(size, True)
+        last_class = _size_class(self._jaccard.largest_match(size, F.col("position")))
+        classes = F.explode(F.sequence("size_class", last_class))
+        indexed = entries.where(is_indexed).withColumn("size_class", classes)
         probes, large = _join_side(entries, own_lane, "large")
-        index, small = _join_side(entries.where(is_indexed), all_lanes, "small")
+        index, small = _join_side(indexed, all_lanes, "small")
 
         is_smaller = (small["size"] < large["size"]) | (
             (small["size"] == large["size"]) & (small["set_id"] < large["set_id"])
@@ -182,6 +197,10 @@ def _extra(size: Column) -> Column:
     return F.least(F.floor(size / _TOKENS_PER_EXTRA).cast("int"), F.lit(_MAX_EXTRA))
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
 def _bits_apart(one: Fields, other: Fields) -> Column:
     return F.bit_count(one["bitmap"].bitwiseXOR(other["bitmap"]))
 
@@ -191,8 +210,8 @@ def _entries(sets: DataFrame) -> DataFrame:
 
 
 def _join_side(entries: DataFrame, lane: Column, side: str) -> tuple[DataFrame, Fields]:
-    """Entries in few bytes, whose ``token``, if it is crowded, stands for one of its lanes."""
-    token = F.when(F.isnull("lane"), F.col("token")).otherwise(F.hash("token", "lane"))
+    """Entries in few bytes, whose ``token`` includes the size class and, if crowded, the lane."""
+    token = F.hash("token", "size_class", "lane")
     shape = F.expr("bigint(size) << 32 | position << 1 | int(is_settled)")
     packed = entries.withColumn("lane", lane).withColumns({"token": token, "shape": shape})
     rows, fields = _prefixed(packed, side, ("set_id", "order", "shape", "bitmap"))
