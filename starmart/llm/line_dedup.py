@@ -8,9 +8,7 @@ first, or a higher place in the same document.
 Three steps keep the work about linear although one line may fill a third of the corpus. Equal sets
 are reduced to their first. Each set left is compared with a few leaders, which settles nearly all
 of a large family. The exact join then decides the rest. Words are told apart by 64-bit hashes.
-
-By default all is Spark's own expressions. With ``native=False``, the words are hashed and ordered
-with NumPy instead, which gives the same result sooner.
+No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.corpus import boxed, document_key, unboxed
 from starmart.llm.set_join import Jaccard, PrefixIndex
 from starmart.llm.spans import let
-from starmart.llm.word_sets import distinct_words, has_words, native_sets, vectorized_sets
+from starmart.llm.word_sets import distinct_words, has_words, line_sets
 from starmart.operators.lookup import HotKeys, Lookup
 from starmart.operators.ranking import first_per_key
 from starmart.session import materialize_as_table
@@ -29,27 +27,23 @@ from starmart.session import materialize_as_table
 THRESHOLD = 0.8
 
 
-def remove_repeated_lines(
-    documents: DataFrame, threshold: float = THRESHOLD, native: bool = True
-) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` with all their columns, and ``text`` without its repeated lines.
 
     Lines without words always stay, so null and empty texts are unchanged. A document that loses
     all its words goes. Rows equal in id and text are one document and keep the same lines.
     """
-    rows = _with_kept_lines(documents, threshold, native)
+    rows = _with_kept_lines(documents, threshold)
     survivors = rows.where(F.isnotnull("kept") | ~has_words(F.col("text")).eqNullSafe(True))
     return unboxed(survivors.withColumn("text", F.array_join("left", "\n")), documents)
 
 
-def deduplicated_lines(
-    documents: DataFrame, threshold: float = THRESHOLD, native: bool = True
-) -> DataFrame:
+def deduplicated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every row, ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is left.
 
     A null text stays null and has no lines. See :func:`remove_repeated_lines` for the other cases.
     """
-    rows = _with_kept_lines(documents.select("doc_id", "text"), threshold, native)
+    rows = _with_kept_lines(documents.select("doc_id", "text"), threshold)
     lines, left = (F.zeroifnull(F.array_size(name)).cast("bigint") for name in ("lines", "left"))
     return rows.select(
         "doc.doc_id",
@@ -59,14 +53,11 @@ def deduplicated_lines(
     )
 
 
-def first_lines(
-    documents: DataFrame, threshold: float = THRESHOLD, native: bool = True
-) -> DataFrame:
+def first_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc`` and ``line_no``, from 0, of each line with words that matches no earlier one."""
     jaccard = Jaccard.at_least(threshold)
     texts = documents.select(document_key(), "text")
-    lines = native_sets(texts) if native else vectorized_sets(texts, jaccard)
-    sets = _distinct_sets(lines, jaccard)
+    sets = _distinct_sets(line_sets(texts), jaccard)
     hot_documents = HotKeys(texts, "doc")
 
     def later_of_matches(pairs: DataFrame) -> Lookup:
@@ -119,9 +110,9 @@ def _with_words(places: DataFrame, texts: DataFrame, hot: HotKeys) -> DataFrame:
     return materialize_as_table(found.withColumn("words", hashes).drop("line"), dictionary=False)
 
 
-def _with_kept_lines(documents: DataFrame, threshold: float, native: bool) -> DataFrame:
+def _with_kept_lines(documents: DataFrame, threshold: float) -> DataFrame:
     """Boxed documents with all their ``lines``, and those ``left``: ``kept`` or without words."""
-    firsts = first_lines(documents, threshold, native)
+    firsts = first_lines(documents, threshold)
     kept = Lookup(firsts.groupBy("doc").agg(F.collect_list("line_no").alias("kept")), "doc")
     blank = F.transform("lines", lambda line, number: F.when(~has_words(line), number))
     numbers = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(blank)))

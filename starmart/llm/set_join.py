@@ -59,7 +59,7 @@ class Jaccard:
         return self._suffices(F.size(F.array_intersect(one, other)), F.size(one), F.size(other))
 
     def summary(self, codes: Column, size: Column) -> list[Column]:
-        """What the index needs of a set's first ``codes``. ``top_rank`` ends its prefix."""
+        """What the index needs of a set's ordered ``codes``. ``top_rank`` ends its prefix."""
         length = self.prefix_length(size)
         prefix = F.slice(codes, 1, length)
         return [
@@ -68,10 +68,6 @@ class Jaccard:
             F.shiftright(F.array_max(prefix), RANK_SHIFT).alias("top_rank"),
         ]
 
-    def codes_needed(self) -> tuple[float, int]:
-        """A :meth:`summary` reads no more codes than this share of a set, and so many more."""
-        return float(1 - self.least), 1 + _MAX_EXTRA + _ANCHOR_TOKENS
-
     def prefix_length(self, size: Column, against_larger: bool = False) -> Column:
         """How many tokens of a set must be looked at; fewer, if the other set is no smaller."""
         share = 2 * self.least / (1 + self.least) if against_larger else self.least

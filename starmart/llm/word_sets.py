@@ -1,23 +1,11 @@
-"""The words of every line as a set ordered by rarity, in Spark's expressions or with NumPy.
-
-Both forms take ``doc`` and ``text`` and give one row per line with words: ``doc``, ``line_no``, the
-set's ``size``, ``set_hash`` and ``bitmap``, and its rarest ``codes`` in ascending order. A code is
-a word's rank, the doubled log of its count in the whole corpus, followed by its hash.
-"""
+"""The words of every line as a set ordered by rarity, in Spark's own expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import as_text
-from starmart.llm.corpus import in_parts, limit_arrow_batches
-from starmart.llm.counting import bucket_counts
-from starmart.llm.set_join import RANK_SHIFT, Jaccard
+from starmart.llm.set_join import RANK_SHIFT
 from starmart.llm.spans import let
 from starmart.session import materialize_as_table
 
@@ -26,8 +14,6 @@ RARITY_BITS = 20
 
 _BUCKET_MASK = (1 << RARITY_BITS) - 1
 _SLOT_BITS = 4
-_BYTES_AT_ONCE = 512 * 1024
-_IS_SEPARATOR = np.isin(np.arange(256), list(b" \t\r\n"))
 
 
 def distinct_words(line: Column) -> Column:
@@ -45,8 +31,13 @@ def has_words(text: Column) -> Column:
     return (text >= "!") | text.rlike(r"[^ \t\r\n]")
 
 
-def native_sets(texts: DataFrame) -> DataFrame:
-    """The sets of all lines, without Python on the executors."""
+def line_sets(texts: DataFrame) -> DataFrame:
+    """From ``doc`` and ``text``, one row per line with words.
+
+    It has ``doc``, ``line_no``, the set's ``size``, ``set_hash`` and ``bitmap``, and its ``codes``
+    in ascending order. A code is a word's rank, the doubled log of its count in the whole corpus,
+    followed by its hash.
+    """
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = distinct_words(F.col("line"))
 
@@ -67,20 +58,6 @@ def native_sets(texts: DataFrame) -> DataFrame:
     )
 
 
-def vectorized_sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The sets of all lines, much faster. They keep only the codes that ``jaccard`` needs."""
-    limit_arrow_batches(texts.sparkSession)
-    texts = texts.select("doc", as_text("text").cast("binary").alias("text"))
-    counts = bucket_counts(texts.select("text"), _word_buckets, RARITY_BITS)
-    ranks, share, margin = (2 * np.log2(counts + 1)).astype(np.uint8), *jaccard.codes_needed()
-
-    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sets_of(part, ranks, share, margin) for part in in_parts(batches, _BYTES_AT_ONCE))
-
-    columns = "line_no int, codes array<bigint>, size int, set_hash bigint, bitmap bigint"
-    return texts.mapInArrow(summarize, f"doc {dict(texts.dtypes)['doc']}, {columns}")
-
-
 def _rank_table(texts: DataFrame) -> DataFrame:
     """One row with the rank of every bucket. Any order gives the same result, so tabs may stay.
 
@@ -103,64 +80,3 @@ def _rank_table(texts: DataFrame) -> DataFrame:
         .agg(F.max("ranks").alias("ranks"))
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("*")))["ranks"]).alias("ranks"))
     )
-
-
-def _word_buckets(batch: pa.RecordBatch) -> np.ndarray:
-    hashes = [_hashed_words(part["text"])[0] for part in in_parts([batch], _BYTES_AT_ONCE)]
-    return np.concatenate(hashes).view(np.int64) & _BUCKET_MASK
-
-
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash and line, and each text's first line. Lines count on through all texts."""
-    listed = texts.to_pylist()
-    joined = b"\n".join([b"", *listed, b" " * 8])
-    data = np.frombuffer(joined, np.uint8)
-    gaps = np.flatnonzero(data <= ord(" "))
-    gaps = gaps[_IS_SEPARATOR[data[gaps]]]
-    lines = np.cumsum(data[gaps] == ord("\n")) - 1
-    first_lines = lines[np.searchsorted(gaps, np.cumsum([0, *(len(t) + 1 for t in listed[:-1])]))]
-    before_words = np.flatnonzero(np.diff(gaps) > 1)
-    hashes = _hash_slices(joined, gaps[before_words] + 1, gaps[before_words + 1])
-    return hashes, lines[before_words], first_lines
-
-
-def _hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each slice, the sum of its eight-byte chunks, each mixed with the length left."""
-    counts = (ends - starts + 7) >> 3
-    firsts = np.cumsum(counts) - counts
-    places = np.repeat(starts - 8 * firsts, counts) + 8 * np.arange(counts.sum())
-    left = (np.repeat(ends, counts) - places).view(np.uint64)
-    chunks = np.ndarray(len(data) - 7, "<u8", data, strides=1)[places]
-    mixed = (chunks << 8 * (8 - np.minimum(left, 8))) + left * 0x9E3779B97F4A7C15
-    # The finalizer of SplitMix64.
-    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-    return np.diff(np.cumsum(mixed ^ mixed >> 31)[firsts + counts - 1], prepend=np.uint64(0))
-
-
-def _sets_of(part: pa.RecordBatch, ranks: np.ndarray, share: float, margin: int) -> pa.RecordBatch:
-    hashes, lines, first_lines = _hashed_words(part["text"])
-    coded = pa.array(hashes).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    rank = ranks[distinct & _BUCKET_MASK].astype(np.uint64)
-    vocabulary, order = np.unique_inverse(rank << RANK_SHIFT | distinct >> (64 - RANK_SHIFT))
-    members = np.sort(lines << 32 | order[coded.indices.to_numpy()])
-    members = members[np.diff(members, prepend=-1) > 0]
-    codes, lines = vocabulary.view(np.int64)[members & 0xFFFFFFFF], members >> 32
-
-    starts = np.flatnonzero(np.diff(lines, prepend=-1))
-    sizes = np.diff(starts, append=len(codes))
-    kept = np.minimum(sizes, (sizes * share).astype(np.int64) + margin)
-    bounds = np.append(0, np.cumsum(kept))
-    rarest = codes[np.repeat(starts - bounds[:-1], kept) + np.arange(bounds[-1])]
-    rows = np.searchsorted(first_lines, lines[starts], side="right") - 1
-    return pa.record_batch(
-        {
-            "doc": part["doc"].take(rows),
-            "line_no": (lines[starts] - first_lines[rows]).astype(np.int32),
-            "codes": pa.ListArray.from_arrays(bounds, rarest),
-            "size": sizes.astype(np.int32),
-            "set_hash": np.add.reduceat(codes, starts),
-            "bitmap": np.bitwise_xor.reduceat(1 << (codes & 63), starts),
-        }
-    )

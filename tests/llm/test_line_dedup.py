@@ -8,10 +8,12 @@ from fractions import Fraction
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.corpus import document_key
 from starmart.llm.line_dedup import deduplicated_lines, remove_repeated_lines
-from starmart.llm.set_join import Jaccard, PrefixIndex
+from starmart.llm.set_join import RANK_SHIFT, Jaccard, PrefixIndex
+from starmart.llm.word_sets import line_sets
 from tests.llm.support import ODD_DOCUMENTS, documents, mutated, prose, with_other_columns
 from tests.support import in_order, rows_of
 
@@ -53,14 +55,14 @@ def lines_left(frame, threshold):
     return left
 
 
-@pytest.mark.parametrize(("threshold", "native"), [(0.8, False), (0.5, True)])
-def test_the_lines_left_equal_brute_force(spark, threshold, native):
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_the_lines_left_equal_brute_force(spark, threshold):
     corpus = documents(spark, CORPUS)
     left, expected = lines_left(corpus, threshold), []
     for doc_id, text in CORPUS:
         lines, kept = 0 if text is None else text.count("\n") + 1, left[doc_id, text]
         expected.append((doc_id, lines, lines - len(kept), text and "\n".join(kept)))
-    assert rows_of(deduplicated_lines(corpus, threshold, native)) == in_order(expected)
+    assert rows_of(deduplicated_lines(corpus, threshold)) == in_order(expected)
 
 
 def test_documents_keep_their_columns_and_go_only_if_they_lose_all_words(cluster_like):
@@ -91,10 +93,32 @@ def test_a_large_family_of_similar_lines_does_not_yield_all_its_pairs(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, 0), (2, " \n", 2)]])
 def test_a_corpus_without_words_loses_nothing(spark, rows):
-    result = deduplicated_lines(documents(spark, [row[:2] for row in rows]), native=False)
+    result = deduplicated_lines(documents(spark, [row[:2] for row in rows]))
     assert rows_of(result.where("n_removed = 0"), "doc_id", "text", "n_lines") == rows
 
 
+def test_words_are_ranked_by_their_count_in_the_whole_corpus(spark):
+    rows = [(1, "often  seldom\tonly often"), (2, "seldom\n" * 3 + "often " * 29)]
+    sets = line_sets(documents(spark, rows).select(document_key(), "text"))
+    first = sets.where("doc.doc_id = 1").first()
+    assert [code >> RANK_SHIFT for code in first.codes] == [0, 4, 10]
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.5, 0.8, 1.0])
+def test_no_match_is_larger_than_the_bound_on_its_size(spark, threshold):
+    jaccard = Jaccard.at_least(threshold)
+    cases = (
+        spark.range(1, 200)
+        .selectExpr("id AS size", "explode(sequence(0, id - 1)) AS position")
+        .selectExpr("*", "explode(sequence(size, 11 * size)) AS other_size")
+    )
+    small = {"size": F.col("size"), "position": F.col("position"), "bitmap": F.lit(0)}
+    large = {"size": F.col("other_size"), "position": F.lit(0), "bitmap": F.lit(0)}
+    passing = cases.where(jaccard.may_hold(small, large) & jaccard.in_position(small, large))
+    excess = large["size"] - jaccard.largest_match(small["size"], small["position"])
+    assert passing.agg(F.max(excess)).first()[0] == 0
+
+
 def test_a_threshold_that_everything_meets_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Jaccard.at_least(0)
