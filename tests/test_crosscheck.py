@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart import crosscheck
 from starmart.catalog import JOBS
@@ -19,13 +21,17 @@ SCENARIOS = [
     ("spark", "empty_data"),
 ]
 
+# By job, the names, order and types of the columns that readers of its result rely on.
+_COLUMNS_FILE = Path(__file__).with_name("result_columns.txt")
+RESULT_COLUMNS = dict(line.split(": ") for line in _COLUMNS_FILE.read_text().splitlines())
+
 
 @pytest.fixture(scope="module", params=SCENARIOS, ids="-".join)
 def scenario(request):
     """DuckDB over a data set, and the selected jobs running on it side by side."""
     session, data_dir = map(request.getfixturevalue, request.param)
     calls = (item.callspec.params for item in request.session.items if item.parent is request.node)
-    selected = [call["job"] for call in calls if call["scenario"] == request.param]
+    selected = dict.fromkeys(call["job"] for call in calls if call["scenario"] == request.param)
 
     def run(name):
         return JOBS[name](session, data_dir).toArrow()
@@ -46,3 +52,11 @@ def test_job_without_a_statement_has_rows_when_there_are_orders(scenario, job):
     duckdb, results = scenario
     has_orders = duckdb.rows("SELECT count(*) > 0 FROM stg_order") == [(True,)]
     assert (results[job].result().num_rows > 0) == (has_orders or job in JOBS_WITH_FIXED_LINES)
+
+
+@pytest.mark.parametrize("job", RESULT_COLUMNS)
+def test_job_returns_its_columns_and_types(scenario, job):
+    _, results = scenario
+    schema = from_arrow_schema(results[job].result().schema, prefer_timestamp_ntz=True)
+    columns = [f"{field.name} {field.dataType.simpleString()}" for field in schema]
+    assert columns == RESULT_COLUMNS[job].split(", ")
