@@ -3,11 +3,15 @@
 Besides its own weight, each term has a short vector, and each pair of terms in a document adds the
 inner product of theirs. So the model can learn that two terms are toxic together and harmless
 apart, which no sum of weights can express.
+
+Every hashed term is fitted. Noise is held down by penalties on the size of each weight and on the
+length of each vector, which any term overcomes by explaining enough of the labels.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,25 +24,35 @@ from starmart.llm.training import FEATURE_BITS, SHARD_SIZE, Examples, sigmoid
 
 THRESHOLD = 0.3
 FACTORS = 8
-MAX_TERMS = 1 << 15
 
 # The first bytes of a word also count as a term, so that inflected forms share their evidence.
 STEM_LENGTHS = (4, 5)
 
-# A term gets a weight and factors if its G statistic against the label reaches this (p < 0.0001).
-# The commonest others may still matter in pairs, and get factors alone.
-MIN_ASSOCIATION = 15.1
-COMMON_TERMS = 32
+# A further term after the hashed ones. It is in every document and its weight is the bias.
+_BIAS = 1 << FEATURE_BITS
 
 _BATCH = 32
+_TRIAL_EPOCHS = 2
 _MIN_EPOCHS = 4
 _MIN_STEPS = 1500
 _WEIGHT_RATE = 1.0
 _FACTOR_RATE = 0.1
-_FACTOR_SPREAD = 0.05
+_FACTOR_SPREAD = 0.4
 _WEIGHT_DECAY = 1e-4
 _FACTOR_DECAY = 1e-2
 
+# Penalties grow with the root of a term's count, as the gradient of a meaningless term does.
+_WEIGHT_PENALTY = 2.0
+_FACTOR_PENALTY = 0.2
+# A weight's penalty falls smoothly with the term's G statistic against the label, to half at this.
+_HALVING_ASSOCIATION = 3.0
+
+_PROBES = 16
+_PROBE_PASSES = 4
+_PROBE_NOISE = 1.5
+_SCALE_PER_DOCUMENT = 8.0
+_LEAST_SCALE = 0.05
+
 
 def hashed_terms(text: bytes) -> np.ndarray:
     """The hashed words and word stems of a whole text."""
@@ -47,34 +61,29 @@ def hashed_terms(text: bytes) -> np.ndarray:
     return buckets(word_hashes(words | stems), FEATURE_BITS)
 
 
-def informative_terms(counts: np.ndarray, class_sizes: tuple[int, int], most: int) -> np.ndarray:
-    """The hashed terms that go with one class, from their document counts in each."""
-    sizes = np.array(class_sizes)[:, None]
-    seen = np.flatnonzero(counts.sum(axis=0))
-    association = np.zeros(len(seen))
-    for observed in (counts[:, seen], sizes - counts[:, seen]):
-        expected = observed.sum(axis=0) * sizes / max(sizes.sum(), 1)
-        surprise = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-        association += 2 * (observed * np.log(surprise)).sum(axis=0)
-    strongest = np.argsort(-association, kind="stable")[:most]
-    return np.sort(seen[strongest[association[strongest] >= MIN_ASSOCIATION]])
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``slots`` leads from a hashed term to its row of ``parameters``: a weight, then factors.
+    """``slots`` leads from every term to its row of ``parameters``: a weight, then factors.
 
-    Row 0 stands for no term. It is in every document and its weight is the bias.
+    Terms whose parameters all came out as zero share row 0, which keeps the model small.
     """
 
     slots: np.ndarray
     parameters: np.ndarray
 
+    @classmethod
+    def of(cls, parameters: np.ndarray) -> ToxicityModel:
+        """The model with these parameters: one row per hashed term, and last that of the bias."""
+        filled = np.flatnonzero(parameters.any(axis=1))
+        slots = np.zeros(len(parameters), np.int32)
+        slots[filled] = np.arange(1, len(filled) + 1)
+        return cls(slots, np.insert(parameters[filled], 0, 0, axis=0))
+
     def score_text(self, text: bytes) -> float:
         """The chance that a text is toxic. One without known terms gets the bias alone."""
-        rows = self.parameters[_rows_of(self.slots, hashed_terms(text))]
-        margins, _ = _forward(rows, np.array([len(rows)]))
-        return float(sigmoid(margins[0]))
+        rows = self.parameters.take(self.slots[np.append(hashed_terms(text), _BIAS)], axis=0)
+        sums, squares = np.ones(len(rows), np.float32) @ rows, np.einsum("ij,ij->j", rows, rows)
+        return float(sigmoid(sums[0] + (np.square(sums) - squares)[1:].sum() / 2))
 
 
 def fit_toxicity(
@@ -82,7 +91,6 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     factors: int = FACTORS,
-    max_terms: int = MAX_TERMS,
     shard_size: int = SHARD_SIZE,
 ) -> ToxicityModel:
     """Learn from all labelled documents, as :meth:`Examples.of` selects them.
@@ -90,18 +98,11 @@ def fit_toxicity(
     Without a toxic example, every text scores 0, so that a filter rejects nothing.
     """
     examples = Examples.of(documents, labels, label, hashed_terms)
-    slots = np.zeros(1 << FEATURE_BITS, np.int32)
     if not examples.class_sizes[1]:
-        return ToxicityModel(slots, np.array([[-np.inf]]))
-    counts = examples.class_counts()
-    weighted = informative_terms(counts, examples.class_sizes, max_terms)
-    common = np.argsort(-counts.sum(axis=0), kind="stable")[:COMMON_TERMS]
-    terms = np.append(weighted, np.setdiff1d(common, weighted))
-    slots[terms] = np.arange(1, len(terms) + 1)
-    shape = (len(terms) + 1, factors + 1)
-    fit = partial(_descend, slots, shape, len(weighted))
-    fitted = examples.fit_in_shards(fit, math.prod(shape), shard_size)
-    return ToxicityModel(slots, fitted.reshape(shape))
+        return ToxicityModel.of(np.append(np.zeros(_BIAS), -np.inf)[:, None])
+    shape = (_BIAS + 1, factors + 1)
+    fitted = examples.fit_in_shards(partial(_fit_shard, factors), math.prod(shape), shard_size)
+    return ToxicityModel.of(fitted.reshape(shape))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -116,52 +117,166 @@ def drop_toxic(
     return documents.where(toxicity_score(model) < threshold)
 
 
-def _rows_of(slots: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    found = slots[terms]
-    return np.append(found[found > 0], 0)
+class _Batches:
+    """A shard in batches, with its distinct ``terms`` and the ``counts`` of their documents."""
+
+    def __init__(self, features: list[np.ndarray]) -> None:
+        counts, self._batches = np.zeros(_BIAS + 1, np.float32), []
+        for rows in np.array_split(np.arange(len(features)), math.ceil(len(features) / _BATCH)):
+            documents = [np.append(features[row], _BIAS) for row in rows]
+            terms, columns = np.unique(np.concatenate(documents), return_inverse=True)
+            holds = np.zeros((len(rows), len(terms)), bool)
+            holds[np.repeat(np.arange(len(rows)), list(map(len, documents))), columns] = True
+            counts[terms] += np.bincount(columns)
+            self._batches.append((rows, terms.astype(np.int32), np.packbits(holds, axis=1)))
+        self.terms = np.flatnonzero(counts)
+        self.counts = counts[self.terms]
+        places = np.cumsum(counts > 0, dtype=np.int32) - 1
+        for _, terms, _ in self._batches:
+            terms[:] = places[terms]
+        self._random = np.random.default_rng(0)
+
+    def __len__(self) -> int:
+        return len(self._batches)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In a new order each time: documents, places in ``terms``, and which holds which."""
+        for index in self._random.permutation(len(self)):
+            rows, places, packed = self._batches[index]
+            holds = np.unpackbits(packed, axis=1, count=len(places))
+            yield rows, places.astype(np.intp), holds.astype(np.float32)
+
+
+class _Penalised:
+    """Rows of ``values`` fitted under a penalty on their length (FTRL-Proximal; McMahan, 2011)."""
+
+    def __init__(self, values: np.ndarray, rates: np.ndarray, penalties: np.ndarray) -> None:
+        self.values, self._rates, self._penalties = values, rates, penalties
+        self._pulls = values / rates[:, None]
+        self._history = np.ones_like(rates)
+
+    def step(self, places: np.ndarray, gradient: np.ndarray, penalties: np.ndarray) -> None:
+        """Add a batch's gradient and its share of the penalties to the rows at ``places``."""
+        rates, before = self._rates[places], self._history[places]
+        after = np.sqrt(np.square(before) + _squared_lengths(gradient) / gradient.shape[1])
+        pulls = self._pulls.take(places, axis=0) - gradient
+        pulls += ((after - before) / rates)[:, None] * self.values.take(places, axis=0)
+        penalties = self._penalties[places] + penalties
+        kept = np.maximum(1 - penalties / (np.sqrt(_squared_lengths(pulls)) + 1e-9), 0)
+        self._pulls[places], self._history[places] = pulls, after
+        self._penalties[places] = penalties
+        self.values[places] = pulls * (kept * rates / after)[:, None]
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _fit_shard(factor_count: int, features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """See what weights alone leave unexplained, and then fit weights and factors together.
+
+    A term's factors start in the same direction in all shards, so that they can be averaged.
+    """
+    batches, labels = _Batches(features), labels.astype(np.float32)
+    relief = 1 + np.square(_association(batches, labels) / _HALVING_ASSOCIATION)
+    weight_costs = _WEIGHT_PENALTY / np.sqrt(batches.counts) / relief * (batches.terms != _BIAS)
+    _, errors = _descend(batches, labels, _TRIAL_EPOCHS, weight_costs)
+    scales = _pair_scales(batches, errors)
+
+    start = np.random.default_rng(0).standard_normal((_BIAS + 1, factor_count), np.float32)
+    start = start[batches.terms] * (_FACTOR_SPREAD * scales)[:, None]
+    scales += _LEAST_SCALE
+    factors = _Penalised(start, _FACTOR_RATE * scales, np.zeros_like(scales))
+    factor_costs = _FACTOR_PENALTY / np.sqrt(batches.counts) / scales
+    epochs = max(_MIN_EPOCHS, math.ceil(_MIN_STEPS / len(batches)))
+    weights, _ = _descend(batches, labels, epochs, weight_costs, factors, factor_costs)
+
+    parameters = np.zeros((_BIAS + 1, factor_count + 1), np.float32)
+    parameters[batches.terms, :1], parameters[batches.terms, 1:] = weights, factors.values
+    return parameters.ravel()
+
+
+def _association(batches: _Batches, labels: np.ndarray) -> np.ndarray:
+    """The G statistic of each term against the label."""
+    toxic = np.zeros(len(batches.counts))
+    for rows, places, holds in batches:
+        toxic[places] += labels[rows] @ holds
+    counts = np.array([batches.counts - toxic, toxic])
+    sizes, association = counts[:, -1:], np.zeros_like(batches.counts)
+    for observed in (counts, sizes - counts):
+        expected = observed.sum(axis=0) * sizes / len(labels)
+        surprise = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
+        association += 2 * (observed * np.log(surprise)).sum(axis=0)
+    return association
 
 
-def _forward(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's margin and sum of factors, from the parameter rows of one after another.
+def _pair_scales(batches: _Batches, errors: np.ndarray) -> np.ndarray:
+    """From 0 to 1 for each term: how clearly its pairs go with the errors that weights leave.
 
-    Pairs outnumber terms, so their sum is divided by the number of terms to keep it in proportion.
+    If all factors started alike, a pair would drown among the hundreds of other terms of its text.
+    So the gradient is probed with random factors, each pass louder for the terms that stood out
+    from chance in the last. A high scale gives factors a larger start and a lighter penalty.
     """
-    starts = np.cumsum(lengths) - lengths
-    sums = np.add.reduceat(rows, starts)
-    own_squares = np.add.reduceat(np.square(rows[:, 1:]).sum(axis=1), starts)
-    pairs = (np.square(sums[:, 1:]).sum(axis=1) - own_squares) / 2
-    return sums[:, 0] + pairs / lengths, sums[:, 1:]
+    random, shares = np.random.default_rng(1), batches.counts / len(errors)
+    scales = spreads = 2 * np.sqrt(shares * (1 - shares))
+    probes, gradient = np.empty((2, len(shares), _PROBES), np.float32)
+    for _ in range(_PROBE_PASSES):
+        random.standard_normal(dtype=np.float32, out=probes)
+        probes *= scales[:, None]
+        gradient[:], chance = 0, np.zeros_like(shares)
+        for rows, places, holds in batches:
+            own, lengths = probes.take(places, axis=0), holds.sum(axis=1)
+            sums = holds @ own
+            # What merely follows the length of a text says nothing about pairs.
+            sums -= np.outer(lengths, lengths @ sums / (lengths @ lengths))
+            slopes = errors[rows] / np.sqrt(_squared_lengths(sums) + 1)
+            gradient[places] += _pair_gradient(holds, own, sums, slopes)
+            chance[places] += np.square(errors[rows]) @ holds
+        noise = _PROBE_NOISE * (chance + 1e-9) / (_squared_lengths(gradient) + 1e-9)
+        # Loud factors on many terms of a text would learn its label by heart, so the bar rises.
+        while shares @ (scales := spreads * np.maximum(1 - noise, 0)) > _SCALE_PER_DOCUMENT:
+            noise *= 1.1
+    return scales
+
+
+def _pair_gradient(
+    holds: np.ndarray, own: np.ndarray, sums: np.ndarray, errors: np.ndarray
+) -> np.ndarray:
+    """For each term, the factors of the other terms in its documents, weighted by their errors."""
+    return holds.T @ (errors[:, None] * sums) - (errors @ holds)[:, None] * own
 
 
 def _descend(
-    slots: np.ndarray,
-    shape: tuple[int, int],
-    weighted_terms: int,
-    features: list[np.ndarray],
+    batches: _Batches,
     labels: np.ndarray,
-) -> np.ndarray:
-    """Minimise the logistic loss with AdaGrad. All shards start alike, so their factors agree."""
-    random = np.random.default_rng(0)
-    parameters = random.normal(0, _FACTOR_SPREAD, shape)
-    parameters[:, 0] = 0
-    parameters[0, 0] = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
-    rates = np.array([_WEIGHT_RATE] + [_FACTOR_RATE] * (shape[1] - 1))
-    decays = np.array([_WEIGHT_DECAY] + [_FACTOR_DECAY] * (shape[1] - 1))
-    history = np.ones(shape)
-    documents = [_rows_of(slots, terms) for terms in features]
-    batches = math.ceil(len(labels) / _BATCH)
-    for _ in range(max(_MIN_EPOCHS, math.ceil(_MIN_STEPS / batches))):
-        for batch in np.array_split(random.permutation(len(labels)), batches):
-            lengths = np.array([len(documents[index]) for index in batch])
-            places = np.concatenate([documents[index] for index in batch])
-            owners, rows = np.repeat(np.arange(len(batch)), lengths), parameters[places]
-            margins, factor_sums = _forward(rows, lengths)
-            partners = (factor_sums[owners] - rows[:, 1:]) / lengths[owners, None]
-            slopes = np.column_stack([places <= weighted_terms, partners])
-            errors = sigmoid(margins) - labels[batch]
-            touched, positions = np.unique(places, return_inverse=True)
-            gradient = np.zeros((len(touched), shape[1]))
-            np.add.at(gradient, positions, errors[owners, None] * slopes + decays * rows)
-            history[touched] += np.square(gradient)
-            parameters[touched] -= rates * gradient / np.sqrt(history[touched])
-    return parameters.ravel()
+    epochs: int,
+    weight_costs: np.ndarray,
+    factors: _Penalised | None = None,
+    factor_costs: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that minimise the logistic loss, and the errors that are left.
+
+    ``factors`` are fitted in place. Costs are penalties per occurrence of a term.
+    """
+    counts, errors = batches.counts, np.zeros_like(labels)
+    start = np.zeros((len(counts), 1), np.float32)
+    start[-1] = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
+    weights = _Penalised(start, np.full_like(counts, _WEIGHT_RATE), weight_costs * counts)
+    for _ in range(epochs):
+        # Factors that are all zero have no gradient.
+        has_pairs = factors is not None and factors.values.any()
+        for rows, places, holds in batches:
+            own_weights, seen = weights.values.take(places), holds.sum(axis=0)
+            margins = holds @ own_weights
+            if has_pairs:
+                own = factors.values.take(places, axis=0)
+                sums = holds @ own
+                margins += (_squared_lengths(sums) - holds @ _squared_lengths(own)) / 2
+            errors[rows] = sigmoid(margins) - labels[rows]
+            gradient = errors[rows] @ holds + _WEIGHT_DECAY * seen * own_weights
+            weights.step(places, gradient[:, None], seen * weight_costs[places])
+            if has_pairs:
+                gradient = _pair_gradient(holds, own, sums, errors[rows])
+                gradient += (_FACTOR_DECAY * seen)[:, None] * own
+                factors.step(places, gradient, seen * factor_costs[places])
+    return weights.values, errors

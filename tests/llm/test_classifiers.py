@@ -12,7 +12,7 @@ import pytest
 
 from starmart.llm import jobs
 from starmart.llm.quality import dual_coordinate_descent, fit_quality, quality_score
-from starmart.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
+from starmart.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, toxicity_score
 from tests.llm.support import ODD_DOCUMENTS, documents, frame, prose, with_other_columns
 from tests.support import in_order, rows_of
 
@@ -76,6 +76,34 @@ def test_only_factors_learn_what_terms_mean_together(spark, factors, accuracies)
     assert accuracies[0] <= accuracy <= accuracies[1]
 
 
+def test_a_pair_of_unremarkable_terms_is_learnt_from_full_length_texts(spark):
+    # Made-up toxicity: each epithet is abuse for one group. Each of the eight words is in a quarter
+    # of the clean texts and a quarter of the toxic ones, and over a hundred words are commoner.
+    epithets, groups = ["icky", "drab", "daft", "smug"], ["orcs", "imps", "ents", "elves"]
+
+    def example(n):
+        epithet, group = n % 4, n // 4 % 4
+        return f"{epithets[epithet]} {prose(n, 300)} {groups[group]}", int(epithet == group)
+
+    corpus = documents(spark, [(n, example(n)[0]) for n in range(6400)])
+    labels = frame(spark, [(n, example(n)[1]) for n in range(6400)], LABEL_SCHEMA)
+    model = fit_toxicity(corpus, labels, "mark", shard_size=1_000_000)
+    unseen = map(example, range(6400, 6800))
+    accuracy = np.mean([(model.score_text(text.encode()) >= 0.5) == mark for text, mark in unseen])
+    assert accuracy >= 0.97
+
+
+def test_an_insult_with_few_labels_is_learnt(spark):
+    # Made-up toxicity: one insult is frequent, and the other has three labels.
+    insults = {n: "grubby" for n in range(0, 300, 5)} | dict.fromkeys([1, 2, 3], "zounderkite")
+    corpus = documents(spark, [(n, f"{prose(n, 100)} {insults.get(n, '')}") for n in range(300)])
+    labels = frame(spark, [(n, int(n in insults)) for n in range(300)], LABEL_SCHEMA)
+    model = fit_toxicity(corpus, labels, "mark")
+    for text in (prose(n, 100) for n in range(300, 320)):
+        assert model.score_text(text.encode()) < THRESHOLD
+        assert model.score_text(f"{text} zounderkite".encode()) >= THRESHOLD
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "untaught"),
     [(fit_quality, quality_score, 0.5), (fit_toxicity, toxicity_score, 0.0)],
