@@ -1,10 +1,11 @@
 """Credentials in text: known shapes, and tokens that a battery of tests finds to be random.
 
-Each long token is read in the smallest encoding that fits it and tested for uniform use of that
+Each token is read in the smallest encoding that fits it and tested for uniform use of that
 alphabet, for runs and for serial correlation. Passing such tests proves little of a short token, so
 the burden is turned round: the null hypothesis is ordinary text, whose distance from randomness
 grows with the root of its length. The resulting p-values go through a length-weighted
-Benjamini-Hochberg procedure within each document.
+Benjamini-Hochberg procedure within each document: once among all its tokens, and once among the
+long ones alone, so that the many short words of prose do not hide a long key.
 
 All of it is one projection of Spark's own expressions.
 """
@@ -24,9 +25,8 @@ from starmart.llm.spans import let, matches, redacted, total
 
 FALSE_DISCOVERY_RATE = 0.05
 
-# A token must have so many characters, and room for so many bits, to be tested.
-MIN_LENGTH = 20
-MIN_BITS = 96
+# Tokens of so many characters are also judged among themselves.
+LONG_TOKEN = 20
 
 # Names and words of n characters lie this many times sqrt(n) standard errors from random, or more.
 ORDINARY_DEVIATION = 0.85
@@ -54,7 +54,13 @@ ALPHABETS = (
     "+/" + digits + ascii_uppercase + ascii_lowercase,
     "-_" + digits + ascii_uppercase + ascii_lowercase,
 )
-_TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+={{0,2}}"
+_SYMBOLS = "A-Za-z0-9+/_-"
+# The tests need two symbols. A run that fits no alphabet is read both as base64 and as base64url.
+_RUN = f"(?<![{_SYMBOLS}])[{_SYMBOLS}]{{2,}}+={{0,2}}"
+_PARTS = ("[A-Za-z0-9+/]{2,}+={0,2}", "[A-Za-z0-9_-]{2,}+={0,2}")
+# A short word in lower case never leaves the upper half of its alphabet. That alone puts its
+# p-value above 0.2, far from the usual rate, so the tests need not be computed for it.
+_NO_PLAIN_WORD = f"(?![a-z]{{1,{LONG_TOKEN - 1}}}+(?![{_SYMBOLS}]))"
 
 
 def secret_spans(text: ColumnOrName, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
@@ -65,7 +71,7 @@ def secret_spans(text: ColumnOrName, false_discovery_rate: float = FALSE_DISCOVE
     """
     text = as_text(text)
     found = {kind: _shaped(text, pattern, condition) for kind, pattern, condition in SHAPES}
-    found[RANDOM] = _discoveries(_tested_tokens(text), false_discovery_rate)
+    found[RANDOM] = _random_tokens(text, false_discovery_rate)
 
     def spans(rank: int, kind: str) -> Column:
         fixed = {"rank": rank, "kind": kind, "is_base": kind != RANDOM}
@@ -131,8 +137,8 @@ def ordinary_text_p_value(token: Column) -> Column:
     def tested(alphabet: Column) -> Column:
         base = F.length(alphabet)
         symbols = F.transform(F.split(token, ""), lambda letter: F.position(letter, alphabet) - 1)
-        has_room = F.length(token) * F.log2(base) >= MIN_BITS
-        return F.when(has_room, let(base, lambda n: let(symbols, lambda each: p_value(each, n))))
+        testable = base.isNotNull() & (F.length(token) > 1)
+        return F.when(testable, let(base, lambda n: let(symbols, lambda each: p_value(each, n))))
 
     return let(_alphabet_of(token), tested)
 
@@ -151,8 +157,31 @@ def _alphabet_of(token: Column) -> Column:
     return first_match((fits(alphabet), alphabet) for alphabet in ALPHABETS)
 
 
-def _tested_tokens(text: Column) -> Column:
-    """The testable tokens in ascending order of ``evidence``: their p-value per character."""
+def _random_tokens(text: Column, rate: float) -> Column:
+    def judge(tokens: Column) -> Column:
+        long = F.filter(tokens, lambda token: token["end"] - token["start"] >= LONG_TOKEN)
+        in_long = total(F.transform(long, lambda token: token["end"] - token["start"]))
+        in_all = F.length(F.regexp_replace(text, f"[^={_SYMBOLS}]++", ""))
+        return F.array_union(_discoveries(long, in_long, rate), _discoveries(tokens, in_all, rate))
+
+    pattern = _NO_PLAIN_WORD + _RUN if rate <= FALSE_DISCOVERY_RATE else _RUN
+    return let(_tested_tokens(matches(text, pattern)), judge)
+
+
+def _tokens_of(run: Column) -> Column:
+    """The run itself, or its parts if it mixes the separators of two alphabets."""
+
+    def placed(part: Column) -> Column:
+        start, end = run["start"] + part["start"], run["start"] + part["end"]
+        return F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
+
+    parts = F.array_union(*(matches(run["value"], pattern) for pattern in _PARTS))
+    is_mixed = run["value"].rlike("[+/]") & run["value"].rlike("[_-]")
+    return F.when(is_mixed, F.transform(parts, placed)).otherwise(F.array(run))
+
+
+def _tested_tokens(found: Column) -> Column:
+    """The tokens of the runs in ascending order of ``evidence``: their p-value per character."""
 
     def tested(match: Column) -> Column:
         start, end = match["start"], match["end"]
@@ -160,11 +189,11 @@ def _tested_tokens(text: Column) -> Column:
         evidence = p_value / (end - start)
         return F.struct(evidence.alias("evidence"), start.alias("start"), end.alias("end"))
 
-    tokens = F.transform(matches(text, _TOKEN), tested)
+    tokens = F.transform(F.flatten(F.transform(found, _tokens_of)), tested)
     return F.sort_array(F.filter(tokens, lambda token: token["evidence"].isNotNull()))
 
 
-def _discoveries(tested: Column, rate: float) -> Column:
+def _discoveries(tested: Column, family_length: Column, rate: float) -> Column:
     """The step-up procedure, with each token's share of the error rate following its length."""
 
     def step_up(tokens: Column, characters: Column) -> Column:
@@ -174,11 +203,7 @@ def _discoveries(tested: Column, rate: float) -> Column:
         last_passed = F.array_max(F.transform(tokens, rank_if_passed))
         return F.slice(tokens, 1, F.coalesce(last_passed, F.lit(0)))
 
-    def weigh(tokens: Column) -> Column:
-        lengths = F.transform(tokens, lambda token: token["end"] - token["start"])
-        return let(total(lengths), lambda characters: step_up(tokens, characters))
-
-    return let(tested, weigh)
+    return let(tested, lambda tokens: let(family_length, lambda length: step_up(tokens, length)))
 
 
 def _normal_distribution(z_score: Column) -> Column:

@@ -144,6 +144,19 @@ def test_many_tests_in_one_document_raise_the_bar_for_short_tokens_only(spark):
     assert discovered(80, crowd) == 50
 
 
+@pytest.mark.parametrize(
+    ("template", "separator", "half", "least"),
+    [("example.org/hooks/{}/send", "-", 20, 48), ("key_{}", "/", 20, 48), ("use {}", "", 8, 30)],
+)
+def test_short_keys_and_keys_in_mixed_runs_are_discovered(spark, template, separator, half, least):
+    chance, alphabet = random.Random(4), ascii_letters + digits
+    halves = ["".join(chance.choices(alphabet, k=half)) for _ in range(100)]
+    keys = [separator.join(halves[n : n + 2]) for n in range(0, 100, 2)]
+    found = spans_by_text(spark, secret_scan.find_secrets, [template.format(key) for key in keys])
+    reported = {text[span.start : span.end] for text, spans in found.items() for span in spans}
+    assert len(reported & set(keys)) >= least
+
+
 def test_checksums_and_context_decide_the_added_kinds(spark):
     expected = {
         "pay GB82 WEST 1234 5698 7654 32 NOW": ["iban"],
