@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 from starmart.functions.text import as_text
-from starmart.llm.spans import let, matches, redacted, total
+from starmart.llm.spans import let, matches, redacted, total, with_context
 
 MIN_SCORE = 0.5
 
@@ -69,7 +69,7 @@ class Recognizer:
 
         searched = F.when(text.contains(self.hint), text).otherwise("")
         confirmed = F.filter(matches(searched, self.pattern), lambda m: self.valid(m["value"]))
-        return F.transform(confirmed, scored)
+        return F.transform(with_context(text, confirmed), scored)
 
 
 def passes_luhn(value: Column) -> Column:

@@ -43,8 +43,7 @@ def running_sums(values: Column) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty text.
 
-    Each has ``start`` and ``end`` in code points, its ``value``, and the text just ``before`` and
-    ``after`` it, which stops short of the neighbouring matches.
+    Each has ``start`` and ``end`` in code points, and its ``value``.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -53,8 +52,6 @@ def matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
                 values[index].alias("value"),
-                F.right(gaps[index], F.lit(CONTEXT_LENGTH)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_LENGTH)).alias("after"),
             )
 
         strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
@@ -67,6 +64,29 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_if_any)
 
 
+def with_context(text: Column, spans: Column) -> Column:
+    """The spans with the text just ``before`` and ``after`` each, whatever other spans it holds."""
+    size = F.lit(CONTEXT_LENGTH)
+
+    def surround(span: Column, blocks: Column) -> Column:
+        def stretch(start: Column, length: Column) -> Column:
+            index = (start / size).cast("int")
+            both = F.concat_ws("", F.get(blocks, index), F.get(blocks, index + 1))
+            return F.substr(both, start % size + 1, length)
+
+        reach = F.least(span["start"], size)
+        before, after = stretch(span["start"] - reach, reach), stretch(span["end"], size)
+        return span.withField("before", before).withField("after", after)
+
+    def surround_if_any(given: Column) -> Column:
+        # A substring of the whole text would walk it from the start, once for every span.
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CONTEXT_LENGTH}}}"), 0)
+        surrounded = let(blocks, lambda each: F.transform(given, lambda span: surround(span, each)))
+        return F.when(F.size(given) > 0, surrounded).otherwise(F.array())
+
+    return let(spans, surround_if_any)
+
+
 def merged(spans: ColumnOrName) -> Column:
     """The positions that ``spans`` cover, as ordered spans that neither overlap nor touch."""
 

@@ -179,6 +179,20 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
     assert {text: [span.kind for span in spans] for text, spans in found.items()} == expected
 
 
+def test_one_context_word_reaches_across_a_list_of_numbers(spark):
+    dogs = "\N{DOG FACE}" * 22
+    expected = {
+        "SSN 123-45-6789, 234-56-7890": ["ssn"] * 2,
+        "123-45-6789, 234-56-7890: SSN": ["ssn"] * 2,
+        "call (555) 555-0100, (555) 555-0101": ["local_phone"] * 2,
+        "Amex 3782 822463 10005, 3714 496353 98431": ["short_card"] * 2,
+        f"{dogs}\nSSN {dogs} 123-45-6789, 234-56-7890": ["ssn"] * 2,
+        f"{dogs}\nSSN {dogs}  123-45-6789, 234-56-7890": ["ssn"],
+    }
+    found = spans_by_text(spark, personal_data.find_personal_data, list(expected))
+    assert {text: [span.kind for span in spans] for text, spans in found.items()} == expected
+
+
 def test_context_moves_the_score_but_a_base_span_stays(spark):
     texts = ["version 10.1.2.3", f"host {prose(1, 30)} 10.1.2.3", "host 10.1.2.3"]
     found = spans_by_text(spark, personal_data.find_personal_data, texts)
