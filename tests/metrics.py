@@ -31,7 +31,7 @@ def event_log_settings(folder):
 
 @contextmanager
 def measured(spark):
-    """A counter that holds the rows of all tasks in the block once it has ended."""
+    """A counter that holds the rows and spills of all tasks in the block once it has ended."""
     context = spark.sparkContext
     (path,) = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
 
@@ -47,3 +47,4 @@ def measured(spark):
     for task in (json.loads(event) for event in events if b"SparkListenerTaskEnd" in event[:50]):
         metrics = task.get("Task Metrics", {})
         rows.update({name: metrics[a][b] for name, (a, b) in _METRICS.items() if metrics})
+        rows.update(spilled_bytes=metrics.get("Disk Bytes Spilled", 0))

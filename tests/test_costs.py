@@ -71,6 +71,21 @@ def test_a_build_scans_twice_and_neither_a_check_nor_a_merge_moves_the_fact(stag
     assert merge["written"] == UPDATES
 
 
+def test_screening_orders_spills_nothing_however_little_a_sort_may_hold(spark, tmp_path):
+    orders = [order(f"P{n}", items="1" if n % 10 else "one") for n in range(2000)]
+    data_dir = write_tables(tmp_path / "data", stg_order=orders)
+    executor_settings = spark.sparkContext._jsc.sc().env().conf()
+    rows_per_sort = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executor_settings.set(rows_per_sort, "500")
+    try:
+        with measured(spark) as cost:
+            refused = JOBS["quarantine_orders"](spark, data_dir, f"{tmp_path}/output")
+    finally:
+        executor_settings.remove(rows_per_sort)
+    assert (refused.count(), cost["written"], cost["spilled_bytes"]) == (200, 2000, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 @pytest.mark.parametrize(
     "job", ["stream_daily_channel_revenue", "stream_stalled_orders", "stream_fact_upsert"]
 )
