@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.warehouse.orders import VERSION
 
 # The columns that identify a version of an order, in the order in which they decide.
 IDENTITY = ("order_id", *VERSION)
 
-# An order's state. Written as text, event times keep their order and meet no time zone.
-_STATE = "changed_at string, update_id bigint, row string"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# A micro-batch is thinned out in so many groups of orders. No state is kept by these groups.
+_GROUPS = 1024
 
 
 def signed_changes(versions: DataFrame) -> DataFrame:
@@ -25,32 +24,39 @@ def signed_changes(versions: DataFrame) -> DataFrame:
     The result has the columns of ``versions`` and a ``sign``: 1 for an order's new newest version
     and -1 for the one that it supersedes. Copies and late older versions change nothing.
 
-    Each order's newest version lives in Spark's keyed state, so a batch touches only its own
-    orders, however long the stream has run. The result must be computed once per batch.
+    Spark's keyed state holds one version of an order for each batch that named it, so a batch
+    touches only its own orders, however long the stream has run. The result must be computed once
+    per batch, in update mode.
     """
+    # The time stands still within a batch. Negated, it lets the first of two copies sort higher.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    offer = F.struct(*VERSION, this_batch.alias("batch"), F.struct("*").alias("row"))
+    newest_first = F.sort_array(F.collect_list("offer"), asc=False)
+    return (
+        _newest_in_batch(versions)
+        .select("order_id", offer.alias("offer"))
+        .groupBy("order_id")
+        .agg(F.slice(newest_first, 1, 2).alias("offers"))
+        .where(F.col("offers")[0]["batch"] == this_batch)
+        .select(F.posexplode("offers.row").alias("place", "row"))
+        .select("row.*", F.when(F.col("place") == 0, 1).otherwise(-1).alias("sign"))
+    )
+
+
+def _newest_in_batch(versions: DataFrame) -> DataFrame:
+    """Each order's newest version within a micro-batch, where an aggregate would span them all."""
 
     # Both functions are local, so that they travel to executors that do not have this package.
-    def thin_out(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def newest(rows: pa.Table) -> pa.Table:
+        ranked = rows.sort_by([(name, "descending") for name in VERSION])
+        return ranked.take(pc.index_in(pc.unique(ranked["order_id"]), ranked["order_id"]))
+
+    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            yield chunk.sort_values(list(VERSION)).drop_duplicates("order_id", keep="last")
-
-    def supersede(
-        _order: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        offers = (zip(c.changed_at, c.update_id, c.row, strict=True) for c in chunks)
-        newest, held = max(map(max, offers)), state.getOption
-        if held is None or newest[:2] > held[:2]:
-            state.update(newest)
-            rows = [newest[2], held[2]] if held else [newest[2]]
-            yield pd.DataFrame({"row": rows, "sign": [1, -1][: len(rows)]})
-
-    row = F.to_json(F.struct("*"), _JSON_OPTIONS).alias("row")
-    packed = versions.select("order_id", F.col("changed_at").cast("string"), "update_id", row)
+            yield from newest(pa.table(chunk)).to_batches()
+
     return (
-        packed.mapInPandas(thin_out, packed.schema)
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            supersede, "row string, sign int", _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .select(F.inline(F.array(F.from_json("row", versions.schema, _JSON_OPTIONS))), "sign")
+        versions.mapInArrow(thin_out, versions.schema)
+        .groupBy(F.pmod(F.xxhash64("order_id"), F.lit(_GROUPS)))
+        .applyInArrow(newest, versions.schema)
     )

@@ -23,7 +23,7 @@ from starmart.streaming.runner import run
 from starmart.warehouse.star import StagedStar
 from starmart.warehouse.tables import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import Crosscheck, rows_of, update, write_rows, write_tables
+from tests.support import Crosscheck, link, rows_of, store, update, write_rows, write_tables
 
 STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -136,3 +136,25 @@ def test_a_repeated_intake_batch_stores_each_line_once(spark, awkward_data, tmp_
     Crosscheck(awkward_data).assert_agrees("read_order_extracts", staged)
     assert rows_of(intake.quarantine.read()) == rows_of(quarantined(files))
     assert rows_of(warehouse.fact.read(), "order_key") == [(n + 1,) for n in range(len(staged))]
+
+
+def state_sizes(spark, folder):
+    """The bytes that a stream holds per order, in state that Spark keeps without calling Python."""
+    operators = spark.read.format("state-metadata").load(f"{folder}/progress")
+    assert rows_of(operators, "operatorName") == [("stateStoreSave",)]
+    state = spark.read.format("statestore").load(f"{folder}/progress")
+    return {row.key.order_id: len(row.value[0]) for row in state.collect()}
+
+
+def test_an_order_resent_all_through_a_batch_is_allocated_and_kept_once(spark, tmp_path):
+    resent = [update(n, "2024-04-01", "A1", store_name=f"Store {n % 2}") for n in range(12_000)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        stg_store=[store(f"S{n}", f"Store {n}") for n in range(2)],
+        stg_store_area=[link("S0", "A", "1"), link("S1", "B", "1")],
+        order_updates=[*resent, update(-1, "2024-04-01", "A2", store_name="Store 1")],
+    )
+    allocated = JOBS["stream_area_allocation"](spark, data_dir, f"{tmp_path}/output")
+    assert rows_of(allocated, "area_code", "order_count") == [("B", 2)]
+    sizes = state_sizes(spark, f"{tmp_path}/output/area_allocation")
+    assert sizes["A1"] == sizes["A2"]
