@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import is_blank
 from starmart.operators.totals import count_where, net_totals, settled_sum
 from starmart.rules import UNKNOWN_LABEL, YES
 from starmart.session import materialize
@@ -128,8 +129,9 @@ class StalledOrders(LiveView):
         return self.result.replace(self.read())
 
     def events(self, feed: DataFrame) -> DataFrame:
-        # Updates without a number move the clock too. They pass as versions of one blank order.
-        return signed_changes(self.star.facts_of(feed, *IDENTITY, *self.columns))
+        # Updates without a number move the clock too. They pass with a sign of 0 and keep no state.
+        ticks = feed.where(is_blank("order_number")).select("changed_at", F.lit(0).alias("sign"))
+        return super().events(feed).unionByName(ticks, allowMissingColumns=True)
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.merge(batch.where("sign = 1 AND order_id != ''"))

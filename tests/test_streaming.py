@@ -158,3 +158,11 @@ def test_an_order_resent_all_through_a_batch_is_allocated_and_kept_once(spark, t
     assert rows_of(allocated, "area_code", "order_count") == [("B", 2)]
     sizes = state_sizes(spark, f"{tmp_path}/output/area_allocation")
     assert sizes["A1"] == sizes["A2"]
+
+
+def test_updates_without_a_number_move_the_clock_and_leave_no_state(spark, tmp_path):
+    feed = [update(1, "2024-04-01", delivered_on=""), update(2, "2024-04-09", " ")]
+    data_dir = write_tables(tmp_path / "data", order_updates=feed)
+    stalled = JOBS["stream_stalled_orders"](spark, data_dir, f"{tmp_path}/output")
+    assert rows_of(stalled, "order_number", "idle_hours") == [("A1", 192)]
+    assert list(state_sizes(spark, f"{tmp_path}/output/stalled_orders")) == ["A1"]
