@@ -166,3 +166,17 @@ def test_updates_without_a_number_move_the_clock_and_leave_no_state(spark, tmp_p
     stalled = JOBS["stream_stalled_orders"](spark, data_dir, f"{tmp_path}/output")
     assert rows_of(stalled, "order_number", "idle_hours") == [("A1", 192)]
     assert list(state_sizes(spark, f"{tmp_path}/output/stalled_orders")) == ["A1"]
+
+
+def test_a_correction_withdraws_the_counted_version_and_not_a_late_one(spark, tmp_path):
+    def version(day):
+        return update(day, f"2024-04-0{day}", ordered_at=f"3/{day}/2024 9:00 AM")
+
+    data_dir, days = write_tables(tmp_path / "data", order_updates=[version(2)]), []
+    for part, day in enumerate([2, 1, 2, 3], start=1):
+        path = f"{data_dir}/order_updates.parquet/part-{part}.parquet"
+        write_rows(path, "order_updates", [version(day)])
+        summary = JOBS["stream_daily_channel_revenue"](spark, data_dir, f"{tmp_path}/output")
+        days += rows_of(summary, "order_date_key", "order_count")
+    assert days == [(20240302, 1)] * 3 + [(20240303, 1)]
+    assert list(state_sizes(spark, f"{tmp_path}/output/daily_channel_revenue")) == ["A1"]
