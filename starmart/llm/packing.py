@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import as_text
 from starmart.llm.bin_completion import pack_sizes
 from starmart.llm.corpus import in_parts, limit_arrow_batches
+from starmart.llm.memory import release_freed_memory
 from starmart.llm.tokens import TOKEN_ID, TextEncoder
 from starmart.session import materialize_as_table
 
@@ -56,6 +57,7 @@ def cut_into_pieces(
             columns = map(pa.array, zip(*pieces, strict=True), _PIECE_TYPES.values())
             doc_ids = part["doc_id"].take(owners)
             yield pa.record_batch([doc_ids, *columns], ["doc_id", *_PIECE_TYPES])
+            release_freed_memory()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     text = F.make_valid_utf8(as_text("text")).cast("binary").alias("text")

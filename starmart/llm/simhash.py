@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmart.llm.corpus import boxed, document_key, map_text, unboxed, without_documents
+from starmart.llm.memory import release_freed_memory
 from starmart.operators.graph import connected_components
 from starmart.operators.lookup import Lookup
 from starmart.operators.ranking import first_per_key
@@ -160,6 +161,8 @@ def _link_collisions(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator
             firsts = firsts[variants[firsts] == variants[firsts + gap]]
     if held:
         yield _forest(np.concatenate(pairs))
+        pairs.clear()
+    release_freed_memory()
 
 
 def _whole_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from starmart.llm.memory import release_freed_memory
+
 TOKEN_ID = np.dtype("<u4")
 
 # Bounds what an encoder remembers to about 60 MB.
@@ -45,6 +47,8 @@ class TextEncoder:
             return [np.array(self._ids(text), TOKEN_ID) for text in texts]
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
+        del words
+        release_freed_memory()
         _, offsets, data = self._recall(coded.dictionary).take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_words] // TOKEN_ID.itemsize
         return np.split(np.frombuffer(data, TOKEN_ID, bounds[-1]), bounds[1:-1])

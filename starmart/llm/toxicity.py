@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from starmart.llm.corpus import map_text
+from starmart.llm.memory import release_freed_memory
 from starmart.llm.ngrams import buckets, plain_words, word_hashes
 from starmart.llm.training import FEATURE_BITS, SHARD_SIZE, Examples, sigmoid
 
@@ -40,6 +41,7 @@ _FACTOR_RATE = 0.1
 _FACTOR_SPREAD = 0.4
 _WEIGHT_DECAY = 1e-4
 _FACTOR_DECAY = 1e-2
+_TERMS_PER_DRAW = 1 << 15
 
 # Penalties grow with the root of a term's count, as the gradient of a meaningless term does.
 _WEIGHT_PENALTY = 2.0
@@ -173,27 +175,42 @@ def _squared_lengths(rows: np.ndarray) -> np.ndarray:
 
 
 def _fit_shard(factor_count: int, features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """See what weights alone leave unexplained, and then fit weights and factors together.
+    """The parameters of all terms, laid out only once the working state of the fit is gone."""
+    terms, weights, factors = _fit_terms(factor_count, features, labels)
+    release_freed_memory()
+    parameters = np.zeros((_BIAS + 1, factor_count + 1), np.float32)
+    parameters[terms, :1], parameters[terms, 1:] = weights, factors
+    return parameters.ravel()
 
-    A term's factors start in the same direction in all shards, so that they can be averaged.
-    """
+
+def _fit_terms(
+    factor_count: int, features: list[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """See what weights alone leave unexplained, and then fit weights and factors together."""
     batches, labels = _Batches(features), labels.astype(np.float32)
     relief = 1 + np.square(_association(batches, labels) / _HALVING_ASSOCIATION)
     weight_costs = _WEIGHT_PENALTY / np.sqrt(batches.counts) / relief * (batches.terms != _BIAS)
     _, errors = _descend(batches, labels, _TRIAL_EPOCHS, weight_costs)
     scales = _pair_scales(batches, errors)
 
-    start = np.random.default_rng(0).standard_normal((_BIAS + 1, factor_count), np.float32)
-    start = start[batches.terms] * (_FACTOR_SPREAD * scales)[:, None]
+    start = _directions(batches.terms, factor_count)
+    start *= (_FACTOR_SPREAD * scales)[:, None]
     scales += _LEAST_SCALE
     factors = _Penalised(start, _FACTOR_RATE * scales, np.zeros_like(scales))
     factor_costs = _FACTOR_PENALTY / np.sqrt(batches.counts) / scales
     epochs = max(_MIN_EPOCHS, math.ceil(_MIN_STEPS / len(batches)))
     weights, _ = _descend(batches, labels, epochs, weight_costs, factors, factor_costs)
+    return batches.terms, weights, factors.values
 
-    parameters = np.zeros((_BIAS + 1, factor_count + 1), np.float32)
-    parameters[batches.terms, :1], parameters[batches.terms, 1:] = weights, factors.values
-    return parameters.ravel()
+
+def _directions(terms: np.ndarray, factor_count: int) -> np.ndarray:
+    """Random factors for ascending ``terms``: alike in all shards, so they can be averaged."""
+    random, directions = np.random.default_rng(0), np.empty((len(terms), factor_count), np.float32)
+    for first in range(0, _BIAS + 1, _TERMS_PER_DRAW):
+        drawn = random.standard_normal((_TERMS_PER_DRAW, factor_count), np.float32)
+        places = slice(*np.searchsorted(terms, [first, first + _TERMS_PER_DRAW]))
+        directions[places] = drawn[terms[places] - first]
+    return directions
 
 
 def _association(batches: _Batches, labels: np.ndarray) -> np.ndarray:

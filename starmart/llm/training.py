@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import as_text
 from starmart.llm.corpus import map_text
 from starmart.llm.counting import bucket_counts
+from starmart.llm.memory import release_freed_memory
 from starmart.operators.lookup import Lookup
 from starmart.session import materialize_as_table
 
@@ -82,11 +83,10 @@ class Examples:
         shards = max(math.ceil(load / shard_size), 1)
 
         def fit_shard(shard: pa.Table) -> pa.Table:
-            order = np.argsort(shard["digest"].to_numpy())
-            features = shard["features"].to_numpy()
-            fitted = fit(list(features[order]), shard["label"].to_numpy()[order])
-            places = np.flatnonzero(fitted)
-            return pa.table({"place": places, "value": fitted[places].astype(np.float64)})
+            release_freed_memory()
+            fitted = _non_zero(fit(*_in_digest_order(shard)))
+            release_freed_memory()
+            return fitted
 
         sums = (
             self.rows.withColumn("shard", F.pmod("digest", F.lit(shards)))
@@ -101,6 +101,21 @@ class Examples:
         return mean
 
 
+def _in_digest_order(shard: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features, as views of the shard's own memory, and the labels of its examples."""
+    order = np.argsort(shard["digest"].to_numpy())
+    features = []
+    for chunk in filter(len, shard["features"].chunks):
+        ends = np.cumsum(chunk.value_lengths().to_numpy())
+        features += np.split(chunk.flatten().to_numpy(), ends[:-1])
+    return [features[row] for row in order], shard["label"].to_numpy()[order]
+
+
+def _non_zero(parameters: np.ndarray) -> pa.Table:
+    places = np.flatnonzero(parameters)
+    return pa.table({"place": places, "value": parameters[places].astype(np.float64)})
+
+
 def _features_by_class(batch: pa.RecordBatch) -> np.ndarray:
     features = batch["features"]
     labels = np.repeat(batch["label"].to_numpy(), features.value_lengths().to_numpy())
